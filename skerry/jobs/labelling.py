@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.jobs.loading import read_edges
 from skerry.operators.components import CONTRACTION, connected_components
 from skerry.operators.contraction import contract
+from skerry.plans.scratch import scratch_scope
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat, edges_of, parse_lines
 from skerry.sources.sinks import check_apart, replace_table
 
@@ -22,9 +23,10 @@ def label_edge_files(
 ) -> DataFrame:
     """Label the graph that the text files under ``input_path`` hold together."""
     check_apart(spark, input_path, output_path, quarantine_path)
-    edges = read_edges(spark, input_path, edge_format, quarantine_path=quarantine_path, strict=strict)
-    labels = connected_components(edges, method=method, include_roots=include_roots)
-    return replace_table(labels, output_path)
+    with scratch_scope(spark):
+        edges = read_edges(spark, input_path, edge_format, quarantine_path, strict=strict)
+        labels = connected_components(edges, method=method, include_roots=include_roots)
+        return replace_table(labels, output_path)
 
 
 def label_table(
@@ -40,13 +42,15 @@ def label_table(
     """Label the graph in the columns ``src`` and ``dst`` of a Parquet table."""
     check_apart(spark, input_path, output_path)
     table = spark.read.parquet(input_path)
-    labels = connected_components(table, src, dst, method=method, include_roots=include_roots)
-    return replace_table(labels, output_path)
+    with scratch_scope(spark):
+        labels = connected_components(table, src, dst, method=method, include_roots=include_roots)
+        return replace_table(labels, output_path)
 
 
 def label_each_file(
     lines: DataFrame, output_path: str, edge_format: EdgeFormat = WITH_HEADERS
 ) -> DataFrame:
-    """Store ``(file_name, node, component)``, taking each file in ``lines`` as a graph of its own."""
+    """Store ``(file_name, node, component)``, taking each file as a graph of its own."""
     edges = edges_of(parse_lines(lines, edge_format), "file_name")
-    return replace_table(contract(edges, by=["file_name"]).frame, output_path)
+    with scratch_scope(lines.sparkSession):
+        return replace_table(contract(edges, by=["file_name"]).frame, output_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.ends import has_both_ends
 from skerry.operators.quality import file_verdicts
-from skerry.plans.scratch import store
+from skerry.plans.scratch import scratch_scope, store
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat, is_bad, parse_lines, read_lines
 from skerry.sources.sinks import check_apart, replace_table
 
@@ -22,8 +22,8 @@ def read_edges(
     spark: SparkSession,
     input_path: str,
     edge_format: EdgeFormat = WITH_HEADERS,
-    *,
     quarantine_path: str | None = None,
+    *,
     strict: bool = False,
 ) -> DataFrame:
     """The edges in text files, which are read and parsed once.
@@ -58,15 +58,17 @@ def load_edge_files(
 ) -> DataFrame:
     """Replace the table at ``output_path`` with the result of :func:`read_edges`."""
     check_apart(spark, input_path, output_path, quarantine_path)
-    edges = read_edges(spark, input_path, edge_format, quarantine_path=quarantine_path, strict=strict)
-    return replace_table(edges, output_path)
+    with scratch_scope(spark):
+        edges = read_edges(spark, input_path, edge_format, quarantine_path, strict=strict)
+        return replace_table(edges, output_path)
 
 
 def validate_lines(
     lines: DataFrame, bad_lines_path: str, edge_format: EdgeFormat = WITH_HEADERS
 ) -> DataFrame:
-    """A verdict on each file in ``(file_name, line_no, line)``; the bad lines go to a side table."""
+    """A verdict on each file in ``(file_name, line_no, line)``; bad lines go to a side table."""
     parsed = parse_lines(lines.select("file_name", "line_no", "line"), edge_format)
     checked = store(parsed.withColumn("line", F.when(is_bad(), F.col("line")))).frame
-    replace_table(checked.where(is_bad()).select("file_name", "line_no", "line", "reason"), bad_lines_path)
+    bad = checked.where(is_bad()).select("file_name", "line_no", "line", "reason")
+    replace_table(bad, bad_lines_path)
     return file_verdicts(checked)

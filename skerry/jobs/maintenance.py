@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators.changes import LINK, as_decisions, decide_links, live, overruling, relabel
 from skerry.operators.incremental import merge_edges
+from skerry.plans.scratch import scratch_scope
 from skerry.sources.feed import unusable_changes
 from skerry.sources.keyed_table import KeyedTable
 from skerry.sources.sinks import publish_once
@@ -12,16 +13,17 @@ from skerry.sources.sinks import publish_once
 class LabelTable(KeyedTable):
     """Stored ``(node, component)`` rows, roots included."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["node"])
+    def __init__(self, spark: SparkSession, path: str, empty_schema: str | None = None):
+        super().__init__(spark, path, ["node"], empty_schema)
 
     def current(self) -> DataFrame | None:
         """The labels, or ``None`` before the first are stored."""
         return None if self.version is None else self.read()
 
     def merge(self, edges: DataFrame) -> None:
-        """Take new edges into account, without reading the old ones. Repeating this is harmless."""
-        self.commit(merge_edges(self.current(), edges))
+        """Take in new edges without reading the old ones. Repeating this is harmless."""
+        with scratch_scope(self.spark):
+            self.commit(merge_edges(self.current(), edges))
 
 
 class LinkTable(KeyedTable):
@@ -30,8 +32,8 @@ class LinkTable(KeyedTable):
     A removed link stays as a tombstone, so that an older addition arriving later cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, LINK)
+    def __init__(self, spark: SparkSession, path: str, empty_schema: str | None = None):
+        super().__init__(spark, path, LINK, empty_schema)
 
     def live(self) -> DataFrame:
         """``(src, dst, event_id, event_time)`` for the links that exist now."""
@@ -40,7 +42,8 @@ class LinkTable(KeyedTable):
     def apply(self, feed: DataFrame) -> None:
         """Take the usable rows of a feed into account, in any order and any number of times."""
         decisions = decide_links(feed)
-        self.commit(decisions if self.version is None else overruling(decisions, self.read()))
+        with scratch_scope(self.spark):
+            self.commit(decisions if self.version is None else overruling(decisions, self.read()))
 
 
 class StoredGraph:
@@ -71,9 +74,10 @@ class StoredGraph:
     def refresh_labels(self) -> None:
         """Bring the labels up to the latest version of the links."""
         described, latest = self.labels.version, self.links.version
-        if described is None:
-            self.labels.commit(merge_edges(None, self.links.live()), version=latest)
-        elif described < latest:
-            decisions = self.links.upserts_after(described)
-            upserts, deletes = relabel(self.labels.read(), self.links.live(), decisions)
-            self.labels.commit(upserts, deletes, version=latest)
+        with scratch_scope(self.links.spark):
+            if described is None:
+                self.labels.commit(merge_edges(None, self.links.live()), version=latest)
+            elif described < latest:
+                decisions = self.links.upserts_after(described)
+                upserts, deletes = relabel(self.labels.read(), self.links.live(), decisions)
+                self.labels.commit(upserts, deletes, version=latest)

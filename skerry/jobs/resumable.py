@@ -2,27 +2,25 @@
 
 import json
 import logging
-import re
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.edges import simple_edges
+from skerry.functions.ends import is_proper
 from skerry.operators.iteration import Mode
 from skerry.operators.labels import with_roots
-from skerry.operators.propagation import MAX_ITERATIONS, Iteration, continue_propagation
-from skerry.plans.scratch import Stored, store
+from skerry.operators.propagation import MAX_ITERATIONS, Iteration, RunState, run_to_fixpoint
+from skerry.plans.scratch import Stored
 from skerry.sources import folders
 from skerry.sources.sinks import check_apart, replace_table
 
 logger = logging.getLogger(__name__)
 
-_MANIFEST = "_manifest.json"
+MANIFEST = "_manifest.json"
 
 
 class ForeignProgress(ValueError):
-    """The progress folder belongs to a run on another graph."""
+    """The progress folder belongs to a run on another input."""
 
 
 def label_resumably(
@@ -32,74 +30,74 @@ def label_resumably(
     mode: Mode | str = Mode.PLAIN,
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Label a graph, saving every iteration under ``progress_path`` and going on from the last save.
+    """Label a graph, saving each iteration under ``progress_path`` and going on from the last save.
 
-    The labels, with root rows, are written to ``output_path`` only after convergence. If the run
-    reaches ``max_iterations``, counted over all attempts, it raises ``NotConverged`` and can be
+    The labels, with root rows, appear at ``output_path`` only once they are complete. A run that
+    reaches ``max_iterations``, counted over all attempts, raises ``NotConverged`` and can be
     continued with a higher limit.
     """
-    spark = edges.sparkSession
-    check_apart(spark, progress_path, output_path)
-    graph = store(simple_edges(edges), checksum=F.bit_xor(F.xxhash64("src", "dst")))
-    fingerprint = {
-        "id_type": edges.schema["src"].dataType.simpleString(),
-        "edges": graph.rows,
-        "checksum": graph.metrics["checksum"],
-    }
-    progress = Progress(spark, progress_path, fingerprint)
-    pairs, trace = progress.latest() or (graph, ())
-    if trace:
-        graph.discard()
-        logger.info("resuming after iteration %d", len(trace))
-    run = continue_propagation(pairs, trace, Mode(mode), max_iterations, keep=progress.save)
+    check_apart(edges.sparkSession, progress_path, output_path)
+    progress = Progress(edges, progress_path, Mode(mode))
+    state = progress.latest() or RunState.initial(edges)
+    logger.info("starting after iteration %d", len(state.trace))
+    run = run_to_fixpoint(state, progress.advance, max_iterations)
     return replace_table(with_roots(run.labels), output_path)
 
 
 class Progress:
-    """The saves of one graph's run: a folder for each iteration, with its pairs and a manifest.
+    """The saves of one input's run: a folder per iteration, with its pairs and a manifest.
 
-    The manifest is written last and records the size of the data, so a save that was cut short is
-    recognised and passed over. Every attempt writes under a new name and removes nothing.
+    The manifest is written last and lists the data files, so a save that was cut short is
+    recognised and passed over. Every attempt writes under a new name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fingerprint: dict):
-        self.spark = spark
+    def __init__(self, edges: DataFrame, path: str, mode: Mode):
+        self.spark = edges.sparkSession
         self.path = path.rstrip("/")
-        self.fingerprint = fingerprint
+        self.mode = mode
+        self.fingerprint = _fingerprint(edges)
 
-    def save(self, pairs: Stored, trace: tuple[Iteration, ...]) -> Stored:
-        """Keep the pairs that the iterations in ``trace`` left."""
-        folder = folders.OwnFolder(self.spark, self.path, f"iteration-{len(trace):06d}").path
-        pairs.frame.write.parquet(f"{folder}/pairs")
+    def advance(self, state: RunState) -> RunState:
+        """Run one iteration and save it."""
+        folder = folders.OwnFolder(self.spark, self.path, f"iteration-{len(state.trace) + 1:06d}")
+        state = state.advance(self.mode, folder)
         manifest = {
-            "graph": self.fingerprint,
-            "trace": trace,
-            "size": pairs.size,
-            "file_bytes": folders.size(self.spark, f"{folder}/pairs"),
+            "input": self.fingerprint,
+            "trace": state.trace,
+            "size": state.pairs.size,
+            "files": folders.children(self.spark, folder.path),
         }
-        folders.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
-        return pairs
+        folders.write_text(self.spark, f"{folder.path}/{MANIFEST}", json.dumps(manifest))
+        return state
 
-    def latest(self) -> tuple[Stored, tuple[Iteration, ...]] | None:
-        """The pairs and trace of the last complete save, if there is one."""
+    def latest(self) -> RunState | None:
+        """The state in the last complete save, if there is one."""
         for name in reversed(folders.children(self.spark, self.path)):
             folder = f"{self.path}/{name}"
             manifest = self._complete_manifest(folder)
             if manifest is None:
+                logger.warning("passing over the incomplete save %s", folder)
                 continue
-            if manifest["graph"] != self.fingerprint:
-                raise ForeignProgress(f"{folder} was saved for another graph")
+            if manifest["input"] != self.fingerprint:
+                raise ForeignProgress(f"{folder} was saved for another input")
             trace = tuple(Iteration(*entry) for entry in manifest["trace"])
-            pairs = self.spark.read.parquet(f"{folder}/pairs")
-            return Stored(pairs, trace[-1].n_pairs, manifest["size"]), trace
+            pairs = Stored(self.spark.read.parquet(folder), trace[-1].n_pairs, manifest["size"])
+            return RunState(pairs, trace)
         return None
 
     def _complete_manifest(self, folder: str) -> dict | None:
-        if not {_MANIFEST, "pairs"} <= set(folders.children(self.spark, folder)):
+        present = set(folders.children(self.spark, folder))
+        if MANIFEST not in present:
             return None
         try:
-            manifest = json.loads(folders.read_text(self.spark, f"{folder}/{_MANIFEST}"))
+            manifest = json.loads(folders.read_text(self.spark, f"{folder}/{MANIFEST}"))
         except ValueError:
             return None
-        is_whole = manifest["file_bytes"] == folders.size(self.spark, f"{folder}/pairs")
-        return manifest if is_whole else None
+        return manifest if present.issuperset(manifest["files"]) else None
+
+
+def _fingerprint(edges: DataFrame) -> str:
+    """A summary of the edges, from one scan, that their order and direction do not affect."""
+    edge_hash = F.xxhash64(F.greatest("src", "dst"), F.least("src", "dst")).cast("decimal(28, 0)")
+    rows, checksum = edges.where(is_proper()).agg(F.count("*"), F.sum(edge_hash)).first()
+    return f"{edges.schema['src'].dataType.simpleString()}/{rows}/{checksum}"

@@ -10,6 +10,7 @@ from skerry.jobs.loading import read_edges
 from skerry.operators.iteration import Mode
 from skerry.operators.propagation import MAX_ITERATIONS, NotConverged, propagate
 from skerry.operators.reports import summarize
+from skerry.plans.scratch import scratch_scope
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat
 from skerry.sources.tables import literal_table
 
@@ -33,11 +34,14 @@ class RunReport(NamedTuple):
         )
 
 
-def timed_run(edges: DataFrame, mode: Mode | str, max_iterations: int = MAX_ITERATIONS) -> RunReport:
+def timed_run(
+    edges: DataFrame, mode: Mode | str, max_iterations: int = MAX_ITERATIONS
+) -> RunReport:
     """Run propagation in full and count its components."""
     started = time.perf_counter()
-    run = propagate(edges, mode, max_iterations)
-    n_components, largest = summarize(run.labels).first()
+    with scratch_scope(edges.sparkSession):
+        run = propagate(edges, mode, max_iterations)
+        n_components, largest = summarize(run.labels).first()
     return RunReport(run.iterations, n_components, largest, time.perf_counter() - started)
 
 
@@ -52,8 +56,9 @@ def report_edge_files(
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Print the :class:`RunReport` for the graph in text files, and return it as one row."""
-    edges = read_edges(spark, input_path, edge_format, quarantine_path=quarantine_path, strict=strict)
-    report = timed_run(edges, mode, max_iterations)
+    with scratch_scope(spark):
+        edges = read_edges(spark, input_path, edge_format, quarantine_path, strict=strict)
+        report = timed_run(edges, mode, max_iterations)
     print(report)
     return literal_table(spark, [report], _REPORT_SCHEMA)
 
@@ -70,12 +75,13 @@ def try_iteration_limits(
     """For each limit, how far a run gets. ``n_components`` is null unless it converged."""
     rows = []
     for limit in limits:
-        try:
-            run = propagate(edges, mode, limit)
-        except NotConverged as stop:
-            last, n_components = stop.trace[-1], None
-        else:
-            last, n_components = run.trace[-1], summarize(run.labels).first().n_components
+        with scratch_scope(edges.sparkSession):
+            try:
+                run = propagate(edges, mode, limit)
+            except NotConverged as stop:
+                last, n_components = stop.trace[-1], None
+            else:
+                last, n_components = run.trace[-1], summarize(run.labels).first().n_components
         rows.append((limit, last.number, last.new_pairs, last.new_pairs == 0, n_components))
     schema = (
         "max_iterations bigint, iterations bigint, last_new_pairs bigint, "

@@ -71,8 +71,7 @@ def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed:
     nodes = ends.take(seen_at)
     cluster_of = _connect(*np.split(codes, 2), n_nodes=nodes.num_rows)
 
-    draw = hash_array(hash_array(nodes["node"].to_numpy(), categorize=False) + seed)
-    by_draw = np.lexsort((draw, cluster_of))
+    by_draw = np.lexsort((_draw(nodes["node"], seed), cluster_of))
     namesakes = by_draw[np.flatnonzero(np.diff(cluster_of[by_draw], prepend=-1))]
     least = (
         pa.table({"cluster": cluster_of[codes], "lowest": lowest})
@@ -97,6 +96,14 @@ def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     return (np.cumsum(parent == np.arange(n_nodes)) - 1)[parent]
 
 
+def _draw(ids: pa.ChunkedArray, seed: int) -> np.ndarray:
+    """A pseudo-random number for each id that is the same in every task."""
+    if pa.types.is_string(ids.type) or pa.types.is_large_string(ids.type):
+        # Spark lets a string hold bytes that are not valid UTF-8, and Python could not decode them.
+        ids = ids.cast(pa.large_binary())
+    return hash_array(hash_array(ids.to_numpy(), categorize=False) + seed)
+
+
 def _encode(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     """Number the distinct rows of the columns from 0."""
     encoded = pc.dictionary_encode(columns[-1].combine_chunks(), null_encoding="encode")

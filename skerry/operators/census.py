@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from skerry.functions.ends import is_proper
 from skerry.functions.hashing import unit_hash
 from skerry.operators.edges import symmetrize
-from skerry.plans.joins import broadcast_if_small
-from skerry.plans.scratch import Stored, store
+from skerry.plans.joins import lookup
+from skerry.plans.scratch import Stored, scratch_scope, store
 
 MAX_BUDGET = 1000
 """Larger components go uncounted. There is at most one of them per this many nodes."""
 
-OPEN_SHARE = 0.02
+OPEN_SHARE = Decimal("0.04")
 """Searching ends once those still open could add no more than this share to the estimate."""
 
+_FANOUT_ERROR = 0.1
+
 
 def approx_component_count(edges: DataFrame, effort: int = 50_000) -> int:
     """The estimated number of components; the same graph always gives the same estimate.
@@ -35,20 +37,24 @@ def approx_component_count(edges: DataFrame, effort: int = 50_000) -> int:
     if not n_nodes:
         return 0
     rate = effort / n_nodes
-    budget = F.floor(F.least(F.try_divide(F.lit(rate), unit_hash("src", seed="budget")), F.lit(MAX_BUDGET)))
-    seeds = arcs.select(F.col("src").alias("seed"), budget.alias("budget")).where(F.col("budget") >= 2)
-    start = seeds.distinct().withColumns({"node": F.col("seed"), "is_new": F.lit(True)})
-
-    seen = _tally(start, rate)
     estimate = Decimal(0)
-    while seen.metrics["open"] > OPEN_SHARE * float(estimate):
-        outdated, seen = seen, _tally(_grow(seen, arcs), rate)
-        outdated.discard()
-        estimate += seen.metrics["finished"]
-    seen.discard()
+    with scratch_scope(edges.sparkSession):
+        seen = _tally(_new_searches(arcs, rate), rate)
+        while seen.metrics["open"] > OPEN_SHARE * estimate:
+            outdated, seen = seen, _tally(_grow(seen, arcs), rate)
+            outdated.discard()
+            estimate += seen.metrics["finished"]
     return max(1, round(estimate + seen.metrics["open"] / 2))
 
 
+def _new_searches(arcs: DataFrame, rate: float) -> DataFrame:
+    """``(seed, budget, node, is_new)`` for the nodes whose budget covers at least one edge."""
+    drawn = F.try_divide(F.lit(rate), unit_hash("src", seed="budget"))
+    budget = F.floor(F.least(drawn, F.lit(MAX_BUDGET)))
+    seeds = arcs.select(F.col("src").alias("seed"), budget.alias("budget")).where("budget >= 2")
+    return seeds.distinct().withColumns({"node": F.col("seed"), "is_new": F.lit(True)})
+
+
 def _grow(seen: Stored, arcs: DataFrame) -> DataFrame:
     """The nodes of each open search after one more hop.
 
@@ -57,16 +63,17 @@ def _grow(seen: Stored, arcs: DataFrame) -> DataFrame:
     """
 
     def leaving(searches: DataFrame) -> DataFrame:
-        frontier = searches.where("is_new").select(F.col("node").alias("src"))
-        return arcs.join(broadcast_if_small(frontier, seen.size), "src", "left_semi")
+        frontier = searches.where("is_new").select("node").distinct()
+        return lookup(arcs.toDF("node", "neighbor"), frontier, "node", table_size=seen.size)
 
     searches = seen.frame.where("is_open").select("seed", "budget", "node", "is_new")
-    fanouts = leaving(searches).groupBy(F.col("src").alias("node")).agg(F.approx_count_distinct("dst").alias("fanout"))
+    fanout = F.approx_count_distinct("neighbor", rsd=_FANOUT_ERROR).alias("fanout")
+    fanouts = leaving(searches).groupBy("node").agg(fanout)
     hopeless = searches.join(fanouts, "node").where(F.col("fanout") > 2 * F.col("budget"))
     searches = store(searches.join(hopeless, "seed", "left_anti")).frame
 
-    links = leaving(searches).distinct().toDF("node", "neighbor")
-    reached = searches.where("is_new").join(links, "node").drop("node").withColumnRenamed("neighbor", "node")
+    steps = searches.where("is_new").join(leaving(searches).distinct(), "node")
+    reached = steps.select("seed", "budget", F.col("neighbor").alias("node"), "is_new")
     together = searches.withColumn("is_new", F.lit(False)).unionByName(reached)
     return together.groupBy("seed", "budget", "node").agg(F.bool_and("is_new").alias("is_new"))
 
@@ -74,9 +81,12 @@ def _grow(seen: Stored, arcs: DataFrame) -> DataFrame:
 def _tally(searches: DataFrame, rate: float) -> Stored:
     """Keep the searches within budget, and sum up the weights of the finished and the open ones."""
     search = Window.partitionBy("seed")
-    sized = searches.withColumns({"size": F.count("*").over(search), "is_open": F.bool_or("is_new").over(search)})
+    sized = searches.withColumns(
+        {"size": F.count("*").over(search), "is_open": F.bool_or("is_new").over(search)}
+    )
+    weight = F.when(F.col("node") == F.col("seed"), 1 / F.least("size", F.lit(rate)))
     # Decimal sums do not depend on the order in which tasks finish.
-    weight = F.when(F.col("node") == F.col("seed"), 1 / F.least("size", F.lit(rate))).cast("decimal(24, 6)")
+    weight = weight.cast("decimal(24, 6)")
     return store(
         sized.where(F.col("size") <= F.col("budget")),
         open=F.zeroifnull(F.sum(F.when(F.col("is_open"), weight))),

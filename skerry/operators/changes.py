@@ -14,7 +14,7 @@ from skerry.plans.joins import broadcast_if_small, lookup, lookup_ends
 from skerry.plans.scratch import store
 from skerry.sources.feed import ADD, REMOVE, usable_changes
 
-LINK = ("src", "dst")
+LINK = ["src", "dst"]
 
 
 def decide_links(feed: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def overruling(decisions: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``decisions`` that are not matched or beaten by the ``earlier`` one for their link."""
     batch = store(decisions)
     touched = broadcast_if_small(batch.frame.select(*LINK), batch.size)
-    rivals = earlier.join(touched, list(LINK), "left_semi").select(*LINK, _precedence().alias("rival"))
-    compared = batch.frame.join(rivals, list(LINK), "left")
+    rivals = earlier.join(touched, LINK, "left_semi").select(*LINK, _precedence().alias("rival"))
+    compared = batch.frame.join(rivals, LINK, "left")
     return compared.where(F.col("rival").isNull() | (_precedence() > F.col("rival"))).drop("rival")
 
 
@@ -52,32 +52,35 @@ def links_after(links: DataFrame, feed: DataFrame) -> DataFrame:
     """The distinct links that are live once the feed's changes are applied to ``links``."""
     decisions = store(decide_links(feed))
     decided = broadcast_if_small(decisions.frame, decisions.size)
-    untouched = dedup_pairs(links).join(decided, list(LINK), "left").where(F.col("op").isNull())
+    untouched = dedup_pairs(links).join(decided, LINK, "left").where(F.col("op").isNull())
     return untouched.select(*LINK).unionByName(live(decisions.frame).select(*LINK))
 
 
-def relabel(labels: DataFrame, links: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def relabel(
+    labels: DataFrame, links: DataFrame, decisions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The label rows to upsert and the nodes to delete after ``decisions`` took effect.
 
-    ``links`` are the distinct live links afterwards. Only the components that lost a link are worked
-    out again from their links; the others keep their labels and can merely be merged.
+    ``links`` are the distinct live links afterwards. Only the components that lost a link are
+    worked out again from their links; the others keep their labels and can merely be merged.
     """
-    removed = store(decisions.where((F.col("op") == REMOVE) & is_proper()).select(*LINK))
-    known = labels_of_ends(labels, removed)
-    broken = (
-        lookup_ends(removed.frame, known.frame, table_size=known.size)
-        .where(F.col("src_component") == F.col("dst_component"))
-        .select(F.col("src_component").alias("node"), F.col("src_component").alias("component"))
-        .distinct()
-    )
-    doubtful = store(spread_to_members(labels, broken, known.size))
-    doubtful_nodes = doubtful.frame.select("node")
-
-    trusted = labels.join(broadcast_if_small(doubtful_nodes, doubtful.size), "node", "left_anti")
-    to_redo = lookup(links.select(*LINK), doubtful_nodes.toDF("src"), "src", table_size=doubtful.size)
-    fresh = store(merge_edges(trusted, to_redo.unionByName(live(decisions).select(*LINK)))).frame
+    doubtful = store(_in_damaged_components(labels, decisions))
+    nodes = doubtful.frame.select("node")
+    trusted = labels.join(broadcast_if_small(nodes, doubtful.size), "node", "left_anti")
+    to_redo = lookup(links.select(LINK), nodes.toDF("src"), "src", table_size=doubtful.size)
+    fresh = store(merge_edges(trusted, to_redo.unionByName(live(decisions).select(LINK)))).frame
     upserts = fresh.join(doubtful.frame, ["node", "component"], "left_anti")
-    return upserts, doubtful_nodes.join(fresh, "node", "left_anti")
+    return upserts, nodes.join(fresh, "node", "left_anti")
+
+
+def _in_damaged_components(labels: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The labels of the components that hold both ends of a removed link."""
+    removed = store(decisions.where((F.col("op") == REMOVE) & is_proper()).select(LINK))
+    known = labels_of_ends(labels, removed)
+    ends = lookup_ends(removed.frame, known.frame, table_size=known.size)
+    inside = ends.where(F.col("src_component") == F.col("dst_component"))
+    roots = inside.select(F.col("src_component").alias("node")).distinct()
+    return spread_to_members(labels, roots.withColumn("component", F.col("node")), known.size)
 
 
 def _precedence() -> Column:

@@ -32,7 +32,7 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
 
 
 def approx_hubs(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """``(node, n_ends)`` for every node with at least ``min_share`` of all edge ends, from one scan.
+    """``(node, n_ends)`` for all nodes with at least ``min_share`` of the edge ends, in one scan.
 
     Nodes with under half that share are never reported. ``n_ends`` counts repeats, and is too high
     by at most a quarter of ``min_share`` times all ends.
@@ -54,8 +54,8 @@ def approx_hubs(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
 def approx_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     """``(node, reach)``: the nodes at most ``hops`` edges away, itself included, to about 3%.
 
-    Each node holds a sketch of the nodes within reach and merges in those of its neighbours once per
-    hop. The work grows with the edges, however many nodes a hub brings within reach.
+    Each node holds a sketch of the nodes within reach and merges in those of its neighbours once
+    per hop. The work grows with the edges, however many nodes a hub brings within reach.
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
@@ -64,6 +64,7 @@ def approx_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     sketches = near.agg(F.hll_sketch_agg(F.xxhash64("node"), REACH_SKETCH_BITS).alias("sketch"))
     for _ in range(hops - 1):
         held = store(sketches)
-        passed = lookup(arcs, held.frame, "src", table_size=held.size).select(F.col("dst").alias("src"), "sketch")
-        sketches = passed.unionByName(held.frame).groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.select(F.col("src").alias("node"), F.hll_sketch_estimate("sketch").alias("reach"))
+        sent = lookup(arcs, held.frame, "src", table_size=held.size)
+        gathered = sent.select(F.col("dst").alias("src"), "sketch").unionByName(held.frame)
+        sketches = gathered.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return sketches.select("src", F.hll_sketch_estimate("sketch")).toDF("node", "reach")

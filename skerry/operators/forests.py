@@ -8,16 +8,16 @@ from skerry.operators.contraction import contract
 from skerry.operators.incremental import between_components
 from skerry.operators.traversal import paths_to_root
 from skerry.plans.joins import lookup
-from skerry.plans.scratch import read_together, store
+from skerry.plans.scratch import Stored, read_together, store
 
 _SIGNATURE = ("signature_high", "signature_low")
 
 
 def strongest_spanning_forest(pairs: DataFrame) -> DataFrame:
-    """The fewest ``(pair_id, src, dst, score)`` rows that give the same components at any threshold.
+    """The fewest ``(pair_id, src, dst, score)`` rows with the same components at any threshold.
 
-    A higher score is better, and then a lower ``pair_id``. Every tree takes its best edge to another
-    tree and the joined trees are contracted, which at least halves their number each time.
+    A higher score is better, and then a lower ``pair_id``. Every tree takes its best edge to
+    another tree and the joined trees are contracted, which at least halves their number each time.
     """
     scored = pairs.where(F.col("score").isNotNull()).select("pair_id", "src", "dst", "score")
     candidates = store(_best_per_pair(scored))
@@ -40,15 +40,16 @@ def bridges(edges: DataFrame) -> DataFrame:
     subtree, the edges inside it cancel and those that leave it remain. So the tree edge above a
     subtree is a bridge if that XOR is zero; the chance of a false zero is 2**-128.
     """
-    tree = paths_to_root(edges).withColumnRenamed("next_node", "parent")
-    branches = tree.where(F.col("parent").isNotNull()).select(
-        "node", "component", F.greatest("node", "parent").alias("src"), F.least("node", "parent").alias("dst")
+    tree = paths_to_root(edges).withColumnRenamed("next_node", "ancestor")
+    branches = tree.dropna().withColumns(
+        {"src": F.greatest("node", "ancestor"), "dst": F.least("node", "ancestor")}
     )
-    others = edges.join(branches, ["src", "dst"], "left_anti")
-    marks = others.select(each_end(), *(F.xxhash64(F.lit(half), "src", "dst").alias(half) for half in _SIGNATURE))
-    subtrees = _xor_over_subtrees(tree.select("node", F.col("parent").alias("ancestor")), marks)
-    sealed = subtrees.where((F.col(_SIGNATURE[0]) == 0) & (F.col(_SIGNATURE[1]) == 0))
-    return edges.join(branches.join(sealed, "node", "left_semi").drop("node"), ["src", "dst"])
+    signature = (F.xxhash64(F.lit(half), "src", "dst").alias(half) for half in _SIGNATURE)
+    marks = edges.join(branches, ["src", "dst"], "left_anti").select(each_end(), *signature)
+    subtrees = _xor_over_subtrees(tree.select("node", "ancestor"), marks)
+    high, low = map(F.col, _SIGNATURE)
+    sealed = branches.join(subtrees.where((high == 0) & (low == 0)), "node", "left_semi")
+    return edges.join(sealed.select("src", "dst", "component"), ["src", "dst"])
 
 
 def _best(*payload: str) -> Column:
@@ -63,24 +64,25 @@ def _best_per_pair(pairs: DataFrame) -> DataFrame:
 
 
 def _xor_over_subtrees(tree: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each node's XOR of the ``marks`` at and below it, in steps that double the depth covered."""
+    """Each node's XOR of the ``marks`` at and below it, given its parent as ``ancestor``.
 
-    def merge(*parts: DataFrame):
-        rows = parts[0].unionByName(parts[1], allowMissingColumns=True)
-        halves = (F.zeroifnull(F.bit_xor(half)).alias(half) for half in _SIGNATURE)
-        merged = rows.groupBy("node").agg(F.max("ancestor").alias("ancestor"), *halves)
-        return store(merged, unfinished=F.count("ancestor"))
-
-    state = merge(tree, marks)
+    In a step every node sends what it has to its ancestor and then points twice as far up, so the
+    depth covered doubles.
+    """
+    state = _gather(tree, marks)
     while state.metrics["unfinished"]:
-        below = state.frame.where(F.col("ancestor").isNotNull())
+        below = state.frame.dropna()
         sent_up = below.select(F.col("ancestor").alias("node"), *_SIGNATURE)
         pointers = below.select("node", "ancestor")
-        jumped = lookup(pointers, pointers.toDF("ancestor", "farther"), "ancestor", table_size=state.size)
-        outdated = state
-        state = merge(
-            jumped.select("node", F.col("farther").alias("ancestor")),
-            outdated.frame.drop("ancestor").unionByName(sent_up),
-        )
+        first, second = pointers.toDF("node", "halfway"), pointers.toDF("halfway", "ancestor")
+        doubled = lookup(first, second, "halfway", table_size=state.size).drop("halfway")
+        outdated, state = state, _gather(doubled, state.frame.drop("ancestor").unionByName(sent_up))
         outdated.discard()
     return state.frame
+
+
+def _gather(pointers: DataFrame, marks: DataFrame) -> Stored:
+    nodes = pointers.unionByName(marks, allowMissingColumns=True).groupBy("node")
+    signature = (F.zeroifnull(F.bit_xor(half)).alias(half) for half in _SIGNATURE)
+    gathered = nodes.agg(F.max("ancestor").alias("ancestor"), *signature)
+    return store(gathered, unfinished=F.count("ancestor"))

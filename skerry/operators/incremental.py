@@ -13,6 +13,7 @@ from skerry.operators.edges import nodes_of, simple_edges
 from skerry.operators.labels import component_sizes, label_ends
 from skerry.plans.joins import broadcast_if_small, lookup
 from skerry.plans.scratch import Stored, store
+from skerry.sources.tables import common_id_type
 
 
 def merge_edges(labels: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def merge_edges(labels: DataFrame | None, edges: DataFrame) -> DataFrame:
 
 
 def labels_of_ends(labels: DataFrame, batch: Stored) -> Stored:
-    """The labels of the nodes that a batch of edges touches."""
+    """The labels of the nodes that a batch of edges touches. Unlike id types are refused."""
+    common_id_type(labels.schema["node"].dataType, batch.frame.schema["src"].dataType)
     ends = broadcast_if_small(nodes_of(batch.frame), batch.size)
     return store(labels.join(ends, "node", "left_semi").select("node", "component"))
 
@@ -58,7 +60,7 @@ def of_new_nodes(rows: DataFrame, known: Stored) -> DataFrame:
 
 
 def merge_labelings(labelings: DataFrame, source: str) -> DataFrame:
-    """Combine labelings of parts of a graph, told apart by the column ``source``, without the edges.
+    """Combine labelings of parts of a graph, told apart by the column ``source``, without edges.
 
     Returns ``(source, local_component, n_nodes, component)`` for each component of each labeling.
     """

@@ -58,8 +58,8 @@ def counted_step(pairs: Stored, mode: Mode) -> DataFrame:
 def new_pair_count(edges: DataFrame) -> DataFrame:
     """One iteration's convergence counter, under both ways of counting.
 
-    ``new_pairs`` counts the entries that differ from ``m``. ``new_pairs_by_degree`` takes the list's
-    length minus one, which is more where ``m`` is listed several times.
+    ``new_pairs`` counts the entries that differ from ``m``. ``new_pairs_by_degree`` takes the
+    list's length minus one, which is more where ``m`` is listed several times.
     """
     entries = symmetrize(edges).groupBy("src", "dst").agg(F.count("*").alias("copies"))
     lists = entries.groupBy("src").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.plans.joins import hot_keys, lookup, lookup_ends
+from skerry.plans.joins import lookup, lookup_ends
 
 
 def without_roots(labels: DataFrame) -> DataFrame:
@@ -30,10 +30,9 @@ def label_vertices(vertices: DataFrame, labels: DataFrame, key: str = "node") ->
 
 
 def size_vertices(vertices: DataFrame, labels: DataFrame, key: str = "node") -> DataFrame:
-    """:func:`label_vertices` plus ``n_nodes``, which also counts nodes missing from ``vertices``."""
+    """:func:`label_vertices` plus ``n_nodes``, which also counts nodes not in ``vertices``."""
     labelled = label_vertices(vertices, labels, key)
-    large = hot_keys(labels, ["component"])
-    sized = lookup(labelled, component_sizes(labels), "component", "left", hot=large)
+    sized = lookup(labelled, component_sizes(labels), "component", "left", skewed_like=labels)
     return sized.select(*labelled.columns, F.coalesce("n_nodes", F.lit(1)).alias("n_nodes"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators.labels import component_sizes
-from skerry.plans.joins import hot_keys, lookup
+from skerry.plans.joins import lookup
 from skerry.plans.scratch import store
 
 
@@ -22,8 +22,7 @@ def component_lineage(old_labels: DataFrame, new_labels: DataFrame) -> DataFrame
     lineage = shared.frame
     for side, flag in (("old_component", "was_split"), ("new_component", "was_merged")):
         flags = shared.frame.groupBy(side).agg((F.count("*") > 1).alias(flag))
-        hot = hot_keys(shared.frame, [side])
-        lineage = lookup(lineage, flags, side, table_size=shared.size, hot=hot)
+        lineage = lookup(lineage, flags, side, table_size=shared.size, skewed_like=shared.frame)
     return lineage.select(*shared.frame.columns, "was_split", "was_merged")
 
 

@@ -58,9 +58,9 @@ def fit_link_model(judged: DataFrame, features: Sequence[str]) -> LinkModel:
     if examples.metrics["same"] in (0, examples.rows):
         weights, intercept = (), 1.0 if examples.metrics["same"] else -1.0
     else:
-        training = examples.frame.withColumn("inputs", array_to_vector(F.array(_inputs(features))))
-        learner = LogisticRegression(featuresCol="inputs", labelCol="verdict", regParam=REGULARIZATION)
-        fitted = learner.fit(training)
+        vector = array_to_vector(F.array(_inputs(features)))
+        training = examples.frame.select("verdict", vector).toDF("label", "features")
+        fitted = LogisticRegression(regParam=REGULARIZATION).fit(training)
         weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
     examples.discard()
     rounded = tuple(round(weight, _WEIGHT_DECIMALS) for weight in weights)

@@ -16,7 +16,9 @@ def page_rollup(pages: DataFrame, labels: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order of the ids, so the smallest wins a tie for the latest.
     recency = F.struct("fetched_at", F.bitwise_not("node_id").alias("inverted_id"))
     by_host = linked.groupBy("component", "host").agg(
-        F.count("*").alias("pages"), F.sum("size_bytes").alias("bytes"), F.max(recency).alias("newest")
+        F.count("*").alias("pages"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max(recency).alias("newest"),
     )
     return by_host.groupBy("component").agg(
         F.sum("pages").alias("n_pages"),
@@ -33,7 +35,8 @@ def components_per_host(links: DataFrame, pages: DataFrame) -> DataFrame:
     """
     hosts = _host_of_page(pages)
     internal = _between_hosts(links, hosts).where(F.col("src_host") == F.col("dst_host"))
-    pieces = label_vertices(hosts.frame, contract(internal).frame).groupBy("host", "component").count()
+    labelled = label_vertices(hosts.frame, contract(internal).frame)
+    pieces = labelled.groupBy("host", "component").count()
     return pieces.groupBy("host").agg(
         F.sum("count").alias("n_pages"),
         F.count("*").alias("n_components"),

@@ -7,6 +7,7 @@ shrinks; :mod:`skerry.operators.contraction` has no such case.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from skerry.operators.edges import simple_edges
 from skerry.operators.iteration import Mode, counted_step
 from skerry.plans.scratch import Stored, store
+from skerry.sources.folders import OwnFolder
 from skerry.sources.tables import literal_table
 
 MAX_ITERATIONS = 100
@@ -55,35 +57,49 @@ class Propagation:
         return literal_table(self.labels.sparkSession, self.trace, schema)
 
 
+@dataclass(frozen=True)
+class RunState:
+    """The pairs that the iterations in ``trace`` have left."""
+
+    pairs: Stored
+    trace: tuple[Iteration, ...] = ()
+
+    @classmethod
+    def initial(cls, edges: DataFrame) -> "RunState":
+        """The state before the first iteration: the simple graph of ``edges``."""
+        return cls(store(simple_edges(edges)))
+
+    @property
+    def converged(self) -> bool:
+        """Whether the last iteration emitted no neighbour pair."""
+        return bool(self.trace) and self.trace[-1].new_pairs == 0
+
+    def advance(self, mode: Mode, folder: OwnFolder | None = None) -> "RunState":
+        """Run one iteration, writing its pairs to ``folder`` or to scratch space."""
+        counter = F.zeroifnull(F.sum("new_pairs"))
+        pairs = store(counted_step(self.pairs, mode), folder, new_pairs=counter)
+        latest = Iteration(len(self.trace) + 1, pairs.metrics["new_pairs"], pairs.rows)
+        return RunState(pairs, (*self.trace, latest))
+
+
 def propagate(
     edges: DataFrame, mode: Mode | str = Mode.PLAIN, max_iterations: int = MAX_ITERATIONS
 ) -> Propagation:
-    """Iterate from the simple graph of ``edges`` to the fixpoint, or raise :class:`NotConverged`."""
-    return continue_propagation(store(simple_edges(edges)), (), Mode(mode), max_iterations)
+    """Iterate on an edge table until the fixpoint, or raise :class:`NotConverged`."""
+    advance = partial(RunState.advance, mode=Mode(mode))
+    return run_to_fixpoint(RunState.initial(edges), advance, max_iterations)
 
 
-def continue_propagation(
-    pairs: Stored,
-    trace: tuple[Iteration, ...],
-    mode: Mode,
-    max_iterations: int,
-    keep: Callable[[Stored, tuple[Iteration, ...]], Stored] | None = None,
+def run_to_fixpoint(
+    state: RunState, advance: Callable[[RunState], RunState], max_iterations: int
 ) -> Propagation:
-    """Go on from the ``pairs`` that the iterations in ``trace`` left.
-
-    ``keep`` may move each iteration's pairs out of scratch space, returning them in their new place.
-    """
+    """Advance a run until it converges, freeing each state once the next is complete."""
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
-    while not trace or trace[-1].new_pairs:
-        if len(trace) >= max_iterations:
-            pairs.discard()
-            raise NotConverged(trace)
-        previous = pairs
-        pairs = store(counted_step(previous, mode), new_pairs=F.zeroifnull(F.sum("new_pairs")))
-        trace = (*trace, Iteration(len(trace) + 1, pairs.metrics["new_pairs"], pairs.rows))
-        if keep:
-            pairs = keep(pairs, trace)
-        previous.discard()
-    labels = pairs.frame.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    return Propagation(labels, trace)
+    while not state.converged:
+        if len(state.trace) >= max_iterations:
+            raise NotConverged(state.trace)
+        previous, state = state, advance(state)
+        previous.pairs.discard()
+    labels = state.pairs.frame.select("src", "dst").toDF("node", "component")
+    return Propagation(labels, state.trace)

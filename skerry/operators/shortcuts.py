@@ -1,7 +1,7 @@
 """Shortcuts along chains, found by pointer doubling.
 
 An *arc* ``(src, dst, length, via)`` stands for a real walk of ``length`` links whose last node but
-one is ``via``. Adding such arcs changes no shortest path; it only lets a search take longer strides.
+one is ``via``. Adding such arcs changes no shortest path, but lets a search take longer strides.
 """
 
 from pyspark.sql import DataFrame
@@ -12,45 +12,45 @@ from skerry.plans.scratch import Stored, read_together, store
 
 
 def add_shortcuts(arcs: Stored) -> Stored:
-    """Replace a table of one-link arcs by one that also has walks of 2, 4, 8, ... links.
+    """Replace a table of arcs by its one-link arcs and new walks of 2, 4, 8, ... links.
 
     A walk continues while it has a single way on, not counting the way back and dead ends.
     """
-    through = store(_without_dead_ends(arcs))
-    strides = [store(_with_next(through))]
+    columns = arcs.frame.columns
+    links = arcs.frame.where(F.col("length") == 1)
+    through = store(_with_ways_on(links, arcs.size).where(F.col("ways_on") > 0).select(columns))
+    strides = [store(_as_walks(through))]
+    # Walks in a ring never end, but none needs to be longer than there are links.
     while strides[-1].rows and 2 ** len(strides) <= through.rows:
         strides.append(store(_doubled(strides[-1])))
 
-    columns = arcs.frame.columns
     shortcuts = read_together(strides).where(F.col("length") > 1).select(columns)
-    extended = store(arcs.frame.unionByName(shortcuts))
+    extended = store(links.unionByName(shortcuts))
     for table in (arcs, through, *strides):
         table.discard()
     return extended
 
 
-def _with_ways_on(arcs: Stored) -> DataFrame:
-    """Add ``ways_on``, the arcs that leave ``dst`` but not back to ``src``, and one of their ends."""
-    exits = arcs.frame.groupBy(F.col("src").alias("at")).agg(
-        F.count("*").alias("exits"), F.min("dst").alias("low"), F.max("dst").alias("high")
-    )
-    joined = lookup(arcs.frame, exits.withColumnRenamed("at", "dst"), "dst", "left", table_size=arcs.size)
+def _with_ways_on(links: DataFrame, size: int) -> DataFrame:
+    """Add ``ways_on``, the links that leave ``dst`` but not for ``src``, and an ``onward`` node.
+
+    The count is exact where it matters, which is at 0 and 1.
+    """
+    exits = links.groupBy("src").agg(F.count("*"), F.min("dst"), F.max("dst"))
+    exits = exits.toDF("dst", "exits", "low", "high")
     src, low, high = F.col("src"), F.col("low"), F.col("high")
-    return joined.select(
-        *arcs.frame.columns,
-        F.zeroifnull(F.col("exits") - ((low == src) | (high == src)).cast("int")).alias("ways_on"),
+    ways_back = ((low == src) | (high == src)).cast("int")
+    return lookup(links, exits, "dst", "left", table_size=size).select(
+        *links.columns,
+        F.zeroifnull(F.col("exits") - ways_back).alias("ways_on"),
         F.when(low == src, high).otherwise(low).alias("onward"),
     )
 
 
-def _without_dead_ends(arcs: Stored) -> DataFrame:
-    return _with_ways_on(arcs).where(F.col("ways_on") > 0).select(arcs.frame.columns)
-
-
-def _with_next(arcs: Stored) -> DataFrame:
-    """Each arc as a walk, known by ``(src, second)``, with the node it must go to ``next``, if any."""
-    return _with_ways_on(arcs).select(
-        *arcs.frame.columns,
+def _as_walks(links: Stored) -> DataFrame:
+    """Each link as a walk, known by ``(src, second)``, with the node it must go to ``next``."""
+    return _with_ways_on(links.frame, links.size).select(
+        *links.frame.columns,
         F.col("dst").alias("second"),
         F.when(F.col("ways_on") == 1, F.col("onward")).alias("next"),
     )
@@ -58,7 +58,8 @@ def _with_next(arcs: Stored) -> DataFrame:
 
 def _doubled(walks: Stored) -> DataFrame:
     """Each walk followed by the equally long walk that continues it."""
-    heads = walks.frame.select("src", "second", F.col("dst").alias("joint"), F.col("next").alias("turn"))
+    heads = walks.frame.select("src", "second", "dst", "next").dropna()
+    heads = heads.withColumnsRenamed({"dst": "joint", "next": "turn"})
     tails = walks.frame.withColumnsRenamed({"src": "joint", "second": "turn"})
-    joined = lookup(heads.dropna(), tails, ["joint", "turn"], table_size=walks.size)
+    joined = lookup(heads, tails, ["joint", "turn"], table_size=walks.size)
     return joined.withColumn("length", F.col("length") * 2).select(walks.frame.columns)

@@ -15,7 +15,7 @@ from skerry.plans.scratch import Stored, read_together, store
 
 
 def strong_components(links: DataFrame) -> DataFrame:
-    """``(node, component)``: the smallest id of the node's group, or its own if it is on no cycle."""
+    """``(node, component)``: the smallest id of the node's group; its own if on no cycle."""
     graph = store(distinct_links(links))
     ranks = store(_ranked_nodes(graph.frame))
     inner = ranks.frame.where("has_both_ways").select("node", "rank")
@@ -46,10 +46,14 @@ def _ranked_nodes(links: DataFrame) -> DataFrame:
     similar nodes a hash decides, so that long chains are cut at random places, not at one end.
     """
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
-    nodes = ends.groupBy("node").agg(F.least(F.sum("is_target"), F.sum(1 - F.col("is_target"))).alias("through"))
-    ordered = nodes.orderBy(F.floor(F.log2(F.col("through") + 1)).desc(), F.xxhash64("node"), "node")
-    rank = 2 * F.monotonically_increasing_id()
-    return ordered.select("node", rank.alias("rank"), (F.col("through") > 0).alias("has_both_ways"))
+    links_in, links_out = F.sum("is_target"), F.sum(1 - F.col("is_target"))
+    nodes = ends.groupBy("node").agg(F.least(links_in, links_out).alias("through"))
+    magnitude = F.floor(F.log2(F.col("through") + 1))
+    return nodes.orderBy(magnitude.desc(), F.xxhash64("node"), "node").select(
+        "node",
+        (2 * F.monotonically_increasing_id()).alias("rank"),
+        (F.col("through") > 0).alias("has_both_ways"),
+    )
 
 
 def _marks(arcs: Stored) -> Stored:
@@ -76,26 +80,31 @@ def _best_ancestors(arcs: DataFrame) -> Stored:
     Besides passing its best along its arcs, a node takes over the best of its best. Those jumps
     cross a long chain in far fewer steps than it has links.
     """
-    first = arcs.groupBy(F.col("dst").alias("node")).agg(F.min(F.least("src", "dst")).alias("best"))
-    state = store(first.withColumn("changed", F.col("best") < F.col("node")), changes=F.count_if("changed"))
+    state = _store_best(arcs.select("dst", "dst", "src").toDF("node", "best", "offer"))
     while state.metrics["changes"]:
         held = state.frame.select("node", "best")
-        news = state.frame.where("changed").select(F.col("node").alias("src"), F.col("best").alias("offer"))
+        news = state.frame.where("changed").select("node", "best").toDF("src", "offer")
         news_size = state.size * state.metrics["changes"] // state.rows
-        passed = lookup(arcs, news, "src", table_size=news_size).select(F.col("dst").alias("node"), "offer")
+        passed = lookup(arcs.toDF("src", "node"), news, "src", table_size=news_size).drop("src")
         jumped = lookup(held, held.toDF("best", "offer"), "best", "left", table_size=state.size)
-        merged = jumped.unionByName(passed, allowMissingColumns=True).groupBy("node")
-        updated = merged.agg(
-            F.least(F.min("best"), F.min("offer")).alias("best"),
-            (F.min("offer") < F.min("best")).alias("changed"),
-        )
-        outdated, state = state, store(updated, changes=F.count_if("changed"))
+        outdated, state = state, _store_best(jumped.unionByName(passed, allowMissingColumns=True))
         outdated.discard()
     return state
 
 
+def _store_best(offers: DataFrame) -> Stored:
+    held, offered = F.min("best"), F.min("offer")
+    nodes = offers.groupBy("node").agg(
+        F.least(held, offered).alias("best"), (offered < held).alias("changed")
+    )
+    return store(nodes, changes=F.count_if("changed"))
+
+
 def _within_open_pieces(arcs: DataFrame, marks: Stored) -> DataFrame:
     unassigned = marks.frame.where(F.col("behind") != F.col("ahead"))
-    marked = lookup_ends(arcs, unassigned, table_size=marks.size)
-    alike = (F.col("src_behind") == F.col("dst_behind")) & (F.col("src_ahead") == F.col("dst_ahead"))
-    return marked.where(alike).select("src", "dst")
+    return (
+        lookup_ends(arcs, unassigned, table_size=marks.size)
+        .where(F.col("src_behind") == F.col("dst_behind"))
+        .where(F.col("src_ahead") == F.col("dst_ahead"))
+        .select("src", "dst")
+    )

@@ -47,7 +47,9 @@ def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     return _row_per_threshold(thresholds, edge_counts, components)
 
 
-def size_capped_components(pairs: DataFrame, thresholds: Sequence[int], max_nodes: int) -> DataFrame:
+def size_capped_components(
+    pairs: DataFrame, thresholds: Sequence[int], max_nodes: int
+) -> DataFrame:
     """``(node, threshold, component, n_nodes)``, raising the threshold only where it is needed.
 
     A node takes the lowest threshold at which its component has at most ``max_nodes`` nodes, or the
@@ -63,13 +65,17 @@ def size_capped_components(pairs: DataFrame, thresholds: Sequence[int], max_node
         .withColumn("component", F.coalesce("component", "node"))
         .fillna({"n_nodes": 1})
     )
-    allowed = options.where((F.col("n_nodes") <= max_nodes) | (F.col("threshold") == max(thresholds)))
+    is_last_resort = F.col("threshold") == max(thresholds)
+    allowed = options.where((F.col("n_nodes") <= max_nodes) | is_last_resort)
     lowest = F.min(F.struct("threshold", "component", "n_nodes"))
     return allowed.groupBy("node").agg(lowest.alias("taken")).select("node", "taken.*")
 
 
 def conflicting_components(pairs: DataFrame, threshold: int) -> DataFrame:
-    """``(component, n_nodes, n_conflicts, first_pair)`` where links joined a pair judged different."""
+    """The components that hold both ends of a pair judged different.
+
+    The rows are ``(component, n_nodes, n_conflicts, first_pair)``.
+    """
     labels = _labels_at(pairs, threshold)
     different = pairs.where((F.col("verdict") == 0) & is_proper()).select("pair_id", "src", "dst")
     conflicts = (
@@ -95,8 +101,8 @@ def tune_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     judged = pairs.where(F.col("verdict").isin(0, 1)).select("pair_id", "src", "dst", "verdict")
 
     def outcome(index: int) -> Column:
-        ends = [F.coalesce(f"{end}_at_{index}", end) for end in ("src", "dst")]
-        return F.struct(F.lit(levels[index]).alias("threshold"), (ends[0] == ends[1]).alias("joined"))
+        src, dst = (F.coalesce(f"{end}_at_{index}", end) for end in ("src", "dst"))
+        return F.struct(F.lit(levels[index]).alias("threshold"), (src == dst).alias("joined"))
 
     outcomes = lookup_ends(judged, wide, "left", table_size=labels.size * len(levels)).select(
         "verdict", F.inline(F.array([outcome(index) for index in range(len(levels))]))

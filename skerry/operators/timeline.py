@@ -17,7 +17,7 @@ from skerry.operators.incremental import (
 from skerry.plans.scratch import Stored, read_together, store
 
 DAYS_PER_RUN = 8
-"""Days that one contraction labels side by side. An edge is copied to each of them that it is in."""
+"""Days that one contraction labels side by side. An edge is copied once for each of them."""
 
 
 def label_changes(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def label_changes(edges: DataFrame, labels: DataFrame | None = None) -> DataFram
 
 
 def label_history(edges: DataFrame) -> DataFrame:
-    """``(node, valid_from, valid_to, component)``; ``valid_to`` is exclusive, and null if current."""
+    """``(node, valid_from, valid_to, component)``; ``valid_to`` is exclusive, or null if open."""
     next_change = F.lead("day").over(Window.partitionBy("node").orderBy("day"))
     return label_changes(edges).select(
         "node", F.col("day").alias("valid_from"), next_change.alias("valid_to"), "component"
@@ -38,7 +38,7 @@ def label_history(edges: DataFrame) -> DataFrame:
 
 
 def growth_by_day(edges: DataFrame) -> DataFrame:
-    """``(day, n_nodes, n_edges, n_components, largest)`` at the end of each day with an edge row."""
+    """``(day, n_nodes, n_edges, n_components, largest)`` after each day that has an edge row."""
     first_days = _first_days(edges)
     node, component, previous = F.col("node"), F.col("component"), F.col("previous")
     gains = (
@@ -52,15 +52,17 @@ def growth_by_day(edges: DataFrame) -> DataFrame:
     )
     # No node leaves a component while it keeps its name, so its size is the sum of its gains.
     size = F.sum("joined").over(Window.partitionBy("component").orderBy("day"))
+    new_edges = first_days.frame.select("day", F.lit(1).alias("n_edges"))
     entries = (
         gains.withColumn("largest", size)
-        .unionByName(first_days.frame.select("day", F.lit(1).alias("n_edges")), True)
-        .unionByName(_dated(edges).select("day"), True)
+        .unionByName(new_edges, allowMissingColumns=True)
+        .unionByName(_dated(edges).select("day"), allowMissingColumns=True)
     )
-    so_far = Window.orderBy("day")
+    days_so_far = Window.orderBy("day")
+    counts = ("n_nodes", "n_edges", "n_components")
     return entries.groupBy("day").agg(
-        *(F.sum(F.sum(name)).over(so_far).alias(name) for name in ("n_nodes", "n_edges", "n_components")),
-        F.max(F.max("largest")).over(so_far).alias("largest"),
+        *(F.sum(F.sum(name)).over(days_so_far).alias(name) for name in counts),
+        F.max(F.max("largest")).over(days_so_far).alias("largest"),
     )
 
 
@@ -71,11 +73,11 @@ def _dated(edges: DataFrame) -> DataFrame:
 def _first_days(edges: DataFrame) -> Stored:
     """Each edge with the day it first came, and the list of those days."""
     first = _dated(edges).groupBy(larger_end_first()).agg(F.min("day").alias("day"))
-    return store(first, days=F.array_join(F.collect_set(F.col("day").cast("string")), " "))
+    return store(first, days=F.collect_set("day"))
 
 
 def _changes_from(edges: Stored, labels: DataFrame | None) -> DataFrame:
-    days = sorted(map(date.fromisoformat, edges.metrics["days"].split()))
+    days = sorted(edges.metrics["days"])
     changes: list[Stored] = []
     current: Stored | None = None
     for start in range(0, max(len(days), 1), DAYS_PER_RUN):

@@ -24,9 +24,9 @@ STEPS_PER_PRUNING = 4
 
 
 def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(node, hops, start_node)`` for what directed links lead to from the ``node`` ids ``starts``.
+    """``(node, hops, start_node)`` for every node that directed links lead to from the starts.
 
-    ``start_node`` is the nearest start, and the smallest of those on ties.
+    ``starts`` has a ``node`` column. ``start_node`` is the nearest start, the smallest on ties.
     """
     found = breadth_first(distinct_links(links), starts)
     return found.select("node", "hops", F.col("origin").alias("start_node"))
@@ -39,7 +39,8 @@ def paths_to_root(edges: DataFrame) -> DataFrame:
     """
     roots = contract(edges).frame.where(F.col("node") == F.col("component"))
     found = breadth_first(symmetrize(simple_edges(edges)), roots)
-    return found.select("node", F.col("origin").alias("component"), "hops", F.col("via").alias("next_node"))
+    renamed = found.withColumnsRenamed({"origin": "component", "via": "next_node"})
+    return renamed.select("node", "component", "hops", "next_node")
 
 
 def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -49,14 +50,13 @@ def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
     (``origin``), then by the node it arrives from (``via``).
     """
     id_type = links.schema["src"].dataType
-    arcs = store(links.select("src", "dst", F.lit(1).cast("bigint").alias("length"), F.col("src").alias("via")))
+    length = F.lit(1).cast("bigint").alias("length")
+    arcs = store(links.select("src", "dst", length, F.col("src").alias("via")))
+    origins = starts.select(F.col("node").cast(id_type)).dropna().distinct()
     frontier = _store_routes(
-        starts.select(F.col("node").cast(id_type))
-        .dropna()
-        .distinct()
-        .withColumns(
-            {"hops": F.lit(0).cast("bigint"), "origin": F.col("node"), "via": F.lit(None).cast(id_type)}
-        )
+        origins.withColumn("hops", F.lit(0).cast("bigint"))
+        .withColumn("origin", F.col("node"))
+        .withColumn("via", F.lit(None).cast(id_type))
     )
     found, open_routes = [frontier], [frontier]
     for step in count(1):
@@ -66,8 +66,8 @@ def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
         found.append(frontier)
         open_routes.append(frontier)
         if step % STEPS_PER_PRUNING == 0:
-            arcs, open_routes = _prune(arcs, open_routes, settled_up_to=frontier.metrics["nearest"])
-        if step == SHORTCUTS_AFTER:
+            arcs, open_routes = _prune(arcs, open_routes, frontier.metrics["nearest"])
+        if step % SHORTCUTS_AFTER == 0:
             arcs = add_shortcuts(arcs)
     arcs.discard()
     routes = read_together(found)
@@ -82,24 +82,27 @@ def _advance(frontier: Stored, arcs: Stored, open_routes: list[Stored]) -> Store
     )
     if not open_routes:
         return _store_routes(_best_routes(offers))
-    known = read_together(open_routes).select(F.col("node").alias("known"), _route().alias("route"))
+    known = read_together(open_routes).select("node", _route()).toDF("known", "route")
     known = broadcast_if_small(known, sum(routes.size for routes in open_routes))
     no_better = (F.col("node") == F.col("known")) & (F.col("route") <= _route())
     return _store_routes(_best_routes(offers).join(known, no_better, "left_anti"))
 
 
-def _prune(arcs: Stored, open_routes: list[Stored], settled_up_to: int) -> tuple[Stored, list[Stored]]:
-    """Drop the arcs into nodes that no later route can improve, and stop checking against those."""
+def _prune(arcs: Stored, open_routes: list[Stored], nearest: int) -> tuple[Stored, list[Stored]]:
+    """Drop the arcs into settled nodes, and stop checking offers against their routes.
+
+    All later routes are longer than the frontier's ``nearest``, so those up to it are settled.
+    """
     settled = (
         read_together(open_routes)
-        .where(F.col("hops") <= settled_up_to)
+        .where(F.col("hops") <= nearest)
         .select(F.col("node").alias("dst"), F.lit(True).alias("settled"))
     )
     size = sum(routes.size for routes in open_routes)
     marked = lookup(arcs.frame, settled, "dst", "left", table_size=size)
     remaining = store(marked.where(F.col("settled").isNull()).select(arcs.frame.columns))
     arcs.discard()
-    return remaining, [routes for routes in open_routes if routes.metrics["farthest"] > settled_up_to]
+    return remaining, [routes for routes in open_routes if routes.metrics["farthest"] > nearest]
 
 
 def _route() -> Column:

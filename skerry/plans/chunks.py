@@ -1,63 +1,70 @@
 """Sorted lists of any length, built without bringing a whole list to one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skerry.plans.scratch import store
 
+CHUNKS_PER_SECTION = 100
+"""Consecutive chunks that are assembled by the same task."""
+
 
 def sorted_chunks(rows: DataFrame, key: str, value: str, chunk_size: int) -> DataFrame:
     """Sort each key's values, repeats included, and cut them into chunks of ``chunk_size``.
 
     Returns ``key``, ``chunk_no`` (from 0), ``chunk`` and ``total``, the length of the whole list.
-
-    The table is range-partitioned on key and value, which cuts a long list into ordered slices.
-    A value's position is its position in its slice plus the lengths of the slices before it.
+    Equal values travel as one run. A run of any length is cut into sections, which are spread over
+    the tasks, and only then into chunks.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
+    sections = _cut(_place_runs(rows, key, value), "section", chunk_size * CHUNKS_PER_SECTION)
+    pieces = _cut(sections.repartition(key, "section"), "chunk_no", chunk_size)
+    copies = F.array_repeat(value, (F.col("stop") - F.col("start")).cast("int"))
+    chunks = pieces.groupBy(key, "section", "chunk_no").agg(
+        F.sort_array(F.flatten(F.collect_list(copies))).alias("chunk"),
+        F.max("total").alias("total"),
+    )
+    return chunks.drop("section")
+
+
+def _place_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The positions from ``start`` up to ``stop`` that each distinct value fills in its list.
+
+    Range partitioning on key and value cuts a long list into ordered slices. A value's position is
+    its position in its slice plus the lengths of the slices before it.
+    """
     sliced = store(
         rows.groupBy(key, value)
         .agg(F.count("*").alias("copies"))
         .repartitionByRange(key, value)
         .withColumn("slice", F.spark_partition_id())
     ).frame
-
     whole_list = Window.partitionBy(key)
     slices = (
         sliced.groupBy(key, "slice")
         .agg(F.sum("copies").alias("length"))
-        .select(
-            key,
-            "slice",
-            _sum_before("length", whole_list.orderBy("slice")).alias("offset"),
-            F.sum("length").over(whole_list).alias("total"),
-        )
-    )
-    in_slice = Window.partitionBy(key, "slice").orderBy(value)
-    placed = sliced.join(slices, [key, "slice"]).withColumn(
-        "start", F.col("offset") + _sum_before("copies", in_slice)
-    )
-
-    start, stop = F.col("start"), F.col("start") + F.col("copies")
-    chunks_met = F.sequence(_chunk_of(start, chunk_size), _chunk_of(stop - 1, chunk_size))
-    chunk_start = F.col("chunk_no") * chunk_size
-    copies_in_chunk = F.least(stop, chunk_start + chunk_size) - F.greatest(start, chunk_start)
-    run = F.array_repeat(value, copies_in_chunk.cast("int"))
-    return (
-        placed.withColumn("chunk_no", F.explode(chunks_met))
-        .repartition(key, "chunk_no")
-        .groupBy(key, "chunk_no")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(run))).alias("chunk"),
-            F.max("total").alias("total"),
-        )
+        .withColumn("offset", _sum_before("length", whole_list.orderBy("slice")))
+        .withColumn("total", F.sum("length").over(whole_list))
     )
+    start = F.col("offset") + _sum_before("copies", Window.partitionBy(key, "slice").orderBy(value))
+    placed = sliced.join(slices, [key, "slice"]).withColumn("start", start)
+    stop = F.col("start") + F.col("copies")
+    return placed.select(key, value, "total", "start", stop.alias("stop"))
 
 
-def _sum_before(column: str, ordered: Window) -> Column:
-    return F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def _cut(runs: DataFrame, piece: str, length: int) -> DataFrame:
+    """Cut runs at the multiples of ``length``, and number the stretches between in ``piece``."""
+    start, stop = F.col("start"), F.col("stop")
+    first, last = (F.call_function("div", end, F.lit(length)) for end in (start, stop - 1))
+    return runs.withColumn(piece, F.explode(F.sequence(first, last))).withColumns(
+        {
+            "start": F.greatest(start, F.col(piece) * length),
+            "stop": F.least(stop, (F.col(piece) + 1) * length),
+        }
+    )
 
 
-def _chunk_of(position: Column, chunk_size: int) -> Column:
-    return F.call_function("div", position, F.lit(chunk_size))
+def _sum_before(column: str, ordered: WindowSpec) -> Column:
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(column).over(so_far) - F.col(column)

@@ -6,6 +6,7 @@ join only in some plan shapes, so the splitting is written out here.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ HOT_KEY_ROWS = 100_000
 """A key with more rows than this is split across tasks."""
 
 MAX_HOT_KEYS = 10_000
-"""Bounds the broadcast list of hot keys. A key that misses it has under 1/10,000 of the rows."""
+"""Bounds the list of hot keys. A key that misses it has under 1/10,000 of the rows."""
 
 MAX_SPLITS = 10_000
 """The most pieces that one key is split into."""
@@ -37,24 +38,6 @@ def broadcast_if_small(table: DataFrame, size: int | None) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(size) else table
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The at most ``MAX_HOT_KEYS`` keys worth splitting, with their number of ``_splits``.
-
-    Counts are estimated from a probe, so next to nothing is shuffled. The estimate decides only how
-    a join is spread, never what it returns. The probe goes by a hash of the row, so every
-    evaluation of the result gives the same keys.
-    """
-    return _hottest(rows.where(unit_hash(*rows.columns, seed="probe") < _probe_share()), on)
-
-
-def hot_values(rows: DataFrame, column: str, most_rows_per_value: int | None = None) -> list:
-    """Fetch the at most ``MAX_HOT_KEYS`` hot values of a column, counting identical rows too."""
-    if most_rows_per_value is not None and most_rows_per_value <= HOT_KEY_ROWS:
-        return []
-    probe = rows.select(column).sample(_probe_share(), seed=0)
-    return [row[column] for row in _hottest(probe, [column]).collect()]
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -62,15 +45,17 @@ def lookup(
     how: str = "inner",
     *,
     table_size: int | None = None,
-    hot: DataFrame | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
-    A table measured at ``table_size`` bytes is broadcast if that is small. Otherwise the rows of
-    each hot key are salted and its table rows are repeated once per salt. The salt is a hash of the
+    A table measured at ``table_size`` bytes is broadcast if that is small. Otherwise a probe of the
+    rows finds the hot keys, their rows are salted, and their table rows are repeated once per salt.
+    The probe decides only how the join is spread, never what it returns. The salt is a hash of the
     whole row, so that a retried task repeats it: merge identical rows before the join.
 
-    ``how`` is ``"inner"`` or ``"left"``. ``hot`` takes a ready result of :func:`hot_keys`.
+    ``how`` is ``"inner"`` or ``"left"``. ``skewed_like`` is a table to probe in place of ``rows``,
+    if those are costly to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -78,12 +63,18 @@ def lookup(
     if fits_broadcast(table_size):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    # Unlike a sample, a filter on a hash is pushed beneath a distinct and so spares its shuffle.
+    probed = rows if skewed_like is None else skewed_like
+    hot = _hot_keys(probed.where(unit_hash(*probed.columns, seed="probe") < _probe_share()), keys)
+    if not hot.num_rows:
+        return rows.join(table, keys, how)
+
+    splits_by_key = F.broadcast(rows.sparkSession.createDataFrame(hot))
     splits = F.coalesce("_splits", F.lit(1))
-    salted = rows.join(hot, keys, "left").select(
+    salted = rows.join(splits_by_key, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), splits).alias("_salt")
     )
-    repeated = table.join(hot, keys, "left").select(
+    repeated = table.join(splits_by_key, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
     )
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -92,25 +83,34 @@ def lookup(
 def lookup_ends(
     edges: DataFrame, table: DataFrame, how: str = "inner", *, table_size: int | None = None
 ) -> DataFrame:
-    """Add each column ``c`` of a table keyed by ``node`` to the edges as ``src_c`` and ``dst_c``."""
+    """Add each column ``c`` of a table keyed by ``node`` to edges, as ``src_c`` and ``dst_c``."""
     joined = edges
     for end in ("src", "dst"):
         at_end = table.toDF(*(end if name == "node" else f"{end}_{name}" for name in table.columns))
-        hot = None if fits_broadcast(table_size) else hot_keys(edges, [end])
-        joined = lookup(joined, at_end, end, how, table_size=table_size, hot=hot)
+        joined = lookup(joined, at_end, end, how, table_size=table_size, skewed_like=edges)
     return joined
 
 
+def hot_values(rows: DataFrame, column: str, most_rows_per_value: int | None = None) -> list:
+    """The at most ``MAX_HOT_KEYS`` hot values of a column, counting identical rows too."""
+    if most_rows_per_value is not None and most_rows_per_value <= HOT_KEY_ROWS:
+        return []
+    probe = rows.select(column).sample(_probe_share(), seed=0)
+    return _hot_keys(probe, [column])[column].to_pylist()
+
+
 def _probe_share() -> float:
     return min(1.0, PROBE_ROWS / HOT_KEY_ROWS)
 
 
-def _hottest(probe: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(probe: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The keys worth splitting, each with its number of ``_splits``."""
     return (
-        probe.groupBy(*on)
+        probe.groupBy(*keys)
         .agg(F.ceil(F.count("*") / (_probe_share() * HOT_KEY_ROWS)).alias("_splits"))
         .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"), *on)
+        .orderBy(F.desc("_splits"))
         .limit(MAX_HOT_KEYS)
         .withColumn("_splits", F.least("_splits", F.lit(MAX_SPLITS)))
+        .toArrow()
     )

@@ -7,7 +7,9 @@ it has finished with.
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -23,6 +25,7 @@ _WORD_BYTES = 8
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _scratch_by_application: dict[str, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,13 +49,21 @@ def output_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the shared folder that is removed when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        root = OwnFolder(spark, shared_folder(spark), "skerry-scratch")
-        root.remove_at_exit()
-        _scratch_by_application[application] = root
-    return OwnFolder(spark, _scratch_by_application[application].path, purpose)
+    """A new folder that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    parent = _scope.get() or _application_scratch(spark)
+    return OwnFolder(spark, parent.path, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch tables made inside the block when it ends, as a long-lived job must."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 @dataclass(frozen=True)
@@ -69,23 +80,23 @@ class Stored:
     folder: OwnFolder | None = None
 
     def discard(self) -> None:
-        """Free the files if they are scratch. Nothing may read ``frame`` afterwards."""
+        """Free the files if this run wrote them. Nothing may read ``frame`` afterwards."""
         if self.folder:
             self.folder.remove()
 
 
-def store(frame: DataFrame, **metrics: Column) -> Stored:
-    """Write ``frame`` to scratch space, computing the aggregates ``metrics`` in the same job.
+def store(frame: DataFrame, folder: OwnFolder | None = None, **metrics: Column) -> Stored:
+    """Write ``frame`` to scratch space or ``folder``, computing ``metrics`` in the same job.
 
-    They are observed in the stage that writes. Spark counts each task of that stage once however
-    often it is retried, which does not hold for the stages before a shuffle.
+    The aggregates are observed in the stage that writes. Spark counts each task of that stage once
+    however often it is retried, which does not hold for the stages before a shuffle.
     """
     spark, schema = frame.sparkSession, frame.schema
+    folder = folder or scratch_folder(spark, "table")
     aggregates = {"rows": F.count("*"), "size": _size(schema), **metrics}
+    named = (value.alias(name) for name, value in aggregates.items())
     observation = Observation()
-    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    folder = scratch_folder(spark, "table")
-    observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(folder.path)
     measured = dict(observation.get)
     table = spark.read.schema(schema).parquet(folder.path)
     return Stored(table, measured.pop("rows"), measured.pop("size"), measured, folder)
@@ -98,6 +109,15 @@ def read_together(tables: Sequence[Stored]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*paths)
 
 
+def _application_scratch(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_by_application:
+        root = OwnFolder(spark, shared_folder(spark), "skerry-scratch")
+        root.remove_at_exit()
+        _scratch_by_application[application] = root
+    return _scratch_by_application[application]
+
+
 def _size(schema: StructType) -> Column:
     """A word for every value, plus the bytes of strings and binaries."""
     size = F.count("*") * (len(schema) * _WORD_BYTES)

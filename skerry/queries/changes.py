@@ -29,7 +29,7 @@ _DAILY_LABELS = sql.grouped_labels(sql.edges_up_to("event_day"), "day")
 
 
 def merge_new_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the crawl's labels, upsert the feed's additions, and show each label before and after."""
+    """Store the crawl's labels, upsert the feed's additions, and show labels before and after."""
     table = LabelTable(spark, output_folder(spark, "labels"))
     table.merge(read_table(spark, data_dir, "web_links"))
     before = table.read().withColumnRenamed("component", "old_component")
@@ -86,7 +86,8 @@ SELECT component, n_nodes, kept_id FROM {sql.sizes(_LIVE_LINKS)} LEFT JOIN kept
 
 def component_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how the graph of the feed's additions grows and its components merge."""
-    return timeline.growth_by_day(_dated_edges(spark, data_dir)).withColumnRenamed("day", "event_day")
+    growth = timeline.growth_by_day(_dated_edges(spark, data_dir))
+    return growth.withColumnRenamed("day", "event_day")
 
 
 COMPONENT_GROWTH_BY_DAY_SQL = f"""

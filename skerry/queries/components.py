@@ -68,7 +68,7 @@ LONG_CHAIN_COMPONENTS_SQL = f"SELECT * FROM {sql.labels('chain_links')}"
 
 
 def label_vertex_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetched page with its component and that component's size; unlinked pages stand alone."""
+    """Every fetched page with its component and the size of that; unlinked pages stand alone."""
     fetched = read_table(spark, data_dir, "web_nodes").select("node_id", "host")
     return size_vertices(fetched, link_labels(spark, data_dir), "node_id")
 
@@ -150,7 +150,7 @@ FROM nodes LEFT JOIN {sql.labels('remaining')} USING (node)
 
 
 def shared_mark_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages grouped by the trackers, certificates and contacts they share, directly or in a chain."""
+    """Pages grouped by shared trackers, certificates and contacts, directly or through others."""
     marks = read_table(spark, data_dir, "node_marks")
     return shared_key_components(marks, "node_id", ["kind", "mark"])
 

@@ -45,7 +45,9 @@ def dedup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.dedup_pairs(read_table(spark, data_dir, "web_links"))
 
 
-DEDUP_PAIRS_SQL = "SELECT DISTINCT src, dst FROM web_links WHERE src IS NOT NULL AND dst IS NOT NULL"
+DEDUP_PAIRS_SQL = """
+SELECT DISTINCT src, dst FROM web_links WHERE src IS NOT NULL AND dst IS NOT NULL
+"""
 
 
 def symmetrize_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,10 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEGREE_DISTRIBUTION_SQL = f"""
 SELECT degree, count(*) AS n_nodes
-FROM (SELECT count(DISTINCT dst) AS degree FROM {sql.entries('web_links')} WHERE src <> dst GROUP BY src)
+FROM (
+    SELECT count(DISTINCT dst) AS degree
+    FROM {sql.entries('web_links')} WHERE src <> dst GROUP BY src
+)
 GROUP BY ALL
 """
 

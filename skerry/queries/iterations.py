@@ -125,7 +125,7 @@ FROM (
 
 
 def resume_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the links in two sittings that share only their files: two iterations, then the rest."""
+    """Label the links in two sittings that share only files: two iterations, then the rest."""
     folder = output_folder(spark, "resumable-labels")
     paths = f"{folder}/progress", f"{folder}/labels"
     with suppress(NotConverged):

@@ -85,7 +85,8 @@ def tune_link_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TUNE_LINK_THRESHOLD_SQL = f"""
 WITH labels AS {_LEVEL_LABELS}, outcomes AS (
-    SELECT levels.threshold, verdict, coalesce(src = dst OR a.component = b.component, false) AS joined
+    SELECT levels.threshold, verdict,
+           coalesce(src = dst OR a.component = b.component, false) AS joined
     FROM {_LEVELS} levels
     LEFT JOIN scored_pairs ON true
     LEFT JOIN labels a ON a.threshold = levels.threshold AND a.node = src

@@ -17,7 +17,7 @@ def entries(edges: str) -> str:
 
 
 def grouped_labels(edges: str, group: str) -> str:
-    """``(grp, node, component)``, found by passing smaller labels to neighbours until none moves."""
+    """``(grp, node, component)``, by passing smaller labels to neighbours until none moves."""
     return f"""(
     WITH RECURSIVE arcs AS MATERIALIZED (
         SELECT DISTINCT {group} AS grp, unnest([src, dst]) AS src, unnest([dst, src]) AS dst
@@ -48,7 +48,9 @@ def sizes(edges: str) -> str:
 
 def summary(edges: str) -> str:
     """One row: ``(n_components, largest)``."""
-    return f"(SELECT count(*) AS n_components, coalesce(max(n_nodes), 0) AS largest FROM {sizes(edges)})"
+    return f"""(
+    SELECT count(*) AS n_components, coalesce(max(n_nodes), 0) AS largest FROM {sizes(edges)}
+)"""
 
 
 def trace(edges: str) -> str:
@@ -81,9 +83,9 @@ def _parsed(table: str, is_comment: str, integer: str, id_type: str) -> str:
     return f"""(
     SELECT *, NOT is_comment AND src IS NOT NULL AND dst IS NOT NULL AS is_edge
     FROM (
-        SELECT *, {is_comment} AS is_comment,
-               try_cast(regexp_extract(split_part(line, chr(9), 1), '{integer}', 1) AS {id_type}) AS src,
-               try_cast(regexp_extract(split_part(line, chr(9), 2), '{integer}', 1) AS {id_type}) AS dst
+        SELECT *, {is_comment} AS is_comment, string_split(line, chr(9)) AS fields,
+               try_cast(regexp_extract(fields[1], '{integer}', 1) AS {id_type}) AS src,
+               try_cast(regexp_extract(fields[2], '{integer}', 1) AS {id_type}) AS dst
         FROM {table}
     )
 )"""

@@ -43,7 +43,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of ``(file_name, line)`` from the text files that land under a folder."""
-    return _with_file_name(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.options(**options)
+    return _with_file_name(reader.text(folder, recursiveFileLookup=True))
 
 
 def parse_lines(lines: DataFrame, edge_format: EdgeFormat = WITH_HEADERS) -> DataFrame:
@@ -75,9 +76,8 @@ def parse_lines(lines: DataFrame, edge_format: EdgeFormat = WITH_HEADERS) -> Dat
         .when(~F.col("_integers"), "id is not an integer")
         .otherwise("id is out of range")
     )
-    return cast.withColumns(
-        {"reason": reason, "src": F.when(is_edge, F.col("src")), "dst": F.when(is_edge, F.col("dst"))}
-    ).drop("_fields", "_integers")
+    ends = {end: F.when(is_edge, F.col(end)) for end in ("src", "dst")}
+    return cast.withColumns({"reason": reason, **ends}).drop("_fields", "_integers")
 
 
 def is_bad() -> Column:
@@ -95,11 +95,12 @@ def edges_of(parsed: DataFrame, *keep: str) -> DataFrame:
 def read_edge_list(
     spark: SparkSession, path: str, edge_format: EdgeFormat = WITH_HEADERS, *, strict: bool = True
 ) -> DataFrame:
-    """The edges in text files, read lazily. A bad line fails the query or, if not strict, is skipped."""
+    """The edges in text files, read lazily. Bad lines fail the query, unless ``strict`` is off."""
     parsed = parse_lines(read_lines(spark, path), edge_format)
     if strict:
         failure = F.format_string("bad line in %s, %s: %s", "file_name", "reason", "line")
-        parsed = parsed.withColumn("src", F.when(is_bad(), F.raise_error(failure)).otherwise(F.col("src")))
+        checked = F.when(is_bad(), F.raise_error(failure)).otherwise(F.col("src"))
+        parsed = parsed.withColumn("src", checked)
     return edges_of(parsed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,20 +24,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes stored under a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of a path, with its scheme and without a closing slash."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.makeQualified(location).toString().rstrip("/")
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies under it, however the two are spelled."""
-
-    def qualified(name: str) -> str:
-        file_system, location = _resolve(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
-
-    return qualified(path).startswith(qualified(folder))
+    """Whether ``path`` is ``folder`` or lies under it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from skerry.sources import folders
 from skerry.sources.sinks import publish_once
+from skerry.sources.tables import literal_table
 
 MAX_CHANGE_SETS = 16
 """Change sets that may pile up on a snapshot before the next snapshot is written."""
@@ -22,12 +23,17 @@ class KeyedTable:
     Each version is a folder ``snapshot-N`` with all rows or ``changes-N`` with the changed ones. A
     folder appears whole or not at all and is never touched again, so a job that stops halfway
     leaves the previous version readable. The table expects one writer at a time.
+
+    Reading a table that was never written is an error, unless ``empty_schema`` gives its columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], empty_schema: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.empty_schema = empty_schema
         self._schema: StructType | None = None
 
     @property
@@ -38,6 +44,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows of the latest version. Later commits do not change the result."""
         snapshots = self._versions("snapshot")
+        if not snapshots and self.empty_schema:
+            return literal_table(self.spark, [], self.empty_schema)
         if not snapshots:
             raise FileNotFoundError(f"no table at {self.path}")
         rows = self._load("snapshot", snapshots[-1])

@@ -1,5 +1,10 @@
-"""Writing results: replacing a whole table, or adding one part to it exactly once."""
+"""Writing results: replacing a whole table, or adding one part to it exactly once.
 
+Rows are written to a hidden folder beside their destination, which readers skip, and that folder is
+then renamed. A reader therefore never sees half a result.
+"""
+
+import logging
 from collections.abc import Sequence
 from itertools import permutations
 
@@ -8,36 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.sources import folders
 from skerry.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 # How the names of the files and work folders that Spark puts in an output folder begin.
 _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def replace_table(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``frame`` in place of an earlier run's output and return the written rows."""
-    _check_replaceable(frame, path)
-    frame.write.format(file_format).mode("overwrite").save(path)
-    return frame.sparkSession.read.format(file_format).schema(frame.schema).load(path)
-
+    """Put ``frame`` in the place of an earlier run's output and return the written rows.
 
-def check_apart(spark: SparkSession, *paths: str | None) -> None:
-    """Refuse a job's inputs and outputs if one of them is, or lies inside, another."""
-    for outer, inner in permutations(filter(None, paths), 2):
-        if folders.contains(spark, outer, inner):
-            raise ValueError(f"{inner} must not be or lie inside {outer}")
+    The earlier output stays in place until the new one is complete. It is then set aside as
+    ``_replaced-...`` in the same parent folder, not deleted.
+    """
+    spark = frame.sparkSession
+    for name in folders.children(spark, path):
+        if not name.startswith(_SPARK_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{path} holds {name}, which is not an earlier run's output")
+    staging = _hidden_sibling(spark, path, "staging")
+    frame.write.format(file_format).save(staging)
+    if folders.exists(spark, path):
+        aside = _hidden_sibling(spark, path, "replaced")
+        folders.rename(spark, path, aside)
+        logger.info("the earlier content of %s is now in %s", path, aside)
+    folders.rename(spark, staging, path)
+    return spark.read.format(file_format).schema(frame.schema).load(path)
 
 
 def publish_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Make ``frame`` appear at ``path`` whole or not at all; do nothing if it is there already.
-
-    The rows go to a hidden folder beside ``path``, which readers skip, and that folder is renamed.
-    Returns whether anything was written.
-    """
+    """Write ``frame`` to ``path`` unless something is there already; return whether it wrote."""
     spark = frame.sparkSession
     if folders.exists(spark, path):
         return False
-    staging = folders.OwnFolder(spark, path.rsplit("/", 1)[0], "_staging")
-    frame.write.partitionBy(*partition_by).parquet(staging.path)
-    folders.rename(spark, staging.path, path)
+    staging = _hidden_sibling(spark, path, "staging")
+    frame.write.partitionBy(*partition_by).parquet(staging)
+    folders.rename(spark, staging, path)
     return True
 
 
@@ -49,9 +58,14 @@ def read_published(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(nothing.columns)
 
 
-def _check_replaceable(frame: DataFrame, path: str) -> None:
-    """A mistyped path must not cost anyone their files: only Spark's own output is replaced."""
-    names = folders.children(frame.sparkSession, path)
-    foreign = [name for name in names if not name.startswith(_SPARK_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not an earlier run's output")
+def check_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse a job's inputs and outputs if one of them is, or lies inside, another."""
+    for outer, inner in permutations(filter(None, paths), 2):
+        if folders.contains(spark, outer, inner):
+            raise ValueError(f"{inner} must not be or lie inside {outer}")
+
+
+def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    parent, name = folders.qualified(spark, path).rsplit("/", 1)
+    # Spark takes a name with "=" for a partition, even if it starts with an underscore.
+    return folders.OwnFolder(spark, parent, f"_{purpose}-{name.replace('=', '-')}").path

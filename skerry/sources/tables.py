@@ -40,7 +40,7 @@ def edges_from_table(table: DataFrame, src: str = "src", dst: str = "dst") -> Da
     if missing:
         raise ValueError(f"no column {missing[0]!r} among {table.columns}")
     id_type = common_id_type(table.schema[src].dataType, table.schema[dst].dataType)
-    return table.select(_named(src).cast(id_type).alias("src"), _named(dst).cast(id_type).alias("dst"))
+    return table.select(_named(src).cast(id_type), _named(dst).cast(id_type)).toDF("src", "dst")
 
 
 def edges_from_pairs(
@@ -57,20 +57,20 @@ def edges_from_pairs(
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a table. They become part of the plan, so reading them starts no Python task."""
+    """A few rows as a table. They are part of the plan, so reading them starts no Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def common_id_type(left: DataType, right: DataType) -> DataType:
-    """The type that holds ids of both types in their own order; a ``TypeError`` if there is none."""
+    """The type that holds ids of both types in their own order, or else a ``TypeError``."""
     if left in _INTEGERS_BY_WIDTH and right in _INTEGERS_BY_WIDTH:
         return max(left, right, key=_INTEGERS_BY_WIDTH.index)
     if isinstance(left, StringType) and isinstance(right, StringType):
         return StringType()
     if left != right:
-        raise TypeError(f"the ends have unlike types: {left.simpleString()}, {right.simpleString()}")
+        raise TypeError(f"unlike id types: {left.simpleString()}, {right.simpleString()}")
     if not isinstance(left, AtomicType):
         raise TypeError(f"{left.simpleString()} cannot be a node id")
     return left

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skerry.plans.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job whose whole state lies in ``folder``.
@@ -36,3 +38,22 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
+
+
+class MicroBatchJob(StreamJob):
+    """A streaming job that hands each micro-batch to batch code."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the query, which runs before :meth:`process`."""
+        return stream
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
+
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(process_and_tidy)

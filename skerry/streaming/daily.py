@@ -5,19 +5,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skerry.functions.dates import utc_date
 from skerry.jobs.maintenance import LabelTable
 from skerry.operators.contraction import contract
 from skerry.operators.timeline import label_changes
+from skerry.plans.scratch import scratch_scope
 from skerry.sources import folders
 from skerry.sources.feed import added_edges
 from skerry.sources.sinks import publish_once, read_published
-from skerry.streaming.base import StreamJob
+from skerry.streaming.base import MicroBatchJob
 
 
-class DailyJob(StreamJob):
+class DailyJob(MicroBatchJob):
     """Holds edges in ``pending``, by day, until the arrival times show that their day is over.
 
     A day's edges are a table and not streaming state, because they are labelled by a distributed
@@ -27,22 +27,21 @@ class DailyJob(StreamJob):
     grace = timedelta(0)
     """How long after its end a day stays open."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
-
-    def process(self, feed: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Put one batch's edges aside and close the days that ended before its last arrival."""
-        edges = self.admit(added_edges(feed), batch_id).select("src", "dst", "day")
+        edges = self.admit(added_edges(batch), batch_id).select("src", "dst", "day")
         publish_once(edges, f"{self.folder}/pending/batch={batch_id}", partition_by=["day"])
-        today = feed.agg(utc_date(F.max("arrived_at"), self.grace)).first()[0]
+        today = batch.agg(utc_date(F.max("arrived_at"), self.grace)).first()[0]
         if today:
             self._close_pending(before=today)
 
     def finish(self) -> None:
-        self._close_pending(before=date.max)
+        with scratch_scope(self.spark):
+            self._close_pending(before=date.max)
 
     def _close_pending(self, before: date) -> None:
-        pending = read_published(self.spark, f"{self.folder}/pending", "src bigint, dst bigint, day date")
+        schema = "src bigint, dst bigint, day date"
+        pending = read_published(self.spark, f"{self.folder}/pending", schema)
         due = pending.where(F.col("day") < before)
         if closed := self.last_closed_day():
             due = due.where(F.col("day") > closed)

@@ -1,17 +1,19 @@
 """Streams that keep edge tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skerry.functions.ends import has_both_ends, larger_end_first
 from skerry.jobs.maintenance import LinkTable
+from skerry.plans.scratch import store
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat, is_bad, parse_lines
-from skerry.sources.feed import added_edges, unusable_changes
+from skerry.sources.feed import FEED_SCHEMA, added_edges, unusable_changes
 from skerry.sources.sinks import publish_once, read_published
-from skerry.streaming.base import StreamJob
+from skerry.streaming.base import MicroBatchJob, StreamJob
 
 
-class EdgeFileLoader(StreamJob):
+class EdgeFileLoader(MicroBatchJob):
     """Appends the edges in a stream of ``(file_name, line)`` to ``edges``, each line once.
 
     Bad lines go to ``quarantine`` with their file name and the reason.
@@ -21,19 +23,16 @@ class EdgeFileLoader(StreamJob):
         super().__init__(spark, folder)
         self.edge_format = edge_format
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return parse_lines(stream, self.edge_format).writeStream.foreachBatch(self.process)
-
-    def process(self, parsed: DataFrame, batch_id: int) -> None:
-        """Split one batch of parsed lines between the two tables."""
-        parsed.persist()
-        try:
-            edges = parsed.where(has_both_ends()).select("file_name", "src", "dst")
-            publish_once(edges, f"{self.folder}/edges/batch={batch_id}")
-            bad = parsed.where(is_bad()).select("file_name", "line", "reason")
-            publish_once(bad, f"{self.folder}/quarantine/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        parsed = parse_lines(stream, self.edge_format)
+        return parsed.withColumn("line", F.when(is_bad(), F.col("line")))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = store(batch).frame
+        edges = parsed.where(has_both_ends()).select("file_name", "src", "dst")
+        publish_once(edges, f"{self.folder}/edges/batch={batch_id}")
+        bad = parsed.where(is_bad()).select("file_name", "line", "reason")
+        publish_once(bad, f"{self.folder}/quarantine/batch={batch_id}")
 
     def result(self) -> DataFrame:
         id_type = self.edge_format.id_type
@@ -56,7 +55,7 @@ class DistinctEdges(StreamJob):
         return read_published(self.spark, f"{self.folder}/edges", "src bigint, dst bigint")
 
 
-class LiveLinks(StreamJob):
+class LiveLinks(MicroBatchJob):
     """Keeps ``links`` current under additions and removals that come late, twice or out of order.
 
     Rows that cannot be applied go to ``quarantine``.
@@ -64,15 +63,11 @@ class LiveLinks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.links = LinkTable(spark, f"{self.folder}/links")
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        self.links = LinkTable(spark, f"{self.folder}/links", empty_schema=FEED_SCHEMA)
 
-    def process(self, feed: DataFrame, batch_id: int) -> None:
-        """Apply one batch of the feed."""
-        publish_once(unusable_changes(feed), f"{self.folder}/quarantine/batch={batch_id}")
-        self.links.apply(feed)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        publish_once(unusable_changes(batch), f"{self.folder}/quarantine/batch={batch_id}")
+        self.links.apply(batch)
 
     def result(self) -> DataFrame:
         return self.links.live()

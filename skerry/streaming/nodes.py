@@ -2,52 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skerry.functions.ends import both_directions
 from skerry.jobs.maintenance import LabelTable
 from skerry.sources.feed import added_edges
 from skerry.sources.keyed_table import KeyedTable
-from skerry.streaming.base import StreamJob
+from skerry.streaming.base import MicroBatchJob
 
 
-class LiveComponents(StreamJob):
-    """Keeps ``labels`` right for all edges added so far. Removals are ignored."""
+class LiveComponents(MicroBatchJob):
+    """Keeps ``labels`` right for all edges added so far. Removals are ignored.
+
+    A replayed batch finds its edges covered and changes no label.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.labels = LabelTable(spark, f"{self.folder}/labels")
+        self.labels = LabelTable(spark, f"{self.folder}/labels", "node bigint, component bigint")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return added_edges(stream).select("src", "dst").writeStream.foreachBatch(self.process)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return added_edges(stream).select("src", "dst")
 
-    def process(self, edges: DataFrame, batch_id: int) -> None:
-        """Merge one batch of edges. A replay finds them covered and changes no label."""
-        self.labels.merge(edges)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.labels.merge(batch)
 
     def result(self) -> DataFrame:
         return self.labels.read()
 
 
-class MinNeighbors(StreamJob):
-    """Keeps each node's smallest neighbour and latest event time in ``nodes``."""
+class MinNeighbors(MicroBatchJob):
+    """Keeps each node's smallest neighbour and latest event time in ``nodes``.
+
+    A batch upserts the nodes that it touched, and a replay writes the same values again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.nodes = KeyedTable(spark, f"{self.folder}/nodes", ["node"])
+        schema = "node bigint, min_neighbor bigint, last_seen timestamp"
+        self.nodes = KeyedTable(spark, f"{self.folder}/nodes", ["node"], schema)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        nodes = (
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
             added_edges(stream)
             .select(both_directions(), "event_time")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("dst").alias("min_neighbor"), F.max("event_time").alias("last_seen"))
         )
-        return nodes.writeStream.outputMode("update").foreachBatch(self.process)
 
-    def process(self, updated: DataFrame, batch_id: int) -> None:
-        """Upsert the nodes that one batch touched. A replay writes the same values again."""
-        self.nodes.commit(updated)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.nodes.commit(batch)
 
     def result(self) -> DataFrame:
         return self.nodes.read()
