@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators.changes import LINK, as_decisions, decide_links, live, overruling, relabel
+from skerry.operators.contraction import contract
 from skerry.operators.incremental import merge_edges
 from skerry.plans.scratch import scratch_scope
 from skerry.sources.feed import unusable_changes
@@ -23,7 +24,8 @@ class LabelTable(KeyedTable):
     def merge(self, edges: DataFrame) -> None:
         """Take in new edges without reading the old ones. Repeating this is harmless."""
         with scratch_scope(self.spark):
-            self.commit(merge_edges(self.current(), edges))
+            labels = self.current()
+            self.commit(contract(edges).frame if labels is None else merge_edges(labels, edges))
 
 
 class LinkTable(KeyedTable):
@@ -76,7 +78,7 @@ class StoredGraph:
         described, latest = self.labels.version, self.links.version
         with scratch_scope(self.links.spark):
             if described is None:
-                self.labels.commit(merge_edges(None, self.links.live()), version=latest)
+                self.labels.commit(contract(self.links.live()).frame, version=latest)
             elif described < latest:
                 decisions = self.links.upserts_after(described)
                 upserts, deletes = relabel(self.labels.read(), self.links.live(), decisions)

@@ -4,6 +4,8 @@ For each directed link the change with the latest ``event_time`` decides. Ties g
 ``event_id`` and then to the removal. Arrival order and repeated deliveries never matter.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from skerry.functions.ends import is_proper
 from skerry.operators.edges import dedup_pairs
 from skerry.operators.incremental import labels_of_ends, merge_edges, spread_to_members
 from skerry.plans.joins import broadcast_if_small, lookup, lookup_ends
-from skerry.plans.scratch import store
+from skerry.plans.scratch import Stored, store
 from skerry.sources.feed import ADD, REMOVE, usable_changes
 
 LINK = ["src", "dst"]
@@ -51,9 +53,8 @@ def live(decisions: DataFrame) -> DataFrame:
 def links_after(links: DataFrame, feed: DataFrame) -> DataFrame:
     """The distinct links that are live once the feed's changes are applied to ``links``."""
     decisions = store(decide_links(feed))
-    decided = broadcast_if_small(decisions.frame, decisions.size)
-    untouched = dedup_pairs(links).join(decided, LINK, "left").where(F.col("op").isNull())
-    return untouched.select(*LINK).unionByName(live(decisions.frame).select(*LINK))
+    added = live(decisions.frame).select(LINK)
+    return _undecided(dedup_pairs(links), decisions).unionByName(added)
 
 
 def relabel(
@@ -64,18 +65,26 @@ def relabel(
     ``links`` are the distinct live links afterwards. Only the components that lost a link are
     worked out again from their links; the others keep their labels and can merely be merged.
     """
-    doubtful = store(_in_damaged_components(labels, decisions))
+    changed = store(decisions.where(is_proper()).select(*LINK, "op"))
+    doubtful = store(_in_damaged_components(labels, changed))
     nodes = doubtful.frame.select("node")
     trusted = labels.join(broadcast_if_small(nodes, doubtful.size), "node", "left_anti")
-    to_redo = lookup(links.select(LINK), nodes.toDF("src"), "src", table_size=doubtful.size)
-    fresh = store(merge_edges(trusted, to_redo.unionByName(live(decisions).select(LINK)))).frame
+    unchanged = _undecided(links.select(LINK), changed)
+    to_redo = lookup(unchanged, nodes.toDF("src"), "src", table_size=doubtful.size)
+    fresh = store(merge_edges(trusted, live(changed.frame), among_new=to_redo)).frame
     upserts = fresh.join(doubtful.frame, ["node", "component"], "left_anti")
     return upserts, nodes.join(fresh, "node", "left_anti")
 
 
-def _in_damaged_components(labels: DataFrame, decisions: DataFrame) -> DataFrame:
+def _undecided(links: DataFrame, decisions: Stored) -> DataFrame:
+    # An anti join would be pushed beneath a distinct, and then meet all copies of a link at once.
+    marked = links.join(broadcast_if_small(decisions.frame, decisions.size), LINK, "left")
+    return marked.where(F.col("op").isNull()).select(LINK)
+
+
+def _in_damaged_components(labels: DataFrame, changed: Stored) -> DataFrame:
     """The labels of the components that hold both ends of a removed link."""
-    removed = store(decisions.where((F.col("op") == REMOVE) & is_proper()).select(LINK))
+    removed = replace(changed, frame=changed.frame.where(F.col("op") == REMOVE))
     known = labels_of_ends(labels, removed)
     ends = lookup_ends(removed.frame, known.frame, table_size=known.size)
     inside = ends.where(F.col("src_component") == F.col("dst_component"))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skerry.functions.ends import each_end, has_both_ends, is_proper
@@ -17,6 +17,8 @@ REACH_SKETCH_BITS = 10
 # A frequent-items sketch with k counters overcounts by at most 3.5 / k of all items.
 _COUNTERS_PER_HUB = 16
 
+_SKETCHES_PER_MERGE = 500
+
 
 def approx_graph_size(edges: DataFrame) -> DataFrame:
     """One row: the distinct ``n_nodes`` and ``n_edges``, to about 0.4%, from one scan."""
@@ -25,10 +27,12 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
     def sketch(*key: Column) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*key), SIZE_SKETCH_BITS)
 
-    return edges.where(is_proper()).agg(
-        F.hll_sketch_estimate(F.hll_union(sketch(high), sketch(low))).alias("n_nodes"),
-        F.hll_sketch_estimate(sketch(high, low)).alias("n_edges"),
+    sketches = {"n_nodes": F.hll_union(sketch(high), sketch(low)), "n_edges": sketch(high, low)}
+    parts = _in_task_groups(edges.where(is_proper())).agg(
+        *(value.alias(name) for name, value in sketches.items())
     )
+    merged = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches)
+    return parts.agg(*merged)
 
 
 def approx_hubs(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -40,15 +44,18 @@ def approx_hubs(edges: DataFrame, min_share: float = 0.001) -> DataFrame:
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     most_hubs, counters = math.ceil(2 / min_share), math.ceil(_COUNTERS_PER_HUB / min_share)
-    frequent = F.call_function("approx_top_k", F.col("node"), F.lit(most_hubs), F.lit(counters))
-    return (
-        edges.where(has_both_ends())
-        .select(each_end())
-        .agg(frequent.alias("frequent"), F.count("*").alias("all_ends"))
-        .select(F.inline("frequent").alias("node", "n_ends"), "all_ends")
-        .where(F.col("n_ends") >= 0.75 * min_share * F.col("all_ends"))
-        .drop("all_ends")
+    parts = _in_task_groups(edges.where(has_both_ends()).select(each_end())).agg(
+        F.expr(f"approx_top_k_accumulate(node, {counters})").alias("sketch"),
+        F.count("*").alias("ends"),
+    )
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("ends").alias("ends"),
     )
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_hubs})"))
+    candidates = merged.select(frequent.alias("node", "n_ends"), "ends")
+    return candidates.where(F.col("n_ends") >= 0.75 * min_share * F.col("ends")).drop("ends")
 
 
 def approx_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
@@ -68,3 +75,8 @@ def approx_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
         gathered = sent.select(F.col("dst").alias("src"), "sketch").unionByName(held.frame)
         sketches = gathered.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
     return sketches.select("src", F.hll_sketch_estimate("sketch")).toDF("node", "reach")
+
+
+def _in_task_groups(rows: DataFrame) -> GroupedData:
+    """Group rows by the task that reads them, so that no one task merges every task's sketch."""
+    return rows.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))

@@ -40,6 +40,7 @@ def bridges(edges: DataFrame) -> DataFrame:
     subtree, the edges inside it cancel and those that leave it remain. So the tree edge above a
     subtree is a bridge if that XOR is zero; the chance of a false zero is 2**-128.
     """
+    edges = store(edges).frame
     tree = paths_to_root(edges).withColumnRenamed("next_node", "ancestor")
     branches = tree.dropna().withColumns(
         {"src": F.greatest("node", "ancestor"), "dst": F.least("node", "ancestor")}

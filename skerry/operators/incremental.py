@@ -16,17 +16,19 @@ from skerry.plans.scratch import Stored, store
 from skerry.sources.tables import common_id_type
 
 
-def merge_edges(labels: DataFrame | None, edges: DataFrame) -> DataFrame:
+def merge_edges(
+    labels: DataFrame, edges: DataFrame, among_new: DataFrame | None = None
+) -> DataFrame:
     """The ``(node, component)`` rows to upsert into ``labels`` so that they cover ``edges`` too.
 
-    ``labels`` must have root rows; ``None`` stands for the empty graph. Edges that are already
-    covered give no rows, so merging a batch twice is harmless.
+    ``labels`` must have root rows. Edges that are already covered give no rows, so merging a batch
+    twice is harmless. ``among_new`` are further edges that are known to touch no labelled node,
+    which spares them the lookup.
     """
-    if labels is None:
-        return contract(edges).frame
     batch = store(simple_edges(edges))
     known = labels_of_ends(labels, batch)
-    merged = contract(between_components(batch.frame, known))
+    links = between_components(batch.frame, known)
+    merged = contract(links if among_new is None else links.unionByName(among_new))
     batch.discard()
     renamed = merged.frame.where(F.col("node") != F.col("component"))
     moved = spread_to_members(labels, renamed, merged.size)

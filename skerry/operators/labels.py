@@ -36,13 +36,6 @@ def size_vertices(vertices: DataFrame, labels: DataFrame, key: str = "node") ->
     return sized.select(*labelled.columns, F.coalesce("n_nodes", F.lit(1)).alias("n_nodes"))
 
 
-def label_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``component`` to distinct edges of the labelled graph."""
-    table = labels.select(F.col("node").alias("src"), "component")
-    found = lookup(edges, table, "src", "left")
-    return found.select(*edges.columns, F.coalesce("component", "src").alias("component"))
-
-
 def label_ends(pairs: DataFrame, labels: DataFrame, labels_size: int | None = None) -> DataFrame:
     """Add ``src_component`` and ``dst_component`` to distinct rows that name any two ids."""
     found = lookup_ends(pairs, labels.select("node", "component"), "left", table_size=labels_size)

@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skerry.plans.joins import hot_values
 from skerry.plans.scratch import store
 
+VALUES_PER_SLICE = 2**16
+"""Distinct values of a long list that one task ranks."""
+
 CHUNKS_PER_SECTION = 100
 """Consecutive chunks that are assembled by the same task."""
 
@@ -13,11 +17,31 @@ def sorted_chunks(rows: DataFrame, key: str, value: str, chunk_size: int) -> Dat
     """Sort each key's values, repeats included, and cut them into chunks of ``chunk_size``.
 
     Returns ``key``, ``chunk_no`` (from 0), ``chunk`` and ``total``, the length of the whole list.
-    Equal values travel as one run. A run of any length is cut into sections, which are spread over
-    the tasks, and only then into chunks.
+    Neither column may be null. Ordinary lists take one shuffle; those of hot keys take a few more.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
+    hot = hot_values(rows, key)
+    if not hot:
+        return _chunk_short_lists(rows, key, value, chunk_size)
+    is_hot = F.col(key).isin(hot)
+    short = _chunk_short_lists(rows.where(~is_hot), key, value, chunk_size)
+    return short.unionByName(_chunk_long_lists(rows.where(is_hot), key, value, chunk_size))
+
+
+def _chunk_short_lists(rows: DataFrame, key: str, value: str, chunk_size: int) -> DataFrame:
+    whole_list = Window.partitionBy(key)
+    position = F.row_number().over(whole_list.orderBy(value)) - 1
+    return (
+        rows.withColumn("chunk_no", _div(position, chunk_size))
+        .groupBy(key, "chunk_no")
+        .agg(F.sort_array(F.collect_list(value)).alias("chunk"))
+        .withColumn("total", F.sum(F.size("chunk")).over(whole_list))
+    )
+
+
+def _chunk_long_lists(rows: DataFrame, key: str, value: str, chunk_size: int) -> DataFrame:
+    """Equal values travel as one run, which is cut into sections and only then into chunks."""
     sections = _cut(_place_runs(rows, key, value), "section", chunk_size * CHUNKS_PER_SECTION)
     pieces = _cut(sections.repartition(key, "section"), "chunk_no", chunk_size)
     copies = F.array_repeat(value, (F.col("stop") - F.col("start")).cast("int"))
@@ -31,14 +55,15 @@ def sorted_chunks(rows: DataFrame, key: str, value: str, chunk_size: int) -> Dat
 def _place_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The positions from ``start`` up to ``stop`` that each distinct value fills in its list.
 
-    Range partitioning on key and value cuts a long list into ordered slices. A value's position is
+    A distributed sort on key and value cuts a long list into ordered slices. A value's position is
     its position in its slice plus the lengths of the slices before it.
     """
     sliced = store(
         rows.groupBy(key, value)
         .agg(F.count("*").alias("copies"))
         .repartitionByRange(key, value)
-        .withColumn("slice", F.spark_partition_id())
+        .sortWithinPartitions(key, value)
+        .withColumn("slice", _div(F.monotonically_increasing_id(), VALUES_PER_SLICE))
     ).frame
     whole_list = Window.partitionBy(key)
     slices = (
@@ -56,8 +81,8 @@ def _place_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
 def _cut(runs: DataFrame, piece: str, length: int) -> DataFrame:
     """Cut runs at the multiples of ``length``, and number the stretches between in ``piece``."""
     start, stop = F.col("start"), F.col("stop")
-    first, last = (F.call_function("div", end, F.lit(length)) for end in (start, stop - 1))
-    return runs.withColumn(piece, F.explode(F.sequence(first, last))).withColumns(
+    met = F.sequence(_div(start, length), _div(stop - 1, length))
+    return runs.withColumn(piece, F.explode(met)).withColumns(
         {
             "start": F.greatest(start, F.col(piece) * length),
             "stop": F.least(stop, (F.col(piece) + 1) * length),
@@ -68,3 +93,7 @@ def _cut(runs: DataFrame, piece: str, length: int) -> DataFrame:
 def _sum_before(column: str, ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(so_far) - F.col(column)
+
+
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))

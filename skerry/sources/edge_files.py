@@ -55,13 +55,13 @@ def parse_lines(lines: DataFrame, edge_format: EdgeFormat = WITH_HEADERS) -> Dat
     """
     line = F.col("line")
     is_comment = line.contains(edge_format.comment) if edge_format.comment else F.lit(False)
-    separator = "".join(f"\\x{{{ord(character):x}}}" for character in edge_format.separator)
     padding = " *" if edge_format.padded else ""
     integer = rf"\A{padding}[+-]?[0-9]+{padding}\z"
-    first, second = F.get("_fields", 0), F.get("_fields", 1)
+    first, second = _first_two_fields(line, edge_format.separator)
 
-    split = lines.withColumns({"is_comment": is_comment, "_fields": F.split(line, separator, 3)})
-    checked = split.withColumn("_integers", first.rlike(integer) & second.rlike(integer))
+    checked = lines.withColumns(
+        {"is_comment": is_comment, "_integers": first.rlike(integer) & second.rlike(integer)}
+    )
     cast = checked.withColumns(
         {
             "src": F.when(F.col("_integers"), first.try_cast(edge_format.id_type)),
@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, edge_format: EdgeFormat = WITH_HEADERS) -> Dat
         .otherwise("id is out of range")
     )
     ends = {end: F.when(is_edge, F.col(end)) for end in ("src", "dst")}
-    return cast.withColumns({"reason": reason, **ends}).drop("_fields", "_integers")
+    return cast.withColumns({"reason": reason, **ends}).drop("_integers")
 
 
 def is_bad() -> Column:
@@ -110,6 +110,12 @@ def write_edge_list(edges: DataFrame, path: str) -> DataFrame:
     return replace_table(lines, path, "text")
 
 
+def _first_two_fields(line: Column, separator: str) -> tuple[Column, Column]:
+    """The second is null if the line has no separator. ``split`` would cost a regex per line."""
+    second = F.substring_index(F.substring_index(line, separator, 2), separator, -1)
+    return F.substring_index(line, separator, 1), F.when(line.contains(separator), second)
+
+
 def _with_file_name(text: DataFrame) -> DataFrame:
     # Spark gives the name as it stands in a URI, where a plus sign is not an escaped space.
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

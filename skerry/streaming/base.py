@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from skerry.plans.scratch import scratch_scope
 
@@ -21,7 +21,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start on a stream. The keywords are those of ``DataStreamWriter.trigger``."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._process_and_tidy)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -31,29 +36,18 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Publish what was held back for rows still to come. Call it only if none will."""
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's query, complete but for its checkpoint and trigger."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's main table as it is now."""
-
-
-class MicroBatchJob(StreamJob):
-    """A streaming job that hands each micro-batch to batch code."""
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the query, which runs before :meth:`process`."""
+        """The streaming part of the query, whose output goes to :meth:`process`."""
         return stream
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                self.process(batch, batch_id)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it is now."""
 
-        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(process_and_tidy)
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)

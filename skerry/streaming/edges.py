@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skerry.functions.ends import has_both_ends, larger_end_first
 from skerry.jobs.maintenance import LinkTable
@@ -10,10 +9,10 @@ from skerry.plans.scratch import store
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat, is_bad, parse_lines
 from skerry.sources.feed import FEED_SCHEMA, added_edges, unusable_changes
 from skerry.sources.sinks import publish_once, read_published
-from skerry.streaming.base import MicroBatchJob, StreamJob
+from skerry.streaming.base import StreamJob
 
 
-class EdgeFileLoader(MicroBatchJob):
+class EdgeFileLoader(StreamJob):
     """Appends the edges in a stream of ``(file_name, line)`` to ``edges``, each line once.
 
     Bad lines go to ``quarantine`` with their file name and the reason.
@@ -47,15 +46,24 @@ class DistinctEdges(StreamJob):
     a large graph, run it with the RocksDB state store.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        edges = added_edges(stream).select(larger_end_first()).dropDuplicates()
-        return edges.writeStream.format("parquet").option("path", f"{self.folder}/edges")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Unlike dropDuplicates, an aggregation merges the copies of an edge before the shuffle.
+        # In a stream, current_timestamp is the time of the batch, and a replay repeats it.
+        batch = F.current_timestamp().alias("batch")
+        edges = added_edges(stream).select(*larger_end_first(), batch)
+        seen = edges.groupBy("src", "dst").agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        return seen.where("is_new").drop("is_new")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not publish_once(batch, f"{self.folder}/edges/batch={batch_id}"):
+            # The replay of a published batch must still run, because running it saves the state.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return read_published(self.spark, f"{self.folder}/edges", "src bigint, dst bigint")
 
 
-class LiveLinks(MicroBatchJob):
+class LiveLinks(StreamJob):
     """Keeps ``links`` current under additions and removals that come late, twice or out of order.
 
     Rows that cannot be applied go to ``quarantine``.

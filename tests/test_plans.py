@@ -94,6 +94,7 @@ def test_hot_values_count_identical_rows(spark, as_if_large):
 
 def test_chunks_of_long_lists_and_long_runs(spark, at_both_scales, monkeypatch):
     monkeypatch.setattr(chunks, "CHUNKS_PER_SECTION", 2)
+    monkeypatch.setattr(chunks, "VALUES_PER_SLICE", 50)
     draw = random.Random(0)
     lists = {
         "hub": [draw.randrange(900) for _ in range(1000)] + [450] * 100,

@@ -78,6 +78,8 @@ def test_each_edge_is_emitted_once(spark, tmp_path):
     rig.land(add(1, 2), add(2, 1), add(3, 3), (4, 5, "remove", at(1), at(1)))
     assert rows(rig.run()) == [(2, 1)]
     rig.land(add(1, 2, day=300), (6, 7, "add", None, at(300)))
+    assert rows(rig.run_with_replay()) == [(2, 1), (7, 6)]
+    rig.land(add(7, 6, day=301))
     assert rows(rig.run()) == [(2, 1), (7, 6)]
 
 
