@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from skerry.functions.ends import is_proper
 from skerry.functions.hashing import unit_hash
+from skerry.operators.contraction import contract
 from skerry.operators.edges import symmetrize
+from skerry.operators.reports import component_count
 from skerry.plans.joins import lookup
 from skerry.plans.scratch import Stored, scratch_scope, store
 
@@ -24,6 +26,9 @@ MAX_BUDGET = 1000
 OPEN_SHARE = Decimal("0.04")
 """Searching ends once those still open could add no more than this share to the estimate."""
 
+MAX_HOPS = 20
+"""Searches that need more hops are crawling along chains. Counting exactly is then cheaper."""
+
 _FANOUT_ERROR = 0.1
 
 
@@ -40,11 +45,12 @@ def approx_component_count(edges: DataFrame, effort: int = 50_000) -> int:
     estimate = Decimal(0)
     with scratch_scope(edges.sparkSession):
         seen = _tally(_new_searches(arcs, rate), rate)
-        while seen.metrics["open"] > OPEN_SHARE * estimate:
-            outdated, seen = seen, _tally(_grow(seen, arcs), rate)
-            outdated.discard()
+        for _ in range(MAX_HOPS):
+            seen = _tally(_grow(seen, arcs), rate)
             estimate += seen.metrics["finished"]
-    return max(1, round(estimate + seen.metrics["open"] / 2))
+            if seen.metrics["open"] <= max(OPEN_SHARE * estimate, n_nodes // MAX_BUDGET):
+                return max(1, round(estimate + seen.metrics["open"] / 2))
+        return component_count(contract(edges).frame).first().n_components
 
 
 def _new_searches(arcs: DataFrame, rate: float) -> DataFrame:

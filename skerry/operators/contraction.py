@@ -14,6 +14,7 @@ down through the levels.
   task writes them to a table itself, and exactly one attempt's clusters are ever shuffled.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -30,27 +31,17 @@ from skerry.plans.scratch import Stored, store
 BLOCK_BYTES = 32 * 2**20
 """How much a task collapses at once: two million edges with 64-bit ids."""
 
+MIN_ROWS_PER_TASK = 200_000
+"""Small levels are not spread thinner than this, because fuller blocks collapse further."""
+
 
 def contract(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     """Label every node that has an edge to another node: ``(*by, node, component)``.
 
-    Rows that differ in the ``by`` columns belong to separate graphs, all labelled in one run.
+    Rows that differ in the ``by`` columns, which must not be null, belong to separate graphs. All
+    of those are labelled in one run.
     """
-    links = edges.where(is_proper()).select(*by, "src", "dst")
-    schema = _level_schema(links, by)
-    levels: list[Stored] = []
-
-    def add_level(rows: DataFrame, collapse: Callable) -> None:
-        in_task = partial(collapse, by=list(by), seed=len(levels), block_bytes=BLOCK_BYTES)
-        levels.append(store(rows.mapInArrow(in_task, schema), blocks=F.count_if("opens_block")))
-
-    add_level(links, collapse_edges)
-    while levels[-1].metrics["blocks"] > 1:
-        members = _rows_of(levels[-1], by, kept=False)
-        add_level(members.repartition(*by, "node").sortWithinPartitions("node", *by), collapse_ties)
-        if len(levels) == 2:
-            levels[0].discard()
-
+    levels = _build_levels(edges.where(is_proper()).select(*by, "src", "dst"), by)
     labels = _top_labels(levels[-1], by)
     for level in reversed(levels[1:]):
         coarser, labels = labels, store(_hand_down(labels, level, by))
@@ -59,6 +50,32 @@ def contract(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     return labels
 
 
+def _build_levels(links: DataFrame, by: Sequence[str]) -> list[Stored]:
+    """Collapse until the clusters of a level come from one block, or there are none."""
+    schema = _level_schema(links, by)
+
+    def collapsed(rows: DataFrame, collapse: Callable, depth: int) -> Stored:
+        in_task = partial(collapse, by=list(by), seed=depth, block_bytes=BLOCK_BYTES)
+        level = rows.mapInArrow(in_task, schema)
+        return store(level, blocks=F.count_if("opens_block"), members=F.count_if(~F.col("kept")))
+
+    levels = [collapsed(links, collapse_edges, depth=0)]
+    while levels[-1].metrics["blocks"] > 1:
+        levels.append(collapsed(_members_by_node(levels[-1], by), collapse_ties, len(levels)))
+        # The first level is the largest and keeps no rows for the way down.
+        levels[0].discard()
+    return levels
+
+
+def _members_by_node(level: Stored, by: Sequence[str]) -> DataFrame:
+    return (
+        _rows_of(level, by, kept=False)
+        .repartition(*by, "node")
+        .coalesce(math.ceil(level.metrics["members"] / MIN_ROWS_PER_TASK))
+        .sortWithinPartitions("node", *by)
+    )
+
+
 def _level_schema(links: DataFrame, by: Sequence[str]) -> StructType:
     id_type = links.schema["src"].dataType
     return StructType(

@@ -3,12 +3,14 @@
 Nodes are ranked, well-linked ones first. In each pass every node learns the best rank that reaches
 it and the best rank that it reaches. Where the two agree, the node is in that rank's group. A link
 whose ends learned different pairs of ranks lies on no cycle and is dropped, which breaks the rest
-of the graph into pieces for the next pass. All pieces advance together.
+of the graph into pieces for the next pass. All pieces advance together. Chains and trees that
+this leaves dangling are trimmed whole, however long they are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.operators.contraction import contract
 from skerry.operators.edges import distinct_links
 from skerry.plans.joins import lookup, lookup_ends
 from skerry.plans.scratch import Stored, read_together, store
@@ -27,7 +29,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     while arcs.rows or not passes:
         marks = _marks(arcs)
         passes.append(marks)
-        searched, arcs = arcs, store(_within_open_pieces(arcs.frame, marks))
+        searched, arcs = arcs, _trimmed(store(_within_open_pieces(arcs.frame, marks)))
         searched.discard()
 
     found = read_together(passes).where(F.col("behind") == F.col("ahead"))
@@ -56,18 +58,23 @@ def _ranked_nodes(links: DataFrame) -> DataFrame:
     )
 
 
-def _marks(arcs: Stored) -> Stored:
-    """``(node, behind, ahead)`` for the nodes with arcs both in and out.
-
-    Both directions are searched in one loop: the odd numbers form a reversed copy of the graph.
-    """
+def _with_reversed_copy(arcs: DataFrame) -> DataFrame:
+    """The graph beside a reversed copy on the odd numbers, so one job covers both directions."""
     src, dst = F.col("src"), F.col("dst")
-    both_ways = arcs.frame.select(F.stack(F.lit(2), src, dst, dst + 1, src + 1).alias("src", "dst"))
-    best = _best_ancestors(both_ways)
-    is_copy = F.col("node").bitwiseAND(1)
-    sides = best.frame.groupBy((F.col("node") - is_copy).alias("node")).agg(
-        F.min(F.when(is_copy == 0, F.col("best"))).alias("behind"),
-        F.min(F.when(is_copy == 1, F.col("best") - 1)).alias("ahead"),
+    return arcs.select(F.stack(F.lit(2), src, dst, dst + 1, src + 1).alias("src", "dst"))
+
+
+def _original(number: str) -> Column:
+    return F.col(number).bitwiseAND(~1)
+
+
+def _marks(arcs: Stored) -> Stored:
+    """``(node, behind, ahead)`` for the nodes with arcs both in and out."""
+    best = _best_ancestors(_with_reversed_copy(arcs.frame))
+    is_copy = F.col("node") != _original("node")
+    sides = best.frame.groupBy(_original("node").alias("node")).agg(
+        F.min(F.when(~is_copy, F.col("best"))).alias("behind"),
+        F.min(F.when(is_copy, _original("best"))).alias("ahead"),
     )
     marks = store(sides.dropna())
     best.discard()
@@ -108,3 +115,24 @@ def _within_open_pieces(arcs: DataFrame, marks: Stored) -> DataFrame:
         .where(F.col("src_ahead") == F.col("dst_ahead"))
         .select("src", "dst")
     )
+
+
+def _trimmed(arcs: Stored) -> Stored:
+    """Drop the nodes whose only way back ends at a source, or whose only way on ends at a sink."""
+    if not arcs.rows:
+        return arcs
+    entries = (
+        _with_reversed_copy(arcs.frame)
+        .groupBy("dst")
+        .agg(F.count("*").alias("ways_in"), F.min("src").alias("src"))
+    )
+    trees = contract(entries.where(F.col("ways_in") == 1))
+    sources = trees.frame.join(entries, F.col("node") == F.col("dst"), "left_anti")
+    dangling = lookup(trees.frame, sources.select("component"), "component", table_size=trees.size)
+    dropped = dangling.select(_original("node"), F.lit(True)).toDF("node", "dropped").distinct()
+    marked = lookup_ends(arcs.frame, dropped, "left", table_size=trees.size)
+    kept = marked.where(F.col("src_dropped").isNull() & F.col("dst_dropped").isNull())
+    remaining = store(kept.select("src", "dst"))
+    arcs.discard()
+    trees.discard()
+    return remaining

@@ -24,6 +24,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -41,6 +43,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(contraction, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(contraction, "MIN_ROWS_PER_TASK", 50)
     before = {name: spark.conf.get(name) for name in _LARGE_GRAPH_SETTINGS}
     for name, value in _LARGE_GRAPH_SETTINGS.items():
         spark.conf.set(name, value)

@@ -11,7 +11,7 @@ from skerry.queries import estimates as queries
 from skerry.queries.mirrors import FEATURES, THRESHOLD, learned_link_components
 from skerry.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import as_dict, edge_table, messy_edges, random_edges, rows, table_rows
+from tests.helpers import as_dict, edge_table, messy_edges, path, random_edges, rows, table_rows
 
 
 @pytest.fixture(params=["small_crawl", "odd_crawl"])
@@ -70,6 +70,12 @@ def test_component_count_from_a_fraction_of_the_nodes_is_repeatable(spark):
     assert census.approx_component_count(edge_table(spark, backwards), effort=6000) == estimate
 
 
+def test_component_count_of_long_chains_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(census, "MAX_HOPS", 2)
+    chains = path(range(500)) + path(range(500, 900)) + [(-1, -2)]
+    assert census.approx_component_count(edge_table(spark, chains)) == 3
+
+
 def test_estimates_without_edges(spark):
     nothing = edge_table(spark, [(1, None)])
     assert rows(estimates.approx_graph_size(nothing)) == [(0, 0)]
