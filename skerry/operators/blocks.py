@@ -19,11 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# A long name is repeated for every member of its cluster, so output is built a little at a time.
+_OUTPUT_BATCH_ROWS = 10_000
+
 
 def collapse_edges(edges: Batches, by: Sequence[str], seed: int, block_bytes: int) -> Batches:
     """Turn a partition of edges into one row for each node of each block."""
     for block in _blocks(edges, block_bytes):
-        yield from _collapse(block, _both(block, "src", "dst"), by, seed).to_batches()
+        yield from _collapse(block, _both(block, "src", "dst"), by, seed)
 
 
 def collapse_ties(members: Batches, by: Sequence[str], seed: int, block_bytes: int) -> Batches:
@@ -37,14 +40,14 @@ def collapse_ties(members: Batches, by: Sequence[str], seed: int, block_bytes: i
         node = _encode([rows[column] for column in (*by, "node")])
         is_first = np.diff(node, prepend=-1) != 0
         kept = block.filter(is_first[len(carried) :])
-        yield from _flagged(kept, kept=True).to_batches()
+        yield from _flagged(kept, kept=True, opens_block=False)
 
         later = np.flatnonzero(~is_first)
         if len(later):
             ties = rows.take(later).rename_columns({"cluster": "src"})
             ties = ties.append_column("dst", rows["cluster"].take(later - 1))
             lowest = rows["lowest"].take(np.concatenate([later, later - 1]))
-            yield from _collapse(ties, lowest, by, seed).to_batches()
+            yield from _collapse(ties, lowest, by, seed)
         carried = [block.slice(block.num_rows - 1)]
 
 
@@ -60,7 +63,7 @@ def _blocks(batches: Batches, block_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
-def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed: int) -> pa.Table:
+def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed: int) -> Batches:
     """One row per node of ``links``. ``lowest`` has a value for each ``src``, then each ``dst``."""
     ends = pa.table(
         {**{name: _both(links, name, name) for name in by}, "node": _both(links, "src", "dst")}
@@ -72,15 +75,16 @@ def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed:
     cluster_of = _connect(*np.split(codes, 2), n_nodes=nodes.num_rows)
 
     by_draw = np.lexsort((_draw(nodes["node"], seed), cluster_of))
-    namesakes = by_draw[np.flatnonzero(np.diff(cluster_of[by_draw], prepend=-1))]
-    least = (
-        pa.table({"cluster": cluster_of[codes], "lowest": lowest})
-        .group_by("cluster", use_threads=False)
-        .aggregate([("lowest", "min")])
-        .sort_by("cluster")["lowest_min"]
-    )
-    nodes = nodes.append_column("cluster", nodes["node"].take(namesakes[cluster_of]))
-    return _flagged(nodes.append_column("lowest", least.take(cluster_of)), kept=False)
+    names = nodes["node"].take(by_draw[np.flatnonzero(np.diff(cluster_of[by_draw], prepend=-1))])
+    least = _min_by_group(lowest, cluster_of[codes])
+    for start in range(0, nodes.num_rows, _OUTPUT_BATCH_ROWS):
+        clusters = cluster_of[start : start + _OUTPUT_BATCH_ROWS]
+        members = (
+            nodes.slice(start, len(clusters))
+            .append_column("cluster", names.take(clusters))
+            .append_column("lowest", least.take(clusters))
+        )
+        yield from _flagged(members, kept=False, opens_block=start == 0)
 
 
 def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -113,11 +117,17 @@ def _encode(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     return _encode([pa.chunked_array([_encode(columns[:-1]) * len(codes) + codes])])
 
 
+def _min_by_group(values: pa.ChunkedArray, groups: np.ndarray) -> pa.Array:
+    """The least value of each group, in the order of the groups' numbers."""
+    grouped = pa.table({"group": groups, "value": values}).group_by("group", use_threads=False)
+    return grouped.aggregate([("value", "min")]).sort_by("group")["value_min"].combine_chunks()
+
+
 def _both(table: pa.Table, first: str, second: str) -> pa.ChunkedArray:
     return pa.chunked_array(table[first].chunks + table[second].chunks)
 
 
-def _flagged(rows: pa.Table, kept: bool) -> pa.Table:
-    opens_block = (np.arange(rows.num_rows) == 0) & (not kept)
+def _flagged(rows: pa.Table, kept: bool, opens_block: bool) -> Batches:
+    is_first = np.arange(rows.num_rows) == 0
     rows = rows.append_column("kept", pa.array(np.full(rows.num_rows, kept)))
-    return rows.append_column("opens_block", pa.array(opens_block))
+    return rows.append_column("opens_block", pa.array(is_first & opens_block)).to_batches()

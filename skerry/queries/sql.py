@@ -79,7 +79,8 @@ def trace(edges: str) -> str:
 )"""
 
 
-def _parsed(table: str, is_comment: str, integer: str, id_type: str) -> str:
+def parsed_lines(table: str, is_comment: str, integer: str, id_type: str) -> str:
+    """Lines with ``is_comment``, ``is_edge`` and the ends that the pattern ``integer`` finds."""
     return f"""(
     SELECT *, NOT is_comment AND src IS NOT NULL AND dst IS NOT NULL AS is_edge
     FROM (
@@ -91,10 +92,8 @@ def _parsed(table: str, is_comment: str, integer: str, id_type: str) -> str:
 )"""
 
 
-PARSED_LINES = _parsed("edge_lines", "contains(line, '#')", "^ *([+-]?[0-9]+) *$", "BIGINT")
-PARSED_HEADERLESS_LINES = _parsed("headerless_lines", "false", "^([+-]?[0-9]+)$", "INTEGER")
+PARSED_LINES = parsed_lines("edge_lines", "contains(line, '#')", "^ *([+-]?[0-9]+) *$", "BIGINT")
 FILE_EDGES = f"(SELECT file_name, src, dst FROM {PARSED_LINES} WHERE is_edge)"
-HEADERLESS_EDGES = f"(SELECT src, dst FROM {PARSED_HEADERLESS_LINES} WHERE is_edge)"
 
 ADDED_EDGES = """(
     SELECT *, make_timestamp(epoch_us(event_time))::DATE AS event_day,

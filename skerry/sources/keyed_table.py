@@ -14,6 +14,12 @@ from skerry.sources.tables import literal_table
 MAX_CHANGE_SETS = 16
 """Change sets that may pile up on a snapshot before the next snapshot is written."""
 
+MAX_CHANGED_SHARE = 0.5
+"""A snapshot is written sooner once the change sets are this large, measured against the last."""
+
+MIN_SNAPSHOT_BYTES = 16 * 2**20
+"""Smaller snapshots count as this large, so that a small table is not rewritten all the time."""
+
 _DELETED = "_deleted"
 
 
@@ -86,10 +92,16 @@ class KeyedTable:
         if sorted(rows.dtypes) != sorted(self._load("snapshot", snapshot).dtypes):
             raise TypeError(f"the columns {upserts.dtypes} do not match those of {self.path}")
         self._publish(rows, "changes", version)
-        if sum(number > snapshot for number in self._versions("changes")) >= MAX_CHANGE_SETS:
+        if self._is_outgrown(snapshot):
             self._publish(self.read().withColumn(_DELETED, F.lit(False)), "snapshot", version)
         return version
 
+    def _is_outgrown(self, snapshot: int) -> bool:
+        later = [number for number in self._versions("changes") if number > snapshot]
+        changed = sum(folders.size(self.spark, self._folder("changes", number)) for number in later)
+        base = max(folders.size(self.spark, self._folder("snapshot", snapshot)), MIN_SNAPSHOT_BYTES)
+        return len(later) >= MAX_CHANGE_SETS or changed > MAX_CHANGED_SHARE * base
+
     def _versions(self, kind: str) -> list[int]:
         names = (name.partition("-") for name in folders.children(self.spark, self.path))
         return sorted(int(number) for prefix, _, number in names if prefix == kind)

@@ -71,6 +71,12 @@ def trace(edges) -> list[tuple]:
     return found
 
 
+def run_report(edges) -> tuple[int, int, int]:
+    """The iterations, the components and the largest size."""
+    sizes = Counter(labels(edges).values())
+    return len(trace(edges)), len(sizes), max(sizes.values(), default=0)
+
+
 def bridges(edges) -> set[tuple]:
     edges = simple(edges)
     return {(a, b) for a, b in edges if b not in distances(successors(edges - {(a, b)}), a)}

@@ -145,6 +145,13 @@ def test_a_block_is_collapsed_into_its_components(edges):
     assert len({row["cluster"] for row in members}) == len(set(expected.values()))
 
 
+def test_a_long_root_name_is_not_repeated_for_a_whole_block_at_once():
+    names = ["!" * 2000, *map(str, range(100_000))]
+    block = pa.record_batch([names[:-1], names[1:]], names=["src", "dst"])
+    sizes = [batch.nbytes for batch in collapse_edges([block], [], seed=0, block_bytes=1)]
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_hand_written_pairs_are_placed_in_the_graph(spark):
     graph = edge_table(spark, [(1, 2), (2, 3), (8, 9)])
     placed = place_pairs(graph, [(3, 4), (5, 5), (9, 9)])

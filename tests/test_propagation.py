@@ -6,11 +6,11 @@ from collections import Counter
 import pytest
 
 from skerry import Mode, NotConverged, propagate
-from skerry.jobs.run_reports import compare_modes
 from skerry.operators import iteration, neighbors
 from skerry.operators.edges import dedup_pairs, symmetrize
+from skerry.queries.iterations import compare_modes
 from tests import brute_force
-from tests.helpers import as_dict, edge_table, final_plan, messy_edges, path, rows
+from tests.helpers import as_dict, edge_table, final_plan, messy_edges, path, rows, table_rows
 
 BRANCHED = path("ABC") + path("BDE") + path("FGH")
 TWO_PATHS = path(range(1, 6)) + path(range(6, 9))
@@ -93,10 +93,8 @@ def test_step_builds_no_lists_and_keeps_hubs_out_of_the_window(spark, as_if_larg
     assert re.search(r"Window .*\n(.*\n)*.*Filter .*NOT \(src#\w+ = 5000\)", plan)
 
 
-def test_modes_side_by_side(spark):
-    table = as_dict(compare_modes(edge_table(spark, BRANCHED)))
-    assert {variant: row[:3] for variant, row in table.items()} == {
-        "plain": (4, 2, 5),
-        "sorted": (4, 2, 5),
-    }
-    assert all(row[3] > 0 for row in table.values())
+def test_modes_side_by_side(spark, small_crawl):
+    expected = brute_force.run_report(table_rows(small_crawl, "web_links", "src", "dst"))
+    table = rows(compare_modes(spark, small_crawl))
+    assert [row[:4] for row in table] == [("plain", *expected), ("sorted", *expected)]
+    assert all(row[4] > 0 for row in table)

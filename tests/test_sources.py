@@ -169,6 +169,16 @@ def test_keyed_table_through_upserts_deletes_and_snapshots(spark, tmp_path, monk
     assert as_dict(table.upserts_after(1)) == {1: 5, 3: 3}
 
 
+def test_a_large_change_set_is_folded_into_a_snapshot_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_SNAPSHOT_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for n_rows in (10_000, 10, 9000):
+        table.commit(spark.range(n_rows, numPartitions=1))
+    snapshots = sorted(folder.name for folder in tmp_path.glob("snapshot-*"))
+    assert snapshots == ["snapshot-00000000", "snapshot-00000002"]
+    assert table.read().count() == 10_000
+
+
 def test_keyed_table_refuses_old_versions_and_other_columns(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
