@@ -1,13 +1,17 @@
 """Connected components of large graphs on Apache Spark."""
 
+import inspect
 import logging
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from pkgutil import resolve_name
+from importlib import import_module
+from pkgutil import iter_modules
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from skerry import queries
 from skerry.jobs import labelling, loading, run_reports
 from skerry.jobs.maintenance import LabelTable, StoredGraph
 from skerry.jobs.resumable import label_resumably
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("skerry").setLevel(logging.INFO)
     try:
         args.run(SparkSession.builder.appName("skerry").getOrCreate(), args)
-    except (ValueError, TypeError, OSError, NotConverged) as error:
+    except (ValueError, TypeError, OSError, AnalysisException, NotConverged) as error:
         print(f"skerry: {error}", file=sys.stderr)
         return 1
     return 0
@@ -149,7 +153,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made analyses on a folder of crawl tables."""
-    result = args.query(spark, args.data_dir)
+    result = _ready_made_queries()[args.name](spark, args.data_dir)
     if args.output:
         replace_table(result, args.output)
     else:
@@ -160,12 +164,15 @@ def _table_edges(spark: SparkSession, args: Namespace) -> DataFrame:
     return edges_from_table(spark.read.parquet(args.input), args.src, args.dst)
 
 
-def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(resolve_name(f"skerry.queries.{module}"), function)
-    except (ImportError, AttributeError) as error:
-        raise ArgumentTypeError(f"skerry.queries has no {name}") from error
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of ``(spark, data_dir)`` in ``skerry.queries``, by name."""
+    found = {}
+    for module in iter_modules(queries.__path__, prefix=f"{queries.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if is_query and not name.startswith("_"):
+                found[name] = function
+    return found
 
 
 def _parser() -> ArgumentParser:
@@ -223,6 +230,7 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
 
 
 def _add_query_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("query", type=_named_query, help="such as reports.component_sizes")
+    names = sorted(_ready_made_queries())
+    parser.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
     parser.add_argument("data_dir", help="the folder of <table>.parquet files")
     parser.add_argument("--output", help="store the result here instead of showing its first rows")

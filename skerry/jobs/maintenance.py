@@ -69,6 +69,8 @@ class StoredGraph:
 
     def apply(self, feed: DataFrame, batch_name: str) -> None:
         """Apply a batch of the link feed. Unusable rows go to ``quarantine/batch=<batch_name>``."""
+        if self.links.version is None:
+            raise FileNotFoundError(f"{self.folder} holds no graph")
         publish_once(unusable_changes(feed), f"{self.folder}/quarantine/batch={batch_name}")
         self.links.apply(feed)
         self.refresh_labels()

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skerry.functions.ends import has_both_ends
 from skerry.sources.sinks import replace_table
@@ -106,6 +107,8 @@ def read_edge_list(
 
 def write_edge_list(edges: DataFrame, path: str) -> DataFrame:
     """Replace a folder's content with headerless tab-separated lines, and return them read back."""
+    if not all(isinstance(edges.schema[end].dataType, IntegralType) for end in ("src", "dst")):
+        raise TypeError("edge-list files hold integer ids only")
     lines = edges.where(has_both_ends()).select(F.concat_ws("\t", "src", "dst").alias("line"))
     return replace_table(lines, path, "text")
 

@@ -73,6 +73,15 @@ def test_output_inside_the_input_is_refused(spark, files):
     assert run("label-files", files, files / "labels") == 1
 
 
+def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert run("label-files", tmp_path / "missing", tmp_path / "labels") == 1
+    assert "skerry: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
+def test_string_ids_are_not_exported(spark, odd_crawl, tmp_path):
+    assert run("export", f"{odd_crawl}/alias_pairs.parquet", tmp_path / "text") == 1
+
+
 def test_reports_are_printed(spark, files, capsys):
     assert run("report", files, "--mode", "sorted", "--format", "headerless") == 0
     assert "iterations: 4\ncomponents: 2\nlargest:    5 nodes" in capsys.readouterr().out
@@ -103,6 +112,7 @@ def test_maintenance_commands(spark, table, tmp_path):
 
     feed = literal_table(spark, [(1, 7, 8, "remove", at(1), at(1))], FEED_SCHEMA)
     feed.write.parquet(str(tmp_path / "feed"))
+    assert run("apply-changes", tmp_path / "feed", tmp_path / "graph", "monday") == 1
     assert run("create-graph", table, tmp_path / "graph", *columns) == 0
     assert run("apply-changes", tmp_path / "feed", tmp_path / "graph", "monday") == 0
     labels = StoredGraph(spark, str(tmp_path / "graph")).labels.read()
@@ -110,10 +120,10 @@ def test_maintenance_commands(spark, table, tmp_path):
 
 
 def test_query_command(spark, odd_crawl, tmp_path):
-    assert run("query", "reports.component_count", odd_crawl, "--output", tmp_path / "count") == 0
+    assert run("query", "component_count", odd_crawl, "--output", tmp_path / "count") == 0
     assert rows(spark.read.parquet(str(tmp_path / "count"))) == [(4,)]
     with pytest.raises(SystemExit):
-        run("query", "reports.horoscope", odd_crawl)
+        run("query", "horoscope", odd_crawl)
 
 
 def test_validation_lists_each_bad_line(spark, tmp_path):
