@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skerry.functions.ends import is_proper
 from skerry.operators.iteration import Mode
 from skerry.operators.labels import with_roots
-from skerry.operators.propagation import MAX_ITERATIONS, Iteration, RunState, run_to_fixpoint
+from skerry.operators.propagation import MAX_ITERATIONS, Iteration, RunState, labels_from
 from skerry.plans.scratch import Stored
 from skerry.sources import folders
 from skerry.sources.sinks import check_apart, replace_table
@@ -40,8 +40,8 @@ def label_resumably(
     progress = Progress(edges, progress_path, Mode(mode))
     state = progress.latest() or RunState.initial(edges)
     logger.info("starting after iteration %d", len(state.trace))
-    run = run_to_fixpoint(state, progress.advance, max_iterations)
-    return replace_table(with_roots(run.labels), output_path)
+    labels = labels_from(state, progress.advance, max_iterations)
+    return replace_table(with_roots(labels), output_path)
 
 
 class Progress:

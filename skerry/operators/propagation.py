@@ -5,7 +5,8 @@ On long paths with rising ids the pair table grows with the square of the path's
 shrinks; :mod:`skerry.operators.contraction` has no such case.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,14 +14,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.operators.contraction import contract
 from skerry.operators.edges import simple_edges
 from skerry.operators.iteration import Mode, counted_step
+from skerry.operators.labels import without_roots
 from skerry.plans.scratch import Stored, store
 from skerry.sources.folders import OwnFolder
 from skerry.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 
+MAX_GROWTH = 8
+"""A pair table this many times its size after the first iteration is growing along chains."""
+
 
 class Iteration(NamedTuple):
     """One iteration: the neighbour pairs it emitted, and the distinct pairs it left."""
@@ -74,6 +82,11 @@ class RunState:
         """Whether the last iteration emitted no neighbour pair."""
         return bool(self.trace) and self.trace[-1].new_pairs == 0
 
+    @property
+    def stars(self) -> DataFrame:
+        """The pairs as ``(node, component)``. They are labels only once the run has converged."""
+        return self.pairs.frame.select("src", "dst").toDF("node", "component")
+
     def advance(self, mode: Mode, folder: OwnFolder | None = None) -> "RunState":
         """Run one iteration, writing its pairs to ``folder`` or to scratch space."""
         counter = F.zeroifnull(F.sum("new_pairs"))
@@ -82,24 +95,38 @@ class RunState:
         return RunState(pairs, (*self.trace, latest))
 
 
+Advance = Callable[[RunState], RunState]
+
+
 def propagate(
     edges: DataFrame, mode: Mode | str = Mode.PLAIN, max_iterations: int = MAX_ITERATIONS
 ) -> Propagation:
     """Iterate on an edge table until the fixpoint, or raise :class:`NotConverged`."""
     advance = partial(RunState.advance, mode=Mode(mode))
-    return run_to_fixpoint(RunState.initial(edges), advance, max_iterations)
+    *_, last = _states(RunState.initial(edges), advance, max_iterations)
+    return Propagation(last.stars, last.trace)
 
 
-def run_to_fixpoint(
-    state: RunState, advance: Callable[[RunState], RunState], max_iterations: int
-) -> Propagation:
-    """Advance a run until it converges, freeing each state once the next is complete."""
+def labels_from(start: RunState, advance: Advance, max_iterations: int) -> DataFrame:
+    """Take a run to its labels, without root rows, for callers that need no trace.
+
+    If long chains make the pair table explode, contraction finishes the job with the same result.
+    """
+    for state in _states(start, advance, max_iterations):
+        if state.trace and state.pairs.rows > MAX_GROWTH * state.trace[0].n_pairs:
+            logger.warning("the pairs have grown to %d; finishing by contraction", state.pairs.rows)
+            return without_roots(contract(state.pairs.frame).frame)
+    return state.stars
+
+
+def _states(state: RunState, advance: Advance, max_iterations: int) -> Iterator[RunState]:
+    """Each state from the given one to the fixpoint. A state is freed once the next is complete."""
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
+    yield state
     while not state.converged:
         if len(state.trace) >= max_iterations:
             raise NotConverged(state.trace)
         previous, state = state, advance(state)
         previous.pairs.discard()
-    labels = state.pairs.frame.select("src", "dst").toDF("node", "component")
-    return Propagation(labels, state.trace)
+        yield state

@@ -136,7 +136,7 @@ def _at_each_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame
 
 
 def _row_per_threshold(thresholds: Sequence[int], *counts: DataFrame) -> DataFrame:
-    """Put tables of counts side by side, with zeros for the thresholds that they lack."""
+    """Put tables with at most a row per threshold side by side, with zeros where they lack one."""
     rows = [(threshold,) for threshold in sorted(set(thresholds))]
     table = literal_table(counts[0].sparkSession, rows, "threshold int")
     for part in counts:

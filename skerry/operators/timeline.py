@@ -58,6 +58,7 @@ def growth_by_day(edges: DataFrame) -> DataFrame:
         .unionByName(new_edges, allowMissingColumns=True)
         .unionByName(_dated(edges).select("day"), allowMissingColumns=True)
     )
+    # This window sees one row per day.
     days_so_far = Window.orderBy("day")
     counts = ("n_nodes", "n_edges", "n_components")
     return entries.groupBy("day").agg(

@@ -92,6 +92,12 @@ def test_long_path_takes_few_levels(spark, as_if_large, levels, order):
     assert max(level.rows for level in levels) < 3 * len(edges)
 
 
+def test_propagation_hands_over_before_a_long_path_explodes(spark, caplog):
+    labels = connected_components(edge_table(spark, path(range(20_000))), method="sorted")
+    assert as_dict(labels) == dict.fromkeys(range(20_000), 0)
+    assert "finishing by contraction" in caplog.text
+
+
 def test_hub_leaves_each_block_as_one_row(spark, as_if_large, levels):
     edges = [(500, leaf) for leaf in range(1000) if leaf != 500]
     assert set(as_dict(connected_components(edge_table(spark, edges))).values()) == {0}
