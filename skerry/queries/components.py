@@ -140,9 +140,10 @@ COMPONENTS_WITHOUT_HUBS_SQL = f"""
 WITH nodes AS (
     SELECT src AS node, count(DISTINCT dst) > {HUB_DEGREE} AS is_hub
     FROM {sql.entries('web_links')} WHERE src <> dst GROUP BY src
+), hubs AS (
+    SELECT node FROM nodes WHERE is_hub
 ), remaining AS (
-    SELECT src, dst FROM web_links JOIN nodes a ON a.node = src JOIN nodes b ON b.node = dst
-    WHERE NOT a.is_hub AND NOT b.is_hub
+    SELECT src, dst FROM web_links ANTI JOIN hubs a ON a.node = src ANTI JOIN hubs b ON b.node = dst
 )
 SELECT node, is_hub, if(is_hub, NULL, coalesce(component, node)) AS component
 FROM nodes LEFT JOIN {sql.labels('remaining')} USING (node)

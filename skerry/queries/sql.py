@@ -25,12 +25,14 @@ def grouped_labels(edges: str, group: str) -> str:
     ), spread(grp, node, component) USING KEY (grp, node) AS (
         SELECT DISTINCT grp, src, src FROM arcs
         UNION ALL
-        SELECT arcs.grp, arcs.dst, min(sent.component)
-        FROM spread sent
-        JOIN arcs ON arcs.grp = sent.grp AND arcs.src = sent.node
-        JOIN recurring.spread held ON held.grp = arcs.grp AND held.node = arcs.dst
-        WHERE sent.component < held.component
-        GROUP BY ALL
+        SELECT grp, node, offer
+        FROM (
+            SELECT arcs.grp, dst AS node, min(component) AS offer
+            FROM spread JOIN arcs ON arcs.grp = spread.grp AND src = spread.node
+            GROUP BY arcs.grp, dst
+        )
+        JOIN recurring.spread held USING (grp, node)
+        WHERE offer < held.component
     )
     SELECT * FROM spread
 )"""
