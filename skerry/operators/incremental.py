@@ -39,7 +39,8 @@ def labels_of_ends(labels: DataFrame, batch: Stored) -> Stored:
     """The labels of the nodes that a batch of edges touches. Unlike id types are refused."""
     common_id_type(labels.schema["node"].dataType, batch.frame.schema["src"].dataType)
     ends = broadcast_if_small(nodes_of(batch.frame), batch.size)
-    return store(labels.join(ends, "node", "left_semi").select("node", "component"))
+    touched = labels.join(ends, "node", "left_semi").select("node", "component")
+    return store(touched.hint("rebalance"))
 
 
 def between_components(edges: DataFrame, known: Stored) -> DataFrame:

@@ -91,7 +91,8 @@ class KeyedTable:
         snapshot = self._versions("snapshot")[-1]
         if sorted(rows.dtypes) != sorted(self._load("snapshot", snapshot).dtypes):
             raise TypeError(f"the columns {upserts.dtypes} do not match those of {self.path}")
-        self._publish(rows, "changes", version)
+        # Changes that were sifted out of a scan of the table would be a tiny file per task.
+        self._publish(rows.hint("rebalance"), "changes", version)
         if self._is_outgrown(snapshot):
             self._publish(self.read().withColumn(_DELETED, F.lit(False)), "snapshot", version)
         return version

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,16 @@ def test_roots_can_be_left_out_and_the_id_type_is_kept(spark, method):
     assert rows(labels) == [(2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize(
+    "id_type, make_id",
+    [("date", date.fromordinal), ("decimal(20, 0)", Decimal), ("double", float)],
+)
+def test_other_ordered_id_types(spark, as_if_large, id_type, make_id):
+    edges = [(make_id(730_000 + a), make_id(730_000 + b)) for a, b in random_edges(60, 55)]
+    table = literal_table(spark, edges, f"src {id_type}, dst {id_type}").coalesce(2)
+    assert as_dict(connected_components(table)) == brute_force.labels(edges)
+
+
 def test_unknown_method_is_refused(spark):
     with pytest.raises(ValueError, match="method"):
         connected_components(edge_table(spark, [(1, 2)]), method="guess")
