@@ -2,7 +2,7 @@
 
 A known component can stand in for all its edges. So the ends of the new edges are replaced by their
 labels, that small graph is labelled, and the result is spread to the members of the components that
-it renames. With a small batch the label table is only scanned, never shuffled.
+it renames. A small batch is broadcast, so these steps add no shuffle of the labels.
 """
 
 from pyspark.sql import DataFrame

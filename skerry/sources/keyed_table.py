@@ -48,7 +48,10 @@ class KeyedTable:
         return max(self._versions("snapshot") + self._versions("changes"), default=None)
 
     def read(self) -> DataFrame:
-        """The rows of the latest version. Later commits do not change the result."""
+        """The rows of the latest version. Later commits do not change the result.
+
+        This is a scan while Spark can broadcast the changes since the snapshot, and a join after.
+        """
         snapshots = self._versions("snapshot")
         if not snapshots and self.empty_schema:
             return literal_table(self.spark, [], self.empty_schema)
