@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from skerry.sources.folders import OwnFolder
 
@@ -119,11 +119,14 @@ def _application_scratch(spark: SparkSession) -> OwnFolder:
 
 
 def _size(schema: StructType) -> Column:
-    """A word for every value, plus the bytes of strings and binaries."""
+    """A word for every value and array element, plus the bytes of strings and binaries."""
     size = F.count("*") * (len(schema) * _WORD_BYTES)
     for column in schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
+        kind = column.dataType
+        if isinstance(kind, (StringType, BinaryType)):
             size += F.zeroifnull(F.sum(F.octet_length(column.name)))
-        elif not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"scratch tables hold flat rows, not {column.simpleString()}")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.zeroifnull(F.sum(F.array_size(column.name))) * _WORD_BYTES
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"the size of {column.simpleString()} cannot be measured")
     return size
