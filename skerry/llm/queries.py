@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.llm.decontamination import find_contamination
+from skerry.llm.jaccard import jaccard_groups
 from skerry.llm.language import fit_languages, identify_languages
 from skerry.llm.packing import pack_documents
 from skerry.llm.secrets import FORM_KINDS, find_secrets
@@ -30,6 +32,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of links, by three-word shingles at a similarity of 0.9."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds, copied or re-parameterised."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document: counts and a digest of the known forms, and all spans."""
     docs = read_table(spark, data_dir, "documents")
