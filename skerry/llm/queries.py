@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.llm.decontamination import find_contamination
+from skerry.llm.extraction import extract_main_text, fit_extractor
 from skerry.llm.jaccard import jaccard_groups
 from skerry.llm.language import fit_languages, identify_languages
+from skerry.llm.layouts import starter_pages
+from skerry.llm.licenses import scan_licenses
 from skerry.llm.packing import pack_documents
+from skerry.llm.search import quantize, top_k
 from skerry.llm.secrets import FORM_KINDS, find_secrets
 from skerry.llm.token_counts import count_tokens
+from skerry.llm.toxicity import fit_toxicity, score_toxicity
 from skerry.llm.vocabularies import vocabulary_path
 from skerry.sources.tables import read_table
 
@@ -21,6 +26,10 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
+VECTOR_SCALE = 256
+QUERY_SPACING = 50
+NEIGHBORS = 5
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,37 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels; the rest is held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(2, of=4)
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and the category of the most restrictive."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by an extractor trained on the starter layouts."""
+    model = fit_extractor(starter_pages(spark))
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five vectors of the whole table with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBORS)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
