@@ -56,7 +56,7 @@ def _answer(tokenizer: Tokenizer, budgets: list[int], texts: pa.Array) -> Iterat
         yield {
             "n_bytes": pc.binary_length(part),
             "n_tokens": [table[-1] for table in tables],
-            # A longer prefix may have fewer tokens, so the answer is the last fit, not the first miss.
+            # A longer prefix may have fewer tokens, so the last fit counts, not the first miss.
             "fitting_chars": [
                 [np.flatnonzero(table <= budget)[-1] for budget in budgets] for table in tables
             ],
@@ -117,15 +117,19 @@ class PrefixCounter:
 
     def _of_ordinary(self, text: str) -> list[int]:
         words = self._split(text)
-        counts = self._of_word(words[0][0]) if words else []
-        for (earlier, (opened, _)), (word, (start, _)) in pairwise(words):
-            before, at = counts[-1], len(counts) - len(earlier)
-            counts += [before + count for count in self._of_word(word)]
-            # A run of white space gives its last character away only if something follows.
+        if len(words) == 1:
+            return self._of_word(words[0][0])
+        running, places = [0], []
+        for word, (start, _) in words:
+            before = running[-1]
+            places.append((start, len(running) - 1, before))
+            running += [before + count for count in self._of_word(word)]
+        # A run of white space gives its last character to the next word only if something follows.
+        for (opened, n_bytes, before), (start, *_) in pairwise(places):
             if text[start].isspace() and len(run := self._split(text[opened : start + 1])) == 1:
                 whole = self._of_word(run[0][0])
-                counts[at + len(whole) - 1] = (counts[at - 1] if at else 0) + whole[-1]
-        return counts
+                running[n_bytes + len(whole)] = before + whole[-1]
+        return running[1:]
 
     def _of_word(self, word: str) -> list[int]:
         """The counts within one word of the split pattern, written with one symbol per byte."""
