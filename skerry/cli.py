@@ -18,6 +18,7 @@ from skerry.jobs.resumable import label_resumably
 from skerry.operators.components import CONTRACTION, METHODS
 from skerry.operators.iteration import Mode
 from skerry.operators.propagation import MAX_ITERATIONS, NotConverged
+from skerry.operators.reports import summarize
 from skerry.sources.edge_files import HEADERLESS, WITH_HEADERS, watch_lines, write_edge_list
 from skerry.sources.feed import watch_feed
 from skerry.sources.sinks import check_apart, replace_table
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def label_files(spark: SparkSession, args: Namespace) -> None:
     """Label the graph in edge-list text files."""
-    labelling.label_edge_files(
+    labels = labelling.label_edge_files(
         spark,
         args.input,
         args.output,
@@ -64,11 +65,12 @@ def label_files(spark: SparkSession, args: Namespace) -> None:
         method=args.method,
         include_roots=not args.without_roots,
     )
+    _print_summary(labels)
 
 
 def label_table(spark: SparkSession, args: Namespace) -> None:
     """Label the graph in two columns of a table."""
-    labelling.label_table(
+    labels = labelling.label_table(
         spark,
         args.input,
         args.src,
@@ -77,6 +79,7 @@ def label_table(spark: SparkSession, args: Namespace) -> None:
         method=args.method,
         include_roots=not args.without_roots,
     )
+    _print_summary(labels)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +163,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _print_summary(labels: DataFrame) -> None:
+    n_components, largest = summarize(labels).first()
+    print(f"components: {n_components}\nlargest:    {largest} nodes")
+
+
 def _table_edges(spark: SparkSession, args: Namespace) -> DataFrame:
     return edges_from_table(spark.read.parquet(args.input), args.src, args.dst)
 
@@ -187,7 +195,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("output", help="where the result goes; a rerun replaces it")
     labels.add_argument("--method", choices=METHODS, default=CONTRACTION)
     labels.add_argument("--without-roots", action="store_true", help="give roots no row")
-    modes.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.PLAIN.value)
+    modes.add_argument("--mode", choices=METHODS, default=Mode.PLAIN.value)
     modes.add_argument("--max-iterations", type=int, default=MAX_ITERATIONS)
 
     parser = ArgumentParser(prog="skerry", description=__doc__)

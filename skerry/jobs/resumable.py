@@ -1,15 +1,18 @@
-"""A propagation run that can be stopped at any point and picked up by a later application."""
+"""A run that can be stopped at any point and picked up by a later application."""
 
 import json
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.ends import is_proper
+from skerry.operators.components import CONTRACTION
+from skerry.operators.contraction import is_top, labels_of, next_level
 from skerry.operators.iteration import Mode
 from skerry.operators.labels import with_roots
-from skerry.operators.propagation import MAX_ITERATIONS, Iteration, RunState, labels_from
+from skerry.operators.propagation import MAX_ITERATIONS, Iteration, RunState, converge
 from skerry.plans.scratch import Stored
 from skerry.sources import folders
 from skerry.sources.sinks import check_apart, replace_table
@@ -30,60 +33,99 @@ def label_resumably(
     mode: Mode | str = Mode.PLAIN,
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Label a graph, saving each iteration under ``progress_path`` and going on from the last save.
+    """Label a graph, saving each step under ``progress_path`` and going on from the last save.
 
-    The labels, with root rows, appear at ``output_path`` only once they are complete. A run that
-    reaches ``max_iterations``, counted over all attempts, raises ``NotConverged`` and can be
-    continued with a higher limit.
+    ``mode`` is a mode of propagation, whose steps are iterations, or ``"contraction"``, whose steps
+    are levels. The labels, with root rows, appear at ``output_path`` only once they are complete.
+    A propagation that reaches ``max_iterations``, counted over all attempts, raises
+    ``NotConverged`` and can be continued with a higher limit.
     """
     check_apart(edges.sparkSession, progress_path, output_path)
-    progress = Progress(edges, progress_path, Mode(mode))
-    state = progress.latest() or RunState.initial(edges)
-    logger.info("starting after iteration %d", len(state.trace))
-    labels = labels_from(state, progress.advance, max_iterations)
-    return replace_table(with_roots(labels), output_path)
+    if mode == CONTRACTION:
+        return replace_table(contract_resumably(edges, progress_path), output_path)
+    mode, saves = Mode(mode), Saves(edges, progress_path, "iteration")
 
+    def advance(state: RunState) -> RunState:
+        state = state.advance(mode, saves.new_folder(len(state.trace) + 1))
+        saves.seal(state.pairs, trace=state.trace)
+        return state
+
+    if saved := saves.latest():
+        (pairs,) = saved.values()
+        start = RunState(pairs, tuple(Iteration(*entry) for entry in pairs.metrics["trace"]))
+    else:
+        start = RunState.initial(edges)
+    logger.info("starting after iteration %d", len(start.trace))
+    return replace_table(with_roots(converge(start, advance, max_iterations).stars), output_path)
+
+
+def contract_resumably(edges: DataFrame, progress_path: str) -> DataFrame:
+    """``(node, component)`` by contraction, with its levels kept under ``progress_path``."""
+    saves = Saves(edges, progress_path, "level")
+    saved = saves.latest()
+    names, levels = list(saved), list(saved.values())
+    logger.info("starting after level %d", len(levels))
+    while not (levels and is_top(levels[-1])):
+        level = next_level(edges, levels, folder=saves.new_folder(len(levels) + 1))
+        names.append(saves.seal(level, builds_on=tuple(names)))
+        # Without its folder the level is not freed, so it outlasts a stop on the way down.
+        levels.append(replace(level, folder=None))
+    return labels_of(levels).frame
 
-class Progress:
-    """The saves of one input's run: a folder per iteration, with its pairs and a manifest.
+
+class Saves:
+    """The saves of one input's run: a folder per step, with its table and a manifest.
 
     The manifest is written last and lists the data files, so a save that was cut short is
     recognised and passed over. Every attempt writes under a new name.
     """
 
-    def __init__(self, edges: DataFrame, path: str, mode: Mode):
+    def __init__(self, edges: DataFrame, path: str, step: str):
         self.spark = edges.sparkSession
         self.path = path.rstrip("/")
-        self.mode = mode
+        self.step = step
         self.fingerprint = _fingerprint(edges)
 
-    def advance(self, state: RunState) -> RunState:
-        """Run one iteration and save it."""
-        folder = folders.OwnFolder(self.spark, self.path, f"iteration-{len(state.trace) + 1:06d}")
-        state = state.advance(self.mode, folder)
+    def new_folder(self, number: int) -> folders.OwnFolder:
+        """Where to write the table of a step."""
+        return folders.OwnFolder(self.spark, self.path, f"{self.step}-{number:06d}")
+
+    def seal(self, table: Stored, builds_on: tuple[str, ...] = (), **metrics) -> str:
+        """Complete a save that is of use only with those it ``builds_on``; return its name."""
         manifest = {
             "input": self.fingerprint,
-            "trace": state.trace,
-            "size": state.pairs.size,
-            "files": folders.children(self.spark, folder.path),
+            "builds_on": builds_on,
+            "rows": table.rows,
+            "size": table.size,
+            "metrics": table.metrics | metrics,
+            "files": folders.children(self.spark, table.folder.path),
         }
-        folders.write_text(self.spark, f"{folder.path}/{MANIFEST}", json.dumps(manifest))
-        return state
+        folders.write_text(self.spark, f"{table.folder.path}/{MANIFEST}", json.dumps(manifest))
+        return table.folder.path.rpartition("/")[2]
 
-    def latest(self) -> RunState | None:
-        """The state in the last complete save, if there is one."""
+    def latest(self) -> dict[str, Stored]:
+        """By name, the saves that the last usable one builds on, then that one; maybe none."""
         for name in reversed(folders.children(self.spark, self.path)):
-            folder = f"{self.path}/{name}"
-            manifest = self._complete_manifest(folder)
-            if manifest is None:
-                logger.warning("passing over the incomplete save %s", folder)
+            if not name.startswith(f"{self.step}-") or not (last := self._manifest(name)):
                 continue
-            if manifest["input"] != self.fingerprint:
-                raise ForeignProgress(f"{folder} was saved for another input")
-            trace = tuple(Iteration(*entry) for entry in manifest["trace"])
-            pairs = Stored(self.spark.read.parquet(folder), trace[-1].n_pairs, manifest["size"])
-            return RunState(pairs, trace)
-        return None
+            chain = {earlier: self._manifest(earlier) for earlier in last["builds_on"]}
+            if all(chain.values()):
+                chain[name] = last
+                return {save: self._table(save, manifest) for save, manifest in chain.items()}
+        return {}
+
+    def _table(self, name: str, manifest: dict) -> Stored:
+        rows = self.spark.read.parquet(f"{self.path}/{name}")
+        return Stored(rows, manifest["rows"], manifest["size"], manifest["metrics"])
+
+    def _manifest(self, name: str) -> dict | None:
+        folder = f"{self.path}/{name}"
+        manifest = self._complete_manifest(folder)
+        if manifest is None:
+            logger.warning("passing over the incomplete save %s", folder)
+        elif manifest["input"] != self.fingerprint:
+            raise ForeignProgress(f"{folder} was saved for another input")
+        return manifest
 
     def _complete_manifest(self, folder: str) -> dict | None:
         present = set(folders.children(self.spark, folder))

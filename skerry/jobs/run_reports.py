@@ -1,4 +1,4 @@
-"""Reports on propagation runs: iterations, results and time."""
+"""Reports on runs: iterations, results and time."""
 
 import time
 from collections.abc import Sequence
@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.jobs.loading import read_edges
+from skerry.operators.components import CONTRACTION
+from skerry.operators.contraction import contract
 from skerry.operators.iteration import Mode
 from skerry.operators.propagation import MAX_ITERATIONS, NotConverged, propagate
 from skerry.operators.reports import summarize
@@ -37,12 +39,17 @@ class RunReport(NamedTuple):
 def timed_run(
     edges: DataFrame, mode: Mode | str, max_iterations: int = MAX_ITERATIONS
 ) -> RunReport:
-    """Run propagation in full and count its components."""
+    """Label a graph and count its components. The iterations of ``"contraction"`` are levels."""
     started = time.perf_counter()
     with scratch_scope(edges.sparkSession):
-        run = propagate(edges, mode, max_iterations)
-        n_components, largest = summarize(run.labels).first()
-    return RunReport(run.iterations, n_components, largest, time.perf_counter() - started)
+        if mode == CONTRACTION:
+            labelled = contract(edges)
+            labels, iterations = labelled.frame, labelled.metrics["levels"]
+        else:
+            run = propagate(edges, mode, max_iterations)
+            labels, iterations = run.labels, run.iterations
+        n_components, largest = summarize(labels).first()
+    return RunReport(iterations, n_components, largest, time.perf_counter() - started)
 
 
 def report_edge_files(

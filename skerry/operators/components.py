@@ -1,7 +1,6 @@
 """The main call: label the connected components of an undirected graph."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from skerry.operators.contraction import contract
 from skerry.operators.edges import nodes_of
 from skerry.operators.iteration import Mode
 from skerry.operators.labels import size_vertices, with_roots, without_roots
-from skerry.operators.propagation import MAX_ITERATIONS, RunState, labels_from
+from skerry.operators.propagation import MAX_ITERATIONS, propagate
 from skerry.sources.tables import common_id_type, edges_from_pairs, edges_from_table
 
 CONTRACTION = "contraction"
@@ -34,7 +33,7 @@ def connected_components(
 
     All methods give the same labels. ``"contraction"`` is the fastest and suits any graph shape.
     ``"plain"`` and ``"sorted"`` are the two modes of minimum propagation, which raises
-    ``NotConverged`` after ``max_iterations`` and hands over to contraction on long chains.
+    ``NotConverged`` after ``max_iterations``. Its pairs grow quadratically on long chains.
 
     The work is done by the time the call returns. The result reads from scratch space and stays
     valid until the application ends.
@@ -45,8 +44,7 @@ def connected_components(
     if method == CONTRACTION:
         labels = contract(edges).frame
         return labels if include_roots else without_roots(labels)
-    advance = partial(RunState.advance, mode=Mode(method))
-    labels = labels_from(RunState.initial(edges), advance, max_iterations)
+    labels = propagate(edges, method, max_iterations).labels
     return with_roots(labels) if include_roots else labels
 
 

@@ -14,7 +14,9 @@ down through the levels.
   task writes them to a table itself, and exactly one attempt's clusters are ever shuffled.
 """
 
+import logging
 import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -27,6 +29,9 @@ from skerry.functions.ends import is_proper
 from skerry.operators.blocks import collapse_edges, collapse_ties
 from skerry.plans.joins import lookup
 from skerry.plans.scratch import Stored, store
+from skerry.sources.folders import OwnFolder
+
+logger = logging.getLogger(__name__)
 
 BLOCK_BYTES = 32 * 2**20
 """How much a task collapses at once: two million edges with 64-bit ids."""
@@ -41,45 +46,77 @@ def contract(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     Rows that differ in the ``by`` columns, which must not be null, belong to separate graphs. All
     of those are labelled in one run.
     """
-    levels = _build_levels(edges.where(is_proper()).select(*by, "src", "dst"), by)
+    levels = [next_level(edges, [], by)]
+    while not is_top(levels[-1]):
+        levels.append(next_level(edges, levels, by))
+        # The first level is the largest and keeps no rows for the way down.
+        levels[0].discard()
+    return labels_of(levels, by)
+
+
+def next_level(
+    edges: DataFrame,
+    levels: Sequence[Stored],
+    by: Sequence[str] = (),
+    folder: OwnFolder | None = None,
+) -> Stored:
+    """Build the level that follows ``levels``, in ``folder`` or in scratch space.
+
+    Its metrics count the ``blocks`` it collapsed, their ``members`` and their ``clusters``, and the
+    distinct ``nodes_below`` and ``clusters_below`` of the level before.
+    """
+    started = time.perf_counter()
+    rows, collapse, id_column = _level_input(edges, levels, by)
+    in_task = partial(collapse, by=list(by), seed=len(levels), block_bytes=BLOCK_BYTES)
+    kept, names_its_cluster = F.col("kept"), F.col("node") == F.col("cluster")
+    level = store(
+        rows.mapInArrow(in_task, _level_schema(rows, id_column, by)),
+        folder,
+        blocks=F.count_if("opens_block"),
+        members=F.count_if(~kept),
+        clusters=F.count_if(~kept & names_its_cluster),
+        nodes_below=F.count_if(kept),
+        clusters_below=F.count_if(kept & names_its_cluster),
+    )
+    seconds = time.perf_counter() - started
+    logger.info("contraction level %d: %d rows, %.1f s", len(levels) + 1, level.rows, seconds)
+    return level
+
+
+def is_top(level: Stored) -> bool:
+    """Whether the clusters of a level come from one block, or there are none."""
+    return level.metrics["blocks"] <= 1
+
+
+def labels_of(levels: Sequence[Stored], by: Sequence[str] = ()) -> Stored:
+    """Hand the labels down from the top, freeing the ``levels``, whose number is a metric."""
     labels = _top_labels(levels[-1], by)
     for level in reversed(levels[1:]):
         coarser, labels = labels, store(_hand_down(labels, level, by))
         coarser.discard()
         level.discard()
-    return labels
-
-
-def _build_levels(links: DataFrame, by: Sequence[str]) -> list[Stored]:
-    """Collapse until the clusters of a level come from one block, or there are none."""
-    schema = _level_schema(links, by)
-
-    def collapsed(rows: DataFrame, collapse: Callable, depth: int) -> Stored:
-        in_task = partial(collapse, by=list(by), seed=depth, block_bytes=BLOCK_BYTES)
-        level = rows.mapInArrow(in_task, schema)
-        return store(level, blocks=F.count_if("opens_block"), members=F.count_if(~F.col("kept")))
-
-    levels = [collapsed(links, collapse_edges, depth=0)]
-    while levels[-1].metrics["blocks"] > 1:
-        levels.append(collapsed(_members_by_node(levels[-1], by), collapse_ties, len(levels)))
-        # The first level is the largest and keeps no rows for the way down.
-        levels[0].discard()
-    return levels
+    return replace(labels, metrics={"levels": len(levels)})
 
 
-def _members_by_node(level: Stored, by: Sequence[str]) -> DataFrame:
-    return (
-        _rows_of(level, by, kept=False)
+def _level_input(
+    edges: DataFrame, levels: Sequence[Stored], by: Sequence[str]
+) -> tuple[DataFrame, Callable, str]:
+    if not levels:
+        return edges.where(is_proper()).select(*by, "src", "dst"), collapse_edges, "src"
+    members = (
+        _rows_of(levels[-1], by, kept=False)
         .repartition(*by, "node")
-        .coalesce(math.ceil(level.metrics["members"] / MIN_ROWS_PER_TASK))
-        .sortWithinPartitions("node", *by)
+        .coalesce(math.ceil(levels[-1].metrics["members"] / MIN_ROWS_PER_TASK))
+        # A node that names a cluster keeps that row, so the kept rows show each name once.
+        .sortWithinPartitions("node", *by, F.col("node") != F.col("cluster"))
     )
+    return members, collapse_ties, "node"
 
 
-def _level_schema(links: DataFrame, by: Sequence[str]) -> StructType:
-    id_type = links.schema["src"].dataType
+def _level_schema(rows: DataFrame, id_column: str, by: Sequence[str]) -> StructType:
+    id_type = rows.schema[id_column].dataType
     return StructType(
-        [StructField(name, links.schema[name].dataType) for name in by]
+        [StructField(name, rows.schema[name].dataType) for name in by]
         + [StructField(name, id_type) for name in ("node", "cluster", "lowest")]
         + [StructField(name, BooleanType()) for name in ("kept", "opens_block")]
     )

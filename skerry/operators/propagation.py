@@ -6,7 +6,8 @@ shrinks; :mod:`skerry.operators.contraction` has no such case.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,10 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.contraction import contract
 from skerry.operators.edges import simple_edges
 from skerry.operators.iteration import Mode, counted_step
-from skerry.operators.labels import without_roots
 from skerry.plans.scratch import Stored, store
 from skerry.sources.folders import OwnFolder
 from skerry.sources.tables import literal_table
@@ -26,9 +25,6 @@ logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 100
 
-MAX_GROWTH = 8
-"""A pair table this many times its size after the first iteration is growing along chains."""
-
 
 class Iteration(NamedTuple):
     """One iteration: the neighbour pairs it emitted, and the distinct pairs it left."""
@@ -89,9 +85,11 @@ class RunState:
 
     def advance(self, mode: Mode, folder: OwnFolder | None = None) -> "RunState":
         """Run one iteration, writing its pairs to ``folder`` or to scratch space."""
-        counter = F.zeroifnull(F.sum("new_pairs"))
+        started, counter = time.perf_counter(), F.zeroifnull(F.sum("new_pairs"))
         pairs = store(counted_step(self.pairs, mode), folder, new_pairs=counter)
         latest = Iteration(len(self.trace) + 1, pairs.metrics["new_pairs"], pairs.rows)
+        seconds = time.perf_counter() - started
+        logger.info("%s iteration %d: %d new pairs, %d rows, %.1f s", mode.value, *latest, seconds)
         return RunState(pairs, (*self.trace, latest))
 
 
@@ -103,30 +101,17 @@ def propagate(
 ) -> Propagation:
     """Iterate on an edge table until the fixpoint, or raise :class:`NotConverged`."""
     advance = partial(RunState.advance, mode=Mode(mode))
-    *_, last = _states(RunState.initial(edges), advance, max_iterations)
+    last = converge(RunState.initial(edges), advance, max_iterations)
     return Propagation(last.stars, last.trace)
 
 
-def labels_from(start: RunState, advance: Advance, max_iterations: int) -> DataFrame:
-    """Take a run to its labels, without root rows, for callers that need no trace.
-
-    If long chains make the pair table explode, contraction finishes the job with the same result.
-    """
-    for state in _states(start, advance, max_iterations):
-        if state.trace and state.pairs.rows > MAX_GROWTH * state.trace[0].n_pairs:
-            logger.warning("the pairs have grown to %d; finishing by contraction", state.pairs.rows)
-            return without_roots(contract(state.pairs.frame).frame)
-    return state.stars
-
-
-def _states(state: RunState, advance: Advance, max_iterations: int) -> Iterator[RunState]:
-    """Each state from the given one to the fixpoint. A state is freed once the next is complete."""
+def converge(state: RunState, advance: Advance, max_iterations: int) -> RunState:
+    """Take a run from ``state`` to the fixpoint. A state is freed once the next is complete."""
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
-    yield state
     while not state.converged:
         if len(state.trace) >= max_iterations:
             raise NotConverged(state.trace)
         previous, state = state, advance(state)
         previous.pairs.discard()
-        yield state
+    return state

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skerry import connected_components
+from skerry import NotConverged, connected_components
 from skerry.operators import contraction
 from skerry.operators.blocks import collapse_edges
 from skerry.operators.components import METHODS, place_pairs
@@ -29,8 +29,8 @@ def levels(monkeypatch) -> list:
     """The levels that contraction stores during a test."""
     stored, store = [], contraction.store
 
-    def recording_store(frame, **metrics):
-        table = store(frame, **metrics)
+    def recording_store(frame, folder=None, **metrics):
+        table = store(frame, folder, **metrics)
         if metrics:
             stored.append(table)
         return table
@@ -103,10 +103,21 @@ def test_long_path_takes_few_levels(spark, as_if_large, levels, order):
     assert max(level.rows for level in levels) < 3 * len(edges)
 
 
-def test_propagation_hands_over_before_a_long_path_explodes(spark, caplog):
-    labels = connected_components(edge_table(spark, path(range(20_000))), method="sorted")
-    assert as_dict(labels) == dict.fromkeys(range(20_000), 0)
-    assert "finishing by contraction" in caplog.text
+@pytest.mark.parametrize("method", ["plain", "sorted"])
+def test_a_long_path_is_stopped_by_the_iteration_limit(spark, method):
+    with pytest.raises(NotConverged, match="iteration 5"):
+        connected_components(edge_table(spark, path(range(2000))), method=method, max_iterations=5)
+
+
+@pytest.mark.parametrize("method", ["plain", "sorted"])
+def test_every_iteration_on_a_chain_runs_in_the_mode_asked_for(spark, caplog, method):
+    edges = path(range(70))
+    with caplog.at_level("INFO", "skerry"):
+        labels = connected_components(edge_table(spark, edges), method=method)
+    assert as_dict(labels) == dict.fromkeys(range(70), 0)
+    assert [record.args[:4] for record in caplog.records] == [
+        (method, *iteration) for iteration in brute_force.trace(edges)
+    ]
 
 
 def test_hub_leaves_each_block_as_one_row(spark, as_if_large, levels):

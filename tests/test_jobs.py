@@ -1,9 +1,12 @@
 """The batch jobs, through the command line where they have a command."""
 
+import random
+
 import pytest
 
 from skerry import NotConverged
 from skerry.cli import main
+from skerry.jobs import resumable
 from skerry.jobs.loading import validate_lines
 from skerry.jobs.maintenance import LabelTable, StoredGraph
 from skerry.jobs.resumable import MANIFEST, ForeignProgress, label_resumably
@@ -88,6 +91,8 @@ def test_reports_are_printed(spark, files, capsys):
     assert run("compare-modes", files) == 0
     assert "sorted|         4|           2|      5|" in capsys.readouterr().out
     assert run("report", files, "--max-iterations", 1) == 1
+    assert run("report", files, "--mode", "contraction") == 0
+    assert "components: 2\nlargest:    5 nodes\nelapsed:" in capsys.readouterr().out
 
 
 def test_table_to_labels(spark, table, tmp_path, capsys):
@@ -166,6 +171,25 @@ def test_half_written_save_is_passed_over(spark, tmp_path, iterations_run, damag
     assert iterations_run == [1, 2, 2, 3, 4]
 
 
+def test_resumed_contraction_repeats_no_level(spark, as_if_large, tmp_path, monkeypatch):
+    edges, built, next_level = path(range(400)), [], resumable.next_level
+    random.Random(0).shuffle(edges)
+
+    def stopping_once(edges, levels, folder):
+        built.append(len(levels) + 1)
+        if built == [1, 2, 3]:
+            raise InterruptedError
+        return next_level(edges, levels, folder=folder)
+
+    monkeypatch.setattr(resumable, "next_level", stopping_once)
+    arguments = edge_table(spark, edges), str(tmp_path / "progress"), str(tmp_path / "labels")
+    with pytest.raises(InterruptedError):
+        label_resumably(*arguments, "contraction")
+    assert not (tmp_path / "labels").exists()
+    assert as_dict(label_resumably(*arguments, "contraction")) == dict.fromkeys(range(400), 0)
+    assert built[:5] == [1, 2, 3, 3, 4]
+
+
 def test_progress_of_another_input_is_refused(spark, tmp_path):
     paths = str(tmp_path / "progress"), str(tmp_path / "labels")
     label_resumably(edge_table(spark, [(1, 2), (3, 4)]), *paths)
