@@ -1,100 +1,49 @@
-"""Estimating the number of components from short searches around randomly drawn nodes.
+"""Estimating the number of components without labelling the nodes.
 
-The number of components is the sum of ``1 / size`` over all nodes, so it is decided by the small
-components, and those are cheap to explore. Every node draws a budget, of at least ``k`` with a
-chance of ``rate / k``. A search that sees its whole component within its budget is counted, divided
-by the chance of that happening. The searches together visit a bounded number of nodes whatever the
-graph's size; the edges are scanned once per step but never shuffled as a whole.
+The edges are scanned once, for the first level of :mod:`skerry.operators.contraction`. From then on
+a cluster without ties is a whole component and is merely counted, and the clusters that still have
+ties bound the rest from both sides. The levels shrink steadily, and the count stops as soon as both
+bounds round to the same number. No label is ever handed back down to a node.
 """
 
-from decimal import Decimal
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skerry.functions.ends import is_proper
-from skerry.functions.hashing import unit_hash
-from skerry.operators.contraction import contract
-from skerry.operators.edges import symmetrize
-from skerry.operators.reports import component_count
-from skerry.plans.joins import lookup
-from skerry.plans.scratch import Stored, scratch_scope, store
+from skerry.operators.contraction import is_top, next_level
+from skerry.plans.scratch import scratch_scope
 
-MAX_BUDGET = 1000
-"""Larger components go uncounted. There is at most one of them per this many nodes."""
 
-OPEN_SHARE = Decimal("0.04")
-"""Searching ends once those still open could add no more than this share to the estimate."""
+def approx_component_count(edges: DataFrame, digits: int = 2) -> int:
+    """The number of components, rounded to ``digits`` significant digits.
 
-MAX_HOPS = 20
-"""Searches that need more hops are crawling along chains. Counting exactly is then cheaper."""
-
-_FANOUT_ERROR = 0.1
-
-
-def approx_component_count(edges: DataFrame, effort: int = 50_000) -> int:
-    """The estimated number of components; the same graph always gives the same estimate.
-
-    With ``c`` components and ``n`` nodes the standard error is at most ``sqrt(c * n / effort)``.
+    With two digits the error is under 5%. The estimate depends on the graph alone, not on how its
+    rows are ordered or partitioned.
     """
-    arcs = symmetrize(edges.where(is_proper()))
-    n_nodes = arcs.agg(F.approx_count_distinct("src")).first()[0]
-    if not n_nodes:
-        return 0
-    rate = effort / n_nodes
-    estimate = Decimal(0)
-    with scratch_scope(edges.sparkSession):
-        seen = _tally(_new_searches(arcs, rate), rate)
-        for _ in range(MAX_HOPS):
-            seen = _tally(_grow(seen, arcs), rate)
-            estimate += seen.metrics["finished"]
-            if seen.metrics["open"] <= max(OPEN_SHARE * estimate, n_nodes // MAX_BUDGET):
-                return max(1, round(estimate + seen.metrics["open"] / 2))
-        return component_count(contract(edges).frame).first().n_components
-
-
-def _new_searches(arcs: DataFrame, rate: float) -> DataFrame:
-    """``(seed, budget, node, is_new)`` for the nodes whose budget covers at least one edge."""
-    drawn = F.try_divide(F.lit(rate), unit_hash("src", seed="budget"))
-    budget = F.floor(F.least(drawn, F.lit(MAX_BUDGET)))
-    seeds = arcs.select(F.col("src").alias("seed"), budget.alias("budget")).where("budget >= 2")
-    return seeds.distinct().withColumns({"node": F.col("seed"), "is_new": F.lit(True)})
-
+    if digits < 1:
+        raise ValueError("digits must be at least 1")
 
-def _grow(seen: Stored, arcs: DataFrame) -> DataFrame:
-    """The nodes of each open search after one more hop.
+    def rounded(count: int) -> int:
+        return round(count, digits - len(str(count)))
 
-    A search that has come to a node with far more neighbours than its budget is given up first, so
-    that the links of a hub are never fetched.
-    """
-
-    def leaving(searches: DataFrame) -> DataFrame:
-        frontier = searches.where("is_new").select("node").distinct()
-        return lookup(arcs.toDF("node", "neighbor"), frontier, "node", table_size=seen.size)
-
-    searches = seen.frame.where("is_open").select("seed", "budget", "node", "is_new")
-    fanout = F.approx_count_distinct("neighbor", rsd=_FANOUT_ERROR).alias("fanout")
-    fanouts = leaving(searches).groupBy("node").agg(fanout)
-    hopeless = searches.join(fanouts, "node").where(F.col("fanout") > 2 * F.col("budget"))
-    searches = store(searches.join(hopeless, "seed", "left_anti")).frame
-
-    steps = searches.where("is_new").join(leaving(searches).distinct(), "node")
-    reached = steps.select("seed", "budget", F.col("neighbor").alias("node"), "is_new")
-    together = searches.withColumn("is_new", F.lit(False)).unionByName(reached)
-    return together.groupBy("seed", "budget", "node").agg(F.bool_and("is_new").alias("is_new"))
-
-
-def _tally(searches: DataFrame, rate: float) -> Stored:
-    """Keep the searches within budget, and sum up the weights of the finished and the open ones."""
-    search = Window.partitionBy("seed")
-    sized = searches.withColumns(
-        {"size": F.count("*").over(search), "is_open": F.bool_or("is_new").over(search)}
-    )
-    weight = F.when(F.col("node") == F.col("seed"), 1 / F.least("size", F.lit(rate)))
-    # Decimal sums do not depend on the order in which tasks finish.
-    weight = weight.cast("decimal(24, 6)")
-    return store(
-        sized.where(F.col("size") <= F.col("budget")),
-        open=F.zeroifnull(F.sum(F.when(F.col("is_open"), weight))),
-        finished=F.zeroifnull(F.sum(F.when(~F.col("is_open"), weight))),
-    )
+    with scratch_scope(edges.sparkSession):
+        bounds = count_bounds(edges)
+        return next(rounded(least) for least, most in bounds if rounded(least) == rounded(most))
+
+
+def count_bounds(edges: DataFrame) -> Iterator[tuple[int, int]]:
+    """The least and the most components there can be, after each level. They meet at the last."""
+    levels = [next_level(edges, [])]
+    closed, clusters = 0, levels[0].metrics["clusters"]
+    yield clusters if is_top(levels[0]) else 1, clusters
+    while not is_top(levels[-1]):
+        levels.append(next_level(edges, levels))
+        earlier, level = levels[-2:]
+        earlier.discard()
+        if len(levels) > 2:
+            closed += earlier.metrics["clusters_below"] - level.metrics["nodes_below"]
+        clusters = level.metrics["clusters_below"]
+        # Two blocks may have made the same merge, so each takes away one component at most.
+        merges = level.metrics["members"] - level.metrics["clusters"]
+        least = closed + max(clusters - merges, 1)
+        yield least, least if is_top(level) else closed + clusters

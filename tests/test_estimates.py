@@ -1,5 +1,6 @@
 """Estimates stay within their stated errors, and the link model beats a fixed threshold."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -62,18 +63,35 @@ def test_component_count(spark, crawl):
     assert queries.approx_component_count(spark, crawl).first()[0] == pytest.approx(expected, 0.1)
 
 
-def test_component_count_from_a_fraction_of_the_nodes_is_repeatable(spark):
+def test_component_count_is_repeatable(spark):
     edges = random_edges(60_000, 15_000) + [(10**9, 10**9 + leaf) for leaf in range(5000)]
-    estimate = census.approx_component_count(edge_table(spark, edges), effort=6000)
-    assert estimate == pytest.approx(len(set(brute_force.labels(edges).values())), rel=0.1)
+    estimate = census.approx_component_count(edge_table(spark, edges))
+    assert estimate == pytest.approx(len(set(brute_force.labels(edges).values())), rel=0.05)
     backwards = [edge[::-1] for edge in reversed(edges)]
-    assert census.approx_component_count(edge_table(spark, backwards), effort=6000) == estimate
+    assert census.approx_component_count(edge_table(spark, backwards).repartition(5)) == estimate
 
 
-def test_component_count_of_long_chains_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(census, "MAX_HOPS", 2)
-    chains = path(range(500)) + path(range(500, 900)) + [(-1, -2)]
-    assert census.approx_component_count(edge_table(spark, chains)) == 3
+def test_component_count_of_nothing_but_large_components(spark):
+    stars = [(-hub, hub * 10_000 + leaf) for leaf in range(1500) for hub in range(1, 21)]
+    assert census.approx_component_count(edge_table(spark, stars)) == 20
+
+
+def test_bounds_close_in_on_long_chains_with_one_scan_of_the_edges(spark, as_if_large):
+    couples = [(-node, 1 - node) for node in range(2, 402, 2)]
+    edges = path(range(500)) + path(range(500, 900)) + couples
+    random.Random(0).shuffle(edges)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    table = edge_table(spark, edges).mapInArrow(counted, "src bigint, dst bigint")
+    bounds = list(census.count_bounds(table))
+    assert len(bounds) > 3 and bounds[-1] == (202, 202)
+    assert all(least <= 202 <= most for least, most in bounds)
+    assert scanned.value == len(edges)
 
 
 def test_estimates_without_edges(spark):
