@@ -24,8 +24,7 @@ class LabelTable(KeyedTable):
     def merge(self, edges: DataFrame) -> None:
         """Take in new edges without reading the old ones. Repeating this is harmless."""
         with scratch_scope(self.spark):
-            labels = self.current()
-            self.commit(contract(edges).frame if labels is None else merge_edges(labels, edges))
+            self.commit(contract(edges).frame if self.version is None else merge_edges(self, edges))
 
 
 class LinkTable(KeyedTable):
@@ -45,7 +44,7 @@ class LinkTable(KeyedTable):
         """Take the usable rows of a feed into account, in any order and any number of times."""
         decisions = decide_links(feed)
         with scratch_scope(self.spark):
-            self.commit(decisions if self.version is None else overruling(decisions, self.read()))
+            self.commit(decisions if self.version is None else overruling(decisions, self))
 
 
 class StoredGraph:
@@ -83,5 +82,5 @@ class StoredGraph:
                 self.labels.commit(contract(self.links.live()).frame, version=latest)
             elif described < latest:
                 decisions = self.links.upserts_after(described)
-                upserts, deletes = relabel(self.labels.read(), self.links.live(), decisions)
+                upserts, deletes = relabel(self.labels, self.links, decisions)
                 self.labels.commit(upserts, deletes, version=latest)

@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.ends import is_proper
-from skerry.operators.edges import dedup_pairs
-from skerry.operators.incremental import labels_of_ends, merge_edges, spread_to_members
-from skerry.plans.joins import broadcast_if_small, lookup, lookup_ends
+from skerry.operators.edges import dedup_pairs, simple_edges
+from skerry.operators.incremental import (
+    between_components,
+    labels_of_ends,
+    members_of,
+    merge_components,
+)
+from skerry.plans.joins import broadcast_if_small, lookup_ends
 from skerry.plans.scratch import Stored, store
 from skerry.sources.feed import ADD, REMOVE, usable_changes
+from skerry.sources.keyed_table import Table, rows_matching
 
 LINK = ["src", "dst"]
 
@@ -36,11 +42,11 @@ def as_decisions(links: DataFrame) -> DataFrame:
     )
 
 
-def overruling(decisions: DataFrame, earlier: DataFrame) -> DataFrame:
+def overruling(decisions: DataFrame, earlier: Table) -> DataFrame:
     """The ``decisions`` that are not matched or beaten by the ``earlier`` one for their link."""
     batch = store(decisions)
-    touched = broadcast_if_small(batch.frame.select(*LINK), batch.size)
-    rivals = earlier.join(touched, LINK, "left_semi").select(*LINK, _precedence().alias("rival"))
+    touched = replace(batch, frame=batch.frame.select(LINK))
+    rivals = rows_matching(earlier, touched).select(*LINK, _precedence().alias("rival"))
     compared = batch.frame.join(rivals, LINK, "left")
     return compared.where(F.col("rival").isNull() | (_precedence() > F.col("rival"))).drop("rival")
 
@@ -57,21 +63,25 @@ def links_after(links: DataFrame, feed: DataFrame) -> DataFrame:
     return _undecided(dedup_pairs(links), decisions).unionByName(added)
 
 
-def relabel(
-    labels: DataFrame, links: DataFrame, decisions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def relabel(labels: Table, links: Table, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The label rows to upsert and the nodes to delete after ``decisions`` took effect.
 
-    ``links`` are the distinct live links afterwards. Only the components that lost a link are
-    worked out again from their links; the others keep their labels and can merely be merged.
+    ``links`` holds the decision for every link afterwards. Only the components that lost an edge,
+    in both of its directions, are worked out again from their links; the others keep their labels
+    and can merely be merged.
     """
     changed = store(decisions.where(is_proper()).select(*LINK, "op"))
-    doubtful = store(_in_damaged_components(labels, changed))
+    known = labels_of_ends(labels, changed)
+    damaged = store(_damaged_roots(links, changed, known))
+    doubtful = store(members_of(labels, damaged))
     nodes = doubtful.frame.select("node")
-    trusted = labels.join(broadcast_if_small(nodes, doubtful.size), "node", "left_anti")
-    unchanged = _undecided(links.select(LINK), changed)
-    to_redo = lookup(unchanged, nodes.toDF("src"), "src", table_size=doubtful.size)
-    fresh = store(merge_edges(trusted, live(changed.frame), among_new=to_redo)).frame
+    their_links = rows_matching(links, replace(doubtful, frame=nodes.toDF("src")))
+    to_redo = _undecided(live(their_links).select(LINK), changed)
+
+    names = broadcast_if_small(damaged.frame.toDF("component"), damaged.size)
+    trusted = replace(known, frame=known.frame.join(names, "component", "left_anti"))
+    added = between_components(simple_edges(live(changed.frame)), trusted)
+    fresh = store(merge_components(labels, added.unionByName(to_redo), trusted)).frame
     upserts = fresh.join(doubtful.frame, ["node", "component"], "left_anti")
     return upserts, nodes.join(fresh, "node", "left_anti")
 
@@ -82,14 +92,18 @@ def _undecided(links: DataFrame, decisions: Stored) -> DataFrame:
     return marked.where(F.col("op").isNull()).select(LINK)
 
 
-def _in_damaged_components(labels: DataFrame, changed: Stored) -> DataFrame:
-    """The labels of the components that hold both ends of a removed link."""
-    removed = replace(changed, frame=changed.frame.where(F.col("op") == REMOVE))
-    known = labels_of_ends(labels, removed)
-    ends = lookup_ends(removed.frame, known.frame, table_size=known.size)
+def _damaged_roots(links: Table, changed: Stored, known: Stored) -> DataFrame:
+    """The roots of the components that hold both ends of a removed link without a live reverse."""
+    removed = changed.frame.where(F.col("op") == REMOVE).select(LINK)
+    reverses = live(rows_matching(links, replace(changed, frame=_reversed(removed))))
+    lost = removed.join(broadcast_if_small(_reversed(reverses), changed.size), LINK, "left_anti")
+    ends = lookup_ends(lost, known.frame, table_size=known.size)
     inside = ends.where(F.col("src_component") == F.col("dst_component"))
-    roots = inside.select(F.col("src_component").alias("node")).distinct()
-    return spread_to_members(labels, roots.withColumn("component", F.col("node")), known.size)
+    return inside.select(F.col("src_component").alias("node")).distinct()
+
+
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.select("dst", "src").toDF(*LINK)
 
 
 def _precedence() -> Column:

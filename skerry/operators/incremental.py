@@ -2,9 +2,12 @@
 
 A known component can stand in for all its edges. So the ends of the new edges are replaced by their
 labels, that small graph is labelled, and the result is spread to the members of the components that
-it renames. A small batch is broadcast, so these steps add no shuffle of the labels.
+it renames. A small batch is broadcast, so these steps add no shuffle of the labels, and the
+members are searched for only if a known component is renamed.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,34 +16,42 @@ from skerry.operators.edges import nodes_of, simple_edges
 from skerry.operators.labels import component_sizes, label_ends
 from skerry.plans.joins import broadcast_if_small, lookup
 from skerry.plans.scratch import Stored, store
+from skerry.sources.keyed_table import Table, rows_matching
 from skerry.sources.tables import common_id_type
 
 
-def merge_edges(
-    labels: DataFrame, edges: DataFrame, among_new: DataFrame | None = None
-) -> DataFrame:
+def merge_edges(labels: Table, edges: DataFrame) -> DataFrame:
     """The ``(node, component)`` rows to upsert into ``labels`` so that they cover ``edges`` too.
 
     ``labels`` must have root rows. Edges that are already covered give no rows, so merging a batch
-    twice is harmless. ``among_new`` are further edges that are known to touch no labelled node,
-    which spares them the lookup.
+    twice is harmless.
     """
     batch = store(simple_edges(edges))
     known = labels_of_ends(labels, batch)
-    links = between_components(batch.frame, known)
-    merged = contract(links if among_new is None else links.unionByName(among_new))
+    upserts = merge_components(labels, between_components(batch.frame, known), known)
     batch.discard()
-    renamed = merged.frame.where(F.col("node") != F.col("component"))
-    moved = spread_to_members(labels, renamed, merged.size)
-    return moved.unionByName(of_new_nodes(merged.frame, known))
+    return upserts
+
+
+def merge_components(labels: Table, links: DataFrame, known: Stored) -> DataFrame:
+    """The label rows to upsert for ``links`` among the components in ``known`` and new nodes."""
+    merged = contract(links)
+    roots = _of_roots(merged.frame, known, "left_semi")
+    renamed = store(roots.where(F.col("node") != F.col("component")))
+    return spread_to_members(labels, renamed).unionByName(of_new_nodes(merged.frame, known))
 
 
-def labels_of_ends(labels: DataFrame, batch: Stored) -> Stored:
+def labels_of_ends(labels: Table, batch: Stored) -> Stored:
     """The labels of the nodes that a batch of edges touches. Unlike id types are refused."""
     common_id_type(labels.schema["node"].dataType, batch.frame.schema["src"].dataType)
-    ends = broadcast_if_small(nodes_of(batch.frame), batch.size)
-    touched = labels.join(ends, "node", "left_semi").select("node", "component")
-    return store(touched.hint("rebalance"))
+    ends = Stored(nodes_of(batch.frame), 2 * batch.rows, batch.size)
+    return store(rows_matching(labels, ends).select("node", "component").hint("rebalance"))
+
+
+def members_of(labels: Table, roots: Stored) -> DataFrame:
+    """The labels of the components whose roots are in the ``node`` column of ``roots``."""
+    names = roots.frame.select(F.col("node").alias("component")).distinct()
+    return rows_matching(labels, replace(roots, frame=names)).select("node", "component")
 
 
 def between_components(edges: DataFrame, known: Stored) -> DataFrame:
@@ -49,17 +60,16 @@ def between_components(edges: DataFrame, known: Stored) -> DataFrame:
     return labelled.withColumnsRenamed({"src_component": "src", "dst_component": "dst"})
 
 
-def spread_to_members(labels: DataFrame, of_roots: DataFrame, size: int) -> DataFrame:
-    """Copy the rows of a table about roots, of at most ``size`` bytes, to all of their members."""
-    members = labels.select("node", F.col("component").alias("root"))
-    table = of_roots.withColumnRenamed("node", "root")
-    return lookup(members, table, "root", table_size=size).drop("root")
+def spread_to_members(labels: Table, of_roots: Stored) -> DataFrame:
+    """Copy the rows of a table about roots to all of their members."""
+    members = members_of(labels, of_roots).withColumnRenamed("component", "root")
+    table = of_roots.frame.withColumnRenamed("node", "root")
+    return lookup(members, table, "root", table_size=of_roots.size).drop("root")
 
 
 def of_new_nodes(rows: DataFrame, known: Stored) -> DataFrame:
     """Of rows about the ends of :func:`between_components`, those that are not about a root."""
-    roots = known.frame.select(F.col("component").alias("node")).distinct()
-    return rows.join(broadcast_if_small(roots, known.size), "node", "left_anti")
+    return _of_roots(rows, known, "left_anti")
 
 
 def merge_labelings(labelings: DataFrame, source: str) -> DataFrame:
@@ -71,3 +81,8 @@ def merge_labelings(labelings: DataFrame, source: str) -> DataFrame:
     local = component_sizes(labelings, source).withColumnRenamed("component", "node")
     found = lookup(local, merged.frame, "node", table_size=merged.size)
     return found.select(source, F.col("node").alias("local_component"), "n_nodes", "component")
+
+
+def _of_roots(rows: DataFrame, known: Stored, how: str) -> DataFrame:
+    roots = known.frame.select(F.col("component").alias("node")).distinct()
+    return rows.join(broadcast_if_small(roots, known.size), "node", how)

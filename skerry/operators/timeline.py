@@ -1,6 +1,7 @@
 """How the components of a growing graph change from day to day."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -101,7 +102,7 @@ def _changes_on(days: Sequence[date], edges: DataFrame, labels: DataFrame | None
     moves = _moves(days, between_components(batch.frame, known))
     of_roots = moves.frame.withColumn("previous", F.coalesce("previous", "node"))
     renamed = of_roots.where(F.col("component") != F.col("previous"))
-    of_old_nodes = spread_to_members(labels, renamed, moves.size)
+    of_old_nodes = spread_to_members(labels, replace(moves, frame=renamed))
     changes = store(of_old_nodes.unionByName(of_new_nodes(moves.frame, known)))
     for table in (batch, known, moves):
         table.discard()

@@ -1,32 +1,54 @@
 """A Parquet table with a key, for state that changes a little at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skerry.plans.joins import broadcast_if_small, lookup
+from skerry.plans.scratch import Stored, store
 from skerry.sources import folders
-from skerry.sources.sinks import publish_once
 from skerry.sources.tables import literal_table
 
 MAX_CHANGE_SETS = 16
-"""Change sets that may pile up on a snapshot before the next snapshot is written."""
+"""Once a read would open this many change sets, the newest are merged into one."""
 
 MAX_CHANGED_SHARE = 0.5
-"""A snapshot is written sooner once the change sets are this large, measured against the last."""
+"""A new snapshot is written once the change sets are this large, measured against the last."""
 
 MIN_SNAPSHOT_BYTES = 16 * 2**20
 """Smaller snapshots count as this large, so that a small table is not rewritten all the time."""
 
-_DELETED = "_deleted"
+MAX_PUSHED_KEYS = 64
+"""Up to this many wanted values are handed to the Parquet reader, which then skips all others."""
+
+_DELETED, _VERSION = "_deleted", "_version"
+_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
+
+Sieve = Callable[[DataFrame], DataFrame]
+
+
+class _Part(NamedTuple):
+    """A folder with the rows that the versions from ``first`` to ``last`` wrote."""
+
+    kind: str
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        since = f"-{self.first:08d}" if self.kind == _MERGED else ""
+        return f"{self.kind}{since}-{self.last:08d}"
 
 
 class KeyedTable:
-    """Upserts and deletes that cost as much as the change, not as much as the table.
+    """Upserts and deletes that write the change, not the table.
 
-    Each version is a folder ``snapshot-N`` with all rows or ``changes-N`` with the changed ones. A
+    A commit adds a folder ``changes-N``. Small ones are merged with each other into ``merged-M-N``,
+    and all rows are rewritten to ``snapshot-N`` only once a fixed share of them has changed. A
     folder appears whole or not at all and is never touched again, so a job that stops halfway
     leaves the previous version readable. The table expects one writer at a time.
 
@@ -45,40 +67,52 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The latest version, or ``None`` while the table is unwritten."""
-        return max(self._versions("snapshot") + self._versions("changes"), default=None)
+        return max((part.last for part in self._parts()), default=None)
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of a table that has been written."""
+        return self._load(self._chain()[0]).drop(_DELETED, _VERSION).schema
 
     def read(self) -> DataFrame:
-        """The rows of the latest version. Later commits do not change the result.
+        """All rows of the latest version. Later commits do not change the result.
 
         This is a scan while Spark can broadcast the changes since the snapshot, and a join after.
         """
-        snapshots = self._versions("snapshot")
-        if not snapshots and self.empty_schema:
+        if self.empty_schema and self.version is None:
             return literal_table(self.spark, [], self.empty_schema)
-        if not snapshots:
-            raise FileNotFoundError(f"no table at {self.path}")
-        rows = self._load("snapshot", snapshots[-1])
-        changes = self._changes_after(snapshots[-1])
-        if changes is not None:
-            untouched = rows.join(changes, self.key, "left_anti")
-            rows = untouched.unionByName(self._latest(changes).where(~F.col(_DELETED)))
-        return rows.drop(_DELETED)
+        return self._resolved(self._chain(), lambda rows: rows)
+
+    def matching(self, wanted: Stored) -> DataFrame:
+        """The current rows that equal one of the distinct rows ``wanted`` in all of its columns.
+
+        The folders are sifted before their versions are reconciled, so if ``wanted`` and its
+        matches can be broadcast, only the matches are ever shuffled. The measures of ``wanted``
+        may be upper bounds.
+        """
+        chain, sift = self._chain(), _sieve(wanted)
+        if len(chain) == 1 or not wanted.rows or set(wanted.frame.columns) <= set(self.key):
+            return self._resolved(chain, sift)
+        # A later version of a matching row need not match, and must still overrule it.
+        found = store(sift(self._load(*chain)))
+        keys = broadcast_if_small(found.frame.select(self.key), found.size)
+        later = self._load(*chain[1:]).join(keys, self.key, "left_semi")
+        return sift(self._current(found.frame.unionByName(later)))
 
     def upserts_after(self, version: int) -> DataFrame:
         """The current rows that were inserted or updated later than ``version``."""
-        changes = self._changes_after(version)
-        if changes is None:
-            return self.read().where(F.lit(False))
-        return self._latest(changes).where(~F.col(_DELETED)).drop(_DELETED)
+        later = [part for part in self._parts() if part.kind == _CHANGES and part.last > version]
+        return self._current(self._load(*later)) if later else self.read().limit(0)
 
     def commit(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> int:
         """Insert or update the rows ``upserts`` and remove the keys ``deletes``, in one step.
 
-        A key may occur once in the two together. ``version`` defaults to the next number.
+        A key may occur once in the two together. Returns the table's version, which is ``version``
+        if that is given. Otherwise it is the next number, or the same if there was no row.
         """
-        latest = self.version
+        latest, is_numbered = self.version, version is not None
         if version is None:
             version = 0 if latest is None else latest + 1
         if latest is not None and version <= latest:
@@ -86,53 +120,111 @@ class KeyedTable:
 
         rows = upserts.withColumn(_DELETED, F.lit(False))
         if latest is None:
-            self._publish(rows, "snapshot", version)
+            self._publish(self._stage(rows), _Part(_SNAPSHOT, version, version))
             return version
         if deletes is not None:
             gone = deletes.select(*self.key, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        snapshot = self._versions("snapshot")[-1]
-        if sorted(rows.dtypes) != sorted(self._load("snapshot", snapshot).dtypes):
+        if sorted(rows.dtypes) != sorted(self._load(self._chain()[0]).drop(_VERSION).dtypes):
             raise TypeError(f"the columns {upserts.dtypes} do not match those of {self.path}")
         # Changes that were sifted out of a scan of the table would be a tiny file per task.
-        self._publish(rows.hint("rebalance"), "changes", version)
-        if self._is_outgrown(snapshot):
-            self._publish(self.read().withColumn(_DELETED, F.lit(False)), "snapshot", version)
+        staged = self._stage(rows.hint("rebalance"))
+        if not (staged.rows or is_numbered):
+            staged.discard()
+            return latest
+        self._publish(staged, _Part(_CHANGES, version, version))
+        self._compact(version)
         return version
 
-    def _is_outgrown(self, snapshot: int) -> bool:
-        later = [number for number in self._versions("changes") if number > snapshot]
-        changed = sum(folders.size(self.spark, self._folder("changes", number)) for number in later)
-        base = max(folders.size(self.spark, self._folder("snapshot", snapshot)), MIN_SNAPSHOT_BYTES)
-        return len(later) >= MAX_CHANGE_SETS or changed > MAX_CHANGED_SHARE * base
-
-    def _versions(self, kind: str) -> list[int]:
-        names = (name.partition("-") for name in folders.children(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:08d}"
-
-    def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
-        if not publish_once(rows, self._folder(kind, version)):
-            raise FileExistsError(f"another writer committed version {version} of {self.path}")
-
-    def _load(self, kind: str, version: int) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(self._folder(kind, version))
-        self._schema = rows.schema
-        return rows
-
-    def _changes_after(self, version: int) -> DataFrame | None:
-        change_sets = [
-            self._load("changes", number).withColumn("_version", F.lit(number))
-            for number in self._versions("changes")
-            if number > version
+    def _compact(self, version: int) -> None:
+        chain = self._chain()
+        base, *sizes = (folders.size(self.spark, f"{self.path}/{part.name}") for part in chain)
+        if sum(sizes) > MAX_CHANGED_SHARE * max(base, MIN_SNAPSHOT_BYTES):
+            rows = self.read().repartitionByRange(*self.key).withColumn(_DELETED, F.lit(False))
+            self._publish(self._stage(rows), _Part(_SNAPSHOT, version, version))
+        elif len(sizes) >= MAX_CHANGE_SETS:
+            # A set joins in only once the newer ones outweigh it, so a row is rarely rewritten.
+            count = 2
+            while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+                count += 1
+            rows = self._latest(self._load(*chain[-count:]))
+            self._publish(self._stage(rows), _Part(_MERGED, chain[-count].first, version))
+
+    def _parts(self) -> list[_Part]:
+        names = (name.split("-") for name in folders.children(self.spark, self.path))
+        return [
+            _Part(kind, int(numbers[0]), int(numbers[-1]))
+            for kind, *numbers in names
+            if kind in (_SNAPSHOT, _CHANGES, _MERGED)
         ]
-        return reduce(DataFrame.unionByName, change_sets) if change_sets else None
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in (*self.key, "_version")]
-        return changes.groupBy(*self.key).agg(
-            *(F.max_by(name, "_version").alias(name) for name in values)
+    def _chain(self) -> list[_Part]:
+        """The last snapshot, then the fewest folders that hold all later changes, oldest first."""
+        parts = self._parts()
+        chain = [part for part in parts if part.kind == _SNAPSHOT][-1:]
+        if not chain:
+            raise FileNotFoundError(f"no table at {self.path}")
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if part.first > chain[-1].last:
+                chain.append(part)
+        return chain
+
+    def _stage(self, rows: DataFrame) -> Stored:
+        staging = folders.OwnFolder(self.spark, self.path, "_staging")
+        return store(rows.sortWithinPartitions(self.key), staging)
+
+    def _publish(self, staged: Stored, part: _Part) -> None:
+        folders.rename(self.spark, staged.folder.path, f"{self.path}/{part.name}")
+
+    def _load(self, *parts: _Part) -> DataFrame:
+        tables = []
+        for part in parts:
+            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+            rows = reader.parquet(f"{self.path}/{part.name}")
+            self._schema = rows.schema
+            tables.append(rows.withColumn(_VERSION, F.lit(part.last)))
+        return reduce(DataFrame.unionByName, tables)
+
+    def _resolved(self, chain: list[_Part], sift: Sieve) -> DataFrame:
+        rows = sift(self._load(chain[0])).drop(_DELETED, _VERSION)
+        if len(chain) == 1:
+            return rows
+        changes = sift(self._load(*chain[1:]))
+        return rows.join(changes, self.key, "left_anti").unionByName(self._current(changes))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in (*self.key, _VERSION)]
+        return versions.groupBy(*self.key).agg(
+            *(F.max_by(name, _VERSION).alias(name) for name in values)
         )
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._latest(versions).where(~F.col(_DELETED)).drop(_DELETED)
+
+
+Table = DataFrame | KeyedTable
+
+
+def rows_matching(table: Table, wanted: Stored) -> DataFrame:
+    """:meth:`KeyedTable.matching`, for a keyed table or any other."""
+    return table.matching(wanted) if isinstance(table, KeyedTable) else _sieve(wanted)(table)
+
+
+def _sieve(wanted: Stored) -> Sieve:
+    columns, may_match = wanted.frame.columns, F.lit(True)
+    if wanted.rows <= MAX_PUSHED_KEYS:
+        may_match = _is_any(F.col(columns[0]), [row[0] for row in wanted.frame.collect()])
+
+    def sift(rows: DataFrame) -> DataFrame:
+        found = lookup(rows.where(may_match), wanted.frame, columns, table_size=wanted.size)
+        return found.select(rows.columns)
+
+    return sift
+
+
+def _is_any(column: Column, values: list) -> Column:
+    """Parquet checks a long ``IN`` list only by its range, but each of these tests on its own."""
+    half = len(values) // 2
+    if not half:
+        return column == values[0] if values else F.lit(False)
+    return _is_any(column, values[:half]) | _is_any(column, values[half:])

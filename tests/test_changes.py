@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from contextlib import suppress
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +24,13 @@ def feed_table(spark, changes):
     return literal_table(spark, events, FEED_SCHEMA).coalesce(1)
 
 
+@pytest.fixture
+def only_measured_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def stop(*_, **__):
     raise InterruptedError
 
@@ -45,6 +54,42 @@ def test_a_merge_writes_only_what_changed(spark, tmp_path):
     assert rows(table.upserts_after(1)) == []
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of every shuffle file that the session has not yet cleaned up."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disks.localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_a_small_batch_never_shuffles_the_stored_graph(spark, only_measured_broadcasts, tmp_path):
+    graph = StoredGraph(spark, str(tmp_path))
+    graph.create(spark.range(20_000).selectExpr("2 * id AS src", "2 * id + 1 AS dst"))
+    graph.apply(feed_table(spark, [(1, 2, "add", 1)]), "first")
+    feed = feed_table(spark, [(3, 4, "add", 2), (8, 9, "remove", 2)])
+    before = shuffle_files(spark)
+    graph.apply(feed, "second")
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert 0 < shuffled < 20_000, "less than a byte for each stored link"
+    assert as_dict(graph.labels.read().where("node < 10")) == {
+        **dict.fromkeys(range(6), 0),
+        **dict.fromkeys([6, 7], 6),
+    }
+
+
+def test_removing_one_direction_of_a_two_way_link_relabels_nothing(spark, tmp_path, caplog):
+    graph = StoredGraph(spark, str(tmp_path))
+    graph.create(edge_table(spark, [*path(range(9)), (4, 3)]))
+    with caplog.at_level("INFO", "skerry"):
+        caplog.clear()
+        graph.apply(feed_table(spark, [(3, 4, "remove", 1)]), "first")
+    assert [message.split(",")[0] for message in caplog.messages] == ["contraction level 1: 0 rows"]
+    assert as_dict(graph.labels.read()) == dict.fromkeys(range(9), 0)
+
+
 def test_a_stopped_merge_leaves_the_old_labels(spark, tmp_path, monkeypatch):
     table = LabelTable(spark, str(tmp_path))
     table.merge(edge_table(spark, [(2, 3)]))
