@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.plans.joins import lookup, lookup_ends
+from skerry.plans.joins import folding_repeats, lookup, lookup_ends
 
 
 def without_roots(labels: DataFrame) -> DataFrame:
@@ -44,6 +44,6 @@ def label_ends(pairs: DataFrame, labels: DataFrame, labels_size: int | None = No
 
 
 def are_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`label_ends` plus ``connected``. An id is always connected to itself."""
-    connected = F.col("src_component") == F.col("dst_component")
-    return label_ends(pairs, labels).withColumn("connected", connected)
+    """:func:`label_ends` plus ``connected``, for rows that may repeat. An id is joined to itself."""
+    labelled = folding_repeats(pairs, lambda distinct: label_ends(distinct, labels))
+    return labelled.withColumn("connected", F.col("src_component") == F.col("dst_component"))

@@ -4,7 +4,7 @@ Hubs and giant components make that the normal case in a graph. Adaptive executi
 join only in some plan shapes, so the splitting is written out here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +52,8 @@ def lookup(
     A table measured at ``table_size`` bytes is broadcast if that is small. Otherwise a probe of the
     rows finds the hot keys, their rows are salted, and their table rows are repeated once per salt.
     The probe decides only how the join is spread, never what it returns. The salt is a hash of the
-    whole row, so that a retried task repeats it: merge identical rows before the join.
+    whole row, so that a retried task repeats it. It cannot part identical rows; if there may
+    be many, join under :func:`folding_repeats`.
 
     ``how`` is ``"inner"`` or ``"left"``. ``skewed_like`` is a table to probe in place of ``rows``,
     if those are costly to compute.
@@ -91,6 +92,28 @@ def lookup_ends(
     return joined
 
 
+def folding_repeats(rows: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``join(rows)``, with identical rows merged for the join and repeated again after it.
+
+    ``join`` must keep all columns. A merged row stands for at most ``HOT_KEY_ROWS`` copies, and the
+    merged rows are dealt out anew, so that no task has to write all copies of one.
+    """
+    copies, bundle = F.col("_copies"), F.col("_bundle")
+    bundles = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_bundle", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(HOT_KEY_ROWS))))
+        .withColumn("_copies", F.least(copies - bundle, F.lit(HOT_KEY_ROWS)).cast("int"))
+    )
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        join(bundles)
+        .repartition(n_tasks, *bundles.columns)
+        .withColumn("_bundle", F.explode(F.array_repeat(F.lit(True), copies)))
+        .drop("_bundle", "_copies")
+    )
+
+
 def hot_values(rows: DataFrame, column: str, most_rows_per_value: int | None = None) -> list:
     """The at most ``MAX_HOT_KEYS`` hot values of a column, counting identical rows too."""
     if most_rows_per_value is not None and most_rows_per_value <= HOT_KEY_ROWS:

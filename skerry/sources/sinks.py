@@ -23,19 +23,22 @@ def replace_table(frame: DataFrame, path: str, file_format: str = "parquet") ->
     """Put ``frame`` in the place of an earlier run's output and return the written rows.
 
     The earlier output stays in place until the new one is complete. It is then set aside as
-    ``_replaced-...`` in the same parent folder, not deleted.
+    ``_replaced-...`` in the same parent folder, not deleted. If a run is stopped just between the
+    two, the next call first puts the earlier output back.
     """
     spark = frame.sparkSession
+    parent, stem = _sibling_stem(spark, path, "outgoing")
+    outgoing = f"{parent}/{stem}"
+    _settle_outgoing(spark, outgoing, path)
     for name in folders.children(spark, path):
         if not name.startswith(_SPARK_OUTPUT_PREFIXES):
             raise FileExistsError(f"{path} holds {name}, which is not an earlier run's output")
     staging = _hidden_sibling(spark, path, "staging")
     frame.write.format(file_format).save(staging)
     if folders.exists(spark, path):
-        aside = _hidden_sibling(spark, path, "replaced")
-        folders.rename(spark, path, aside)
-        logger.info("the earlier content of %s is now in %s", path, aside)
+        folders.rename(spark, path, outgoing)
     folders.rename(spark, staging, path)
+    _settle_outgoing(spark, outgoing, path)
     return spark.read.format(file_format).schema(frame.schema).load(path)
 
 
@@ -65,7 +68,19 @@ def check_apart(spark: SparkSession, *paths: str | None) -> None:
             raise ValueError(f"{inner} must not be or lie inside {outer}")
 
 
+def _settle_outgoing(spark: SparkSession, outgoing: str, path: str) -> None:
+    """Set a replaced table aside for good, or put it back if nothing has taken its place."""
+    if folders.exists(spark, outgoing):
+        target = _hidden_sibling(spark, path, "replaced") if folders.exists(spark, path) else path
+        folders.rename(spark, outgoing, target)
+        logger.info("the earlier content of %s is now in %s", path, target)
+
+
 def _hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    return folders.OwnFolder(spark, *_sibling_stem(spark, path, purpose)).path
+
+
+def _sibling_stem(spark: SparkSession, path: str, purpose: str) -> tuple[str, str]:
     parent, name = folders.qualified(spark, path).rsplit("/", 1)
     # Spark takes a name with "=" for a partition, even if it starts with an underscore.
-    return folders.OwnFolder(spark, parent, f"_{purpose}-{name.replace('=', '-')}").path
+    return parent, f"_{purpose}-{name.replace('=', '-')}"

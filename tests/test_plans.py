@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from skerry import are_connected
 from skerry.plans import chunks, joins
 from skerry.plans.scratch import scratch_scope, shared_folder, store
 from skerry.sources import folders
@@ -78,6 +79,16 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, monkeypatch
     assert max(hot_rows) < 18_000
 
 
+def test_identical_questions_are_spread_over_the_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    pairs = spark.range(30_001).selectExpr("id div 30000 AS src", "id div 30000 + 5 AS dst")
+    answers = are_connected(pairs, spark.range(6).selectExpr("id AS node", "0L AS component"))
+    by_task = answers.withColumn("task", F.spark_partition_id()).groupBy("task")
+    connected = [count for _, count in by_task.agg(F.count_if("connected")).collect()]
+    assert (answers.count(), sum(connected)) == (30_001, 30_000)
+    assert max(connected) < 18_000
+
+
 def test_lookup_broadcasts_only_a_table_measured_to_be_small(spark, as_if_large, capsys):
     left, right = spark.range(5), spark.range(5)
     plans = {

@@ -7,7 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from skerry import HEADERLESS, EdgeFormat, edges_from_pairs, edges_from_table, read_edge_list
-from skerry.sources import keyed_table
+from skerry.plans.scratch import store
+from skerry.sources import folders, keyed_table
 from skerry.sources.edge_files import parse_lines, read_lines, write_edge_list
 from skerry.sources.keyed_table import KeyedTable
 from skerry.sources.sinks import check_apart, publish_once, read_published, replace_table
@@ -129,6 +130,23 @@ def test_a_replaced_table_is_set_aside(spark, tmp_path):
     assert list(tmp_path.glob("_replaced-table-*/part-*"))
 
 
+def test_a_stop_between_the_two_renames_is_undone_by_the_next_run(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), folders.rename
+    replace_table(spark.range(2), path)
+
+    def stop_at_the_new_table(spark, source, target):
+        if "_staging" in source:
+            raise InterruptedError
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "rename", stop_at_the_new_table)
+        replace_table(spark.range(1), path)
+    with pytest.raises(Exception, match="stop"):
+        replace_table(failing_rows(spark), path)
+    assert rows(spark.read.parquet(path)) == [(0,), (1,)]
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
@@ -151,7 +169,7 @@ def test_a_part_is_published_whole_and_once(spark, tmp_path):
     assert rows(read_published(spark, folder, "id bigint")) == [(0,)]
 
 
-def test_keyed_table_through_upserts_deletes_and_snapshots(spark, tmp_path, monkeypatch):
+def test_keyed_table_through_upserts_deletes_and_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     table, expected, history = KeyedTable(spark, str(tmp_path), ["k"]), {}, []
     assert table.version is None
@@ -165,8 +183,24 @@ def test_keyed_table_through_upserts_deletes_and_snapshots(spark, tmp_path, monk
         history.append((KeyedTable(spark, str(tmp_path), ["k"]).read(), expected))
 
     assert all(as_dict(version) == content for version, content in history)
-    assert len(list(tmp_path.glob("snapshot-*"))) == 2
+    assert len(list(tmp_path.glob("merged-*"))) == 1
     assert as_dict(table.upserts_after(1)) == {1: 5, 3: 3}
+    for column, expected in [("k", {1: 5, 3: 3}), ("v", {3: 3})]:
+        wanted = store(literal_table(spark, [(1,), (2,), (3,)], f"{column} int"))
+        assert as_dict(table.matching(wanted)) == expected
+
+
+def test_empty_and_tiny_commits_write_no_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.commit(spark.range(100))
+    assert table.commit(spark.range(0)) == 0
+    assert [folder.name for folder in tmp_path.iterdir()] == ["snapshot-00000000"]
+    for key in range(100, 107):
+        table.commit(spark.range(key, key + 1), deletes=spark.range(key - 100, key - 99))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 1
+    assert len({name.rsplit("/", 1)[0] for name in table.read().inputFiles()}) <= 3
+    assert rows(table.read()) == [(key,) for key in range(7, 107)]
 
 
 def test_a_large_change_set_is_folded_into_a_snapshot_at_once(spark, tmp_path, monkeypatch):
