@@ -139,7 +139,13 @@ def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
         F.split("item_words", _SEPARATOR).alias("old"),
         F.split("words", _SEPARATOR).alias("new"),
     )
-    token = F.col("pair").withField("position", F.col("item_at") + F.col("step"))
+    position, old, new = F.col("item_at") + F.col("step"), F.col("pair.old"), F.col("pair.new")
+    # At either end of an item, a capitalised word of the document may have joined a name.
+    has_joined = ((position == 0) & new.endswith(F.concat(F.lit(" "), old))) | (
+        (position == F.col("n_tokens") - 1) & new.startswith(F.concat(old, F.lit(" ")))
+    )
+    token = F.col("pair").withField("position", position)
+    token = token.withField("new", F.when(has_joined, old).otherwise(new))
     return (
         hits.select("*", F.posexplode(aligned).alias("step", "pair"))
         .groupBy(*item, F.col("at") - F.col("item_at"))
