@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
-from skerry.llm.texts import clean_text, hash_words, index_words, runs
+from skerry.llm.texts import clean_text, hash_words, index_slices, runs
 
 BANDS = 64
 """A key's remainder by this number is its size band."""
@@ -41,9 +41,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[list[np.ndarray]]:
     words is one shingle, and a text without words has none.
     """
     split = partial(runs, belongs=lambda character: character not in _WHITE_SPACE)
-    distinct, parts = index_words(texts, split)
-    word_hashes = hash_words(pc.ascii_lower(distinct))
-    for codes, bounds in parts:
+    for distinct, (codes, bounds) in index_slices(texts, split):
+        word_hashes = hash_words(pc.ascii_lower(distinct))
         # Blanks after every text complete the one shingle of a short text.
         lengths, gaps = np.diff(bounds), np.arange(len(bounds)) * width
         padded = np.zeros(len(codes) + gaps[-1] + width, np.uint64)

@@ -55,13 +55,28 @@ def per_text(
     return F.arrow_udf(apply, struct)(clean_text(text))
 
 
-def index_words(texts: pa.Array, split: Splitter) -> tuple[pa.Array, list[Words]]:
-    """The distinct words of a batch, and its texts slice by slice as numbers of those words."""
-    parts = [split(part) for part in slices(texts, SLICE_BYTES)]
-    encoded = pc.dictionary_encode(pa.chunked_array([words for words, _ in parts], pa.string()))
-    encoded = encoded.combine_chunks()
-    codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(words) for words, _ in parts]))
-    return encoded.dictionary, [Words(own, bounds) for own, (_, bounds) in zip(codes, parts)]
+def index_slices(texts: pa.Array, split: Splitter) -> Iterator[tuple[pa.Array, Words]]:
+    """Slice by slice, the distinct words of the texts, and the texts as numbers of those words."""
+    for part in slices(texts, SLICE_BYTES):
+        words, bounds = split(part)
+        encoded = pc.dictionary_encode(words)
+        yield encoded.dictionary, Words(encoded.indices.to_numpy(), bounds)
+
+
+def index_words(texts: pa.Array, split: Splitter) -> tuple[pa.Array, Iterator[Words]]:
+    """:func:`index_slices` with one list of words for all slices, for when each word costs much."""
+    lists, parts = [], []
+    for distinct, (codes, bounds) in index_slices(texts, split):
+        lists.append(distinct)
+        parts.append(Words(codes.astype(np.min_scalar_type(len(distinct))), bounds))
+    starts = bounds_of([len(distinct) for distinct in lists])
+    merged = pc.dictionary_encode(pa.chunked_array(lists, pa.string())).combine_chunks()
+    # Arrow would keep the hash table's memory for itself, and the work on the words needs it.
+    lists.clear()
+    pa.default_memory_pool().release_unused()
+    numbers = merged.indices.to_numpy()
+    renumbered = (Words(numbers[at:][codes], bounds) for at, (codes, bounds) in zip(starts, parts))
+    return merged.dictionary, renumbered
 
 
 def letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
