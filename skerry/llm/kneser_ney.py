@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.texts import Words, bounds_of, hash_words, index_words, letter_runs, spell_out, sums
+from skerry.llm.texts import (
+    Words,
+    bounds_of,
+    hash_words,
+    index_slices,
+    letter_runs,
+    spell_out,
+    sums,
+)
 from skerry.plans.scratch import store
 
 DISCOUNT = 0.75
@@ -91,15 +99,14 @@ def fit_class_models(examples: DataFrame, sizes: list[int], max_grams: int) -> C
 
 def tokenised(texts: pa.Array) -> Iterator[Words]:
     """The texts, slice by slice, as the hashes of their words' stems and endings in lower case."""
-    words, parts = index_words(texts, letter_runs)
-    lowered = pc.utf8_lower(words)
-    stems = hash_words(pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS))
-    endings = ~hash_words(pc.utf8_slice_codeunits(lowered, STEM_LETTERS))
-    n_tokens = 1 + (pc.utf8_length(lowered).to_numpy() > STEM_LETTERS)
-    hashes = np.column_stack([stems, endings])[np.arange(2) < n_tokens[:, None]]
-    tokens = (hashes % (_TOKENS - _FIRST_TOKEN)).astype(np.int64) + _FIRST_TOKEN
-    offsets = bounds_of(n_tokens)
-    return (spell_out(part, tokens, offsets) for part in parts)
+    for words, part in index_slices(texts, letter_runs):
+        lowered = pc.utf8_lower(words)
+        stems = hash_words(pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS))
+        endings = ~hash_words(pc.utf8_slice_codeunits(lowered, STEM_LETTERS))
+        n_tokens = 1 + (pc.utf8_length(lowered).to_numpy() > STEM_LETTERS)
+        hashes = np.column_stack([stems, endings])[np.arange(2) < n_tokens[:, None]]
+        tokens = (hashes % (_TOKENS - _FIRST_TOKEN)).astype(np.int64) + _FIRST_TOKEN
+        yield spell_out(part, tokens, bounds_of(n_tokens))
 
 
 def _previous(values: np.ndarray, bounds: np.ndarray, at_start: int) -> np.ndarray:
