@@ -6,12 +6,10 @@ kept as a bitset, finds the multiset that comes closest to filling it (Gupta and
 and Hindi 2002). Every task packs its own bounded pool, so no token is ever shuffled.
 """
 
-import os
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,16 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from skerry.llm.texts import bounds_of, clean_text, index_words, slices, spell_out
-from skerry.llm.vocabularies import chunks, encodes_chunks_apart, read_tokenizer
+from skerry.llm.encoding import TOKEN_ID, Encoder
+from skerry.llm.texts import clean_text
+from skerry.llm.vocabularies import read_tokenizer
 
 POOL_SEQUENCES = 2048
 """A task packs its pool once that holds enough tokens for this many sequences."""
 
-_ID = np.dtype("<u4")
-_ENCODE_BYTES = 2**15
 _OUTPUT_ROWS = 1000
 _SEQUENCES_PER_TASK = 2**32
 
@@ -73,15 +69,14 @@ def pack_documents(
         f"doc_id {texts.dtypes[0][1]}, start bigint, length bigint, ids binary, "
         "doc_tokens bigint, sequence_id bigint, offset bigint"
     )
-    tokenizer = read_tokenizer(tokenizer_path)
-    encode = partial(encode_texts, tokenizer, encodes_chunks_apart(tokenizer))
+    encoder = Encoder(read_tokenizer(tokenizer_path))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], _ID)
+        end = np.array([end_id], TOKEN_ID)
         documents = (
             Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
             for batch in batches
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
         )
         rows = _rows(pack(documents, capacity, int(max_slack * capacity)))
         while block := list(islice(rows, _OUTPUT_ROWS)):
@@ -101,26 +96,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
         F.aggregate(in_order, F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
     )
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
-    padding = F.lit(np.array([pad_id], _ID).tobytes())
-    return joined.withColumn("ids", F.rpad("ids", (width * _ID.itemsize).cast("int"), padding))
-
-
-def encode_texts(tokenizer: Tokenizer, by_chunk: bool, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The token ids of each text. ``by_chunk`` encodes each distinct chunk of the batch once."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    split = chunks if by_chunk else lambda whole: (whole, np.arange(len(whole) + 1))
-    distinct, parts = index_words(texts.cast(pa.string()), split)
-    ids, lengths = [np.empty(0, _ID)], []
-    for part in slices(distinct, _ENCODE_BYTES):
-        encodings = tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-        encoded = [encoding.ids for encoding in encodings]
-        ids.append(np.fromiter(chain.from_iterable(encoded), _ID))
-        lengths.extend(map(len, encoded))
-    ids, offsets = np.concatenate(ids), bounds_of(lengths)
-    for words in parts:
-        tokens, bounds = spell_out(words, ids, offsets)
-        yield from (tokens[start:end] for start, end in pairwise(bounds))
+    padding = F.lit(np.array([pad_id], TOKEN_ID).tobytes())
+    return joined.withColumn("ids", F.rpad("ids", (width * TOKEN_ID.itemsize).cast("int"), padding))
 
 
 def pack(documents: Iterable[Piece], capacity: int, slack: int) -> Iterator[list[Piece]]:
