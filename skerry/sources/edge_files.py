@@ -1,6 +1,7 @@
 """Edge-list text files: one edge per line, as two separated integers."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import IntegralType
 from skerry.functions.ends import has_both_ends
 from skerry.sources.sinks import replace_table
 
+_ESCAPED = "escaped~"
+
 
 @dataclass(frozen=True)
 class EdgeFormat:
@@ -37,13 +40,29 @@ HEADERLESS = EdgeFormat(id_type="int", comment=None, padded=False)
 """Cleaned files: nothing but 32-bit ids."""
 
 
+def landing_name(file_name: str) -> str:
+    """A name under which any file is read, and is reported as ``file_name``.
+
+    Spark passes over files and folders whose names start with ``_`` or ``.``, taking them for
+    markers and unfinished uploads. Deliver a file under this name if its own may be of that kind,
+    adding the suffix of its compression if it has one.
+    """
+    return _ESCAPED + quote(file_name, safe="").replace(".", "%2E")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` for a text file, a glob, or all files under a folder."""
+    """``(file_name, line)`` for a text file, a glob, or all files under a folder.
+
+    A file whose name starts with ``_`` or ``.`` is read only under its :func:`landing_name`.
+    """
     return _with_file_name(spark.read.text(path, recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of ``(file_name, line)`` from the text files that land under a folder."""
+    """A stream of ``(file_name, line)`` from the text files that land under a folder.
+
+    A file whose name starts with ``_`` or ``.`` is read only under its :func:`landing_name`.
+    """
     reader = spark.readStream.options(**options)
     return _with_file_name(reader.text(folder, recursiveFileLookup=True))
 
@@ -121,5 +140,7 @@ def _first_two_fields(line: Column, separator: str) -> tuple[Column, Column]:
 
 def _with_file_name(text: DataFrame) -> DataFrame:
     # Spark gives the name as it stands in a URI, where a plus sign is not an escaped space.
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(escaped).alias("file_name"), F.col("value").alias("line"))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    quoted = F.substr(F.substring_index(name, ".", 1), F.lit(len(_ESCAPED) + 1))
+    own_name = F.coalesce(F.when(name.startswith(_ESCAPED), F.try_url_decode(quoted)), name)
+    return text.select(own_name.alias("file_name"), F.col("value").alias("line"))

@@ -21,7 +21,7 @@ class DailyJob(StreamJob):
     """Holds edges in ``pending``, by day, until the arrival times show that their day is over.
 
     A day's edges are a table and not streaming state, because they are labelled by a distributed
-    job and may be far too many for one task.
+    job and may be far too many for one task. Only the folders of days that are due are ever read.
     """
 
     grace = timedelta(0)
@@ -30,7 +30,7 @@ class DailyJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Put one batch's edges aside and close the days that ended before its last arrival."""
         edges = self.admit(added_edges(batch), batch_id).select("src", "dst", "day")
-        publish_once(edges, f"{self.folder}/pending/batch={batch_id}", partition_by=["day"])
+        self._put_aside(edges, batch_id)
         today = batch.agg(utc_date(F.max("arrived_at"), self.grace)).first()[0]
         if today:
             self._close_pending(before=today)
@@ -39,15 +39,28 @@ class DailyJob(StreamJob):
         with scratch_scope(self.spark):
             self._close_pending(before=date.max)
 
+    def _put_aside(self, edges: DataFrame, batch_id: int) -> None:
+        """Write the batch whole and once, then move it day by day; a replay moves what is left."""
+        intake = f"{self.folder}/intake/batch={batch_id}"
+        publish_once(edges, intake, partition_by=["day"])
+        for day in self.days_under(intake, "day"):
+            target = f"{self.folder}/pending/day={day}/batch={batch_id}"
+            folders.rename(self.spark, f"{intake}/day={day}", target)
+
     def _close_pending(self, before: date) -> None:
-        schema = "src bigint, dst bigint, day date"
-        pending = read_published(self.spark, f"{self.folder}/pending", schema)
-        due = pending.where(F.col("day") < before)
-        if closed := self.last_closed_day():
-            due = due.where(F.col("day") > closed)
-        last_day = due.agg(F.max("day")).first()[0]
-        if last_day:
-            self.close(due, last_day)
+        pending, closed = f"{self.folder}/pending", self.last_closed_day()
+        days = self.days_under(pending, "day")
+        due = [day for day in days if day < before and (closed is None or day > closed)]
+        if due:
+            paths = [f"{pending}/day={day}" for day in due]
+            schema = "src bigint, dst bigint, day date"
+            edges = self.spark.read.load(paths, "parquet", schema, basePath=pending)
+            self.close(edges.select("src", "dst", "day"), max(due))
+
+    def days_under(self, folder: str, key: str) -> list[date]:
+        """The days of the folders ``<key>=<day>`` directly under ``folder``."""
+        names = (name.partition("=") for name in folders.children(self.spark, folder))
+        return [date.fromisoformat(day) for prefix, _, day in names if prefix == key]
 
     def open_day_from(self, day: Column) -> Column:
         """``day`` or, if that is closed, the first open day."""
@@ -78,9 +91,7 @@ class DailyComponents(DailyJob):
         self.grace = grace
 
     def last_closed_day(self) -> date | None:
-        names = folders.children(self.spark, f"{self.folder}/labels")
-        days = (name.removeprefix("through=") for name in names if name.startswith("through="))
-        return max(map(date.fromisoformat, days), default=None)
+        return max(self.days_under(f"{self.folder}/labels", "through"), default=None)
 
     def admit(self, edges: DataFrame, batch_id: int) -> DataFrame:
         dated = edges.withColumn("day", utc_date("event_time"))
@@ -103,6 +114,9 @@ class ComponentMerges(DailyJob):
     A row is ``(old_component, arrival_day, new_component, n_nodes)``, with the old component's size
     before that day. ``labels`` describes the graph up to the last closed day and has that day's
     ordinal as its version. It is committed after the log, so a stop in between repeats the closing.
+
+    Rows that land after their arrival day was closed count for the first open day, so that no edge
+    is lost, and are recorded in ``late`` with that ``day``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -114,7 +128,10 @@ class ComponentMerges(DailyJob):
         return None if version is None else date.fromordinal(version)
 
     def admit(self, edges: DataFrame, batch_id: int) -> DataFrame:
-        return edges.withColumn("day", self.open_day_from(utc_date("arrived_at")))
+        dated = edges.withColumn("day", self.open_day_from(utc_date("arrived_at")))
+        late = dated.where(F.col("day") != utc_date("arrived_at"))
+        publish_once(late, f"{self.folder}/late/batch={batch_id}")
+        return dated
 
     def close(self, edges: DataFrame, last_day: date) -> None:
         changes = label_changes(edges, self.labels.current())

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skerry.cli import main
-from skerry.sources.edge_files import watch_lines
+from skerry.sources import folders
+from skerry.sources.edge_files import landing_name, watch_lines
 from skerry.sources.feed import FEED_SCHEMA, watch_feed
 from skerry.sources.tables import literal_table
 from skerry.streaming.daily import ComponentMerges, DailyComponents
@@ -73,6 +74,16 @@ def test_edge_files_are_loaded_once(spark, tmp_path):
     assert rows(rig.table("quarantine").select("file_name", "line")) == [("b.txt", "oops")]
 
 
+def test_files_with_hidden_and_awkward_names_are_loaded_under_those_names(spark, tmp_path):
+    rig = Rig(spark, tmp_path, EdgeFileLoader, watch_lines)
+    names = ["_b.txt", ".c.txt", "50% a+b.txt", "x:y._COPYING_", "é[1].gz", landing_name("_b.txt")]
+    for number, name in enumerate(names):
+        (rig.landing / landing_name(name)).write_text(f"{number}\t9\n")
+        if number == 2:
+            assert rig.run().count() == 3
+    assert rows(rig.run_with_replay()) == sorted((name, names.index(name), 9) for name in names)
+
+
 def test_each_edge_is_emitted_once(spark, tmp_path):
     rig = Rig(spark, tmp_path, DistinctEdges)
     rig.land(add(1, 2), add(2, 1), add(3, 3), (4, 5, "remove", at(1), at(1)))
@@ -143,6 +154,24 @@ def test_merges_are_logged_once_per_day_whatever_the_batches(spark, tmp_path):
     assert rows(rig.new_job().result()) == [(5, march(2), 2, 3), (8, march(3), 2, 2)]
 
 
+def test_closed_days_are_not_opened_again_and_stragglers_are_recorded(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, ComponentMerges)
+    rig.land(*(add(10 * day, 10 * day + 1, day) for day in range(1, 10)))
+    rig.run()
+    # Any listing by Spark that went into a closed day would fail on this folder's odd partitions.
+    for day in range(1, 9):
+        trap = rig.folder / "pending" / f"day={march(day)}" / "trap=1"
+        trap.mkdir()
+        (trap / "part").write_text("made up for the test")
+    listed, children = [], folders.children
+    monkeypatch.setattr(folders, "children", lambda *at: listed.append(at[1]) or children(*at))
+
+    rig.land(add(10, 20, day=3), add(100, 101, day=10))
+    assert rows(rig.run()) == [(20, march(9), 10, 2)]
+    assert not [folder for folder in listed if "/pending/" in folder]
+    assert rows(rig.table("late").select("src", "dst", "day")) == [(10, 20, march(9))]
+
+
 @pytest.mark.parametrize(
     "job_class",
     [DistinctEdges, LiveLinks, MinNeighbors, LiveComponents, DailyComponents, ComponentMerges],
