@@ -8,7 +8,8 @@ For a class ``c``, with counts ``n``, continuation counts ``k`` and the discount
 ``S`` is made of the continuation counts that the two classes leave over, added together. A class
 keeps its own count only for a *telling* expression, one whose share of documents differs between
 the classes beyond chance. Rare and neutral expressions pass their whole count down to ``S``. They
-are then equally likely under both models, and add no noise to the comparison.
+are then equally likely under both models, and add no noise to the comparison. Likewise, a class
+that has never seen a context continues it with the counts of the other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -190,6 +191,7 @@ def _estimate(
     grams = bigrams["gram"].to_numpy()
     before, after = tokens.get_indexer(grams >> 32), tokens.get_indexer(grams & _TOKEN_BITS)
     bigram = np.maximum(by_class(bigrams, "n") - DISCOUNT, 0) / np.maximum(counts[:, before], 1)
+    bigram = np.where(counts[:, before] > 0, bigram, bigram[::-1])
     spare = 1 - np.array([np.bincount(before, row, counts.shape[1]) for row in bigram])
     bigram += spare[:, before] * unigram[:, after]
     return ClassModels(tokens, np.log(unigram), np.log(spare), pd.Index(grams), np.log(bigram))
