@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from skerry.operators import forests, traversal
-from skerry.operators.communities import communities
+from skerry.operators.communities import _Level, communities
 from skerry.operators.edges import simple_edges
 from skerry.operators.strong import strong_components
 from skerry.queries import mirrors, structure
@@ -133,11 +133,26 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
 
 def test_a_hubs_community_is_filled_only_to_the_limit(spark, as_if_large):
     star = [(0, leaf) for leaf in range(1, 60)]
-    found = as_dict(communities(edge_table(spark, star), max_nodes=10, max_levels=1))
+    found = as_dict(communities(edge_table(spark, star), max_nodes=10))
     assert len(found) == 60
     assert found[0] == (0, 10)
 
 
+def test_coarsening_goes_on_until_no_merge_gains(spark, monkeypatch):
+    coarsenings, coarsened = [], _Level.coarsened
+
+    def recording(level, state):
+        coarsenings.append(level.units.rows)
+        return coarsened(level, state)
+
+    monkeypatch.setattr(_Level, "coarsened", recording)
+    edges = path(range(3000))
+    found = as_dict(communities(edge_table(spark, edges), max_nodes=500))
+    sizes = [size for _, size in sorted(set(found.values()))]
+    assert len(coarsenings) > 4 and sum(sizes) == 3000
+    assert all(4 * left * right >= 2 * len(edges) for left, right in path(sizes))
+
+
 def test_the_giant_component_of_a_crawl_splits_into_dense_connected_parts(spark, small_crawl):
     edges = brute_force.proper(table_rows(small_crawl, "web_links", "src", "dst"))
     labels = brute_force.labels(edges)
