@@ -137,12 +137,12 @@ TABLES = {
 }
 
 
-def write_odd_crawl(folder: Path) -> None:
-    """Write every table as ``<name>.parquet``."""
+def write_odd_crawl(folder: Path, **other_rows: list[tuple]) -> None:
+    """Write every table as ``<name>.parquet``, with ``other_rows`` for the tables named."""
     for name, (schema, rows) in TABLES.items():
         fields = (field.split() for field in schema.split(", "))
         columns = {
             column: pa.array(values, _TYPES[kind])
-            for (column, kind), values in zip(fields, zip(*rows))
+            for (column, kind), values in zip(fields, zip(*other_rows.get(name, rows)))
         }
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
