@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skerry.functions.ends import each_end, is_proper, larger_end_first
 from skerry.operators.contraction import contract
 from skerry.operators.incremental import between_components
+from skerry.operators.pointers import over_subtrees
 from skerry.operators.traversal import paths_to_root
-from skerry.plans.joins import lookup
-from skerry.plans.scratch import Stored, read_together, store
+from skerry.plans.scratch import read_together, store
 
 _SIGNATURE = ("signature_high", "signature_low")
 
@@ -41,14 +41,14 @@ def bridges(edges: DataFrame) -> DataFrame:
     subtree is a bridge if that XOR is zero; the chance of a false zero is 2**-128.
     """
     edges = store(edges).frame
-    tree = paths_to_root(edges).withColumnRenamed("next_node", "ancestor")
+    tree = paths_to_root(edges).withColumnRenamed("next_node", "ahead")
     branches = tree.dropna().withColumns(
-        {"src": F.greatest("node", "ancestor"), "dst": F.least("node", "ancestor")}
+        {"src": F.greatest("node", "ahead"), "dst": F.least("node", "ahead")}
     )
     signature = (F.xxhash64(F.lit(half), "src", "dst").alias(half) for half in _SIGNATURE)
     marks = edges.join(branches, ["src", "dst"], "left_anti").select(each_end(), *signature)
-    subtrees = _xor_over_subtrees(tree.select("node", "ancestor"), marks)
-    high, low = map(F.col, _SIGNATURE)
+    subtrees = over_subtrees(tree, marks, dict.fromkeys(_SIGNATURE, F.bit_xor))
+    high, low = map(F.zeroifnull, _SIGNATURE)
     sealed = branches.join(subtrees.where((high == 0) & (low == 0)), "node", "left_semi")
     return edges.join(sealed.select("src", "dst", "component"), ["src", "dst"])
 
@@ -62,28 +62,3 @@ def _best(*payload: str) -> Column:
 def _best_per_pair(pairs: DataFrame) -> DataFrame:
     best = pairs.where(is_proper()).groupBy(larger_end_first()).agg(_best())
     return best.select("src", "dst", "best.*")
-
-
-def _xor_over_subtrees(tree: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each node's XOR of the ``marks`` at and below it, given its parent as ``ancestor``.
-
-    In a step every node sends what it has to its ancestor and then points twice as far up, so the
-    depth covered doubles.
-    """
-    state = _gather(tree, marks)
-    while state.metrics["unfinished"]:
-        below = state.frame.dropna()
-        sent_up = below.select(F.col("ancestor").alias("node"), *_SIGNATURE)
-        pointers = below.select("node", "ancestor")
-        first, second = pointers.toDF("node", "halfway"), pointers.toDF("halfway", "ancestor")
-        doubled = lookup(first, second, "halfway", table_size=state.size).drop("halfway")
-        outdated, state = state, _gather(doubled, state.frame.drop("ancestor").unionByName(sent_up))
-        outdated.discard()
-    return state.frame
-
-
-def _gather(pointers: DataFrame, marks: DataFrame) -> Stored:
-    nodes = pointers.unionByName(marks, allowMissingColumns=True).groupBy("node")
-    signature = (F.zeroifnull(F.bit_xor(half)).alias(half) for half in _SIGNATURE)
-    gathered = nodes.agg(F.max("ancestor").alias("ancestor"), *signature)
-    return store(gathered, unfinished=F.count("ancestor"))

@@ -44,6 +44,6 @@ def label_ends(pairs: DataFrame, labels: DataFrame, labels_size: int | None = No
 
 
 def are_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`label_ends` plus ``connected``, for rows that may repeat. An id is joined to itself."""
+    """:func:`label_ends` plus ``connected``, for rows that may repeat. An id reaches itself."""
     labelled = folding_repeats(pairs, lambda distinct: label_ends(distinct, labels))
     return labelled.withColumn("connected", F.col("src_component") == F.col("dst_component"))

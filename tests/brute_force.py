@@ -100,3 +100,63 @@ def modularity(edges, community: dict) -> float:
     inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
     volumes = Counter(community[node] for edge in edges for node in edge)
     return inside - sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+
+
+def sized_labels(nodes, edges) -> dict:
+    """Each node's component and its size; a node without an edge is a component of one."""
+    found = {node: node for node in nodes} | labels(edges)
+    sizes = Counter(found.values())
+    return {node: (found[node], sizes[found[node]]) for node in nodes}
+
+
+def cut_nodes(edges) -> dict:
+    component, found = labels(edges), {}
+    for lost, name in component.items():
+        others = [node for node in component if component[node] == name and node != lost]
+        left = sized_labels(others, [edge for edge in edges if lost not in edge])
+        sizes = [size for _, size in set(left.values())]
+        if len(sizes) > 1:
+            found[lost] = (name, len(sizes), sum(sizes) - max(sizes))
+    return found
+
+
+def bow_tie(edges) -> dict:
+    graph, strong, weak = successors(edges, directed=True), strong_labels(edges), labels(edges)
+    reach = {node: set(distances(graph, node)) for node in graph}
+    sizes = Counter(strong.values())
+    core = min(sizes, key=lambda name: (-sizes[name], name))
+    ins, outs = {node for node in graph if core in reach[node]}, reach[core]
+
+    def region(node) -> str:
+        sides = any(node in reach[other] for other in ins) + bool(reach[node] & outs)
+        tests = [strong[node] == core, node in ins, node in outs, sides == 2, sides == 1]
+        tests += [weak[node] == weak[core], True]
+        return "core in out tube tendril attached apart".split()[tests.index(True)]
+
+    return {node: region(node) for node in graph}
+
+
+def chain_ends(links) -> dict:
+    following = {a: b for a, b in sorted(proper(links), reverse=True)}
+    found = {}
+    for node in {node for link in links for node in link} - {None}:
+        walk = [node]
+        while walk[-1] in following and following[walk[-1]] not in walk:
+            walk.append(following[walk[-1]])
+        loops = walk[-1] in following
+        target = min(walk[walk.index(following[walk[-1]]) :]) if loops else walk[-1]
+        found[node] = (target, walk.index(target), loops)
+    return found
+
+
+def separated(pairs, threshold: int) -> dict:
+    """Clusters from ``(pair_id, src, dst, score, verdict)`` rows, taken best first."""
+    bars = proper((a, b) for _, a, b, _, verdict in pairs if verdict == 0)
+    links = [pair for pair in pairs if pair[4] == 1 or (pair[3] or 0) >= threshold]
+    links.sort(key=lambda pair: (pair[4] != 1, pair[3] is None, -(pair[3] or 0), pair[0]))
+    accepted = []
+    for _, *link, _, _ in links:
+        joined = labels([*accepted, link])
+        if all(joined.get(a, a) != joined.get(b, b) for a, b in bars):
+            accepted.append(link)
+    return sized_labels({node for pair in pairs for node in pair[1:3]}, accepted)
