@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry import queries
-from skerry.jobs import labelling, loading, run_reports
+from skerry.jobs import history, labelling, loading, publishing, run_reports
 from skerry.jobs.maintenance import LabelTable, StoredGraph
 from skerry.jobs.resumable import label_resumably
 from skerry.operators.components import CONTRACTION, METHODS
@@ -22,7 +22,7 @@ from skerry.operators.reports import summarize
 from skerry.sources.edge_files import HEADERLESS, WITH_HEADERS, watch_lines, write_edge_list
 from skerry.sources.feed import watch_feed
 from skerry.sources.sinks import check_apart, replace_table
-from skerry.sources.tables import edges_from_table
+from skerry.sources.tables import edges_from_table, read_table
 from skerry.streaming.daily import ComponentMerges, DailyComponents
 from skerry.streaming.edges import DistinctEdges, EdgeFileLoader, LiveLinks
 from skerry.streaming.nodes import LiveComponents, MinNeighbors
@@ -127,6 +127,19 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     label_resumably(edges, args.progress, args.output, args.mode, args.max_iterations)
 
 
+def label_graphs(spark: SparkSession, args: Namespace) -> None:
+    """Label several tables' graphs in one resumable run, and add their reports to a history."""
+    tables = (read_table(spark, args.data_dir, name) for name in args.tables)
+    graphs = dict(zip(args.tables, map(edges_from_table, tables)))
+    history.label_graphs(spark, graphs, args.folder, args.run_name)
+
+
+def shard(spark: SparkSession, args: Namespace) -> None:
+    """Store a table's graph in balanced shards that cut no component."""
+    check_apart(spark, args.input, args.output)
+    publishing.write_shards(_table_edges(spark, args), args.output, args.shards)
+
+
 def merge_edges(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's edges into a versioned label table, which is created if need be."""
     LabelTable(spark, args.labels).merge(_table_edges(spark, args))
@@ -214,6 +227,8 @@ def _parser() -> ArgumentParser:
     command(load, files, output)
     command(export, table, output)
     command(resume, table, output, modes).add_argument("progress", help="the folder for the saves")
+    _add_history_arguments(command(label_graphs))
+    command(shard, table, output).add_argument("--shards", type=int, default=16)
     command(merge_edges, table).add_argument("labels", help="the label table's folder")
     command(create_graph, table).add_argument("graph", help="the folder for the graph")
     _add_change_arguments(command(apply_changes))
@@ -222,6 +237,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_history_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="the folder of <table>.parquet files")
+    parser.add_argument("folder", help="the folder for labels, progress and history")
+    parser.add_argument("run_name", help="give it again to go on with a stopped run")
+    parser.add_argument("tables", nargs="+", help="the tables, each with src and dst")
+
+
 def _add_change_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("feed", help="a Parquet table of link changes")
     parser.add_argument("graph", help="the folder that create-graph filled")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -59,7 +60,9 @@ def label_resumably(
     return replace_table(with_roots(converge(start, advance, max_iterations).stars), output_path)
 
 
-def contract_resumably(edges: DataFrame, progress_path: str) -> DataFrame:
+def contract_resumably(
+    edges: DataFrame, progress_path: str, after_save: Callable[[int], None] = lambda level: None
+) -> DataFrame:
     """``(node, component)`` by contraction, with its levels kept under ``progress_path``."""
     saves = Saves(edges, progress_path, "level")
     saved = saves.latest()
@@ -70,6 +73,7 @@ def contract_resumably(edges: DataFrame, progress_path: str) -> DataFrame:
         names.append(saves.seal(level, builds_on=tuple(names)))
         # Without its folder the level is not freed, so it outlasts a stop on the way down.
         levels.append(replace(level, folder=None))
+        after_save(len(levels))
     return labels_of(levels).frame
 
 

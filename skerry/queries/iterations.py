@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.jobs import run_reports
+from skerry.jobs.history import label_graphs
 from skerry.jobs.resumable import label_resumably
 from skerry.operators import iteration
 from skerry.operators.iteration import Mode
@@ -134,3 +135,17 @@ def resume_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESUME_COMPONENTS_SQL = f"SELECT * FROM {sql.labels('web_links')}"
+
+
+def logged_component_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label three graphs in one run that pauses during the last, and report on each."""
+    folder, names = output_folder(spark, "runs"), ("web_links", "alias_pairs", "chain_links")
+    graphs = {name: read_table(spark, data_dir, name) for name in names}
+
+    def pause_in_the_last(graph: str, level: int) -> None:
+        if graph == names[-1]:
+            raise InterruptedError(f"paused after level {level} of {graph}")
+
+    with suppress(InterruptedError):
+        label_graphs(spark, graphs, folder, "crawl", pause_in_the_last)
+    return label_graphs(spark, graphs, folder, "crawl")

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skerry.jobs.publishing import merge_nodes
 from skerry.operators import forests, thresholds
+from skerry.operators.constraints import separate_conflicts
 from skerry.operators.link_model import learned_components
+from skerry.plans.scratch import output_folder
 from skerry.queries import sql
 from skerry.sources.tables import read_table
 
@@ -119,5 +122,29 @@ def learned_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.pairs
 
 
+def separate_conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters repaired by the verdicts, so that none joins two pages judged to be different."""
+    return separate_conflicts(_pairs(spark, data_dir), THRESHOLD)
+
+
+def merge_mirror_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each cluster of mirrors into one page, and store the links between what remains."""
+    folder, mirrors = output_folder(spark, "merged"), _pairs(spark, data_dir)
+    same = mirrors.where(mirrors.score >= THRESHOLD)
+    links = read_table(spark, data_dir, "web_links")
+    return merge_nodes(links, same, f"{folder}/survivors", f"{folder}/links")
+
+
+MERGE_MIRROR_PAGES_SQL = f"""
+WITH survivors AS {sql.labels(_PASSING)}, moved AS (
+    SELECT src, dst, coalesce(a.component, src) AS new_src, coalesce(b.component, dst) AS new_dst
+    FROM web_links LEFT JOIN survivors a ON a.node = src LEFT JOIN survivors b ON b.node = dst
+)
+SELECT new_src AS src, new_dst AS dst, count(*) AS n_rows,
+       count(*) FILTER (moved.src <> new_src OR moved.dst <> new_dst) AS n_repointed
+FROM moved WHERE new_src <> new_dst GROUP BY new_src, new_dst
+"""
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_pairs")

@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 _SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def replace_table(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def replace_table(
+    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Put ``frame`` in the place of an earlier run's output and return the written rows.
 
     The earlier output stays in place until the new one is complete. It is then set aside as
@@ -30,11 +32,12 @@ def replace_table(frame: DataFrame, path: str, file_format: str = "parquet") ->
     parent, stem = _sibling_stem(spark, path, "outgoing")
     outgoing = f"{parent}/{stem}"
     _settle_outgoing(spark, outgoing, path)
+    own_prefixes = (*_SPARK_OUTPUT_PREFIXES, *(f"{column}=" for column in partition_by))
     for name in folders.children(spark, path):
-        if not name.startswith(_SPARK_OUTPUT_PREFIXES):
+        if not name.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {name}, which is not an earlier run's output")
     staging = _hidden_sibling(spark, path, "staging")
-    frame.write.format(file_format).save(staging)
+    frame.write.format(file_format).partitionBy(*partition_by).save(staging)
     if folders.exists(spark, path):
         folders.rename(spark, path, outgoing)
     folders.rename(spark, staging, path)
