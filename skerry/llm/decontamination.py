@@ -89,7 +89,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
         .withColumn("is_verbatim", F.col("unchanged") == F.col("found"))
         .groupBy("row_key", "item_id")
         .agg(F.max(F.struct("coverage", "is_verbatim")).alias("best"))
-        .selectExpr("row_key", "item_id", "best.coverage", "not best.is_verbatim as reparameterised")
+        .withColumn("reparameterised", ~F.col("best.is_verbatim"))
+        .select("row_key", "item_id", "best.coverage", "reparameterised")
     )
 
 
@@ -133,7 +134,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
-    """Per alignment its ``tokens`` and those of them in ``verbatim`` windows; at most the item's."""
+    """Each alignment's ``tokens``, at most the item's, and those in ``verbatim`` windows."""
     aligned = F.arrays_zip(
         F.split("template", _SEPARATOR).alias("slot"),
         F.split("item_words", _SEPARATOR).alias("old"),

@@ -101,7 +101,7 @@ def parse_pages(htmls: Iterable[str]) -> Pages:
     nodes, runs = [], []
     for html in htmls:
         builder = _TreeBuilder(nodes)
-        builder.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+        builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         builder.close()
         runs.append(builder.runs)
     parent, depth, *columns = np.array(nodes).T.copy()
@@ -209,7 +209,8 @@ class _TreeBuilder(HTMLParser):
 
     def _add(self, kind: int, hints: int, chars: int = 0, link_chars: int = 0) -> int:
         parent = self._open[-1].node
-        self._nodes.append((parent, self._nodes[parent][1] + 1, int(kind), hints, chars, link_chars))
+        depth = self._nodes[parent][1] + 1
+        self._nodes.append((parent, depth, int(kind), hints, chars, link_chars))
         return len(self._nodes) - 1
 
 

@@ -161,7 +161,7 @@ class _Page:
 
     def _filler(self, least: int, most: int) -> str:
         """Text that no other block of the page has."""
-        return " ".join([f"n{next(self._serials)}", *("lorem" for _ in self._times(least, most)[1:])])
+        return f"n{next(self._serials)}" + " lorem" * (self.draw.randint(least, most) - 1)
 
     def _some(self, *parts, chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self._chance(chance))

@@ -7,7 +7,7 @@ at the same place, the earlier one wins.
 
 from typing import NamedTuple
 
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+CATEGORIES = "public-domain permissive weak-copyleft copyleft restricted proprietary".split()
 """From the least to the most restrictive."""
 
 KEYWORDS = """
@@ -121,7 +121,8 @@ NOTICES = {f"{named.license}_notice": f"(?:{named.name})(?: license)?" for named
 
 # The sentences of full licence texts and headers, each by a clause that tells it apart.
 CLAUSES = {
-    "denial": f"(?:not|never|no longer|[a-z]+n t) (?:be |been )?(?:{_UNDER}|subject to|governed by)",
+    "denial": "(?:not|never|no longer|[a-z]+n t) (?:be |been )?"
+    f"(?:{_UNDER}|subject to|governed by)",
     "copyright": "copyright (?:c )?[0-9]{4}",
     "rights_reserved": "all rights reserved",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -149,7 +150,8 @@ CLAUSES = {
     "gnu_copy": "you should have received a copy of the gnu (?:[a-z]+ )?general public license",
     "as_is": "is provided (?:[a-z0-9]+ ){0,12}?as is (?:[a-z]+ ){1,8}?warrant(?:y|ies)",
     "no_liability": "in no event (?:shall|will) (?:[a-z0-9]+ ){1,12}?be liable",
-    "no_copying": "(?:be|is) (?:[a-z]+ ){1,20}?without (?:the )?(?:prior |express )+written permission",
+    "no_copying": "(?:be|is) (?:[a-z]+ ){1,20}?without (?:the )?(?:prior |express )+written "
+    "permission",
 }
 
 _BSD = "bsd_grant bsd_source bsd_binary"

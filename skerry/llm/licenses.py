@@ -42,7 +42,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), _SENTENCE_END)
     speaks_of_one = F.exists("sentences", lambda sentence: sentence.contains("license"))
     has_clauses = F.size(F.array_remove("sentence_ids", "copyright")) > 0
-    strictest = F.get(F.lit(list(CATEGORIES)), F.array_max("rules.rank"))
+    strictest = F.get(F.lit(CATEGORIES), F.array_max("rules.rank"))
     return (
         docs.select("doc_id", F.filter(sentences, _may_be_known).alias("sentences"))
         .withColumn("sentences", F.transform("sentences", _normalised))

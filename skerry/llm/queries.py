@@ -93,7 +93,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, learned from three quarters of the labels; the rest is held out."""
+    """Every document's toxicity, learned with a quarter of the labels held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(2, of=4)
     return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(

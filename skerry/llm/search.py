@@ -114,7 +114,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
         search.run(build(shard["vec_id"].to_numpy(), vectors))
     is_new = (search.scores != floor_scores[:, None]) | (search.ids != floor_ids[:, None])
     asked = query_ids[np.nonzero(is_new)[0]]
-    return pa.table({"query_id": asked, "vec_id": search.ids[is_new], "score": search.scores[is_new]})
+    hits = [asked, search.ids[is_new], search.scores[is_new]]
+    return pa.table(hits, ["query_id", "vec_id", "score"])
 
 
 def _matrices(first: pa.ChunkedArray, second: pa.ChunkedArray) -> list[np.ndarray]:

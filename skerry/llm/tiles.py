@@ -63,7 +63,7 @@ def _links(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[int, np.
 class _Deviations:
     """Each set as the sorted shingles in which it departs from the majority of its tile.
 
-    Two sets differ in just as many shingles as their deviations do, and near copies have short ones.
+    Two sets differ in as many shingles as their deviations do, and near copies have short ones.
     """
 
     def __init__(self, shingles: np.ndarray, owner: np.ndarray, n_sets: int):

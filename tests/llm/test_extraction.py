@@ -26,10 +26,10 @@ TEXT = f"Title\n{FIRST}\nYes.\n{SECOND}"
 LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">About us</a></ul>'
 
 LAYOUTS = [
-    f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main><footer>Us</footer>",
+    f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main><footer>Us",
     f"<article>{STORY}<aside><p>{CHATTER}</aside><footer>Filed under news</footer></article>",
     f'<article>{STORY}<section id="comments"><article><p>{CHATTER}</article></section></article>',
-    f'<div id="topNav">{LINKS}</div><div class="post-body">{STORY}</div><div class="side">{FIRST}</div>',
+    f'<div id="topNav">{LINKS}</div><div class="post-body">{STORY}</div><div class="side">{FIRST}',
     f'<div class="cookie-bar"><p>{SECOND}</div><div>{STORY}<div class="ad">Buy now</div></div>',
     f'<form id="page"><div class="has-sidebar">{STORY}</div><div id="footer">Us</div></form>',
     f"<div>{LINKS}</div><div>{STORY}</div><div>All about us, since 1999</div>",
@@ -110,7 +110,7 @@ def test_accuracy_on_held_out_pages(spark, model):
 @given(
     st.lists(
         st.sampled_from("p div li td tr ul svg button h1 a span form br".split()).flatmap(
-            lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag} class=ad>", "x", "<", "&"])
+            lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag} class=ad>", *"x<&"])
         )
     )
 )
@@ -121,7 +121,7 @@ def test_any_tag_soup_gives_a_tree(parts):
 
 
 def test_the_labels_decide_what_is_content(spark):
-    pages = [(f"<article><p>{seed} a</article><footer>{seed} b</footer>", f"{seed} b") for seed in range(20)]
+    pages = [(f"<article><p>{n} a</article><footer>{n} b</footer>", f"{n} b") for n in range(20)]
     labelled = literal_table(spark, [*pages, (None, "x")], "html string, main_text string")
     assert extracted(spark, fit_extractor(labelled), [pages[0][0]]) == ["0 b"]
     with pytest.raises(ValueError):

@@ -83,7 +83,7 @@ def test_a_large_group_is_split_into_tiles_and_loses_no_link(
         request.getfixturevalue("as_if_large")
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 10)
     texts = [edited(prose(129 + width, 0), seed % 5, seed) for seed in range(120)]
-    texts += [edited(prose(size, size), seed, seed) for size in range(4, 70, 2) for seed in range(3)]
+    texts += [edited(prose(n, n), seed, seed) for n in range(4, 70, 2) for seed in range(3)]
     random.Random(0).shuffle(texts)
     docs = list(enumerate(texts))
     found = jaccard_groups(doc_table(spark, docs), width, percent / 100)

@@ -20,14 +20,14 @@ ENDORSE = (
     "without specific prior written permission."
 )
 MIT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
-    "The above copyright notice and this permission notice shall be included in all copies. "
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software. The above copyright notice and this permission notice shall be included in all. "
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 )
 GNU = (
-    "This program is free software; you can redistribute it and/or modify it under the terms of the "
-    "GNU {} Public License as published by the Free Software Foundation; either version {} of the "
-    "License, or (at your option) any later version."
+    "This program is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation; either version {} of "
+    "the License, or (at your option) any later version."
 )
 
 CASES = {
