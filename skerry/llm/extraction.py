@@ -71,7 +71,8 @@ def node_features(pages: Pages) -> np.ndarray:
 
     own_prose = (pages.chars - pages.link_chars) * ~(in_furniture | in_header)
     prose = forest.subtree_sums(own_prose)
-    articles = prose * (kind == Kind.ARTICLE)
+    is_headed = (kind == Kind.ARTICLE) & (prose > 0) & (forest.subtree_sums(in_headline) > 0)
+    articles = prose * np.where(forest.tree_max(is_headed), is_headed, kind == Kind.ARTICLE)
     landmarks = [
         (articles > 0) & (articles >= forest.tree_max(articles) / 2),
         (prose > 0) & (kind == Kind.MAIN),
@@ -91,7 +92,9 @@ def node_features(pages: Pages) -> np.ndarray:
         in_header,
         in_header & in_headline & in_landmark,
         forest.within(title),
-        forest.within(np.isin(kind, [Kind.PARAGRAPH, Kind.HEADING])),
+        forest.within(kind == Kind.PARAGRAPH),
+        forest.within(kind == Kind.HEADING),
+        link_share[forest.nearest(forest.subtree_sums(pages.chars > 0) > 1)],
         forest.tree_max(in_landmark) & ~in_landmark,
         *(side for marked in landmarks for side in _inside_and_beside(forest, marked)),
         *_inside_and_beside(forest, body),
@@ -104,23 +107,29 @@ def node_features(pages: Pages) -> np.ndarray:
 def _furniture(pages: Pages) -> np.ndarray:
     """Menus, sidebars and the like. A class such as "has-sidebar" on a wrapper does not count."""
     forest, kind = pages.forest, pages.kind
+
+    def holds(marked: np.ndarray) -> np.ndarray:
+        return forest.subtree_sums(marked) > marked
+
     plain = forest.subtree_sums(pages.chars - pages.link_chars)
-    is_large = plain >= WRAPPER_SHARE * forest.tree_max(plain)
-    is_wrapper = is_large & (forest.subtree_sums(kind == Kind.HEADLINE) > 0)
-    is_wrapper |= forest.subtree_sums(kind == Kind.MAIN) > 0
-    return (kind == Kind.FURNITURE) | ((pages.hints & Hint.FURNITURE > 0) & ~is_wrapper)
+    share = plain / np.maximum(forest.tree_max(plain), 1)
+    is_tagged, is_hinted = kind == Kind.FURNITURE, pages.hints & Hint.FURNITURE > 0
+    has_story = (share >= WRAPPER_SHARE) | (forest.subtree_sums(kind == Kind.ARTICLE) > 0)
+    is_wrapper = (
+        (has_story & holds(kind == Kind.HEADLINE))
+        | ((share == 1) & holds(is_tagged | is_hinted) & holds(pages.hints == Hint.CONTENT))
+        | (forest.subtree_sums(kind == Kind.MAIN) > 0)
+    )
+    return is_tagged | (is_hinted & ~is_wrapper)
 
 
 def _body(pages: Pages, own_prose: np.ndarray, title: np.ndarray) -> np.ndarray:
     """Each page's element with the most prose in its own paragraphs; near the title counts more."""
-    forest, runs = pages.forest, np.flatnonzero(own_prose)
-    block = forest.parent[runs]
-    n_children = np.bincount(forest.parent[forest.parent >= 0], minlength=len(own_prose))
-    is_paragraph = (n_children[block] == 1) | (pages.kind[block] == Kind.PARAGRAPH)
-    holder = np.where(is_paragraph & (forest.parent[block] >= 0), forest.parent[block], block)
+    forest = pages.forest
+    has_several = (forest.subtree_sums(pages.chars > 0) > 1) & (pages.kind != Kind.PARAGRAPH)
     around_title = np.zeros(len(title), bool)
     around_title[forest.parent[title]] = True
-    mass = np.bincount(holder, own_prose[runs], len(own_prose))
+    mass = np.bincount(forest.nearest(has_several), own_prose, len(own_prose))
     return _best(forest, mass * (1 + 3 * forest.within(around_title)))
 
 

@@ -56,41 +56,45 @@ class _Page:
     def html(self) -> str:
         before = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         story = self._story() if self._chance(0.95) else ""
-        story += self._some(self._comments, self._related, self._form, chance=0.25)
+        story += self._some(self._comments, self._related, self._teasers, self._form, chance=0.25)
         if self._chance(0.5):
             story = self._part("main", story)
         after = self._some(self._sidebar, self._advert, self._form, self._footer, self._notice)
         body = before + story + after
+        if self._chance(0.15):
+            rows = self._prose(1, 8) + before, f"{self._links(2)}<td>{story}", self._prose(3, 30)
+            body = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>{after}"
         return f"<html><body>{self._maybe_boxed(body)}</body></html>"
 
     def _story(self) -> str:
         is_bare, title = self._chance(0.1), ""
         if self._chance(0.85):
-            title = f"<h1>{self._kept(1, 12)}</h1>"
+            level = self.draw.choice(["h1", "h1", "h1", "h2"])
+            title = self._maybe_boxed(f"<{level}>{self._kept(1, 12)}</{level}>", chance=0.1)
             if self.style != MUTE and not is_bare and self._chance(0.25):
                 title = self._part("header", title)
-        tag = self.draw.choice(["p", "p", "p", "div"])
-        sections = [self._section(tag) for _ in range(self.draw.choice([1, 1, 1, 2, 3]))]
+        markup = self.draw.choice([*["<p>{}</p>"] * 4, "<div>{}</div>", "<div><p>{}</p></div>"])
+        sections = [self._section(markup) for _ in range(self.draw.choice([1, 1, 1, 2, 3]))]
         if not is_bare and self._chance(0.4):
             sections = [self._part("text", section) for section in sections]
         story = title + "".join(sections)
         return story if is_bare else self._part("article", story)
 
-    def _section(self, tag: str) -> str:
-        blocks = [self._paragraph(tag)]
+    def _section(self, markup: str) -> str:
+        blocks = [self._paragraph(markup)]
         for _ in range(self.draw.choice([0, 1, 2, 4, 6])):
             if self.style != MUTE and self._chance(0.15):
                 inserts = self._advert, self._related, self._sidebar, self._form, self._comments
                 blocks.append(self.draw.choice(inserts)())
-            blocks.append(self._paragraph(tag) if self._chance(0.7) else self._other_block())
+            blocks.append(self._paragraph(markup) if self._chance(0.7) else self._other_block())
         return "".join(blocks)
 
-    def _paragraph(self, tag: str) -> str:
+    def _paragraph(self, markup: str) -> str:
         words = self._kept(*self.draw.choice([(1, 3), (3, 20), (20, 60), (40, 160)])).split()
         if len(words) > 2 and self._chance(0.3):
             linked = self.draw.randint(1, len(words) // 2)
             words[-linked:] = [f'<a href="/">{" ".join(words[-linked:])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return markup.format(" ".join(words))
 
     def _other_block(self) -> str:
         outer, inner, most = self.draw.choice(
@@ -114,6 +118,11 @@ class _Page:
     def _related(self) -> str:
         return self._part("related", f"<h3>{self._filler(1, 3)}</h3>{self._links(9)}")
 
+    def _teasers(self) -> str:
+        teaser = '<article><h3><a href="/">{}</a></h3><p>{}</p></article>'
+        teasers = (teaser.format(self._filler(2, 8), self._filler(5, 25)) for _ in range(3))
+        return f"<section>{''.join(teasers)}</section>"
+
     def _sidebar(self) -> str:
         inner = self._some(lambda: self._links(6), lambda: self._prose(5, 90), chance=0.7)
         return self._part("sidebar", f"<h3>{self._filler(1, 3)}</h3>{inner}")
@@ -152,8 +161,8 @@ class _Page:
             return f"<div>{inner}</div>"
         return f'<div class="{name}">{inner}</div>'
 
-    def _maybe_boxed(self, inner: str) -> str:
-        return f"<div>{inner}</div>" if self._chance(0.3) else inner
+    def _maybe_boxed(self, inner: str, chance: float = 0.3) -> str:
+        return f"<div>{inner}</div>" if self._chance(chance) else inner
 
     def _kept(self, least: int, most: int) -> str:
         self.content.append(self._filler(least, most))

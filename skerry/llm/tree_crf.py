@@ -36,6 +36,13 @@ class Forest:
             inside[level] |= inside[self.parent[level]]
         return inside
 
+    def nearest(self, marked: np.ndarray) -> np.ndarray:
+        """For each node, the lowest marked one at or above it, or else its root."""
+        found = np.arange(len(marked))
+        for level in self.levels:
+            found[level] = np.where(marked[level], level, found[self.parent[level]])
+        return found
+
     def tree_max(self, values: np.ndarray) -> np.ndarray:
         """For each node, the largest value in its tree."""
         return np.maximum.reduceat(values, self.roots)[self.tree]
