@@ -29,7 +29,7 @@ class Box:
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The highest score that each query can have with any point of the box."""
-        return np.maximum(queries * self.low, queries * self.high).sum(axis=1)
+        return _as_scores(np.maximum(queries * self.low, queries * self.high).sum(axis=1))
 
 
 def build(ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Box:
@@ -93,7 +93,7 @@ class Search:
         return (bounds > kth) | ((bounds == kth) & (box.least_id < self.ids[rows, -1]))
 
     def _scan(self, leaf: Box, rows: np.ndarray) -> None:
-        scores = (self._queries[rows] @ leaf.vectors.T).astype(np.int64)
+        scores = _as_scores(self._queries[rows] @ leaf.vectors.T)
         self.n_scored += scores.size
         is_own = self._query_ids[rows, None] == leaf.ids
         row, column = np.nonzero((scores >= self.scores[rows, -1:]) & ~is_own)
@@ -106,3 +106,10 @@ class Search:
         order = np.lexsort((ids, -scores, owner))
         best = order[np.searchsorted(owner[order], np.arange(len(rows)))[:, None] + np.arange(k)]
         self.scores[rows], self.ids[rows] = scores[best], ids[best]
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    """Only Python integers, which large vectors are held in, can exceed 64 bits."""
+    if products.dtype == object:
+        products = products.clip(NO_SCORE + 1, 2**63 - 1)
+    return products.astype(np.int64)

@@ -23,16 +23,14 @@ WAVE_GROWTH = 16
 """By this factor each wave multiplies the number of shards searched so far."""
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
-_MAX_SQUARED_NORM = 9.2e18
 _EXACT_IN_DOUBLE = 2**53
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is not finite or too large."""
+    """``floor(scale * x)`` for each component, within 64 bits; null for one that is not finite."""
 
     def level(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale))
 
     return F.transform(vector, level)
 
@@ -45,8 +43,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     all; an empty table gives no rows. A vector that is shorter than another counts as padded with
     zeros. Of rows with one id, the smallest vector counts, once.
 
-    A row takes no part if its id, its vector or a component is null, or if its product with itself
-    does not fit 64 bits.
+    A row takes no part if its id, its vector or a component is null. A score beyond 64 bits counts
+    as the nearest one within them.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -70,8 +68,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _usable(table: DataFrame) -> DataFrame:
     typed = table.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    fit = typed.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    fit = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     return fit.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -123,7 +120,7 @@ def _matrices(first: pa.ChunkedArray, second: pa.ChunkedArray) -> list[np.ndarra
     lists = pa.chunked_array(first.chunks + second.chunks, first.type).combine_chunks()
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
     width = int(lengths.max(initial=1))
-    is_small = width * int(np.abs(values).max(initial=0)) ** 2 < _EXACT_IN_DOUBLE
+    is_small = width * np.square(values, dtype=float).max(initial=0) < _EXACT_IN_DOUBLE
     matrix = np.zeros((len(lists), width), float if is_small else object)
     matrix[np.arange(width) < lengths[:, None]] = values
     return np.split(matrix, [len(first)])

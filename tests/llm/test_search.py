@@ -59,11 +59,17 @@ def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spark, as_if_larg
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):
     vectors = {-1: [], 1: [1, 2], 2: [3], 3: [0, 0, 0], 4: [2**31 + 1, 1], 5: [2**31 - 1, -5]}
-    unusable = [(6, None), (7, [1, None]), (None, [1]), (8, [2**40])]
+    unusable = [(6, None), (7, [1, None]), (None, [1])]
     table = doc_table(spark, [*vectors.items(), *unusable, (1, [1, 2])], SCHEMA)
     assert rows(top_k(table, table, 9)) == by_scoring_all(vectors, vectors, 9)
 
 
+def test_huge_vectors_take_part_and_their_scores_saturate(spark):
+    table = doc_table(spark, [(1, [2**40]), (2, [2**41]), (3, [3]), (4, [-(2**63)])], SCHEMA)
+    found = rows(top_k(table, table.where("vec_id = 1"), 3))
+    assert found == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 3 * 2**40), (1, 3, 4, NO_SCORE + 1)]
+
+
 def test_empty_tables(spark):
     one, none = doc_table(spark, [(1, [1])], SCHEMA), doc_table(spark, [], SCHEMA)
     assert rows(top_k(none, one, 1)) == rows(top_k(one, none, 1)) == []
@@ -72,7 +78,7 @@ def test_empty_tables(spark):
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     vector = "array(0.5D, -0.001D, double('nan'), double('-inf'), null, 1e30D) AS v"
     (found,) = spark.range(1).selectExpr(vector).select(quantize("v", 256)).first()
-    assert found == [128, -1, None, None, None, None]
+    assert found == [128, -1, None, None, None, 2**63 - 1]
 
 
 def test_query_matches_scoring_the_whole_table(spark, small_crawl):
