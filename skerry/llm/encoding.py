@@ -1,7 +1,7 @@
-"""The token ids of many texts, with the tokenizer run once per distinct word of a batch."""
+"""The token ids of many texts, with the tokenizer run once per distinct word, or nearly."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ class Encoder:
         self._tokenizer = tokenizer
         self._by_chunk = encodes_chunks_apart(tokenizer)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if not self._by_chunk:
-            yield from (self._of_text(text.as_py()) for text in texts)
-            return
-        distinct, parts = index_words(texts, chunks)
+            return (self._of_text(text.as_py()) for texts in batches for text in texts)
+        return chain.from_iterable(starmap(self._of_indexed, index_words(batches, chunks)))
+
+    def _of_indexed(self, distinct: pa.Array, parts: Iterable[Words]) -> Iterator[np.ndarray]:
         is_word = np.asarray(pc.match_substring_regex(distinct, r"^ \pL+$"))
         lines = map(self._of_line, slices(distinct.filter(is_word), _LINE_BYTES))
         ids, lengths = map(np.concatenate, zip(self._of_each(distinct.filter(~is_word)), *lines))
@@ -40,7 +41,8 @@ class Encoder:
 
     def _of_line(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """:meth:`_of_each` in one call, unless the tokenizer sees more words than there are."""
-        encoding = self._tokenizer.encode(raw(words)[0].tobytes().decode(), add_special_tokens=False)
+        line = raw(words)[0].tobytes().decode()
+        encoding = self._tokenizer.encode(line, add_special_tokens=False)
         lengths = np.bincount(encoding.word_ids)
         if len(lengths) != len(words):
             return self._of_each(words)

@@ -6,6 +6,7 @@ language is favoured by how one tokenizer happens to cut. The probabilities are
 expectation maximisation on word counts (Kudo 2018).
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +19,16 @@ from pyspark.sql import functions as F
 
 from skerry.functions.hashing import unit_hash
 from skerry.llm.lattice import Lattice, PieceTrie
-from skerry.llm.texts import bounds_of, index_words, letter_runs, per_text, raw, slices, sums
+from skerry.llm.texts import (
+    SLICES_PER_INDEX,
+    bounds_of,
+    index_words,
+    letter_runs,
+    over_texts,
+    raw,
+    slices,
+    sums,
+)
 from skerry.llm.vocabularies import read_ranks
 from skerry.plans.scratch import store
 from skerry.sources.tables import literal_table
@@ -37,8 +47,8 @@ UNKNOWN_PRIOR = 0.001
 MAX_WORD_BYTES = 1024
 """A longer run of letters is read as several words, one after another."""
 
-# Bytes of text, and of distinct words, that are scored at once under a single language.
-_BATCH_BYTES = 2**28
+# Slices of text, and bytes of distinct words, that are scored at once under a single language.
+_SLICES = 200
 _LATTICE_BYTES = 2**19
 
 
@@ -51,9 +61,9 @@ class LanguageModel:
     piece_log_probs: np.ndarray
     log_priors: np.ndarray
 
-    def predict(self, text: Column | str) -> Column:
+    def predict(self, text: str) -> Column:
         """A struct ``(lang_pred, score, n_words)``; see :func:`identify_languages`."""
-        return per_text(self._predict, text, "lang_pred string, score double, n_words bigint")
+        return over_texts(self._predict, text, "lang_pred string, score double, n_words bigint")
 
     def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """A row for each column of the model, with the log probability of each word."""
@@ -64,9 +74,9 @@ class LanguageModel:
             found.append([sums(column, bounds) for column in scores.T])
         return np.hstack(found)
 
-    def _predict(self, texts: pa.Array) -> Iterator[dict]:
-        for batch in slices(texts, _BATCH_BYTES // len(self.log_priors)):
-            words, parts = index_words(batch, letter_runs)
+    def _predict(self, batches: Iterable[pa.Array]) -> Iterator[dict]:
+        n_slices = math.ceil(_SLICES / len(self.log_priors))
+        for words, parts in index_words(batches, letter_runs, min(n_slices, SLICES_PER_INDEX)):
             has_letter = np.asarray(pc.match_substring_regex(words, r"\pL")).astype(np.int64)
             table = self.word_log_likelihoods(words) * has_letter
             for codes, bounds in parts:

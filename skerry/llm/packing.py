@@ -7,7 +7,7 @@ and Hindi 2002). Every task packs its own bounded pool, so no token is ever shuf
 """
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 from typing import Any, NamedTuple
@@ -27,7 +27,7 @@ from skerry.llm.vocabularies import read_tokenizer
 POOL_SEQUENCES = 2048
 """A task packs its pool once that holds enough tokens for this many sequences."""
 
-_OUTPUT_ROWS = 1000
+_OUTPUT_ROWS = 256
 _SEQUENCES_PER_TASK = 2**32
 
 
@@ -72,12 +72,7 @@ def pack_documents(
     encoder = Encoder(read_tokenizer(tokenizer_path))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], TOKEN_ID)
-        documents = (
-            Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
-            for batch in batches
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
-        )
+        documents = _documents(batches, encoder, end_id)
         rows = _rows(pack(documents, capacity, int(max_slack * capacity)))
         while block := list(islice(rows, _OUTPUT_ROWS)):
             yield pa.record_batch(list(zip(*block)), schema=to_arrow_schema(schema))
@@ -155,6 +150,17 @@ def closest_fill(stock: Mapping[int, int], ascending: Sequence[int], room: int)
     return chosen
 
 
+def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
+    end, waiting = np.array([end_id], TOKEN_ID), deque()
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        waiting.extend(batch["doc_id"].to_pylist())
+        return batch["text"]
+
+    for ids in encoder.encode(map(texts_of, batches)):
+        yield Piece(waiting.popleft(), len(ids) + 1, 0, np.concatenate([ids, end]))
+
+
 def _drain(pool: list[Piece], capacity: int, slack: int) -> Iterator[list[Piece]]:
     """Yield the pool as well-filled sequences and return the pieces of an unfinished one."""
     by_length, misfits = defaultdict(list), []

@@ -6,7 +6,7 @@ once per distinct word and spread the outcome over the texts with array operatio
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,6 +21,11 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 """How much text is expanded into per-byte or per-word arrays at once. No text is ever split."""
 
+SLICES_PER_INDEX = 40
+"""How many slices share one list of distinct words, where each word costs much."""
+
+Fields = Mapping[str, Any]
+
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 """Gives the words of some texts, and the bounds of each text among them."""
 
@@ -37,20 +42,24 @@ def clean_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def per_text(
-    work: Callable[[pa.Array], Iterable[Mapping[str, Any]]], text: Column | str, fields: str
-) -> Column:
+def per_text(work: Callable[[pa.Array], Iterable[Fields]], text: str, fields: str) -> Column:
     """A struct column of ``fields``, computed from the :func:`clean_text` of every row.
 
     ``work`` takes a batch of texts and yields the fields for consecutive stretches of it.
     """
+    return over_texts(lambda batches: chain.from_iterable(map(work, batches)), text, fields)
+
+
+def over_texts(
+    work: Callable[[Iterator[pa.Array]], Iterable[Fields]], text: str, fields: str
+) -> Column:
+    """:func:`per_text` for ``work`` that takes all the batches of a task, one after another."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for columns in work(texts):
-                yield pa.record_batch(columns, schema=schema).to_struct_array()
+        for columns in work(batches):
+            yield pa.record_batch(columns, schema=schema).to_struct_array()
 
     return F.arrow_udf(apply, struct)(clean_text(text))
 
@@ -63,20 +72,13 @@ def index_slices(texts: pa.Array, split: Splitter) -> Iterator[tuple[pa.Array, W
         yield encoded.dictionary, Words(encoded.indices.to_numpy(), bounds)
 
 
-def index_words(texts: pa.Array, split: Splitter) -> tuple[pa.Array, Iterator[Words]]:
-    """:func:`index_slices` with one list of words for all slices, for when each word costs much."""
-    lists, parts = [], []
-    for distinct, (codes, bounds) in index_slices(texts, split):
-        lists.append(distinct)
-        parts.append(Words(codes.astype(np.min_scalar_type(len(distinct))), bounds))
-    starts = bounds_of([len(distinct) for distinct in lists])
-    merged = pc.dictionary_encode(pa.chunked_array(lists, pa.string())).combine_chunks()
-    # Arrow would keep the hash table's memory for itself, and the work on the words needs it.
-    lists.clear()
-    pa.default_memory_pool().release_unused()
-    numbers = merged.indices.to_numpy()
-    renumbered = (Words(numbers[at:][codes], bounds) for at, (codes, bounds) in zip(starts, parts))
-    return merged.dictionary, renumbered
+def index_words(
+    batches: Iterable[pa.Array], split: Splitter, n_slices: int = SLICES_PER_INDEX
+) -> Iterator[tuple[pa.Array, Iterator[Words]]]:
+    """:func:`index_slices` with one list of words for every ``n_slices``. No text is held on to."""
+    indexed = chain.from_iterable(index_slices(texts, split) for texts in batches)
+    for first in indexed:
+        yield _merge_indexes(chain([first], islice(indexed, n_slices - 1)))
 
 
 def letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -159,3 +161,18 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     filled = np.flatnonzero(np.diff(bounds))
     totals[filled] = np.add.reduceat(values, bounds[filled])
     return totals
+
+
+def _merge_indexes(indexed: Iterable[tuple[pa.Array, Words]]) -> tuple[pa.Array, Iterator[Words]]:
+    lists, parts = [], []
+    for distinct, (codes, bounds) in indexed:
+        lists.append(distinct)
+        parts.append(Words(codes.astype(np.min_scalar_type(len(distinct))), bounds))
+    starts = bounds_of([len(distinct) for distinct in lists])
+    merged = pc.dictionary_encode(pa.chunked_array(lists, pa.string())).combine_chunks()
+    # Arrow would keep the hash table's memory for itself, and the work on the words needs it.
+    lists.clear()
+    pa.default_memory_pool().release_unused()
+    numbers = merged.indices.to_numpy()
+    renumbered = (Words(numbers[at:][codes], bounds) for at, (codes, bounds) in zip(starts, parts))
+    return merged.dictionary, renumbered

@@ -7,7 +7,7 @@ last token of the shorter prefix it leaves, and ``count[end] = count[start] + 1`
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skerry.llm.texts import SLICE_BYTES, index_words, per_text, raw, slices, spell_out
+from skerry.llm.texts import (
+    SLICE_BYTES,
+    Words,
+    clean_text,
+    index_words,
+    over_texts,
+    raw,
+    slices,
+    spell_out,
+)
 from skerry.llm.vocabularies import chunks, is_byte_level_bpe, read_tokenizer
 
 # Cut after their first letter, these are no longer one word but an apostrophe and a letter.
@@ -43,18 +52,17 @@ def count_tokens(
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
     if min(budgets, default=0) < 0:
         raise ValueError("a token budget cannot be negative")
-    fields = "n_bytes bigint, n_tokens bigint, fitting_chars array<bigint>"
+    fields = "n_tokens bigint, fitting_chars array<bigint>"
     if keep_prefixes:
         fields += ", prefix_tokens array<int>"
-    work = partial(_answer, tokenizer, list(budgets))
-    counted = docs.select("doc_id", per_text(work, F.col("text"), fields).alias("counts"))
-    return counted.select("doc_id", "counts.*")
+    counts = over_texts(partial(_answer, tokenizer, list(budgets)), "text", fields).alias("counts")
+    n_bytes = F.octet_length(clean_text("text")).cast("bigint").alias("n_bytes")
+    return docs.select("doc_id", n_bytes, counts).select("doc_id", "n_bytes", "counts.*")
 
 
-def _answer(tokenizer: Tokenizer, budgets: list[int], texts: pa.Array) -> Iterator[dict]:
-    for part, tables in zip(slices(texts, SLICE_BYTES), prefix_counts(tokenizer, texts)):
+def _answer(tokenizer: Tokenizer, budgets: list[int], texts: Iterable[pa.Array]) -> Iterator[dict]:
+    for tables in prefix_counts(tokenizer, texts):
         yield {
-            "n_bytes": pc.binary_length(part),
             "n_tokens": [table[-1] for table in tables],
             # A longer prefix may have fewer tokens, so the last fit counts, not the first miss.
             "fitting_chars": [
@@ -64,17 +72,17 @@ def _answer(tokenizer: Tokenizer, budgets: list[int], texts: pa.Array) -> Iterat
         }
 
 
-def prefix_counts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+def prefix_counts(tokenizer: Tokenizer, batches: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
     """For each text, slice by slice, the token count after 0, 1, 2, ... of its code points."""
-    distinct, parts = index_words(texts, chunks)
-    order = pc.sort_indices(distinct).to_numpy()
-    distinct, place = distinct.take(order), np.argsort(order)
-    steps, offsets = _count_steps(PrefixCounter(tokenizer), distinct)
-    for words in parts:
-        changes, bounds = spell_out(words._replace(codes=place[words.codes]), steps, offsets)
-        running = np.zeros(len(changes) + 1, np.int32)
-        np.cumsum(changes, out=running[1:])
-        yield [running[start : end + 1] - running[start] for start, end in pairwise(bounds)]
+    for distinct, parts in index_words(batches, chunks):
+        order = pc.sort_indices(distinct).to_numpy()
+        steps, offsets = _count_steps(PrefixCounter(tokenizer), distinct.take(order))
+        place = np.argsort(order)
+        for codes, bounds in parts:
+            changes, bounds = spell_out(Words(place[codes], bounds), steps, offsets)
+            running = np.zeros(len(changes) + 1, np.int32)
+            np.cumsum(changes, out=running[1:])
+            yield [running[start : end + 1] - running[start] for start, end in pairwise(bounds)]
 
 
 def _count_steps(counter: "PrefixCounter", distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:

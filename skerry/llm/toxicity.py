@@ -32,7 +32,7 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def predict(self, text: Column | str) -> Column:
+    def predict(self, text: str) -> Column:
         """A struct ``(score, toxic_log_likelihood, ordinary_log_likelihood)``."""
         fields = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
         return per_text(self._predict, text, fields)

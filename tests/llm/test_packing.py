@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from skerry.llm import packing, queries
 from skerry.llm.encoding import Encoder
 from skerry.llm.packing import Piece, assemble_sequences, closest_fill, pack, pack_documents
+from skerry.llm.texts import SLICES_PER_INDEX
 from skerry.llm.vocabularies import encodes_chunks_apart, read_tokenizer, vocabulary_path
 from tests.helpers import table_rows
 from tests.llm.corpora import awkward_texts, doc_table, prose
@@ -45,16 +46,22 @@ def fills(pieces) -> list[int]:
 @given(texts=st.lists(awkward_texts | st.text(), max_size=4))
 def test_encoding_by_distinct_words_gives_the_tokenizers_ids(texts):
     for tokenizer, encoder in zip(TOKENIZERS, ENCODERS):
-        found = encoder.encode(pa.array(texts, pa.string()))
+        found = encoder.encode([pa.array(texts, pa.string())])
         assert [ids.tolist() for ids in found] == [ids_of(text, tokenizer) for text in texts]
 
 
+def test_more_batches_than_share_one_list_of_words():
+    texts = [prose(seed % 7, seed) for seed in range(2 * SLICES_PER_INDEX + 1)]
+    found = ENCODERS[0].encode(pa.array([text]) for text in texts)
+    assert [ids.tolist() for ids in found] == list(map(ids_of, texts))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     config = json.loads(TOKENIZERS[1].to_str())
     config["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
     tokenizer = Tokenizer.from_str(json.dumps(config))
     assert not encodes_chunks_apart(tokenizer)
-    (ids,) = Encoder(tokenizer).encode(pa.array(["a b"]))
+    (ids,) = Encoder(tokenizer).encode([pa.array(["a b"])])
     assert ids.tolist() == ids_of("c", tokenizer)
 
 

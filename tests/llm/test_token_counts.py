@@ -28,7 +28,7 @@ def by_encoding(text: str) -> list[int]:
 @example(texts=["we're  \n\n here\xa0　x", "a <|endoftext|><|endoftext|>'ll", "", "=" * 300])
 @example(texts=[""])
 def test_every_prefix_has_its_exact_count(texts):
-    tables = [table for part in prefix_counts(TOKENIZER, pa.array(texts)) for table in part]
+    tables = [table for part in prefix_counts(TOKENIZER, [pa.array(texts)]) for table in part]
     assert [table.tolist() for table in tables] == list(map(by_encoding, texts))
 
 
@@ -37,7 +37,7 @@ def test_a_budget_gets_the_longest_prefix_that_fits(spark):
     counts = by_encoding(text)
     assert counts != sorted(counts)
     budgets = [0, 1, 2, 3, 4, 99]
-    (row,) = count_tokens(doc_table(spark, [(1, text)]), PATH, budgets, keep_prefixes=True).collect()
+    row = count_tokens(doc_table(spark, [(1, text)]), PATH, budgets, keep_prefixes=True).first()
     assert row.prefix_tokens == counts
     assert row.fitting_chars == [
         max(end for end, count in enumerate(counts) if count <= budget) for budget in budgets
