@@ -7,6 +7,8 @@ ties and repeated rows is said with each stage.
 """
 
 import logging
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,26 @@ from skerry.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have texts sent to Python a little at a time, unless the session has chosen a size.
+
+    A running task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang`` and drop the texts that are in none of them.
 
@@ -33,6 +54,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, fit_languages(docs, vocabulary_path(queries.LANGUAGE_VOCABULARY)))
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id among documents linked by five-word shingles at a similarity of 0.8.
 
@@ -46,6 +68,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in ``text`` and update ``n_chars``. Every row stays, nulls included."""
     masked = redact_secrets(docs, vocabulary_path(queries.SECRET_VOCABULARY))
@@ -55,6 +78,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row; the result has a row per piece. A null text is the end id."""
     tokenizer_path = vocabulary_path(queries.PACKING_TOKENIZER)
