@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skerry.llm.kneser_ney import ClassModels, fit_class_models
 from skerry.llm.texts import clean_text, per_text
-from skerry.plans.joins import broadcast_if_small
+from skerry.plans.joins import broadcast_if_small, fits_broadcast
 from skerry.plans.scratch import store
 
 # The curve is fitted to a histogram of margins: bins of this width, this many to either side of 0.
@@ -62,6 +62,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 100_000) -
         .join(broadcast_if_small(marks.frame, marks.size), "doc_id")
         .select(clean_text("text").alias("text"), "label")
     )
+    if not fits_broadcast(marks.size):
+        examples = store(examples).frame
     sizes = list(examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
     base_rate = (sizes[1] + 1) / (sum(sizes) + 2) if sizes[1] else 0.0
     model = ToxicityModel(fit_class_models(examples, sizes, max_grams), base_rate)
@@ -86,11 +88,12 @@ def _margin_histogram(examples: DataFrame, model: ToxicityModel) -> pa.Table:
     nearest = F.round(margin / _BIN_WIDTH)
     place = F.when(F.abs(nearest) > _BINS, F.sign(nearest) * _BINS).otherwise(nearest)
     histogram = scored.groupBy((place * _BIN_WIDTH).alias("margin"), "label").count()
-    return histogram.toArrow().drop_null().sort_by([("margin", "ascending"), ("label", "ascending")])
+    order = [("margin", "ascending"), ("label", "ascending")]
+    return histogram.toArrow().drop_null().sort_by(order)
 
 
 def _fit_curve(histogram: pa.Table, base_rate: float) -> tuple[float, float]:
-    """Platt scaling, by damped Newton steps. Soft targets keep it finite if the classes separate."""
+    """Platt scaling by damped Newton steps. Soft targets keep it finite if the classes part."""
     margin, label, count = (column.to_numpy() for column in histogram.columns)
     toxic, ordinary = count[label == 1].sum(), count[label == 0].sum()
     flat = (float(np.log(base_rate / (1 - base_rate))) if base_rate else -np.inf), 0.0

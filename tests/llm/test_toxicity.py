@@ -23,8 +23,7 @@ def text_of(seed: int, phrase: str) -> str:
     return f"{prose(30, seed)} {phrase} {prose(30, seed + 1000)}"
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fit_to_phrases(spark):
     """One insult is a word. The other is two words that are harmless the other way round."""
     phrases = ["grobblewit", "sod dim", "dim sod", "dim sod", "", ""]
     docs = [(seed, text_of(seed, phrases[seed % 6])) for seed in range(180)]
@@ -34,6 +33,11 @@ def model(spark):
     return fit_toxicity(doc_table(spark, docs), doc_table(spark, labels, LABEL_SCHEMA))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_to_phrases(spark)
+
+
 def test_every_context_has_a_distribution_over_the_tokens(model):
     models = model.models
     grams = models.bigrams.to_numpy()
@@ -82,6 +86,11 @@ def test_without_both_classes_all_texts_score_alike(spark, labels):
     assert scores == pytest.approx([fitted.base_rate] * 3) and 0 <= scores[0] <= 1
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, as_if_large):
+    other = fit_to_phrases(spark)
+    assert (other.slope, other.intercept) == pytest.approx((model.slope, model.intercept))
+
+
 def test_query_is_accurate_on_the_held_out_labels(spark, medium_crawl):
     found = as_dict(queries.document_toxicity(spark, medium_crawl))
     for doc_id, (held_out, score, predicted) in found.items():
