@@ -139,20 +139,22 @@ def _sets_of(members: Stored, docs: DataFrame, described: Stored, width: int) ->
     def spell(texts: pa.Array) -> Iterator[dict]:
         for sets in shingle_sets(texts, width):
             yield {
-                "fingerprint": list(map(xxhash.xxh3_128_digest, sets)),
+                "digest": list(map(xxhash.xxh3_128_digest, sets)),
                 "shingles": [shingles.tobytes() for shingles in sets],
             }
 
     ids = broadcast_if_small(members.frame.select("doc_id").distinct(), members.size)
     own = described.frame.where(F.col("doc_id") == F.col("node")).join(ids, "doc_id", "left_semi")
     wanted = store(own.select(*_SET, "copies").distinct())
+    spelled = per_text(spell, "text", "digest binary, shingles binary").alias("spelled")
+    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", spelled)
+    # A plain equality would push a null check beneath the projection and shingle every text twice.
     return (
-        docs.join(ids, "doc_id", "left_semi")
-        .select("doc_id", per_text(spell, "text", "fingerprint binary, shingles binary").alias("it"))
-        .select("doc_id", "it.*")
+        sets.select("doc_id", "spelled.*")
         .distinct()
-        .join(broadcast_if_small(wanted.frame, wanted.size), _SET)
-        .drop("fingerprint")
+        .join(broadcast_if_small(wanted.frame, wanted.size), "doc_id")
+        .where(F.col("digest").eqNullSafe(F.col("fingerprint")))
+        .select("doc_id", "shingles", "copies")
     )
 
 
