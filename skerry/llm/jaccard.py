@@ -12,7 +12,6 @@ Only documents that are in a group ever have their shingles shuffled.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -94,22 +93,26 @@ def _profiles(docs: DataFrame, width: int, scheme: KeyScheme) -> DataFrame:
                 "keys": scheme.keys(sets),
             }
 
-    profile = per_text(describe, "text", "n_shingles bigint, fingerprint binary, keys array<bigint>")
-    return docs.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*")
+    fields = "n_shingles bigint, fingerprint binary, keys array<bigint>"
+    profile = per_text(describe, "text", fields).alias("profile")
+    return docs.select("doc_id", profile).select("doc_id", "profile.*")
 
 
 def _with_representatives(profiles: DataFrame) -> DataFrame:
     """Add ``node``, the first id with the same set, and how many ``copies`` of the set exist."""
-    can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    profiles = profiles.withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
+    has_id = F.col("doc_id").isNotNull()
     twins = store(
-        profiles.where(can_link)
+        profiles.where(has_id & (F.col("n_shingles") > 0))
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(profiles, twins.frame, "fingerprint", "left", table_size=twins.size).withColumns(
-        {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+    found = lookup(profiles, twins.frame, "fingerprint", "left", table_size=twins.size)
+    has_twin = has_id & F.col("node").isNotNull()
+    return found.select(
+        *profiles.columns,
+        F.when(has_twin, F.col("node")).otherwise(F.col("doc_id")).alias("node"),
+        F.when(has_twin, F.col("copies")).otherwise(1).alias("copies"),
     )
 
 
