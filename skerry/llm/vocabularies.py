@@ -7,6 +7,7 @@ copy of the file.
 import base64
 import json
 import os
+import string
 import unicodedata
 from pathlib import Path
 
@@ -22,7 +23,9 @@ BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _BLANKS = " \t\r\n"
-_STOPS = ".,;:!?"
+
+# ASCII punctuation, without the characters that special tokens are written with.
+_STOPS = "".join(mark for mark in string.punctuation if mark not in "<>|[]/_")
 
 # Steps of a tokenizer file that never look across a chunk boundary.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -61,7 +64,7 @@ def read_tokenizer(path: str) -> Tokenizer:
 
 
 def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins and between a letter and a stop. No byte is dropped."""
+    """Cut texts where white space begins and where punctuation follows a letter; no byte goes."""
     data, offsets = raw(texts)
     blank_begins = byte_flags(data, _BLANKS.__contains__) & ~_follows(data, str.isspace)
     stop_begins = byte_flags(data, _STOPS.__contains__) & _follows(data, _stays_a_letter)

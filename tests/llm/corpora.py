@@ -21,7 +21,7 @@ CLASHING = """
 """.split()
 
 _AWKWARD_PARTS = [
-    *"ab'rvelts01.,!?<|>-  \n\t\r\x00\x1c\x85\xa0\u3000éİΣ\u0301\u0958漢😀",
+    *"ab'rvelts01.,!?<|>-#(  \n\t\r\x00\x1c\x85\xa0\u3000éİΣ\u0301\u0958漢😀",
     *["<|endoftext|>", "<|startoftext|>", " the", "'re", "'ll", "ing", "  "],
 ]
 
