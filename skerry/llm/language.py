@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.hashing import unit_hash
@@ -100,9 +100,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages in ``lang`` over the tiktoken ranks at ``vocabulary_path``.
 
-    Of each language at most ``max_documents`` whole texts are used, drawn by a hash of ``doc_id``.
-    Rows with a null ``lang`` or ``text`` teach nothing; without any other the model knows no
-    language.
+    The sample is bounded by ``max_documents``: a language with more is thinned, by a hash of
+    ``doc_id``, to that many whole texts on average. Rows with a null ``lang`` or ``text`` teach
+    nothing; without any other the model knows no language.
     """
     usable = labelled.select("doc_id", "text", F.col("lang").cast("string"))
     usable = usable.dropna(subset=["text", "lang"])
@@ -143,16 +143,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _word_counts(labelled: DataFrame, sizes: dict[str, int], max_documents: int) -> DataFrame:
     """``(language, word, count)`` over the drawn documents, with languages numbered from 0."""
-    # Twice the share that is needed keeps the exact draw from shuffling the whole corpus.
-    shares = [(lang, number, 2 * max_documents / sizes[lang]) for number, lang in enumerate(sizes)]
+    shares = [(lang, number, max_documents / sizes[lang]) for number, lang in enumerate(sizes)]
     shares = literal_table(labelled.sparkSession, shares, "lang string, language int, share double")
-    draw = unit_hash("doc_id", seed="language")
-    drawn = (
-        labelled.join(F.broadcast(shares), "lang")
-        .where(draw < F.col("share"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(draw)))
-        .where(F.col("place") <= max_documents)
-    )
+    is_drawn = unit_hash("doc_id", seed="language") < F.col("share")
+    drawn = labelled.join(F.broadcast(shares), "lang").where(is_drawn)
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0)).alias("word")
     return drawn.select("language", word).groupBy("language", "word").count()
 

@@ -59,7 +59,7 @@ def test_each_language_is_a_distribution_over_the_vocabulary(model):
 
 def test_odd_rows(spark, model):
     turns_south = f"{prose(20_000, 1)} {prose(160_000, 1, 'south')}"
-    docs = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "LAMIÑO!"), (4, "LAMIÑO!"), (None, "skjarn")]
+    docs = [(1, None), (2, ""), (3, "12 ?! \u0301"), *[(4, "LAMIÑO!")] * 2, (None, "skjarn")]
     docs += [(5, turns_south), (6, "skjarnöl" * 20_000), (7, "совсем другой язык")]
     found = identify_languages(doc_table(spark, docs), model).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in docs]
