@@ -11,8 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.ends import each_end
 from skerry.operators.contraction import contract
-from skerry.operators.edges import nodes_of, simple_edges
+from skerry.operators.edges import simple_edges
 from skerry.operators.labels import component_sizes, label_ends
 from skerry.plans.joins import broadcast_if_small, lookup
 from skerry.plans.scratch import Stored, store
@@ -44,13 +45,13 @@ def merge_components(labels: Table, links: DataFrame, known: Stored) -> DataFram
 def labels_of_ends(labels: Table, batch: Stored) -> Stored:
     """The labels of the nodes that a batch of edges touches. Unlike id types are refused."""
     common_id_type(labels.schema["node"].dataType, batch.frame.schema["src"].dataType)
-    ends = Stored(nodes_of(batch.frame), 2 * batch.rows, batch.size)
+    ends = Stored(batch.frame.select(each_end()), 2 * batch.rows, batch.size)
     return store(rows_matching(labels, ends).select("node", "component").hint("rebalance"))
 
 
 def members_of(labels: Table, roots: Stored) -> DataFrame:
     """The labels of the components whose roots are in the ``node`` column of ``roots``."""
-    names = roots.frame.select(F.col("node").alias("component")).distinct()
+    names = roots.frame.select(F.col("node").alias("component"))
     return rows_matching(labels, replace(roots, frame=names)).select("node", "component")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skerry.plans.joins import broadcast_if_small, lookup
+from skerry.plans.joins import broadcast_if_small, fits_broadcast, lookup
 from skerry.plans.scratch import Stored, store
 from skerry.sources import folders
 from skerry.sources.tables import literal_table
@@ -84,7 +84,7 @@ class KeyedTable:
         return self._resolved(self._chain(), lambda rows: rows)
 
     def matching(self, wanted: Stored) -> DataFrame:
-        """The current rows that equal one of the distinct rows ``wanted`` in all of its columns.
+        """The current rows that equal one of the rows ``wanted`` in all of its columns.
 
         The folders are sifted before their versions are reconciled, so if ``wanted`` and its
         matches can be broadcast, only the matches are ever shuffled. The measures of ``wanted``
@@ -216,8 +216,10 @@ def _sieve(wanted: Stored) -> Sieve:
         may_match = _is_any(F.col(columns[0]), [row[0] for row in wanted.frame.collect()])
 
     def sift(rows: DataFrame) -> DataFrame:
-        found = lookup(rows.where(may_match), wanted.frame, columns, table_size=wanted.size)
-        return found.select(rows.columns)
+        rows = rows.where(may_match)
+        if fits_broadcast(wanted.size):
+            return rows.join(F.broadcast(wanted.frame), columns, "left_semi").select(rows.columns)
+        return lookup(rows, wanted.frame.distinct(), columns).select(rows.columns)
 
     return sift
 
