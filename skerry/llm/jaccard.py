@@ -4,13 +4,16 @@
 2. Every set gets keys per size band, of which any similar set shares one (:mod:`.shingles`).
 3. The smallest id that holds a key is its *pivot*, and the holders of all keys of one pivot form a
    group. Near copies share hundreds of keys but only a few pivots, so a set is in few groups.
-4. A group is cut into blocks of bounded size, and every two blocks make a tile (:mod:`.tiles`).
-5. The tiles' spanning forests are joined into connected components.
+4. A group is cut into blocks of bounded size, and two blocks make a tile (:mod:`.blocking`).
+5. The tiles' spanning forests (:mod:`.tiles`) are joined into connected components.
 
-Only documents that are in a group ever have their shingles shuffled.
+Only documents that are in a group ever have their shingles shuffled. Counting links takes all tiles
+of a group. Its components alone take few: adjacent blocks connect a crowd of near copies, and only
+the sets that this leaves outside are compared with all others.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
@@ -18,18 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.llm.blocking import Blocking
 from skerry.llm.shingles import BANDS, KeyScheme, shingle_rarity, shingle_sets
 from skerry.llm.texts import per_text
 from skerry.llm.tiles import link_tile
 from skerry.operators.contraction import contract
 from skerry.plans.joins import broadcast_if_small, lookup
-from skerry.plans.scratch import Stored, store
-
-BLOCK_SETS = 2048
-"""The most sets that a block is meant to hold."""
-
-BLOCK_SHINGLES = 2**19
-"""The most shingles that a block is meant to hold, unless a single set has more."""
+from skerry.plans.scratch import Stored, read_together, store
 
 _SET = ["doc_id", "fingerprint"]
 _TILE = ["band", "pivot", "low", "high"]
@@ -47,21 +45,28 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     Repeated rows are copies of each other and each keeps its row. A row with a null id is linked
     with nothing and has a null component.
     """
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    if width < 1 or not 0 < ratio <= 1:
-        raise ValueError("width must be positive and threshold above 0 and at most 1")
-    docs = docs.select("doc_id", "text")
-    profiles = store(_profiles(docs, width, KeyScheme(ratio, shingle_rarity(docs, width))))
-    described = store(_with_representatives(profiles.frame.drop("keys")))
-    members = store(_group_members(profiles, described))
-    profiles.discard()
+    candidates = _candidates(docs, width, threshold)
+    members = candidates.members
+    forests = candidates.compare(members, Blocking(members).all_blocks(), every_link=True)
+    return candidates.describe([forests], _components([forests]))
 
-    id_type = docs.dtypes[0][1]
-    tiles = _tiles(_sets_of(members, docs, described, width), members).groupBy(_TILE)
-    schema = f"doc_id {id_type}, root {id_type}, n_links bigint"
-    forests = store(tiles.applyInArrow(lambda tile: link_tile(ratio, tile), schema))
-    members.discard()
-    return _describe_links(described, forests)
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``(doc_id, component_id, is_linked)`` for every row, as :func:`jaccard_groups` has them.
+
+    Links between documents that are already connected are not looked for, so a crowd of near
+    copies costs in proportion to its size, not to the square of it.
+    """
+    candidates = _candidates(docs, width, threshold)
+    blocking = Blocking(candidates.members)
+    forests = [candidates.compare(candidates.members, blocking.adjacent_blocks(), every_link=False)]
+    labels = _components(forests)
+    if blocking.has_large_groups and (places := blocking.around_strays(labels)).rows:
+        labels.discard()
+        forests.append(candidates.compare(places, places, every_link=False))
+        labels = _components(forests)
+    is_linked = (F.col("n_links") > 0).alias("is_linked")
+    return candidates.describe(forests, labels).select("doc_id", "component_id", is_linked)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -69,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of repeated rows one stays. Rows without words or without an id are in no group and all stay.
     """
-    linked = jaccard_groups(docs, width, threshold).where(F.col("n_links") > 0)
+    linked = near_duplicate_groups(docs, width, threshold).where("is_linked")
     leads = (F.col("doc_id") == F.col("component_id")).alias("leads")
     tally = linked.groupBy(F.col("doc_id").alias("id"), leads).count()
     affected = store(tally.where("not leads or count > 1"), repeated=F.count_if("leads"))
@@ -84,6 +89,53 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """All rows with their representatives, and the groups within which sets may be similar."""
+
+    docs: DataFrame
+    width: int
+    threshold: Fraction
+    described: Stored
+    members: Stored
+
+    def compare(self, members: Stored, places: Stored, every_link: bool) -> Stored:
+        """The spanning forests of the tiles that the ``places`` of these members make."""
+        threshold, id_type = self.threshold, self.docs.dtypes[0][1]
+        sets = _sets_of(members, self.docs, self.described, self.width)
+        tiles = _tiles(sets, places).groupBy(_TILE)
+        schema = f"doc_id {id_type}, root {id_type}, n_links bigint"
+        forests = tiles.applyInArrow(lambda tile: link_tile(threshold, tile, every_link), schema)
+        return store(forests)
+
+    def describe(self, forests: list[Stored], labels: Stored) -> DataFrame:
+        """Every row with its component and the number of its links that the tiles found."""
+        ends = read_together(forests).withColumnRenamed("doc_id", "node")
+        degrees = ends.groupBy("node").agg(F.sum("n_links").alias("n"))
+        linked = store(degrees.join(broadcast_if_small(labels.frame, labels.size), "node", "left"))
+        for table in (labels, self.members, *forests):
+            table.discard()
+        rows = self.described.frame.drop("fingerprint")
+        return lookup(rows, linked.frame, "node", "left", table_size=linked.size).select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component", "node").alias("component_id"),
+            (F.zeroifnull("n") + F.col("copies") - 1).alias("n_links"),
+        )
+
+
+def _candidates(docs: DataFrame, width: int, threshold: float) -> _Candidates:
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    if width < 1 or not 0 < ratio <= 1:
+        raise ValueError("width must be positive and threshold above 0 and at most 1")
+    docs = docs.select("doc_id", "text")
+    profiles = store(_profiles(docs, width, KeyScheme(ratio, shingle_rarity(docs, width))))
+    described = store(_with_representatives(profiles.frame.drop("keys")))
+    members = store(_group_members(profiles, described))
+    profiles.discard()
+    return _Candidates(docs, width, ratio, described, members)
+
+
 def _profiles(docs: DataFrame, width: int, scheme: KeyScheme) -> DataFrame:
     def describe(texts: pa.Array) -> Iterator[dict]:
         for sets in shingle_sets(texts, width):
@@ -161,41 +213,19 @@ def _sets_of(members: Stored, docs: DataFrame, described: Stored, width: int) ->
     )
 
 
-def _tiles(sets: DataFrame, members: Stored) -> DataFrame:
+def _tiles(sets: DataFrame, places: Stored) -> DataFrame:
     """Each set once for every tile that its block is part of, in each of its groups."""
-    block_sets = F.least(F.lit(BLOCK_SETS), F.ceil(BLOCK_SHINGLES / F.pow(2, "band")))
-    large = store(
-        members.frame.groupBy("band", "pivot")
-        .agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    places = (
-        lookup(members.frame, large.frame, ["band", "pivot"], "left", table_size=large.size)
-        .fillna({"blocks": 1})
-        .groupBy("doc_id", "band")
-        .agg(F.collect_list(F.struct("pivot", "blocks")).alias("groups"))
-    )
+    groups = F.collect_list(F.struct("pivot", "block", "first", "last")).alias("groups")
+    by_set = places.frame.groupBy("doc_id", "band").agg(groups)
     return (
-        sets.join(broadcast_if_small(places, 2 * members.size), "doc_id")
+        sets.join(broadcast_if_small(by_set, places.size), "doc_id")
         .select("*", F.inline("groups"))
         .withColumn("earlier_pivots", F.filter("groups.pivot", lambda one: one < F.col("pivot")))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "doc_id", "copies", "earlier_pivots", "shingles")
     )
 
 
-def _describe_links(described: Stored, forests: Stored) -> DataFrame:
-    labels = contract(forests.frame.select("doc_id", "root").toDF("src", "dst"))
-    degrees = forests.frame.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n"))
-    linked = store(degrees.join(broadcast_if_small(labels.frame, labels.size), "node", "left"))
-    for table in (labels, forests):
-        table.discard()
-    rows = described.frame.drop("fingerprint")
-    return lookup(rows, linked.frame, "node", "left", table_size=linked.size).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "node").alias("component_id"),
-        (F.zeroifnull("n") + F.col("copies") - 1).alias("n_links"),
-    )
+def _components(forests: list[Stored]) -> Stored:
+    return contract(read_together(forests).select("doc_id", "root").toDF("src", "dst"))

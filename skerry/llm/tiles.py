@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from skerry.llm.texts import Words, bounds_of, raw, spell_out, sums
 
 
-def link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """``(doc_id, root, n_links)`` for each linked set; connected sets have the same ``root``."""
+def link_tile(threshold: Fraction, tile: pa.Table, every_link: bool) -> pa.Table:
+    """``(doc_id, root, n_links)`` for each linked set; connected sets have the same ``root``.
+
+    Without ``every_link``, sets that are already connected are not compared.
+    """
     tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"]))).combine_chunks()
     copies = tile["copies"].to_numpy()
     root, n_links = np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
-    for row, partners in _links(tile.to_batches()[0], threshold):
+    for row, partners in _links(tile.to_batches()[0], threshold, None if every_link else root):
         n_links[row] += copies[partners].sum()
         n_links[partners] += copies[row]
         if (root[partners] != root[row]).any():
@@ -31,8 +34,13 @@ def link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
     )
 
 
-def _links(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row with its similar later rows, among the pairs that belong to this tile."""
+def _links(
+    tile: pa.RecordBatch, threshold: Fraction, root: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with its similar later rows, among the pairs that belong to this tile.
+
+    Pairs with one ``root``, which the caller keeps current, are passed over.
+    """
     above, below = threshold.as_integer_ratio()
     data, offsets = raw(tile["shingles"])
     shingles, sizes = data.view(np.uint64), np.diff(offsets).astype(np.int64) // 8
@@ -52,6 +60,8 @@ def _links(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[int, np.
     for row in np.flatnonzero(sizes[:-1] < band_end):
         others = np.arange(row + 1, reach[row])
         others = others[is_diagonal | (block[others] != block[row])]
+        if root is not None:
+            others = others[root[others] != root[row]]
         words = np.flatnonzero(met_before[row])
         others = others[~(met_before[others[:, None], words] & met_before[row, words]).any(axis=1)]
         at_least = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)

@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pandas.util import hash_array
 
-from skerry.llm import jaccard, queries
-from skerry.llm.jaccard import drop_near_duplicates, jaccard_groups
+from skerry.llm import blocking, jaccard, queries
+from skerry.llm.jaccard import drop_near_duplicates, jaccard_groups, near_duplicate_groups
 from skerry.llm.shingles import KeyScheme
 from tests import brute_force
 from tests.helpers import table_rows
@@ -81,7 +81,7 @@ def test_a_large_group_is_split_into_tiles_and_loses_no_link(
 ):
     if width == 5:
         request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 10)
+    monkeypatch.setattr(blocking, "BLOCK_SETS", 10)
     texts = [edited(prose(129 + width, 0), seed % 5, seed) for seed in range(120)]
     texts += [edited(prose(n, n), seed, seed) for n in range(4, 70, 2) for seed in range(3)]
     random.Random(0).shuffle(texts)
@@ -91,6 +91,28 @@ def test_a_large_group_is_split_into_tiles_and_loses_no_link(
     assert max(tile_sizes) < 40
 
 
+def test_a_crowd_of_near_copies_is_connected_by_few_tiles(spark, monkeypatch, tile_sizes):
+    monkeypatch.setattr(blocking, "BLOCK_SETS", 20)
+    docs = [(number, f"{prose(200, 0)} copy{number}") for number in range(2000)]
+    found = near_duplicate_groups(doc_table(spark, docs))
+    assert bag(found) == Counter((number, 0, True) for number in range(2000))
+    # All pairs of its blocks would put every document into a hundred tiles.
+    assert sum(tile_sizes) < 12 * len(docs)
+
+
+def test_rare_links_between_distant_blocks_still_join_groups(
+    spark, at_both_scales, monkeypatch, tile_sizes
+):
+    monkeypatch.setattr(blocking, "BLOCK_SETS", 4)
+    variants = [edited(prose(100, 0), 3, seed) for seed in range(40)]
+    texts = [*variants, *(edited(text, 1, 100 + seed) for seed, text in enumerate(variants))]
+    docs = [*enumerate(texts), (None, texts[0]), (90, None), (0, texts[0])]
+    expected = by_all_pairs(docs, 5, 80).elements()
+    found = near_duplicate_groups(doc_table(spark, docs))
+    assert bag(found) == Counter((doc_id, group, n > 0) for doc_id, _, group, n in expected)
+    assert max(tile_sizes) < 25
+
+
 def test_documents_that_only_share_a_passage_do_not_meet(spark, tile_sizes):
     docs = [(seed, f"{prose(120, -1)} {prose(80, seed)}") for seed in range(2, 300)]
     assert jaccard_groups(doc_table(spark, docs), 3, 0.9).where("n_links > 0").count() == 0
