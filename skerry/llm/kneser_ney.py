@@ -10,10 +10,16 @@ keeps its own count only for a *telling* expression, one whose share of document
 the classes beyond chance. Rare and neutral expressions pass their whole count down to ``S``. They
 are then equally likely under both models, and add no noise to the comparison. Likewise, a class
 that has never seen a context continues it with the counts of the other.
+
+Likelihoods are stated relative to that under ``S``, which cancels when the classes are compared.
+A text's is then a sum of weights over its telling tokens, contexts and bigrams, so the models are
+one table of those weights, of any size, with no row for the long tail of the vocabulary.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,13 +31,17 @@ from pyspark.sql import functions as F
 from skerry.llm.texts import (
     Words,
     bounds_of,
+    clean_text,
     hash_words,
     index_slices,
     letter_runs,
+    per_text,
     spell_out,
     sums,
 )
-from skerry.plans.scratch import store
+from skerry.plans.joins import fits_broadcast, lookup
+from skerry.plans.scratch import Stored, store
+from skerry.sources.tables import literal_table
 
 DISCOUNT = 0.75
 
@@ -44,58 +54,73 @@ MIN_EVIDENCE = 10.83
 MIN_CONTRAST = 4
 """How many times as common a telling expression is in one class as in the other."""
 
-# A token is a 31-bit hash and a gram is ``previous << 32 | token``; a unigram has 0 as previous.
+# A token is a 31-bit hash and a gram is ``previous << 32 | token``. A unigram has 0 as previous,
+# and a context has 0 as token.
 _START, _FIRST_TOKEN, _TOKENS = 1, 2, 2**31
 _TOKEN_BITS = 2**32 - 1
 _CLASSES = (0, 1)
+_RESULTS = ("log_likelihood_0", "log_likelihood_1")
 _COUNTS_SCHEMA = "gram bigint, n_0 int, n_1 int, docs_0 int, docs_1 int"
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Log probabilities with a row per class. The last column of a token table is any other."""
-
-    tokens: pd.Index
-    unigram: np.ndarray
-    spare: np.ndarray
-    bigrams: pd.Index
-    bigram: np.ndarray
-
-    def log_likelihoods(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Slice by slice, each text's log-likelihood under both classes, and its tokens."""
-        for tokens, bounds in tokenised(texts):
-            at = self.tokens.get_indexer(tokens)
-            before = _previous(at, bounds, self.tokens.get_loc(_START))
-            seen = self.bigrams.get_indexer(_previous(tokens, bounds, _START) << 32 | tokens)
-            hits = np.flatnonzero(seen >= 0)
-            totals = []
-            for label in _CLASSES:
-                log_probs = self.spare[label][before] + self.unigram[label][at]
-                log_probs[hits] = self.bigram[label][seen[hits]]
-                totals.append(sums(log_probs, bounds))
-            yield np.array(totals), np.diff(bounds)
-
-
-def fit_class_models(examples: DataFrame, sizes: list[int], max_grams: int) -> ClassModels:
-    """Count all of ``(text, label)``, which has ``sizes[label]`` rows of the labels 0 and 1.
-
-    The models name at most ``max_grams`` tokens and as many bigrams, the most telling first. The
-    counts of all others go to the backoff.
-    """
+    """``(gram, weight_0, weight_1)``, and the log of the share that each class leaves to ``S``."""
+
+    weights: Stored
+    backoff: tuple[float, ...]
+
+    def log_likelihoods(self, texts: DataFrame) -> DataFrame:
+        """``texts`` with ``log_likelihood_0`` and ``log_likelihood_1`` in place of ``text``.
+
+        Both are per token, and null for a text without any. Weights that were measured as small
+        travel with the tasks; all others are joined to the grams of the texts.
+        """
+        kept = [name for name in texts.columns if name != "text"]
+        if not fits_broadcast(self.weights.size):
+            rows = texts.select(*kept, _text_key())
+            return lookup(rows, self._by_join(texts), "text_key", "left").drop("text_key")
+        weigh = partial(_weigh, self.weights.frame.toArrow(), self.backoff)
+        found = per_text(weigh, "text", ", ".join(f"{name} double" for name in _RESULTS))
+        return texts.select(*kept, found.alias("found")).select(*kept, "found.*")
+
+    def _by_join(self, texts: DataFrame) -> DataFrame:
+        tallied = per_text(_tally, "text", "gram array<bigint>, n array<bigint>").alias("tally")
+        uses = (
+            texts.select(clean_text("text").alias("text"))
+            .distinct()
+            .select(_text_key(), tallied)
+            .select("text_key", "tally.*")
+            .select("text_key", F.inline(F.arrays_zip("gram", "n")))
+        )
+        n = F.col("n")
+        n_tokens = F.sum(F.when(F.col("gram") < _TOKENS, n))
+        means = _by_class(
+            "log_likelihood",
+            lambda c: self.backoff[c] + F.sum(n * F.zeroifnull(f"weight_{c}")) / n_tokens,
+        )
+        return lookup(uses, self.weights.frame, "gram", "left").groupBy("text_key").agg(*means)
+
+
+def fit_class_models(examples: DataFrame, sizes: list[int]) -> ClassModels:
+    """Count all of ``(text, label)``, which has ``sizes[label]`` rows of the labels 0 and 1."""
     counts = examples.mapInArrow(_count_grams, _COUNTS_SCHEMA)
     counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     grams = store(
         _with_continuations(counts.withColumn("evidence", _evidence(sizes))),
-        **{f"k_{label}": F.zeroifnull(F.sum(f"k_{label}")) for label in _CLASSES},
-    )
-    ranked = grams.frame.orderBy(F.desc("evidence"), F.desc(F.col("n_0") + F.col("n_1")), "gram")
-    is_unigram = F.col("gram") < _TOKENS
-    unigrams, bigrams = (
-        ranked.where(wanted).limit(max_grams).toArrow() for wanted in (is_unigram, ~is_unigram)
+        tokens=F.count_if(F.col("gram") < _TOKENS),
+        **{f"k_{c}": F.zeroifnull(F.sum(f"k_{c}")) for c in _CLASSES},
+        **{f"kept_{c}": F.zeroifnull(F.sum(_kept(c))) for c in _CLASSES},
     )
-    grams.discard()
-    continuations = [grams.metrics[f"k_{label}"] for label in _CLASSES]
-    return _estimate(unigrams, bigrams, np.array([sizes]).T, np.array([continuations]).T)
+    spare = [1 - grams.metrics[f"kept_{c}"] / max(grams.metrics[f"k_{c}"], 1) for c in _CLASSES]
+    unigrams = _unigrams(grams, spare)
+    bigrams = store(_bigrams(grams, unigrams, sizes))
+    gains = _by_class("weight", lambda c: F.log(F.col(f"lower_{c}") / spare[c] / F.col("shared")))
+    telling = unigrams.where(F.col("evidence") > 0).select("gram", *gains)
+    weights = store(telling.unionByName(_bigram_weights(bigrams)))
+    for table in (grams, bigrams):
+        table.discard()
+    return ClassModels(weights, tuple(np.log(spare).tolist()))
 
 
 def tokenised(texts: pa.Array) -> Iterator[Words]:
@@ -116,6 +141,37 @@ def _previous(values: np.ndarray, bounds: np.ndarray, at_start: int) -> np.ndarr
     return previous[:-1]
 
 
+def _grams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Three rows: the unigram, the context and the bigram at each token."""
+    contexts = _previous(tokens, bounds, _START) << 32
+    return np.array([tokens, contexts, contexts | tokens])
+
+
+def _weigh(weights: pa.Table, backoff: tuple[float, ...], texts: pa.Array) -> Iterator[dict]:
+    known = pd.Index(weights["gram"].to_numpy())
+    # An unknown gram is found at -1, where the weight is 0.
+    tables = [np.append(weights[f"weight_{c}"].to_numpy(), 0) for c in _CLASSES]
+    for tokens, bounds in tokenised(texts):
+        at, n_tokens = list(map(known.get_indexer, _grams(tokens, bounds))), np.diff(bounds)
+        totals = (sums(sum(table[places] for places in at), bounds) for table in tables)
+        yield {
+            name: pa.array(base + total / np.maximum(n_tokens, 1), mask=n_tokens == 0)
+            for name, base, total in zip(_RESULTS, backoff, totals)
+        }
+
+
+def _tally(texts: pa.Array) -> Iterator[dict]:
+    for tokens, bounds in tokenised(texts):
+        grams = _grams(tokens, bounds)
+        of_texts = (grams[:, start:end] for start, end in pairwise(bounds))
+        distinct, counts = zip(*(np.unique(own, return_counts=True) for own in of_texts))
+        yield {"gram": distinct, "n": counts}
+
+
+def _text_key() -> Column:
+    return F.unhex(F.md5(clean_text("text"))).alias("text_key")
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         remaining = batch["label"].to_numpy()
@@ -169,29 +225,55 @@ def _with_continuations(counts: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(
-    unigrams: pa.Table, bigrams: pa.Table, sizes: np.ndarray, continuations: np.ndarray
-) -> ClassModels:
-    def by_class(table: pa.Table, prefix: str) -> np.ndarray:
-        return np.array([table[f"{prefix}_{label}"].to_numpy() for label in _CLASSES], float)
-
-    # Two more columns stand for the start of a text and for any token that is not named.
-    tokens, blank = pd.Index(np.append(unigrams["gram"].to_numpy(), _START)), np.zeros((2, 1))
-    counts = np.hstack([by_class(unigrams, "n"), sizes, blank])
-    named = by_class(unigrams, "k")
-    contexts = np.hstack([named, blank, continuations - named.sum(axis=1, keepdims=True)])
-    is_telling = np.append(unigrams["evidence"].to_numpy() > 0, [False, False])
-
-    kept = np.maximum(contexts - DISCOUNT, 0) * is_telling
-    shared = (contexts - kept).sum(axis=0) + DISCOUNT
-    unigram = kept / np.maximum(continuations, 1)
-    unigram += (1 - unigram.sum(axis=1, keepdims=True)) * shared / shared.sum()
-
-    bigrams = bigrams.filter(tokens.get_indexer(bigrams["gram"].to_numpy() >> 32) >= 0)
-    grams = bigrams["gram"].to_numpy()
-    before, after = tokens.get_indexer(grams >> 32), tokens.get_indexer(grams & _TOKEN_BITS)
-    bigram = np.maximum(by_class(bigrams, "n") - DISCOUNT, 0) / np.maximum(counts[:, before], 1)
-    bigram = np.where(counts[:, before] > 0, bigram, bigram[::-1])
-    spare = 1 - np.array([np.bincount(before, row, counts.shape[1]) for row in bigram])
-    bigram += spare[:, before] * unigram[:, after]
-    return ClassModels(tokens, np.log(unigram), np.log(spare), pd.Index(grams), np.log(bigram))
+def _by_class(name: str, column_of: Callable[[int], Column]) -> list[Column]:
+    return [column_of(c).alias(f"{name}_{c}") for c in _CLASSES]
+
+
+def _kept(label: int) -> Column:
+    """What a class keeps of a token's continuation count; the rest goes to ``S``."""
+    discounted = F.greatest(F.col(f"k_{label}") - DISCOUNT, F.lit(0.0))
+    return F.when(F.col("evidence") > 0, discounted).otherwise(0.0)
+
+
+def _unigrams(grams: Stored, spare: list[float]) -> DataFrame:
+    """Every token with its ``shared`` probability ``S`` and each class's ``lower`` one, ``U``."""
+    totals = grams.metrics
+    # Every token adds one discount to S, and so do the start of a text and the unseen tokens.
+    mass = DISCOUNT * (totals["tokens"] + 2)
+    mass += sum(totals[f"k_{c}"] - totals[f"kept_{c}"] for c in _CLASSES)
+    shared = (DISCOUNT + sum(F.col(f"k_{c}") - _kept(c) for c in _CLASSES)) / mass
+    lower = _by_class("lower", lambda c: _kept(c) / max(totals[f"k_{c}"], 1) + spare[c] * shared)
+    tokens = grams.frame.where(F.col("gram") < _TOKENS)
+    return tokens.select("gram", "evidence", "n_0", "n_1", shared.alias("shared"), *lower)
+
+
+def _bigrams(grams: Stored, unigrams: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each telling bigram's ``own`` discounted share of its context, and its token's ``lower``."""
+    schema = "before bigint, seen_0 bigint, seen_1 bigint"
+    start = literal_table(unigrams.sparkSession, [(_START, *sizes)], schema)
+    contexts = start.union(unigrams.select("gram", "n_0", "n_1"))
+    tokens = unigrams.select(F.col("gram").alias("after"), "lower_0", "lower_1")
+    ends = {"before": F.shiftright("gram", 32), "after": F.col("gram").bitwiseAND(_TOKEN_BITS)}
+    pairs = grams.frame.where(F.col("gram") >= _TOKENS).withColumns(ends)
+    joined = lookup(pairs, contexts, "before", table_size=grams.size)
+    joined = lookup(joined, tokens, "after", table_size=grams.size, skewed_like=pairs)
+    shares = [
+        F.try_divide(F.greatest(F.col(f"n_{c}") - DISCOUNT, F.lit(0.0)), f"seen_{c}")
+        for c in _CLASSES
+    ]
+    own = _by_class("own", lambda c: F.coalesce(shares[c], shares[1 - c]))
+    return joined.select("gram", "before", "lower_0", "lower_1", *own)
+
+
+def _bigram_weights(bigrams: Stored) -> DataFrame:
+    """A context weighs the share it leaves to ``U``; a bigram, the factor that it adds to that."""
+    left_over = _by_class("spare", lambda c: 1 - F.sum(f"own_{c}"))
+    spare = bigrams.frame.groupBy("before").agg(*left_over)
+    context = F.shiftleft("before", 32).alias("gram")
+    of_contexts = spare.select(context, *_by_class("weight", lambda c: F.log(f"spare_{c}")))
+
+    def gain(c: int) -> Column:
+        return F.log1p(F.col(f"own_{c}") / (F.col(f"spare_{c}") * F.col(f"lower_{c}")))
+
+    joined = lookup(bigrams.frame, spare, "before", table_size=bigrams.size)
+    return of_contexts.unionByName(joined.select("gram", *_by_class("weight", gain)))

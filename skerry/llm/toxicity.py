@@ -5,7 +5,6 @@ of :mod:`.kneser_ney`. A logistic curve, fitted to the margins of the labelled t
 into the probability of the toxic label.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.kneser_ney import ClassModels, fit_class_models
-from skerry.llm.texts import clean_text, per_text
+from skerry.llm.texts import clean_text
 from skerry.plans.joins import broadcast_if_small, fits_broadcast
 from skerry.plans.scratch import store
 
@@ -32,41 +31,26 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def predict(self, text: str) -> Column:
-        """A struct ``(score, toxic_log_likelihood, ordinary_log_likelihood)``."""
-        fields = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
-        return per_text(self._predict, text, fields)
 
-    def _predict(self, texts: pa.Array) -> Iterator[dict]:
-        for totals, n_tokens in self.models.log_likelihoods(texts):
-            ordinary, toxic = totals / np.maximum(n_tokens, 1)
-            score = _logistic(self.intercept + self.slope * (toxic - ordinary))
-            yield {
-                "score": np.where(n_tokens > 0, score, self.base_rate),
-                "toxic_log_likelihood": pa.array(toxic, mask=n_tokens == 0),
-                "ordinary_log_likelihood": pa.array(ordinary, mask=n_tokens == 0),
-            }
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 100_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from every document that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    All their texts are counted; ``max_grams`` bounds only the model that travels with the tasks.
-    Null labels and ids teach nothing, and an id with both labels is toxic. Without both classes,
-    every text gets the same score.
+    All their texts are counted, and every telling expression enters the model. Null labels and ids
+    teach nothing, and an id with both labels is toxic. Without both classes, every text gets the
+    same score.
     """
     label = F.col("toxic").try_cast("int")
     marks = store(labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label")))
     examples = (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(marks.frame, marks.size), "doc_id")
-        .select(clean_text("text").alias("text"), "label")
+        .select("doc_id", clean_text("text").alias("text"), "label")
     )
     if not fits_broadcast(marks.size):
         examples = store(examples).frame
     sizes = list(examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
     base_rate = (sizes[1] + 1) / (sum(sizes) + 2) if sizes[1] else 0.0
-    model = ToxicityModel(fit_class_models(examples, sizes, max_grams), base_rate)
+    model = ToxicityModel(fit_class_models(examples, sizes), base_rate)
     intercept, slope = _fit_curve(_margin_histogram(examples, model), base_rate)
     marks.discard()
     return replace(model, intercept=intercept, slope=slope)
@@ -75,17 +59,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_grams: int = 100_000) -
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, toxic_log_likelihood, ordinary_log_likelihood)`` for every row.
 
-    The log-likelihoods are per token, over the whole text, and equal texts tie. A null text or one
-    without words has none and scores the share of toxic texts in training. Repeated rows and null
-    ids each keep their row. Nothing is shuffled.
+    The log-likelihoods are per token, over the whole text and relative to the shared backoff, and
+    equal texts tie. A null text or one without words has none and scores the share of toxic texts
+    in training. Repeated rows and null ids each keep their row. Nothing is shuffled unless the
+    model is too large to broadcast.
     """
-    return docs.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")
+    log_odds = model.intercept + model.slope * _margin()
+    return model.models.log_likelihoods(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(model.base_rate)).alias("score"),
+        F.col("log_likelihood_1").alias("toxic_log_likelihood"),
+        F.col("log_likelihood_0").alias("ordinary_log_likelihood"),
+    )
+
+
+def _margin() -> Column:
+    return F.col("log_likelihood_1") - F.col("log_likelihood_0")
 
 
 def _margin_histogram(examples: DataFrame, model: ToxicityModel) -> pa.Table:
-    scored = examples.select("label", model.predict("text").alias("found"))
-    margin = F.col("found.toxic_log_likelihood") - F.col("found.ordinary_log_likelihood")
-    nearest = F.round(margin / _BIN_WIDTH)
+    scored = model.models.log_likelihoods(examples)
+    nearest = F.round(_margin() / _BIN_WIDTH)
     place = F.when(F.abs(nearest) > _BINS, F.sign(nearest) * _BINS).otherwise(nearest)
     histogram = scored.groupBy((place * _BIN_WIDTH).alias("margin"), "label").count()
     order = [("margin", "ascending"), ("label", "ascending")]

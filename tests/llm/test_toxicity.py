@@ -4,9 +4,9 @@ The insults are made up for the test.
 """
 
 import zlib
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from skerry.llm import queries
@@ -38,27 +38,42 @@ def model(spark):
     return fit_to_phrases(spark)
 
 
-def test_every_context_has_a_distribution_over_the_tokens(model):
-    models = model.models
-    grams = models.bigrams.to_numpy()
-    before, after = (models.tokens.get_indexer(part) for part in np.divmod(grams, 2**32))
-    for label in (0, 1):
-        table = np.exp(models.spare[label][:, None] + models.unigram[label])
-        table[before, after] = np.exp(models.bigram[label])
-        assert len(grams) and table.sum(axis=1) == pytest.approx(np.ones(len(table)))
+# After "a b" as toxic and "a c" as ordinary, both classes have two continuations and keep what the
+# discount leaves of one: b's or c's. The rest is shared, and "z" stands for all other tokens.
+KEPT = (1 - DISCOUNT) / 2
+SHARED = dict(zip("abcz", np.array([2 + DISCOUNT, *[2 * DISCOUNT] * 3]) / (2 + 7 * DISCOUNT)))
 
 
-def test_a_likelihood_worked_by_hand(spark):
+@pytest.fixture(scope="module")
+def letter_models(spark):
     examples = literal_table(spark, [("a b", 1), ("a c", 0)] * 10, "text string, label int")
-    models = fit_class_models(examples, [10, 10], max_grams=99)
-    ((totals, n_tokens),) = models.log_likelihoods(pa.array(["a b"]))
-    # Both classes have two continuations, and keep what the discount leaves of one: b's or c's.
-    kept = (1 - DISCOUNT) / 2
-    shared_a, shared_b = np.array([2 + DISCOUNT, 2 * DISCOUNT]) / (2 + 7 * DISCOUNT) * (1 - kept)
-    toxic_b = (10 - DISCOUNT) / 10 + DISCOUNT / 10 * (kept + shared_b)
+    return fit_class_models(examples, [10, 10])
+
+
+@pytest.fixture
+def probabilities(spark, letter_models, at_both_scales) -> dict[str, np.ndarray]:
+    """How likely each text of one or two tokens is under both classes."""
+    texts = [*SHARED, *map(" ".join, product(SHARED, repeat=2))]
+    table = literal_table(spark, zip(texts, texts), "name string, text string")
+    found = as_dict(letter_models.log_likelihoods(table))
+    return {
+        text: np.prod([np.exp(per_token) * SHARED[word] for word in text.split()], axis=0)
+        for text, per_token in found.items()
+    }
+
+
+def test_every_context_has_a_distribution_over_the_tokens(probabilities):
+    assert sum(probabilities[word] for word in SHARED) == pytest.approx([1, 1])
+    for context in SHARED:
+        continued = sum(probabilities[f"{context} {word}"] for word in SHARED)
+        assert continued == pytest.approx(probabilities[context])
+
+
+def test_a_likelihood_worked_by_hand(probabilities):
+    shared_a, shared_b = SHARED["a"] * (1 - KEPT), SHARED["b"] * (1 - KEPT)
+    toxic_b = (10 - DISCOUNT) / 10 + DISCOUNT / 10 * (KEPT + shared_b)
     ordinary_b = DISCOUNT / 10 * shared_b
-    assert np.exp(totals[:, 0]) == pytest.approx([shared_a * ordinary_b, shared_a * toxic_b])
-    assert n_tokens.tolist() == [2]
+    assert probabilities["a b"] == pytest.approx([shared_a * ordinary_b, shared_a * toxic_b])
 
 
 def test_unseen_texts_and_inflections(spark, model):
@@ -91,6 +106,19 @@ def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, as_if_la
     assert (other.slope, other.intercept) == pytest.approx((model.slope, model.intercept))
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, request):
+    docs = [(1, None), (2, ""), (None, "sod dim"), *[(3, "dim sod")] * 2]
+    docs += [(seed, text_of(seed // 20, "grobblewit" * (seed % 3))) for seed in range(10, 70)]
+
+    def scores() -> np.ndarray:
+        found = score_toxicity(doc_table(spark, docs), model).orderBy("doc_id").collect()
+        return np.array(found, float)
+
+    broadcast = scores()
+    request.getfixturevalue("as_if_large")
+    assert len(broadcast) == len(docs) and scores() == pytest.approx(broadcast, nan_ok=True)
+
+
 def test_query_is_accurate_on_the_held_out_labels(spark, medium_crawl):
     found = as_dict(queries.document_toxicity(spark, medium_crawl))
     for doc_id, (held_out, score, predicted) in found.items():
