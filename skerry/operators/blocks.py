@@ -3,6 +3,9 @@
 Both entry points emit ``(*by, node, cluster, lowest, kept, opens_block)``. ``lowest`` is the
 smallest id known for the cluster, ``kept`` marks the rows that stay behind at this level, and
 ``opens_block`` is true once for each block that was collapsed.
+
+Integer ids are numbered by sorting, and the numbers have 32 bits. Hash tables over a block's nodes
+would take many times the memory of the block itself.
 """
 
 import sys
@@ -22,6 +25,9 @@ Batches = Iterable[pa.RecordBatch]
 # A long name is repeated for every member of its cluster, so output is built a little at a time.
 _OUTPUT_BATCH_ROWS = 10_000
 
+# Hashing makes several copies of its input.
+_DRAW_BATCH_ROWS = 100_000
+
 
 def collapse_edges(edges: Batches, by: Sequence[str], seed: int, block_bytes: int) -> Batches:
     """Turn a partition of edges into one row for each node of each block."""
@@ -36,21 +42,25 @@ def collapse_ties(members: Batches, by: Sequence[str], seed: int, block_bytes: i
     """
     carried = []
     for block in _blocks(members, block_bytes):
-        rows = pa.concat_tables([*carried, block])
-        node = _encode([rows[column] for column in (*by, "node")])
-        is_first = np.diff(node, prepend=-1) != 0
-        kept = block.filter(is_first[len(carried) :])
-        yield from _flagged(kept, kept=True, opens_block=False)
-
-        later = np.flatnonzero(~is_first)
-        if len(later):
-            ties = rows.take(later).rename_columns({"cluster": "src"})
-            ties = ties.append_column("dst", rows["cluster"].take(later - 1))
-            lowest = rows["lowest"].take(np.concatenate([later, later - 1]))
-            yield from _collapse(ties, lowest, by, seed)
+        yield from _keep_and_tie(pa.concat_tables([*carried, block]), len(carried), by, seed)
         carried = [block.slice(block.num_rows - 1)]
 
 
+def _keep_and_tie(rows: pa.Table, n_carried: int, by: Sequence[str], seed: int) -> Batches:
+    is_first = _opens_run(_encode([rows[column] for column in (*by, "node")]))
+    kept = rows.slice(n_carried).filter(is_first[n_carried:])
+    yield from _flagged(kept, kept=True, opens_block=False)
+    del kept
+
+    later = np.flatnonzero(~is_first).astype(np.int32)
+    if len(later):
+        ties = rows.select([*by, "cluster"]).take(later).rename_columns({"cluster": "src"})
+        ties = ties.append_column("dst", rows["cluster"].take(later - 1))
+        lowest = rows["lowest"].take(np.concatenate([later, later - 1]))
+        pa.default_memory_pool().release_unused()
+        yield from _collapse(ties, lowest, by, seed)
+
+
 def _blocks(batches: Batches, block_bytes: int) -> Iterator[pa.Table]:
     block, held = [], 0
     for batch in batches:
@@ -59,8 +69,11 @@ def _blocks(batches: Batches, block_bytes: int) -> Iterator[pa.Table]:
         if held >= block_bytes:
             yield pa.Table.from_batches(block)
             block, held = [], 0
+            # Arrow keeps freed memory for itself, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
     if block:
         yield pa.Table.from_batches(block)
+    pa.default_memory_pool().release_unused()
 
 
 def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed: int) -> Batches:
@@ -69,14 +82,13 @@ def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed:
         {**{name: _both(links, name, name) for name in by}, "node": _both(links, "src", "dst")}
     )
     codes = _encode(ends.columns)
-    seen_at = np.empty(codes.max() + 1, dtype=np.int64)
-    seen_at[codes] = np.arange(len(codes))
-    nodes = ends.take(seen_at)
-    cluster_of = _connect(*np.split(codes, 2), n_nodes=nodes.num_rows)
-
-    by_draw = np.lexsort((_draw(nodes["node"], seed), cluster_of))
-    names = nodes["node"].take(by_draw[np.flatnonzero(np.diff(cluster_of[by_draw], prepend=-1))])
+    cluster_of = _connect(*np.split(codes, 2), n_nodes=codes.max() + 1)
     least = _min_by_group(lowest, cluster_of[codes])
+    nodes = ends.take(_one_place_each(codes))
+    del codes
+    pa.default_memory_pool().release_unused()
+
+    names = nodes["node"].take(_drawn_members(nodes["node"], cluster_of, seed))
     for start in range(0, nodes.num_rows, _OUTPUT_BATCH_ROWS):
         clusters = cluster_of[start : start + _OUTPUT_BATCH_ROWS]
         members = (
@@ -89,7 +101,7 @@ def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed:
 
 def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """Number the connected sets of nodes from 0, by hooking trees together and flattening them."""
-    parent = np.arange(n_nodes)
+    parent = np.arange(n_nodes, dtype=np.int32)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(grandparent := parent[parent], parent):
@@ -97,7 +109,28 @@ def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
         left, right = parent[left], parent[right]
         apart = left != right
         left, right = left[apart], right[apart]
-    return (np.cumsum(parent == np.arange(n_nodes)) - 1)[parent]
+    is_root = parent == np.arange(n_nodes, dtype=np.int32)
+    return (np.cumsum(is_root, dtype=np.int32) - 1)[parent]
+
+
+def _one_place_each(codes: np.ndarray) -> np.ndarray:
+    """For each number from 0, a position at which ``codes`` has it."""
+    places = np.empty(codes.max() + 1, dtype=np.int32)
+    places[codes] = np.arange(len(codes), dtype=np.int32)
+    return places
+
+
+def _drawn_members(ids: pa.ChunkedArray, cluster_of: np.ndarray, seed: int) -> np.ndarray:
+    """For each cluster, the position of the member with the lowest draw."""
+    best = np.full(cluster_of.max() + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+    members = np.empty(len(best), dtype=np.int32)
+    for start in range(0, len(ids), _DRAW_BATCH_ROWS):
+        clusters = cluster_of[start : start + _DRAW_BATCH_ROWS]
+        draws = _draw(ids.slice(start, len(clusters)), seed)
+        np.minimum.at(best, clusters, draws)
+        leading = np.flatnonzero(draws == best[clusters])
+        members[clusters[leading]] = start + leading
+    return members
 
 
 def _draw(ids: pa.ChunkedArray, seed: int) -> np.ndarray:
@@ -110,15 +143,40 @@ def _draw(ids: pa.ChunkedArray, seed: int) -> np.ndarray:
 
 def _encode(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     """Number the distinct rows of the columns from 0."""
-    encoded = pc.dictionary_encode(columns[-1].combine_chunks(), null_encoding="encode")
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    if len(columns) == 1:
-        return codes
-    return _encode([pa.chunked_array([_encode(columns[:-1]) * len(codes) + codes])])
+    *others, last = columns
+    if others:
+        pairs = _encode(others).astype(np.int64)
+        pairs *= len(last)
+        pairs += _encode([last])
+        return _encode_in_place(pairs)
+    if pa.types.is_integer(last.type) and not last.null_count:
+        return _encode_in_place(np.concatenate([chunk.to_numpy() for chunk in last.chunks]))
+    return pc.dictionary_encode(last.combine_chunks(), null_encoding="encode").indices.to_numpy()
+
+
+def _encode_in_place(values: np.ndarray) -> np.ndarray:
+    """Number distinct integers from 0. This leaves ``values`` sorted."""
+    order = np.argsort(values).astype(np.int32)
+    values.sort()
+    codes = np.empty(len(values), dtype=np.int32)
+    codes[order] = np.cumsum(_opens_run(values), dtype=np.int32)
+    codes -= 1
+    return codes
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
 
 
 def _min_by_group(values: pa.ChunkedArray, groups: np.ndarray) -> pa.Array:
     """The least value of each group, in the order of the groups' numbers."""
+    if pa.types.is_integer(values.type):
+        kind = values.type.to_pandas_dtype()
+        least, done = np.full(groups.max() + 1, np.iinfo(kind).max, dtype=kind), 0
+        for chunk in values.chunks:
+            np.minimum.at(least, groups[done : done + len(chunk)], chunk.to_numpy())
+            done += len(chunk)
+        return pa.array(least)
     grouped = pa.table({"group": groups, "value": values}).group_by("group", use_threads=False)
     return grouped.aggregate([("value", "min")]).sort_by("group")["value_min"].combine_chunks()
 

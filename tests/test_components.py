@@ -1,8 +1,11 @@
 """Labels are right for every method, id type and graph shape."""
 
 import random
+import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date
 from decimal import Decimal
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +183,20 @@ def test_a_long_root_name_is_not_repeated_for_a_whole_block_at_once():
     assert max(sizes) < sum(sizes) / 5
 
 
+def peak_bytes_for_a_full_block() -> int:
+    ends = np.random.default_rng(0).integers(10**7, size=(2, contraction.BLOCK_BYTES // 16))
+    block = pa.record_batch(list(ends), names=["src", "dst"])
+    tracemalloc.start()
+    assert sum(map(len, collapse_edges([block], [], seed=0, block_bytes=1))) > len(block)
+    return tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()
+
+
+def test_a_block_is_collapsed_in_a_few_times_its_size():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh_process:
+        peak = fresh_process.submit(peak_bytes_for_a_full_block).result()
+    assert peak < 8 * contraction.BLOCK_BYTES
+
+
 def test_hand_written_pairs_are_placed_in_the_graph(spark):
     graph = edge_table(spark, [(1, 2), (2, 3), (8, 9)])
     placed = place_pairs(graph, [(3, 4), (5, 5), (9, 9)])
