@@ -3,6 +3,9 @@
 Each step joins the nodes that were just reached to their links. A search that is still going after
 ``SHORTCUTS_AFTER`` steps has run into long chains, such as paged listings. It then adds shortcuts
 of 2, 4, 8, ... links along them, and crosses a chain in about the logarithm of its length.
+
+The links of a large graph are laid out by their source once, so a step shuffles only the offers of
+the nodes that were just reached.
 """
 
 from itertools import count
@@ -10,9 +13,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.ends import is_proper
 from skerry.operators.contraction import contract
-from skerry.operators.edges import distinct_links, simple_edges, symmetrize
+from skerry.operators.edges import symmetrize
 from skerry.operators.shortcuts import add_shortcuts
+from skerry.plans.buckets import Bucketed, bucketed, is_large
 from skerry.plans.joins import broadcast_if_small, lookup
 from skerry.plans.scratch import Stored, read_together, store
 
@@ -22,13 +27,16 @@ SHORTCUTS_AFTER = 24
 STEPS_PER_PRUNING = 4
 """How often the links into settled nodes are dropped, which makes the later steps small."""
 
+ARCS_PER_CHECKED_ROUTE = 4
+"""A large graph is costly to prune, so that waits until checking routes has cost about as much."""
+
 
 def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, hops, start_node)`` for every node that directed links lead to from the starts.
 
     ``starts`` has a ``node`` column. ``start_node`` is the nearest start, the smallest on ties.
     """
-    found = breadth_first(distinct_links(links), starts)
+    found = breadth_first(links, starts)
     return found.select("node", "hops", F.col("origin").alias("start_node"))
 
 
@@ -38,46 +46,71 @@ def paths_to_root(edges: DataFrame) -> DataFrame:
     ``next_node`` is the smallest neighbour that is one hop nearer the root, and null for a root.
     """
     roots = contract(edges).frame.where(F.col("node") == F.col("component"))
-    found = breadth_first(symmetrize(simple_edges(edges)), roots)
+    found = breadth_first(symmetrize(edges), roots)
     renamed = found.withColumnsRenamed({"origin": "component", "via": "next_node"})
     return renamed.select("node", "component", "hops", "next_node")
 
 
 def breadth_first(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(node, hops, origin, via)`` for each node reachable over distinct directed ``links``.
+    """``(node, hops, origin, via)`` for each node reachable over directed ``links``.
 
     Of all routes to a node, the result has the least by ``hops``, then by the start it leaves from
-    (``origin``), then by the node it arrives from (``via``).
+    (``origin``), then by the node it arrives from (``via``). The links may repeat. They are read
+    several times, so store them first if they are costly to compute.
     """
     id_type = links.schema["src"].dataType
-    length = F.lit(1).cast("bigint").alias("length")
-    arcs = store(links.select("src", "dst", length, F.col("src").alias("via")))
+    links = links.where(is_proper()).select("src", "dst")
+    arcs = bucketed(links, "src", links.count(), merge=lambda rows: rows.distinct())
     origins = starts.select(F.col("node").cast(id_type)).dropna().distinct()
     frontier = _store_routes(
         origins.withColumn("hops", F.lit(0).cast("bigint"))
         .withColumn("origin", F.col("node"))
         .withColumn("via", F.lit(None).cast(id_type))
     )
-    found, open_routes = [frontier], [frontier]
+    found, open_routes, checked = [frontier], [frontier], 0
     for step in count(1):
         frontier = _advance(frontier, arcs, open_routes)
         if not frontier.rows:
             break
         found.append(frontier)
         open_routes.append(frontier)
-        if step % STEPS_PER_PRUNING == 0:
+        checked += sum(routes.rows for routes in open_routes)
+        if _is_pruning_due(arcs, step, checked):
             arcs, open_routes = _prune(arcs, open_routes, frontier.metrics["nearest"])
+            checked = 0
         if step % SHORTCUTS_AFTER == 0:
-            arcs = add_shortcuts(arcs)
+            outdated, arcs = arcs, _by_source(add_shortcuts(store(_as_arcs(arcs.frame))))
+            outdated.discard()
     arcs.discard()
     routes = read_together(found)
     return _best_routes(routes) if step > SHORTCUTS_AFTER else routes
 
 
-def _advance(frontier: Stored, arcs: Stored, open_routes: list[Stored]) -> Stored:
+def _as_arcs(links: DataFrame) -> DataFrame:
+    """Until there are shortcuts, ``length`` and ``via`` are not stored."""
+    if "length" in links.columns:
+        return links
+    return links.withColumns({"length": F.lit(1).cast("bigint"), "via": F.col("src")})
+
+
+def _by_source(arcs: Stored) -> Bucketed:
+    if not is_large(arcs.rows):
+        return Bucketed("src", [arcs])
+    laid_out = bucketed(arcs.frame, "src", arcs.rows)
+    arcs.discard()
+    return laid_out
+
+
+def _is_pruning_due(arcs: Bucketed, step: int, checked: int) -> bool:
+    if not arcs.n_buckets:
+        return step % STEPS_PER_PRUNING == 0
+    return checked * ARCS_PER_CHECKED_ROUTE >= arcs.rows or step % SHORTCUTS_AFTER == 0
+
+
+def _advance(frontier: Stored, arcs: Bucketed, open_routes: list[Stored]) -> Stored:
     """Extend the frontier's routes by one arc, and keep those that beat all known routes."""
     reached = frontier.frame.select(F.col("node").alias("src"), "hops", "origin")
-    offers = lookup(arcs.frame, reached, "src", table_size=frontier.size).select(
+    offers = _as_arcs(arcs.lookup(reached, table_size=frontier.size)).select(
         F.col("dst").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "origin", "via"
     )
     if not open_routes:
@@ -88,21 +121,26 @@ def _advance(frontier: Stored, arcs: Stored, open_routes: list[Stored]) -> Store
     return _store_routes(_best_routes(offers).join(known, no_better, "left_anti"))
 
 
-def _prune(arcs: Stored, open_routes: list[Stored], nearest: int) -> tuple[Stored, list[Stored]]:
+def _prune(
+    arcs: Bucketed, open_routes: list[Stored], nearest: int
+) -> tuple[Bucketed, list[Stored]]:
     """Drop the arcs into settled nodes, and stop checking offers against their routes.
 
-    All later routes are longer than the frontier's ``nearest``, so those up to it are settled.
+    All later routes are longer than the frontier's ``nearest``, so those up to it are settled. In
+    buckets, the arcs that have had their turn go first, because that takes no shuffle of them.
     """
-    settled = (
-        read_together(open_routes)
-        .where(F.col("hops") <= nearest)
-        .select(F.col("node").alias("dst"), F.lit(True).alias("settled"))
-    )
-    size = sum(routes.size for routes in open_routes)
-    marked = lookup(arcs.frame, settled, "dst", "left", table_size=size)
+    known, size = read_together(open_routes), sum(routes.size for routes in open_routes)
+    unused = arcs.frame
+    if arcs.n_buckets:
+        passed = known.where(F.col("hops") < nearest).select("node", F.lit(True))
+        unused = arcs.lookup(passed.toDF("src", "passed"), "left", table_size=size)
+        unused = unused.where(F.col("passed").isNull())
+    settled = known.where(F.col("hops") <= nearest).select("node", F.lit(True))
+    marked = lookup(unused, settled.toDF("dst", "settled"), "dst", "left", table_size=size)
     remaining = store(marked.where(F.col("settled").isNull()).select(arcs.frame.columns))
     arcs.discard()
-    return remaining, [routes for routes in open_routes if routes.metrics["farthest"] > nearest]
+    still_open = [routes for routes in open_routes if routes.metrics["farthest"] > nearest]
+    return _by_source(remaining), still_open
 
 
 def _route() -> Column:
