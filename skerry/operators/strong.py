@@ -5,19 +5,68 @@ it and the best rank that it reaches. Where the two agree, the node is in that r
 whose ends learned different pairs of ranks lies on no cycle and is dropped, which breaks the rest
 of the graph into pieces for the next pass. All pieces advance together. Chains and trees that
 this leaves dangling are trimmed whole, however long they are.
+
+A pass sends ranks along every link several times. So a large graph first loses the group of one
+well-linked node, usually the giant one, to two searches that follow each link once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.ends import has_both_ends, is_proper
+from skerry.functions.hashing import unit_hash
 from skerry.operators.contraction import contract
 from skerry.operators.edges import distinct_links
-from skerry.plans.joins import lookup, lookup_ends
+from skerry.operators.traversal import breadth_first
+from skerry.plans.buckets import Bucketed, bucketed, is_large
+from skerry.plans.joins import fits_broadcast, lookup, lookup_ends
 from skerry.plans.scratch import Stored, read_together, store
 
+PIVOT_PROBE_LINKS = 1_000_000
+"""About how many links are counted to choose where the searches start. Any choice is right."""
+
 
 def strong_components(links: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest id of the node's group; its own if on no cycle."""
+    links = links.where(is_proper()).select("src", "dst")
+    n_links = links.count()
+    if not is_large(n_links):
+        return _in_passes(links)
+    core = _group_of(_pivot(links, n_links), links)
+    outside = store(_ends_outside(links, core))
+    loose = outside.frame.where(~has_both_ends()).select(F.coalesce("src", "dst").alias("node"))
+    others = loose.distinct().join(_in_passes(outside.frame), "node", "full")
+    name = F.broadcast(core.frame.agg(F.min("node").alias("component")))
+    return core.frame.crossJoin(name).unionByName(
+        others.withColumn("component", F.coalesce("component", "node"))
+    )
+
+
+def _pivot(links: DataFrame, n_links: int) -> DataFrame:
+    """One ``node`` with many links both in and out."""
+    probe = links.where(unit_hash("src", "dst", seed="pivot") < PIVOT_PROBE_LINKS / n_links)
+    return store(_links_through(probe).orderBy(F.desc("through"), "node").limit(1)).frame
+
+
+def _group_of(pivot: DataFrame, links: DataFrame) -> Stored:
+    """The nodes that the pivot reaches and that reach it."""
+    ahead = breadth_first(links, pivot).select("node")
+    behind = breadth_first(links.select("dst", "src").toDF("src", "dst"), pivot).select("node")
+    return store(ahead.join(behind, "node", "left_semi"))
+
+
+def _ends_outside(links: DataFrame, group: Stored) -> DataFrame:
+    """The distinct links that do not lie within a group, with null for an end in the group."""
+    marked = links
+    for end in ("src", "dst"):
+        members = group.frame.select(F.col("node").alias(end), F.lit(True).alias("is_member"))
+        marked = lookup(marked, members, end, "left", table_size=group.size, skewed_like=links)
+        marked = marked.withColumn(end, F.when(F.col("is_member").isNull(), F.col(end)))
+        marked = marked.select("src", "dst")
+    return marked.dropna("all").distinct()
+
+
+def _in_passes(links: DataFrame) -> DataFrame:
     graph = store(distinct_links(links))
     ranks = store(_ranked_nodes(graph.frame))
     inner = ranks.frame.where("has_both_ways").select("node", "rank")
@@ -47,9 +96,7 @@ def _ranked_nodes(links: DataFrame) -> DataFrame:
     Putting nodes with many links in and out first finds the giant group in the first pass. Among
     similar nodes a hash decides, so that long chains are cut at random places, not at one end.
     """
-    ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
-    links_in, links_out = F.sum("is_target"), F.sum(1 - F.col("is_target"))
-    nodes = ends.groupBy("node").agg(F.least(links_in, links_out).alias("through"))
+    nodes = _links_through(links)
     magnitude = F.floor(F.log2(F.col("through") + 1))
     return nodes.orderBy(magnitude.desc(), F.xxhash64("node"), "node").select(
         "node",
@@ -58,6 +105,13 @@ def _ranked_nodes(links: DataFrame) -> DataFrame:
     )
 
 
+def _links_through(links: DataFrame) -> DataFrame:
+    """``(node, through)``: the lesser of a node's numbers of links in and out."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
+    links_in, links_out = F.sum("is_target"), F.sum(1 - F.col("is_target"))
+    return ends.groupBy("node").agg(F.least(links_in, links_out).alias("through"))
+
+
 def _with_reversed_copy(arcs: DataFrame) -> DataFrame:
     """The graph beside a reversed copy on the odd numbers, so one job covers both directions."""
     src, dst = F.col("src"), F.col("dst")
@@ -70,7 +124,9 @@ def _original(number: str) -> Column:
 
 def _marks(arcs: Stored) -> Stored:
     """``(node, behind, ahead)`` for the nodes with arcs both in and out."""
-    best = _best_ancestors(_with_reversed_copy(arcs.frame))
+    both_ways = bucketed(_with_reversed_copy(arcs.frame), "src", 2 * arcs.rows)
+    best = _best_ancestors(both_ways)
+    both_ways.discard()
     is_copy = F.col("node") != _original("node")
     sides = best.frame.groupBy(_original("node").alias("node")).agg(
         F.min(F.when(~is_copy, F.col("best"))).alias("behind"),
@@ -81,30 +137,43 @@ def _marks(arcs: Stored) -> Stored:
     return marks
 
 
-def _best_ancestors(arcs: DataFrame) -> Stored:
+def _best_ancestors(arcs: Bucketed) -> Stored:
     """For each target of an arc, the ``best`` (smallest) of itself and all nodes that reach it.
 
     Besides passing its best along its arcs, a node takes over the best of its best. Those jumps
     cross a long chain in far fewer steps than it has links.
     """
-    state = _store_best(arcs.select("dst", "dst", "src").toDF("node", "best", "offer"))
+    first_offers = arcs.frame.groupBy("dst").agg(F.min("src").alias("offer"))
+    state = _store_best(first_offers.selectExpr("dst AS node", "dst AS best", "offer"), arcs)
     while state.metrics["changes"]:
-        held = state.frame.select("node", "best")
         news = state.frame.where("changed").select("node", "best").toDF("src", "offer")
         news_size = state.size * state.metrics["changes"] // state.rows
-        passed = lookup(arcs.toDF("src", "node"), news, "src", table_size=news_size).drop("src")
-        jumped = lookup(held, held.toDF("best", "offer"), "best", "left", table_size=state.size)
-        outdated, state = state, _store_best(jumped.unionByName(passed, allowMissingColumns=True))
+        passed = arcs.lookup(news, table_size=news_size).groupBy("dst").min("offer")
+        jumps = _jumps(state)
+        offers = (
+            lookup(state.frame.drop("changed"), jumps.frame, "best", "left", table_size=jumps.size)
+            .join(passed.toDF("node", "passed"), "node", "left")
+            .withColumn("offer", F.least("passed", "jump"))
+        )
+        outdated, state = state, _store_best(offers, arcs)
         outdated.discard()
+        jumps.discard()
     return state
 
 
-def _store_best(offers: DataFrame) -> Stored:
-    held, offered = F.min("best"), F.min("offer")
-    nodes = offers.groupBy("node").agg(
-        F.least(held, offered).alias("best"), (offered < held).alias("changed")
-    )
-    return store(nodes, changes=F.count_if("changed"))
+def _jumps(state: Stored) -> Stored:
+    """``(best, jump)`` for the nodes that know a better one. Soon few are anybody's best."""
+    beaten = state.frame.where("best < node").select("node", "best").toDF("best", "jump")
+    if fits_broadcast(state.size):
+        return Stored(beaten, state.rows, state.size)
+    return store(beaten.join(state.frame.select("best").distinct(), "best"))
+
+
+def _store_best(offers: DataFrame, arcs: Bucketed) -> Stored:
+    held, offered = F.col("best"), F.col("offer")
+    best, changed = F.least(held, offered).alias("best"), (offered < held).alias("changed")
+    nodes = offers.select("node", best, changed)
+    return arcs.store_beside(nodes, "node", changes=F.count_if("changed"))
 
 
 def _within_open_pieces(arcs: DataFrame, marks: Stored) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from skerry.operators import forests, traversal
+from skerry.operators import forests, strong, traversal
 from skerry.operators.communities import _Level, communities
 from skerry.operators.edges import simple_edges
 from skerry.operators.strong import strong_components
@@ -80,6 +80,15 @@ def test_strong_components_of_a_sparse_graph(spark, as_if_large):
     assert as_dict(strong_components(edge_table(spark, edges))) == brute_force.strong_labels(edges)
 
 
+def test_the_giant_group_of_a_large_graph_takes_no_pass(spark, as_if_large, monkeypatch):
+    searched, marks = [], strong._marks
+    monkeypatch.setattr(strong, "_marks", lambda arcs: searched.append(arcs.rows) or marks(arcs))
+    edges = [link for leaf in range(1, 30) for link in path([50, leaf, 50])]
+    edges += path([60, 1, 61]) + path([2, 70, 71, 70]) + [(80, 80), (81, None)]
+    assert as_dict(strong_components(edge_table(spark, edges))) == brute_force.strong_labels(edges)
+    assert searched == [2]
+
+
 def test_strong_components_of_long_rings_joined_one_way(spark):
     first, second = ([f"{ring}{step}" for step in range(80)] for ring in "ab")
     edges = path([*first, "a0"]) + path([*second, "b0"]) + path(["a7", "x", "y", "b3"])
