@@ -33,7 +33,7 @@ def decide_links(feed: DataFrame) -> DataFrame:
 
 def as_decisions(links: DataFrame) -> DataFrame:
     """A crawl's links as decisions without a time, which every change overrules."""
-    return dedup_pairs(links).withColumns(
+    return _in_ranges(dedup_pairs(links)).withColumns(
         {
             "event_time": F.lit(None).cast("timestamp"),
             "event_id": F.lit(None).cast("bigint"),
@@ -86,10 +86,16 @@ def relabel(labels: Table, links: Table, decisions: DataFrame) -> tuple[DataFram
     return upserts, nodes.join(fresh, "node", "left_anti")
 
 
+def _in_ranges(links: DataFrame) -> DataFrame:
+    """Keep a node's links together. Dealt out at random, a block of them hardly contracts."""
+    return links.repartitionByRange(*LINK)
+
+
 def _undecided(links: DataFrame, decisions: Stored) -> DataFrame:
-    # An anti join would be pushed beneath a distinct, and then meet all copies of a link at once.
-    marked = links.join(broadcast_if_small(decisions.frame, decisions.size), LINK, "left")
-    return marked.where(F.col("op").isNull()).select(LINK)
+    """The distinct ``links`` without a decision, in order. One shuffle sorts and sifts them."""
+    both = links.unionByName(decisions.frame.select(*LINK, "op"), allowMissingColumns=True)
+    marked = _in_ranges(both).groupBy(LINK).agg(F.count("op").alias("decisions"))
+    return marked.where(F.col("decisions") == 0).select(LINK).sortWithinPartitions(LINK)
 
 
 def _damaged_roots(links: Table, changed: Stored, known: Stored) -> DataFrame:

@@ -27,6 +27,8 @@ MAX_SPLITS = 10_000
 PROBE_ROWS = 200
 """How many rows the search for hot keys expects to see of a key that is just hot."""
 
+_BITMAP_ROW_BYTES = 32
+
 
 def fits_broadcast(size: int | None) -> bool:
     """Whether a table of at most ``size`` bytes may be broadcast; an unmeasured one may not."""
@@ -92,6 +94,24 @@ def lookup_ends(
     return joined
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` that equal a row of ``wanted`` in its columns, and some others, unshuffled.
+
+    This thins out a large table before a join. It broadcasts a bitmap of the wanted rows' hashes,
+    whose size is bounded however many they are.
+    """
+    keys = wanted.columns
+    if rows.select(keys).dtypes != wanted.dtypes:
+        return rows
+    n_words = max(1, BROADCAST_BYTES // _BITMAP_ROW_BYTES)
+    word = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(n_words))
+    place = F.pmod(F.xxhash64(*keys), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def folding_repeats(rows: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``join(rows)``, with identical rows merged for the join and repeated again after it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skerry.plans.joins import broadcast_if_small, fits_broadcast, lookup
+from skerry.plans.joins import broadcast_if_small, fits_broadcast, likely_matches, lookup
 from skerry.plans.scratch import Stored, store
 from skerry.sources import folders
 from skerry.sources.tables import literal_table
@@ -219,7 +219,9 @@ def _sieve(wanted: Stored) -> Sieve:
         rows = rows.where(may_match)
         if fits_broadcast(wanted.size):
             return rows.join(F.broadcast(wanted.frame), columns, "left_semi").select(rows.columns)
-        return lookup(rows, wanted.frame.distinct(), columns).select(rows.columns)
+        likely = likely_matches(rows, wanted.frame)
+        found = lookup(likely, wanted.frame.distinct(), columns, skewed_like=rows)
+        return found.select(rows.columns)
 
     return sift
 

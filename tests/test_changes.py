@@ -10,6 +10,8 @@ import pytest
 
 from skerry.jobs.maintenance import LabelTable, StoredGraph
 from skerry.operators import lineage, timeline
+from skerry.operators.changes import links_after
+from skerry.plans.joins import likely_matches
 from skerry.sources import folders
 from skerry.sources.feed import FEED_SCHEMA
 from skerry.sources.tables import literal_table
@@ -90,6 +92,19 @@ def test_removing_one_direction_of_a_two_way_link_relabels_nothing(spark, tmp_pa
     assert as_dict(graph.labels.read()) == dict.fromkeys(range(9), 0)
 
 
+def test_links_stay_together_by_source(spark, as_if_large):
+    edges = [(src, dst) for src in range(50) for dst in range(40)]
+    feed = feed_table(spark, [(0, 0, "remove", 1)])
+    left = links_after(edge_table(spark, [*edges[::-1], *edges[:9], (1, None)]), feed)
+    assert list(map(tuple, left.collect())) == edges[1:]
+
+
+def test_a_large_batch_thins_the_table_out_before_the_join(spark):
+    wanted = spark.range(0, 100_000, 100)
+    likely = set(rows(likely_matches(spark.range(100_000), wanted)))
+    assert likely >= set(rows(wanted)) and len(likely) < 1100
+
+
 def test_a_stopped_merge_leaves_the_old_labels(spark, tmp_path, monkeypatch):
     table = LabelTable(spark, str(tmp_path))
     table.merge(edge_table(spark, [(2, 3)]))
