@@ -71,7 +71,7 @@ class RunState:
     @classmethod
     def initial(cls, edges: DataFrame) -> "RunState":
         """The state before the first iteration: the simple graph of ``edges``."""
-        return cls(store(simple_edges(edges)))
+        return cls(store(_compressible(simple_edges(edges))))
 
     @property
     def converged(self) -> bool:
@@ -86,7 +86,7 @@ class RunState:
     def advance(self, mode: Mode, folder: OwnFolder | None = None) -> "RunState":
         """Run one iteration, writing its pairs to ``folder`` or to scratch space."""
         started, counter = time.perf_counter(), F.zeroifnull(F.sum("new_pairs"))
-        pairs = store(counted_step(self.pairs, mode), folder, new_pairs=counter)
+        pairs = store(_compressible(counted_step(self.pairs, mode)), folder, new_pairs=counter)
         latest = Iteration(len(self.trace) + 1, pairs.metrics["new_pairs"], pairs.rows)
         seconds = time.perf_counter() - started
         logger.info("%s iteration %d: %d new pairs, %d rows, %.1f s", mode.value, *latest, seconds)
@@ -115,3 +115,8 @@ def converge(state: RunState, advance: Advance, max_iterations: int) -> RunState
         previous, state = state, advance(state)
         previous.pairs.discard()
     return state
+
+
+def _compressible(pairs: DataFrame) -> DataFrame:
+    """Pairs in runs of one ``dst``, which take less room on disk and in the next shuffle."""
+    return pairs.sortWithinPartitions("dst", "src")

@@ -8,7 +8,9 @@ import pytest
 from skerry import Mode, NotConverged, propagate
 from skerry.operators import iteration, neighbors
 from skerry.operators.edges import dedup_pairs, symmetrize
+from skerry.operators.propagation import RunState
 from skerry.queries.iterations import compare_modes
+from skerry.sources import folders
 from tests import brute_force
 from tests.helpers import as_dict, edge_table, final_plan, messy_edges, path, rows, table_rows
 
@@ -93,6 +95,13 @@ def test_step_builds_no_lists_and_keeps_hubs_out_of_the_window(spark, as_if_larg
     assert re.search(r"Window .*\n(.*\n)*.*Filter .*NOT \(src#\w+ = 5000\)", plan)
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_stored_pairs_take_few_bytes(spark, mode):
+    stars = spark.range(100, 50_000).selectExpr("id AS src", "id % 100 AS dst")
+    pairs = RunState.initial(stars).advance(mode).pairs
+    assert folders.size(spark, pairs.folder.path) < 3 * pairs.rows
+
+
 def test_modes_side_by_side(spark, small_crawl):
     expected = brute_force.run_report(table_rows(small_crawl, "web_links", "src", "dst"))
     table = rows(compare_modes(spark, small_crawl))
