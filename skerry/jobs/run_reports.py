@@ -10,7 +10,7 @@ from skerry.jobs.loading import read_edges
 from skerry.operators.components import CONTRACTION
 from skerry.operators.contraction import contract
 from skerry.operators.iteration import Mode
-from skerry.operators.propagation import MAX_ITERATIONS, NotConverged, propagate
+from skerry.operators.propagation import MAX_ITERATIONS, NotConverged, RunState, converge, propagate
 from skerry.operators.reports import summarize
 from skerry.plans.scratch import scratch_scope
 from skerry.sources.edge_files import WITH_HEADERS, EdgeFormat
@@ -79,17 +79,28 @@ def compare_modes(edges: DataFrame) -> DataFrame:
 def try_iteration_limits(
     edges: DataFrame, limits: Sequence[int], mode: Mode | str = Mode.PLAIN
 ) -> DataFrame:
-    """For each limit, how far a run gets. ``n_components`` is null unless it converged."""
-    rows = []
-    for limit in limits:
-        with scratch_scope(edges.sparkSession):
+    """For each limit, how far a run gets. ``n_components`` is null unless it converged.
+
+    Iterations do not depend on the limit, so each run goes on where the next shorter one stopped.
+    """
+    outcomes = {}
+    with scratch_scope(edges.sparkSession):
+        reached = RunState.initial(edges)
+
+        def advance(state: RunState) -> RunState:
+            nonlocal reached
+            reached = state.advance(Mode(mode))
+            return reached
+
+        for limit in sorted(set(limits)):
             try:
-                run = propagate(edges, mode, limit)
+                run = converge(reached, advance, limit)
             except NotConverged as stop:
                 last, n_components = stop.trace[-1], None
             else:
-                last, n_components = run.trace[-1], summarize(run.labels).first().n_components
-        rows.append((limit, last.number, last.new_pairs, last.new_pairs == 0, n_components))
+                last, n_components = run.trace[-1], summarize(run.stars).first().n_components
+            outcomes[limit] = (last.number, last.new_pairs, last.new_pairs == 0, n_components)
+    rows = [(limit, *outcomes[limit]) for limit in limits]
     schema = (
         "max_iterations bigint, iterations bigint, last_new_pairs bigint, "
         "converged boolean, n_components bigint"
