@@ -1,19 +1,27 @@
 """Estimates from sketches of fixed size, for questions that do not need an exact answer."""
 
 import math
+from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skerry.functions.ends import each_end, has_both_ends, is_proper
+from skerry.functions.hashing import unit_hash
 from skerry.operators.edges import simple_edges, symmetrize
+from skerry.plans.buckets import Bucketed, bucketed, is_large
 from skerry.plans.joins import lookup
-from skerry.plans.scratch import store
+from skerry.plans.scratch import Stored, store
 
 # A HyperLogLog sketch with 2**bits registers has a standard error of 1.04 / sqrt(2**bits).
 SIZE_SKETCH_BITS = 16
 REACH_SKETCH_BITS = 10
 
+SAMPLES_PER_HUB_REACH = 1024
+"""Beside ``n`` nodes counted exactly, others are drawn at this many in ``n``: an error of 1.6%."""
+
 # A frequent-items sketch with k counters overcounts by at most 3.5 / k of all items.
 _COUNTERS_PER_HUB = 16
 
@@ -63,20 +71,105 @@ def approx_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
 
     Each node holds a sketch of the nodes within reach and merges in those of its neighbours once
     per hop. The work grows with the edges, however many nodes a hub brings within reach.
+
+    Around the largest hub of a large graph, that would send the same full sketch along most edges.
+    So what a node reaches through that hub is counted exactly, once for all nodes at one distance
+    from it, and their sketches hold only a sample of what else they reach.
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    arcs = symmetrize(store(simple_edges(edges)).frame)
-    near = arcs.select("src", each_end()).groupBy("src")
-    sketches = near.agg(F.hll_sketch_agg(F.xxhash64("node"), REACH_SKETCH_BITS).alias("sketch"))
+    links = symmetrize(edges.where(is_proper()))
+    if not is_large(n_links := links.count()):
+        return _reach_by_sketches(symmetrize(store(simple_edges(edges)).frame), hops)
+    arcs = bucketed(links, "src", n_links, merge=lambda rows: rows.distinct())
+    nodes = store(arcs.frame.groupBy("src").count(), most=F.max("count"))
+    if nodes.metrics["most"] <= SAMPLES_PER_HUB_REACH:
+        return _reach_by_sketches(arcs.frame, hops)
+    return _reach_around_hub(arcs, nodes, hops).toDF("node", "reach")
+
+
+def _reach_by_sketches(arcs: DataFrame, hops: int) -> DataFrame:
+    sketches = _neighborhoods(arcs)
     for _ in range(hops - 1):
         held = store(sketches)
         sent = lookup(arcs, held.frame, "src", table_size=held.size)
-        gathered = sent.select(F.col("dst").alias("src"), "sketch").unionByName(held.frame)
-        sketches = gathered.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
+        sketches = _merged(sent.select(F.col("dst").alias("src"), "sketch").unionByName(held.frame))
     return sketches.select("src", F.hll_sketch_estimate("sketch")).toDF("node", "reach")
 
 
+def _reach_around_hub(arcs: Bucketed, nodes: Stored, hops: int) -> DataFrame:
+    distances = _distances_from_hub(arcs, nodes, hops)
+    n_at = Counter(dict(distances.frame.groupBy("distance").count().collect()))
+    distance, estimate = F.col("distance"), F.zeroifnull(F.hll_sketch_estimate("sketch"))
+
+    def those(condition: Column) -> Stored:
+        return replace(distances, frame=distances.frame.where(condition).select("src"))
+
+    parts = [_full_sketches(arcs, those(distance >= hops), hops).select("src", estimate)]
+    for steps in range(hops):
+        near, left = those(distance == steps), hops - steps
+        through_hub = sum(n_at[ring] for ring in range(left + 1))
+        if not steps:
+            parts.append(near.frame.select("src", F.lit(through_hub).cast("bigint")))
+            continue
+        share = min(1.0, SAMPLES_PER_HUB_REACH / through_hub)
+        drawn = those((distance > left) & (unit_hash("src", seed="reach") < share))
+        sketches = _neighborhoods(drawn.frame.withColumn("dst", F.col("src")))
+        for _ in range(hops - 1):
+            sketches = _spread(arcs, store(sketches))
+        sketches = _gather(arcs, near, store(sketches))
+        reach = through_hub + F.round(estimate / share).cast("bigint")
+        parts.append(near.frame.join(sketches, "src", "left").select("src", reach))
+    return reduce(DataFrame.union, parts)
+
+
+def _distances_from_hub(arcs: Bucketed, nodes: Stored, hops: int) -> Stored:
+    """``(src, distance)`` for every node; ``hops + 1`` stands for anything beyond ``hops``."""
+    hub = nodes.frame.orderBy(F.desc("count"), "src").limit(1)
+    known = store(hub.select("src", F.lit(0).alias("distance")))
+    for hop in range(1, hops + 1):
+        ring = replace(known, frame=known.frame.where(F.col("distance") == hop - 1))
+        offers = known.frame.union(_arcs_from(arcs, ring).select("dst", F.lit(hop)))
+        if hop == hops:
+            offers = offers.union(nodes.frame.select("src", F.lit(hops + 1)))
+        outdated = known
+        known = store(offers.groupBy("src").agg(F.min("distance").alias("distance")))
+        outdated.discard()
+    return known
+
+
+def _full_sketches(arcs: Bucketed, wanted: Stored, hops: int) -> DataFrame:
+    """For each ``wanted`` node, a sketch of all nodes within ``hops``."""
+    if hops == 1:
+        return _neighborhoods(_arcs_from(arcs, wanted))
+    needed = store(_arcs_from(arcs, wanted).select(each_end()).toDF("src").distinct())
+    return _gather(arcs, wanted, store(_full_sketches(arcs, needed, hops - 1)))
+
+
+def _arcs_from(arcs: Bucketed, nodes: Stored) -> DataFrame:
+    return arcs.lookup(nodes.frame, table_size=nodes.size)
+
+
+def _neighborhoods(arcs: DataFrame) -> DataFrame:
+    near = arcs.select("src", each_end()).groupBy("src")
+    return near.agg(F.hll_sketch_agg(F.xxhash64("node"), REACH_SKETCH_BITS).alias("sketch"))
+
+
+def _spread(arcs: Bucketed, held: Stored) -> DataFrame:
+    """One more hop, by sending each sketch to all neighbours."""
+    return _merged(held.frame.union(_arcs_from(arcs, held).select("dst", "sketch")))
+
+
+def _gather(arcs: Bucketed, wanted: Stored, held: Stored) -> DataFrame:
+    """A further hop for the ``wanted`` nodes alone. Their neighbours' sketches cover their own."""
+    sketches = held.frame.toDF("dst", "sketch")
+    return _merged(lookup(_arcs_from(arcs, wanted), sketches, "dst", table_size=held.size))
+
+
+def _merged(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def _in_task_groups(rows: DataFrame) -> GroupedData:
     """Group rows by the task that reads them, so that no one task merges every task's sketch."""
     return rows.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))

@@ -58,6 +58,16 @@ def test_reach_around_a_salted_hub(spark, as_if_large):
     assert as_dict(found) == pytest.approx(expected, rel=0.1)
 
 
+def test_reach_through_a_large_hub_is_counted_exactly(spark, as_if_large):
+    edges = [(leaf, 0) for leaf in range(1, 1200)] + path([1, -1, -2, -3, -4]) + path([-7, -8, -9])
+    edges += [(leaf, leaf + 2000) for leaf in range(2, 300)] + [(0, 1), (-20, -20), (-21, None)]
+    graph = brute_force.successors(edges)
+    expected = {node: len(brute_force.distances(graph, node, limit=3)) for node in graph}
+    found = as_dict(estimates.approx_reach(edge_table(spark, edges)))
+    assert found == pytest.approx(expected, rel=0.03)
+    assert all(found[node] == expected[node] for node in (0, *range(2, 1200)))
+
+
 def test_component_count(spark, crawl):
     expected = len(set(brute_force.labels(links_of(crawl)).values()))
     assert queries.approx_component_count(spark, crawl).first()[0] == pytest.approx(expected, 0.1)
