@@ -4,8 +4,9 @@ Both entry points emit ``(*by, node, cluster, lowest, kept, opens_block)``. ``lo
 smallest id known for the cluster, ``kept`` marks the rows that stay behind at this level, and
 ``opens_block`` is true once for each block that was collapsed.
 
-Integer ids are numbered by sorting, and the numbers have 32 bits. Hash tables over a block's nodes
-would take many times the memory of the block itself.
+Links are merged into a block a piece at a time and then dropped. The block holds only its nodes and
+their clusters, and is emitted once those fill ``block_bytes``. Hash tables take many times the
+memory of their values, so they are only ever built over a piece.
 """
 
 import sys
@@ -22,17 +23,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+_PIECE_BYTES = 2 * 2**20
+
 # A long name is repeated for every member of its cluster, so output is built a little at a time.
 _OUTPUT_BATCH_ROWS = 10_000
 
-# Hashing makes several copies of its input.
-_DRAW_BATCH_ROWS = 100_000
+# Fibonacci hashing, into several times as many slots as a piece has ids.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_BITMAP_BITS = 21
 
 
 def collapse_edges(edges: Batches, by: Sequence[str], seed: int, block_bytes: int) -> Batches:
     """Turn a partition of edges into one row for each node of each block."""
-    for block in _blocks(edges, block_bytes):
-        yield from _collapse(block, _both(block, "src", "dst"), by, seed)
+    block = _Block(by)
+    for links in _gathered(edges, block_bytes):
+        for piece in _pieces(links):
+            block.add(piece, _both(piece, "src", "dst"))
+        if block.nbytes >= block_bytes:
+            yield from block.drain(seed)
+    yield from block.drain(seed)
 
 
 def collapse_ties(members: Batches, by: Sequence[str], seed: int, block_bytes: int) -> Batches:
@@ -40,63 +49,167 @@ def collapse_ties(members: Batches, by: Sequence[str], seed: int, block_bytes: i
 
     The first row of each node is kept. Each further row ties its cluster to that of the row before.
     """
-    carried = []
-    for block in _blocks(members, block_bytes):
-        yield from _keep_and_tie(pa.concat_tables([*carried, block]), len(carried), by, seed)
-        carried = [block.slice(block.num_rows - 1)]
-
-
-def _keep_and_tie(rows: pa.Table, n_carried: int, by: Sequence[str], seed: int) -> Batches:
-    is_first = _opens_run(_encode([rows[column] for column in (*by, "node")]))
+    block, carried = _Block(by), []
+    for rows in _gathered(members, block_bytes):
+        for piece in _pieces(rows):
+            yield from _keep_and_tie(pa.concat_tables([*carried, piece]), len(carried), block)
+            carried = [piece.slice(piece.num_rows - 1)]
+        if block.nbytes >= block_bytes:
+            yield from block.drain(seed)
+    yield from block.drain(seed)
+
+
+class _Numbering:
+    """Numbers from 0 for the distinct values of a column that comes in pieces."""
+
+    def __init__(self):
+        self.values = pa.chunked_array([], pa.null())
+
+    def add(self, column: pa.ChunkedArray) -> np.ndarray:
+        """The number of each value. Those not seen before take the next free ones."""
+        distinct, codes = _encode(column)
+        numbers = np.full(len(distinct), -1, dtype=np.int32)
+        if len(self.values):
+            for seen, places in _matches(self.values, distinct):
+                numbers[places] = seen
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = len(self.values) + np.arange(len(new))
+            self.values = pa.chunked_array([*self.values.chunks, distinct.take(new)])
+        return numbers[codes]
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The values that have these numbers."""
+        if self.values.num_chunks > 1:
+            self.values = pa.chunked_array([self.values.combine_chunks()])
+            _release_memory()
+        return self.values.chunk(0).take(numbers)
+
+
+class _Block:
+    """The nodes of the links added so far, each with the root of its cluster."""
+
+    def __init__(self, by: Sequence[str]):
+        self.by = by
+        self._clear()
+
+    @property
+    def nbytes(self) -> int:
+        held = [self.roots, self.ids.values, *self.lowest, *self.lowest_at]
+        held += [numbering.values for both in self.groups.values() for numbering in both]
+        return sum(array.nbytes for array in held)
+
+    def add(self, links: pa.Table, lowest: pa.ChunkedArray) -> None:
+        """Merge in a piece of links. ``lowest`` has a value for each ``src``, then each ``dst``."""
+        ends = self.ids.add(_both(links, "src", "dst"))
+        for name, (groups, pairs) in self.groups.items():
+            group = np.tile(groups.add(links[name]), 2).astype(np.int64)
+            ends = pairs.add(pa.chunked_array([group * 2**32 + ends]))
+        new = np.arange(len(self.roots), ends.max() + 1, dtype=np.int32)
+        self.roots = np.concatenate([self.roots, new])
+
+        old_roots, ends = _encode_integers(self.roots[ends])
+        cluster_of = _connect(*np.split(ends, 2), n_nodes=len(old_roots))
+        new_roots = old_roots[_one_place_each(cluster_of)]
+        self.roots[old_roots] = new_roots[cluster_of]
+        for start in range(0, len(self.roots), _OUTPUT_BATCH_ROWS):
+            roots = self.roots[start : start + _OUTPUT_BATCH_ROWS]
+            roots[:] = self.roots.take(roots)
+        self.lowest.append(_min_by_group(lowest, cluster_of[ends]))
+        self.lowest_at.append(new_roots)
+
+    def drain(self, seed: int) -> Batches:
+        """One row per node, after which the block is empty."""
+        if len(self.roots):
+            _release_memory()
+            yield from self._members(seed)
+        self._clear()
+        _release_memory()
+
+    def _clear(self) -> None:
+        self.ids = _Numbering()
+        # For each column: its values, and their pairs with the numbers from the columns before.
+        self.groups = {name: (_Numbering(), _Numbering()) for name in self.by}
+        self.roots = np.empty(0, dtype=np.int32)
+        # For each piece: the least value it gave a cluster, and a node of that cluster.
+        self.lowest, self.lowest_at = [], []
+
+    def _members(self, seed: int) -> Batches:
+        cluster_of = _number_trees(self.roots)
+        least = _min_by_group(
+            pa.chunked_array(self.lowest), cluster_of[np.concatenate(self.lowest_at)]
+        )
+        del self.roots, self.lowest, self.lowest_at
+        names = self._nodes(self._drawn_members(cluster_of, seed))["node"]
+        for numbers in _ranges(len(cluster_of)):
+            clusters = cluster_of[numbers]
+            members = (
+                self._nodes(numbers)
+                .append_column("cluster", names.take(clusters))
+                .append_column("lowest", least.take(clusters))
+            )
+            yield from _flagged(members, kept=False, opens_block=numbers[0] == 0)
+
+    def _nodes(self, numbers: np.ndarray) -> pa.Table:
+        """``(*by, node)`` for the nodes with these numbers."""
+        columns = {}
+        for name, (groups, pairs) in reversed(self.groups.items()):
+            group, numbers = np.divmod(pairs.take(numbers).to_numpy(), 2**32)
+            columns[name] = groups.take(group)
+        return pa.table({**columns, "node": self.ids.take(numbers)}).select([*self.by, "node"])
+
+    def _drawn_members(self, cluster_of: np.ndarray, seed: int) -> np.ndarray:
+        """For each cluster, the number of the member with the lowest draw."""
+        best = np.full(cluster_of.max() + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+        members = np.empty(len(best), dtype=np.int32)
+        for numbers in _ranges(len(cluster_of)):
+            clusters, draws = cluster_of[numbers], _draw(self._nodes(numbers)["node"], seed)
+            np.minimum.at(best, clusters, draws)
+            leading = draws == best[clusters]
+            members[clusters[leading]] = numbers[leading]
+        return members
+
+
+def _keep_and_tie(rows: pa.Table, n_carried: int, block: _Block) -> Batches:
+    keys = (_encode(rows[column])[1] for column in (*block.by, "node"))
+    is_first = np.logical_or.reduce([_opens_run(key) for key in keys])
     kept = rows.slice(n_carried).filter(is_first[n_carried:])
     yield from _flagged(kept, kept=True, opens_block=False)
-    del kept
 
     later = np.flatnonzero(~is_first).astype(np.int32)
     if len(later):
-        ties = rows.select([*by, "cluster"]).take(later).rename_columns({"cluster": "src"})
+        ties = rows.select([*block.by, "cluster"]).take(later).rename_columns({"cluster": "src"})
         ties = ties.append_column("dst", rows["cluster"].take(later - 1))
-        lowest = rows["lowest"].take(np.concatenate([later, later - 1]))
-        pa.default_memory_pool().release_unused()
-        yield from _collapse(ties, lowest, by, seed)
-
-
-def _blocks(batches: Batches, block_bytes: int) -> Iterator[pa.Table]:
-    block, held = [], 0
-    for batch in batches:
-        block.append(batch)
-        held += batch.nbytes
-        if held >= block_bytes:
-            yield pa.Table.from_batches(block)
-            block, held = [], 0
-            # Arrow keeps freed memory for itself, where NumPy cannot use it.
-            pa.default_memory_pool().release_unused()
-    if block:
-        yield pa.Table.from_batches(block)
-    pa.default_memory_pool().release_unused()
+        block.add(ties, rows["lowest"].take(np.concatenate([later, later - 1])))
 
 
-def _collapse(links: pa.Table, lowest: pa.ChunkedArray, by: Sequence[str], seed: int) -> Batches:
-    """One row per node of ``links``. ``lowest`` has a value for each ``src``, then each ``dst``."""
-    ends = pa.table(
-        {**{name: _both(links, name, name) for name in by}, "node": _both(links, "src", "dst")}
-    )
-    codes = _encode(ends.columns)
-    cluster_of = _connect(*np.split(codes, 2), n_nodes=codes.max() + 1)
-    least = _min_by_group(lowest, cluster_of[codes])
-    nodes = ends.take(_one_place_each(codes))
-    del codes
-    pa.default_memory_pool().release_unused()
+def _gathered(batches: Batches, block_bytes: int) -> Iterator[pa.Table]:
+    """As many batches at a time as fit into a piece and into a block, and at least one."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        if held and size + batch.nbytes > min(block_bytes, _PIECE_BYTES):
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
 
-    names = nodes["node"].take(_drawn_members(nodes["node"], cluster_of, seed))
-    for start in range(0, nodes.num_rows, _OUTPUT_BATCH_ROWS):
-        clusters = cluster_of[start : start + _OUTPUT_BATCH_ROWS]
-        members = (
-            nodes.slice(start, len(clusters))
-            .append_column("cluster", names.take(clusters))
-            .append_column("lowest", least.take(clusters))
-        )
-        yield from _flagged(members, kept=False, opens_block=start == 0)
+
+def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
+    step = max(1, rows.num_rows * _PIECE_BYTES // rows.nbytes)
+    for start in range(0, rows.num_rows, step):
+        yield rows.slice(start, step)
+
+
+def _ranges(n_rows: int) -> Iterator[np.ndarray]:
+    for start in range(0, n_rows, _OUTPUT_BATCH_ROWS):
+        yield np.arange(start, min(start + _OUTPUT_BATCH_ROWS, n_rows))
+
+
+def _release_memory() -> None:
+    """Arrow keeps freed memory for itself, where NumPy cannot use it."""
+    pa.default_memory_pool().release_unused()
 
 
 def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -109,8 +222,12 @@ def _connect(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
         left, right = parent[left], parent[right]
         apart = left != right
         left, right = left[apart], right[apart]
-    is_root = parent == np.arange(n_nodes, dtype=np.int32)
-    return (np.cumsum(is_root, dtype=np.int32) - 1)[parent]
+    return _number_trees(parent)
+
+
+def _number_trees(roots: np.ndarray) -> np.ndarray:
+    is_root = roots == np.arange(len(roots), dtype=np.int32)
+    return (np.cumsum(is_root, dtype=np.int32) - 1)[roots]
 
 
 def _one_place_each(codes: np.ndarray) -> np.ndarray:
@@ -120,19 +237,6 @@ def _one_place_each(codes: np.ndarray) -> np.ndarray:
     return places
 
 
-def _drawn_members(ids: pa.ChunkedArray, cluster_of: np.ndarray, seed: int) -> np.ndarray:
-    """For each cluster, the position of the member with the lowest draw."""
-    best = np.full(cluster_of.max() + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
-    members = np.empty(len(best), dtype=np.int32)
-    for start in range(0, len(ids), _DRAW_BATCH_ROWS):
-        clusters = cluster_of[start : start + _DRAW_BATCH_ROWS]
-        draws = _draw(ids.slice(start, len(clusters)), seed)
-        np.minimum.at(best, clusters, draws)
-        leading = np.flatnonzero(draws == best[clusters])
-        members[clusters[leading]] = start + leading
-    return members
-
-
 def _draw(ids: pa.ChunkedArray, seed: int) -> np.ndarray:
     """A pseudo-random number for each id that is the same in every task."""
     if pa.types.is_string(ids.type) or pa.types.is_large_string(ids.type):
@@ -141,27 +245,53 @@ def _draw(ids: pa.ChunkedArray, seed: int) -> np.ndarray:
     return hash_array(hash_array(ids.to_numpy(), categorize=False) + seed)
 
 
-def _encode(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
-    """Number the distinct rows of the columns from 0."""
-    *others, last = columns
-    if others:
-        pairs = _encode(others).astype(np.int64)
-        pairs *= len(last)
-        pairs += _encode([last])
-        return _encode_in_place(pairs)
-    if pa.types.is_integer(last.type) and not last.null_count:
-        return _encode_in_place(np.concatenate([chunk.to_numpy() for chunk in last.chunks]))
-    return pc.dictionary_encode(last.combine_chunks(), null_encoding="encode").indices.to_numpy()
+def _encode(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, ascending if they are plain integers, and each row's place in them."""
+    column = column.combine_chunks()
+    if _is_plain_integers(column):
+        distinct, codes = _encode_integers(column.to_numpy())
+        return pa.array(distinct), codes
+    encoded = pc.dictionary_encode(column, null_encoding="encode")
+    return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _encode_in_place(values: np.ndarray) -> np.ndarray:
-    """Number distinct integers from 0. This leaves ``values`` sorted."""
-    order = np.argsort(values).astype(np.int32)
-    values.sort()
+def _encode_integers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(values)
+    ascending = values[order]
+    is_new = _opens_run(ascending)
     codes = np.empty(len(values), dtype=np.int32)
-    codes[order] = np.cumsum(_opens_run(values), dtype=np.int32)
-    codes -= 1
-    return codes
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], codes
+
+
+def _matches(values: pa.ChunkedArray, distinct: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions in ``values``, with those of their equals in a result of :func:`_encode`."""
+    if not (_is_plain_integers(values) and _is_plain_integers(distinct)):
+        places = pc.index_in(values, value_set=distinct)
+        yield np.flatnonzero(places.is_valid().to_numpy()), places.drop_null().to_numpy()
+        return
+
+    # Few values match, and a bitmap rules out most others faster than a search does.
+    marked = np.zeros(2**_BITMAP_BITS, dtype=bool)
+    wanted, start = distinct.to_numpy(), 0
+    marked[_slots(wanted)] = True
+    for chunk in (chunk.to_numpy() for chunk in values.chunks):
+        tried = np.flatnonzero(marked.take(_slots(chunk)))
+        places = np.searchsorted(wanted, chunk[tried])
+        found = wanted.take(places, mode="clip") == chunk[tried]
+        yield start + tried[found], places[found]
+        start += len(chunk)
+
+
+def _is_plain_integers(values: pa.Array | pa.ChunkedArray) -> bool:
+    return pa.types.is_integer(values.type) and not values.null_count
+
+
+def _slots(integers: np.ndarray) -> np.ndarray:
+    slots = integers.astype(np.uint64)
+    slots *= _GOLDEN_RATIO
+    slots >>= np.uint64(64 - _BITMAP_BITS)
+    return slots.view(np.int64)
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:
@@ -177,8 +307,10 @@ def _min_by_group(values: pa.ChunkedArray, groups: np.ndarray) -> pa.Array:
             np.minimum.at(least, groups[done : done + len(chunk)], chunk.to_numpy())
             done += len(chunk)
         return pa.array(least)
-    grouped = pa.table({"group": groups, "value": values}).group_by("group", use_threads=False)
-    return grouped.aggregate([("value", "min")]).sort_by("group")["value_min"].combine_chunks()
+    values = values.combine_chunks()
+    order = pc.sort_indices(values)
+    ranks = pa.chunked_array([np.arange(len(values), dtype=np.int32)])
+    return values.take(order.take(_min_by_group(ranks, groups[order.to_numpy()])))
 
 
 def _both(table: pa.Table, first: str, second: str) -> pa.ChunkedArray:

@@ -9,7 +9,7 @@ down through the levels.
 * A cluster is named after a pseudo-randomly drawn member, and equal names merge. That shrinks long
   paths by a steady factor per level, where naming by the smallest id would take one node off them.
   The smallest id travels beside the name as ``lowest``.
-* A task holds one block in memory, however large its partition is.
+* A task holds the nodes of one block and a few of its links, however large its partition is.
 * Which clusters a task forms depends on the order of its rows, which a retry may change. So the
   task writes them to a table itself, and exactly one attempt's clusters are ever shuffled.
 """
@@ -34,7 +34,7 @@ from skerry.sources.folders import OwnFolder
 logger = logging.getLogger(__name__)
 
 BLOCK_BYTES = 32 * 2**20
-"""How much a task collapses at once: two million edges with 64-bit ids."""
+"""What a block may hold: about two million nodes with 64-bit ids, and their clusters."""
 
 MIN_ROWS_PER_TASK = 200_000
 """Small levels are not spread thinner than this, because fuller blocks collapse further."""
