@@ -98,3 +98,10 @@ def test_memory_for_links_in_no_order():
         return {"src": scattered(row), "dst": scattered(row + 10**8)}
 
     assert peak_bytes(links, input_bytes=2 * BLOCK_BYTES) < MEMORY_LIMIT
+
+
+def test_memory_for_the_edges_of_a_tree():
+    def to_parents(row):
+        return {"src": scattered(row + 1, 2**32), "dst": scattered(row // 3, 2**32)}
+
+    assert peak_bytes(to_parents) < MEMORY_LIMIT
