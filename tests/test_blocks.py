@@ -105,3 +105,11 @@ def test_memory_for_the_edges_of_a_tree():
         return {"src": scattered(row + 1, 2**32), "dst": scattered(row // 3, 2**32)}
 
     assert peak_bytes(to_parents) < MEMORY_LIMIT
+
+
+def test_repeated_and_reversed_links_are_not_held():
+    def links(row):
+        link, side = row // 2 % 50_000, row % 2
+        return {"src": scattered(link + side), "dst": scattered(link + 1 - side)}
+
+    assert peak_bytes(links) < BLOCK_BYTES
