@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from skerry.operators import blocks
@@ -113,3 +114,13 @@ def test_repeated_and_reversed_links_are_not_held():
         return {"src": scattered(link + side), "dst": scattered(link + 1 - side)}
 
     assert peak_bytes(links) < BLOCK_BYTES
+
+
+def test_memory_for_string_ids():
+    def addresses(ids):
+        return pc.binary_join_element_wise("http://a.example/", pa.array(ids).cast("string"), "")
+
+    def aliases(row):
+        return {"src": addresses(row), "dst": addresses(scattered(row + 1))}
+
+    assert peak_bytes(aliases) < MEMORY_LIMIT
