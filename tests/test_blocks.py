@@ -124,3 +124,11 @@ def test_memory_for_string_ids():
         return {"src": addresses(row), "dst": addresses(scattered(row + 1))}
 
     assert peak_bytes(aliases) < MEMORY_LIMIT
+
+
+def test_memory_does_not_grow_with_the_partition():
+    def links_by_source(row):
+        return {"src": row // 5, "dst": np.where(row % 10, scattered(row + 1), -1)}
+
+    smaller, larger = (peak_bytes(links_by_source, input_bytes=n * BLOCK_BYTES) for n in (1.5, 3))
+    assert larger < min(1.1 * smaller, MEMORY_LIMIT)
