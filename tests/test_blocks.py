@@ -132,3 +132,10 @@ def test_memory_does_not_grow_with_the_partition():
 
     smaller, larger = (peak_bytes(links_by_source, input_bytes=n * BLOCK_BYTES) for n in (1.5, 3))
     assert larger < min(1.1 * smaller, MEMORY_LIMIT)
+
+
+def test_memory_when_every_edge_is_a_component():
+    def edges(row):
+        return {"src": scattered(2 * row + 1, 2**32), "dst": scattered(2 * row, 2**32)}
+
+    assert peak_bytes(edges) < MEMORY_LIMIT
