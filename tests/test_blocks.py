@@ -139,3 +139,11 @@ def test_memory_when_every_edge_is_a_component():
         return {"src": scattered(2 * row + 1, 2**32), "dst": scattered(2 * row, 2**32)}
 
     assert peak_bytes(edges) < MEMORY_LIMIT
+
+
+def test_the_links_of_dense_sites_are_not_held():
+    def links_within_sites(row):
+        first_page = 50 * (row % 1000)
+        return {"src": first_page + row // 1000 % 50, "dst": first_page + row // 50_000}
+
+    assert peak_bytes(links_within_sites) < BLOCK_BYTES
