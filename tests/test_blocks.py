@@ -147,3 +147,10 @@ def test_the_links_of_dense_sites_are_not_held():
         return {"src": first_page + row // 1000 % 50, "dst": first_page + row // 50_000}
 
     assert peak_bytes(links_within_sites) < BLOCK_BYTES
+
+
+def test_memory_for_the_ties_of_many_small_components():
+    def members(row):
+        return {"node": row // 2, "cluster": scattered(row, 2**32), "lowest": -row}
+
+    assert peak_bytes(members, collapse=blocks.collapse_ties) < MEMORY_LIMIT
