@@ -154,3 +154,11 @@ def test_memory_for_the_ties_of_many_small_components():
         return {"node": row // 2, "cluster": scattered(row, 2**32), "lowest": -row}
 
     assert peak_bytes(members, collapse=blocks.collapse_ties) < MEMORY_LIMIT
+
+
+def test_memory_for_links_at_several_thresholds():
+    def links(row):
+        threshold = (50 + row % 5 * 10).astype(np.int32)
+        return {"threshold": threshold, "src": row // 5, "dst": scattered(row // 5 + 1)}
+
+    assert peak_bytes(links, by=["threshold"]) < MEMORY_LIMIT
