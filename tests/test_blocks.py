@@ -162,3 +162,11 @@ def test_memory_for_links_at_several_thresholds():
         return {"threshold": threshold, "src": row // 5, "dst": scattered(row // 5 + 1)}
 
     assert peak_bytes(links, by=["threshold"]) < MEMORY_LIMIT
+
+
+def test_memory_for_links_on_several_days():
+    def links(row):
+        day = np.datetime64("2025-03-03") + row % 7
+        return {"day": day, "src": scattered(row // 7), "dst": scattered(row // 7 + 10**8)}
+
+    assert peak_bytes(links, by=["day"]) < MEMORY_LIMIT
