@@ -170,3 +170,11 @@ def test_memory_for_links_on_several_days():
         return {"day": day, "src": scattered(row // 7), "dst": scattered(row // 7 + 10**8)}
 
     assert peak_bytes(links, by=["day"]) < MEMORY_LIMIT
+
+
+def test_a_task_leaves_nothing_behind_for_the_next_graph():
+    def links(row):
+        return {"src": row // 5, "dst": scattered(row + 1)}
+
+    assert peak_bytes(links) < MEMORY_LIMIT
+    assert _POOLS[-1].bytes_allocated() == 0
