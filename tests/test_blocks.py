@@ -178,3 +178,11 @@ def test_a_task_leaves_nothing_behind_for_the_next_graph():
 
     assert peak_bytes(links) < MEMORY_LIMIT
     assert _POOLS[-1].bytes_allocated() == 0
+
+
+def test_the_members_of_a_giant_component_are_not_held():
+    def members(row):
+        cluster = scattered(row, 100)
+        return {"node": 100 + row // 4, "cluster": cluster, "lowest": cluster}
+
+    assert peak_bytes(members, collapse=blocks.collapse_ties) < BLOCK_BYTES
