@@ -186,3 +186,12 @@ def test_the_members_of_a_giant_component_are_not_held():
         return {"node": 100 + row // 4, "cluster": cluster, "lowest": cluster}
 
     assert peak_bytes(members, collapse=blocks.collapse_ties) < BLOCK_BYTES
+
+
+def test_memory_for_ties_at_several_thresholds():
+    def members(row):
+        threshold = (50 + row // 2 % 5 * 10).astype(np.int32)
+        cluster = scattered(row // 10 * 2 + row % 2)
+        return {"threshold": threshold, "node": row // 10, "cluster": cluster, "lowest": cluster}
+
+    assert peak_bytes(members, by=["threshold"], collapse=blocks.collapse_ties) < MEMORY_LIMIT
