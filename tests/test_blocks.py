@@ -195,3 +195,24 @@ def test_memory_for_ties_at_several_thresholds():
         return {"threshold": threshold, "node": row // 10, "cluster": cluster, "lowest": cluster}
 
     assert peak_bytes(members, by=["threshold"], collapse=blocks.collapse_ties) < MEMORY_LIMIT
+
+
+@pytest.mark.parametrize(
+    "collapse, columns",
+    [
+        (blocks.collapse_edges, lambda row: {"src": 2 * row, "dst": 2 * row + 1}),
+        (blocks.collapse_ties, lambda row: {"node": row // 2, "cluster": row, "lowest": row}),
+    ],
+    ids=["edges", "ties"],
+)
+def test_a_large_batch_does_not_overfill_a_block(monkeypatch, collapse, columns):
+    piece_bytes, block_bytes, id_bytes = 1000, 8000, 8
+    monkeypatch.setattr(blocks, "_PIECE_BYTES", piece_bytes)
+    batch = pa.record_batch(columns(np.arange(BATCH_ROWS)))
+    rows = pa.Table.from_batches(collapse([batch], (), seed=0, block_bytes=block_bytes))
+    members = rows.filter(pc.invert(rows["kept"]))
+    nodes = members["node"].to_numpy()
+    assert sorted(nodes) == list(range(batch.column(1)[-1].as_py() + 1))
+    assert np.array_equal(members["lowest"], nodes // 2 * 2)
+    nodes_per_block = np.bincount(np.cumsum(members["opens_block"].to_numpy()))
+    assert nodes_per_block.max() * id_bytes < block_bytes + piece_bytes
