@@ -28,6 +28,8 @@ _PIECE_BYTES = 2 * 2**20
 # A long name is repeated for every member of its cluster, so output is built a little at a time.
 _OUTPUT_BATCH_ROWS = 10_000
 
+_TYPES_OF_ANY_LENGTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+
 # Fibonacci hashing, into several times as many slots as a piece has ids.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BITMAP_BITS = 21
@@ -141,7 +143,7 @@ class _Block:
         )
         del self.roots, self.lowest, self.lowest_at
         names = self._nodes(self._drawn_members(cluster_of, seed))["node"]
-        for numbers in _ranges(len(cluster_of)):
+        for numbers in _output_ranges(cluster_of, names, least):
             clusters = cluster_of[numbers]
             members = (
                 self._nodes(numbers)
@@ -207,6 +209,18 @@ def _ranges(n_rows: int) -> Iterator[np.ndarray]:
         yield np.arange(start, min(start + _OUTPUT_BATCH_ROWS, n_rows))
 
 
+def _output_ranges(cluster_of: np.ndarray, *labels: pa.Array) -> Iterator[np.ndarray]:
+    """Ranges of nodes whose copies of their clusters' ``labels`` take about a piece at most."""
+    lengths = [
+        pc.binary_length(label).to_numpy() for label in labels if label.type in _TYPES_OF_ANY_LENGTH
+    ]
+    for numbers in _ranges(len(cluster_of)):
+        sizes = np.zeros(len(numbers), dtype=np.int64)
+        for length in lengths:
+            sizes += length[cluster_of[numbers]]
+        yield from np.split(numbers, np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE_BYTES)) + 1)
+
+
 def _release_memory() -> None:
     """Arrow keeps freed memory for itself, where NumPy cannot use it."""
     pa.default_memory_pool().release_unused()

@@ -216,3 +216,23 @@ def test_a_large_batch_does_not_overfill_a_block(monkeypatch, collapse, columns)
     assert np.array_equal(members["lowest"], nodes // 2 * 2)
     nodes_per_block = np.bincount(np.cumsum(members["opens_block"].to_numpy()))
     assert nodes_per_block.max() * id_bytes < block_bytes + piece_bytes
+
+
+def test_memory_for_a_long_id_that_labels_many_nodes():
+    def aliases(row):
+        names = [str(number) if number else " " * 20_000 for number in row]
+        return {"src": names, "dst": pa.repeat("hub", len(row))}
+
+    assert peak_bytes(aliases, input_bytes=2**19) < BLOCK_BYTES
+
+
+@pytest.mark.parametrize("id_type", [pa.string(), pa.large_string(), pa.binary()])
+def test_long_labels_reach_every_member_in_small_batches(id_type):
+    ids = pa.array([" " * 20_000, *map(str, range(1000))]).cast(id_type)
+    path = pa.record_batch({"src": ids[:-1], "dst": ids[1:]})
+    batches = list(blocks.collapse_edges([path], (), seed=0, block_bytes=BLOCK_BYTES))
+    members = pa.Table.from_batches(batches).to_pydict()
+    assert sorted(members["node"]) == sorted(ids.to_pylist())
+    assert set(members["lowest"]) == {ids[0].as_py()}
+    assert sum(members["opens_block"]) == 1
+    assert max(batch.nbytes for batch in batches) < 1.1 * blocks._PIECE_BYTES
